@@ -10,17 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficsift.functions.agents import agent_key
-from trafficsift.functions.times import SECONDS_PER_DAY, midnight, period_start
+from trafficsift.functions.times import midnight, utc_date
 from trafficsift.operators.agents import (
     DISCOVERY_DAYS,
     bot_delta,
-    canonical_agents,
     exclude_registered,
     lookback,
     normalize_agents,
 )
-from trafficsift.operators.classify import Ensemble, classify_repeated
-from trafficsift.operators.joins import lookup
+from trafficsift.operators.classify import Ensemble, classify
 from trafficsift.sources.csv_files import DELTA
 from trafficsift.sources.registry import Registry
 from trafficsift.sources.scratch import materialize, scratch_scope
@@ -48,12 +46,19 @@ class DiscoverySchedule:
     def catch_up(self, hits: DataFrame, run_dates: Iterable[date]) -> None:
         """Do the unfinished runs in order. Each sees only the hits received before it."""
         due = sorted({day for day in run_dates if _version(day) not in self._finished})
+        for interrupted in [day for day in due if _version(day) in self.deltas]:
+            self._finish(interrupted)
+            due.remove(interrupted)
         if not due:
             return
         with scratch_scope(self.registry.spark):
-            suspects = self._suspects(self._visible(hits, due[0], due[-1]))
+            found = materialize(self._discoveries(hits, due))
+            fruitful = {day for (day,) in found.select("run_date").distinct().collect()}
             for run_date in due:
-                self._run(self._visible(suspects, run_date, run_date), run_date)
+                if run_date in fruitful:
+                    delta = bot_delta(found.where(F.col("run_date") == run_date))
+                    DELTA.write(delta, self.deltas.path_of(_version(run_date)))
+                self._finish(run_date)
 
     def published(self) -> DataFrame:
         """Every bot in the published deltas, with its ``run_date``."""
@@ -66,32 +71,42 @@ class DiscoverySchedule:
             "category",
         )
 
-    def _visible(self, hits: DataFrame, first_run: date, last_run: date) -> DataFrame:
-        return lookback(hits, first_run, self.days).where(F.col("received_at") < midnight(last_run))
+    def _discoveries(self, hits: DataFrame, run_dates: list[date]) -> DataFrame:
+        """Each new bot with the first of these runs that finds it.
 
-    def _suspects(self, hits: DataFrame) -> DataFrame:
-        """One judged row per spelling and day, for the new keys of which any spelling is a bot.
-
-        This is all that runs need, so hits are read and agents judged once for all of them.
+        Write-back only hides a key from later runs, so several missed runs can be worked out
+        together, reading the hits and judging each spelling once.
         """
-        day = period_start("ts", SECONDS_PER_DAY).alias("ts")
-        daily = hits.groupBy("user_agent", day).agg(F.min("received_at").alias("received_at"))
-        unknown = materialize(exclude_registered(daily, self.registry.keys()))
-        judged = normalize_agents(classify_repeated(unknown, self.ensemble))
-        bot_keys = judged.where("is_bot").select("ua_key").distinct()
-        return materialize(lookup(judged, bot_keys, "ua_key", how="left_semi").drop("ua_key"))
-
-    def _run(self, suspects: DataFrame, run_date: date) -> None:
+        sightings = (
+            lookback(hits, run_dates[0], self.days)
+            .where(F.col("received_at") < midnight(run_dates[-1]))
+            .groupBy("user_agent", utc_date("ts").alias("day"))
+            .agg(utc_date(F.min("received_at")).alias("arrival"))
+        )
+        seen_by = F.filter(
+            F.lit(run_dates),
+            lambda run: (run > F.col("arrival")) & (run <= F.date_add("day", self.days)),
+        )
+        agents = (
+            sightings.withColumn("run_date", F.explode(seen_by))
+            .groupBy("user_agent")
+            .agg(F.collect_set("run_date").alias("run_dates"))
+        )
+        judged = classify(exclude_registered(agents, self.registry.keys()), self.ensemble)
+        per_run = (
+            normalize_agents(judged)
+            .withColumn("run_date", F.explode("run_dates"))
+            .groupBy("ua_key", "run_date")
+            .agg(F.min(F.struct("run_date", "user_agent", "is_bot", "category")).alias("verdict"))
+        )
+        first = per_run.where("verdict.is_bot").groupBy("ua_key").agg(F.min("verdict").alias("bot"))
+        return first.select("bot.*")
+
+    def _finish(self, run_date: date) -> None:
+        """Register what the run published, if anything, and mark it as done."""
         version = _version(run_date)
-        path = self.deltas.path_of(version)
-        if version not in self.deltas:
-            verdict = (F.min_by(name, "user_agent").alias(name) for name in ("is_bot", "category"))
-            bots = canonical_agents(suspects, *verdict).where("is_bot")
-            new = materialize(bots.join(self.registry.keys(), "ua_key", "left_anti"))
-            if not new.isEmpty():
-                DELTA.write(bot_delta(new), path)
         if version in self.deltas:
-            delta = DELTA.read(self.registry.spark, path)
+            delta = DELTA.read(self.registry.spark, self.deltas.path_of(version))
             self.registry.add(delta.withColumn("registered_at", midnight(run_date)))
         with self._finished.commit(version) as marker:
             marker.create()

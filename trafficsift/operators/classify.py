@@ -45,8 +45,9 @@ class Ensemble:
 
     def __post_init__(self) -> None:
         names = [detector.name for detector in self.detectors]
-        if len({*names} - {ALLOWLISTED, self.allowlist.name, ""}) < len(names):
-            raise ValueError(f"Detectors need names of their own, but have {names}")
+        usable = {name for name in names if name and "," not in name}
+        if len(usable - {ALLOWLISTED, self.allowlist.name}) < len(names):
+            raise ValueError(f"Detectors need names of their own, without commas: {names}")
         if self.min_votes < 0:
             raise ValueError(f"min_votes must not be negative, but is {self.min_votes}")
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from trafficsift.functions.names import quoted
+
 _KEY_HASH = "_key_hash"
 
 
@@ -16,7 +18,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     of the key as well ensures that, because no aggregation before or after can share them. It
     also lets the sort compare numbers instead of long agents that all start alike.
     """
-    key_hash = F.xxhash64(*keys).alias(_KEY_HASH)
-    joined = rows.select("*", key_hash).join(table.select("*", key_hash), [_KEY_HASH, *keys], how)
-    added = [name for name in joined.columns if name not in {_KEY_HASH, *rows.columns}]
-    return joined.select(*rows.columns, *added)
+    key_hash = F.xxhash64(*keys)
+    hashed_rows, hashed_table = (side.withColumn(_KEY_HASH, key_hash) for side in (rows, table))
+    joined = hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how)
+    in_order = dict.fromkeys([*rows.columns, *joined.columns])
+    return joined.selectExpr(*(quoted(name) for name in in_order if name != _KEY_HASH))

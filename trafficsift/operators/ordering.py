@@ -23,6 +23,10 @@ def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _sum(column: str) -> Column:
+    return F.sum(F.zeroifnull(column))
+
+
 class Ordering:
     """Ordered work with one window per group."""
 
@@ -32,12 +36,12 @@ class Ordering:
         return rows.withColumn(f"previous_{column}", F.lag(column).over(window))
 
     def running_totals(self, rows: DataFrame, by: Names, order: Names, *columns: str) -> DataFrame:
-        """Add ``<column>_so_far``, which includes the row itself, and the group's ``<column>_total``."""
+        """Add ``<column>_so_far``, the row included, and ``<column>_total``. Null counts as 0."""
         group = Window.partitionBy(*by)
         running = _so_far(group.orderBy(*order))
         return rows.withColumns(
-            {f"{name}_so_far": F.sum(name).over(running) for name in columns}
-            | {f"{name}_total": F.sum(name).over(group) for name in columns}
+            {f"{name}_so_far": _sum(name).over(running) for name in columns}
+            | {f"{name}_total": _sum(name).over(group) for name in columns}
         )
 
     def ranks(self, rows: DataFrame, by: Names, order: Names) -> DataFrame:
@@ -51,36 +55,47 @@ class BlockOrdering(Ordering):
     """Ordered work on evenly sized blocks of consecutive rows.
 
     Each block is windowed on its own and then corrected by a summary of the blocks before it. A
-    group's summary has one row per block, so no task ever holds a whole group.
+    group's summary has one row per block, so no task ever holds more than a block.
     """
 
     def previous(self, rows: DataFrame, by: Names, order: Names, column: str) -> DataFrame:
-        blocks, keys, name = self._cut(rows, [*by, *order]), [*by, _BLOCK], f"previous_{column}"
-        ends = blocks.groupBy(*keys).agg(F.max_by(column, F.struct(*order)).alias("_last"))
-        carried = super().previous(ends, by, [_BLOCK], "_last").drop("_last")
-        window = Window.partitionBy(*keys).orderBy(*order)
-        opens_block = F.row_number().over(window) == 1
-        value = F.when(opens_block, F.col("previous__last")).otherwise(F.lag(column).over(window))
-        return blocks.join(carried, keys).select(*rows.columns, value.alias(name))
+        blocks = _cut_into_blocks(rows, [*by, *order])
+        if _is_one_block(blocks):
+            return super().previous(blocks.drop(_BLOCK), by, order, column)
+        keys = [*by, _BLOCK]
+        ends = blocks.groupBy(*keys).agg(F.max_by(column, F.struct(*order)).alias("block_end"))
+        carried = super().previous(ends, by, [_BLOCK], "block_end")
+        in_block = Window.partitionBy(*keys).orderBy(*order)
+        value = F.when(F.row_number().over(in_block) > 1, F.lag(column).over(in_block)).otherwise(
+            F.col("previous_block_end")
+        )
+        return blocks.join(carried, keys).select(*rows.columns, value.alias(f"previous_{column}"))
 
     def running_totals(self, rows: DataFrame, by: Names, order: Names, *columns: str) -> DataFrame:
-        blocks, keys = self._cut(rows, [*by, *order]), [*by, _BLOCK]
-        group = Window.partitionBy(*by)
-        sums = blocks.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns))
-        summary, results = [], []
+        blocks = _cut_into_blocks(rows, [*by, *order])
+        if _is_one_block(blocks):
+            return super().running_totals(blocks.drop(_BLOCK), by, order, *columns)
+        keys = [*by, _BLOCK]
+        sums = blocks.groupBy(*keys).agg(*(_sum(name).alias(f"block_{name}") for name in columns))
+        carried = super().running_totals(sums, by, [_BLOCK], *sums.columns[len(keys) :])
+        in_block = _so_far(Window.partitionBy(*keys).orderBy(*order))
+        so_far, totals = [], []
         for name in columns:
-            before = F.sum(name).over(_so_far(group.orderBy(_BLOCK))) - F.col(name)
-            within = F.sum(name).over(_so_far(Window.partitionBy(*keys).orderBy(*order)))
-            summary += [before.alias(f"{name}_before"), F.sum(name).over(group).alias(f"{name}_total")]
-            results += [(F.col(f"{name}_before") + within).alias(f"{name}_so_far"), f"{name}_total"]
-        return blocks.join(sums.select(*keys, *summary), keys).select(*rows.columns, *results)
-
-    @staticmethod
-    def _cut(rows: DataFrame, order: Names) -> DataFrame:
-        """Number blocks of consecutive rows. They are stored because their limits are sampled."""
-        # The input partition breaks ties, so even a flood of identical rows fills several blocks.
-        ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(*order, _BLOCK)
-        return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+            before = F.col(f"block_{name}_so_far") - F.col(f"block_{name}")
+            so_far.append((before + _sum(name).over(in_block)).alias(f"{name}_so_far"))
+            totals.append(F.col(f"block_{name}_total").alias(f"{name}_total"))
+        return blocks.join(carried, keys).select(*rows.columns, *so_far, *totals)
+
+
+def _cut_into_blocks(rows: DataFrame, order: Names) -> DataFrame:
+    """Number blocks of consecutive rows. They are stored because their limits are not repeatable."""
+    # The input partition breaks ties, so even a flood of identical rows fills several blocks.
+    ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(*order, _BLOCK)
+    return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))
+
+
+def _is_one_block(blocks: DataFrame) -> bool:
+    return len(blocks.inputFiles()) <= 1
 
 
 SMALL_GROUPS = Ordering()

@@ -13,6 +13,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficsift.functions.names import column_names
 from trafficsift.functions.times import seconds_between, whole_seconds_between
 from trafficsift.operators import spans
 from trafficsift.operators.aggregates import with_all_groups
@@ -33,7 +34,7 @@ ROLLUP_SCHEMA = (
     "visitor_id string, n_hits bigint, session_start timestamp, session_end timestamp, "
     "unique_pages bigint, n_clicks bigint, n_cart_adds bigint, useragent string, referrer string"
 )
-ROLLUP_COLUMNS = tuple(field.split()[0] for field in ROLLUP_SCHEMA.split(","))
+ROLLUP_COLUMNS = column_names(ROLLUP_SCHEMA)
 
 Measure = Callable[[DataFrame, Ordering], DataFrame]
 

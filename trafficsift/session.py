@@ -18,6 +18,9 @@ DEFAULTS = {
     # A busy visitor's hits collapse into sessions before a stream shuffles them.
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs have many short stages: keep their compiled code, and skip call-site bookkeeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from trafficsift.functions.names import column_names
 from trafficsift.sources import files
 from trafficsift.sources.scratch import materialize
 
@@ -42,9 +43,9 @@ class CsvLayout:
     schema: str
 
     @property
-    def columns(self) -> list[str]:
+    def columns(self) -> tuple[str, ...]:
         """Our names for the fields."""
-        return [field.split()[0] for field in self.schema.split(",")]
+        return column_names(self.schema)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Publish the layout's columns of ``rows`` under its header."""

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from trafficsift.functions.flags import coerce_flag
+from trafficsift.functions.names import quoted
 
 HIT_COLUMNS = {
     "hit_id": "bigint",
@@ -70,14 +71,15 @@ def field_type(schema: StructType, path: str) -> DataType:
 def flatten_hits(raw: DataFrame, dataset: str, fields: HitFields = HitFields()) -> DataFrame:
     """Project a raw hit table or stream to ``dataset`` and :data:`HIT_COLUMNS`, row for row."""
 
-    def column(name: str, wanted: str) -> Column:
+    def source(name: str, wanted: str) -> str:
         path = fields.path(name)
         if path is None:
-            return F.lit(None).cast(wanted)
-        stored = field_type(raw.schema, path)
-        if name == "cart_add":
-            return coerce_flag(F.col(path), stored)
-        return F.col(path) if stored.simpleString() == wanted else F.col(path).cast(wanted)
-
-    columns = [column(name, wanted).alias(name) for name, wanted in HIT_COLUMNS.items()]
-    return raw.select(F.lit(dataset).alias("dataset"), *columns)
+            return f"CAST(NULL AS {wanted})"
+        stored = field_type(raw.schema, path).simpleString()
+        field = ".".join(map(quoted, path.split(".")))
+        return field if stored == wanted or name == "cart_add" else f"CAST({field} AS {wanted})"
+
+    columns = [f"{source(name, wanted)} AS {name}" for name, wanted in HIT_COLUMNS.items()]
+    flat = raw.selectExpr(*columns).select(F.lit(dataset).alias("dataset"), "*")
+    flag_type = flat.schema["cart_add"].dataType
+    return flat.withColumn("cart_add", coerce_flag(F.col("cart_add"), flag_type))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trafficsift.functions.agents import agent_key
-from trafficsift.sources.scratch import materialize, scratch_scope
 from trafficsift.sources.versions import VersionedFolder
 
 
@@ -33,6 +33,7 @@ class Registry:
         self.spark = spark
         self.namespace = namespace
         self._generations = VersionedFolder(spark, path)
+        self._schema: StructType | None = None
 
     @classmethod
     def seeded(cls, entries: DataFrame, path: str, namespace: str = "ns") -> Registry:
@@ -44,7 +45,9 @@ class Registry:
 
     def entries(self) -> DataFrame:
         """All entries, in their nested schema."""
-        return self._batches().read_all()
+        entries = self._batches().read_all(self._schema)
+        self._schema = entries.schema
+        return entries
 
     def keys(self) -> DataFrame:
         """The keys that are registered now."""
@@ -61,6 +64,7 @@ class Registry:
         """Switch readers to a new full set of entries in one step."""
         with self._generations.commit() as generation:
             entries.write.parquet(VersionedFolder(self.spark, generation.path).path_of(0))
+        self._schema = entries.schema
 
     def add(self, bots: DataFrame) -> None:
         """Register the bots whose key is new, so that adding the same bots again does nothing.
@@ -68,22 +72,21 @@ class Registry:
         ``bots`` has ``user_agent``, ``category`` and ``registered_at``, and one row per key.
         """
         entries = self.entries()
-        keyed = bots.select(agent_key().alias("ua_key"), "user_agent", "category", "registered_at")
-        known = registered_keys(entries, self.namespace)
-        with scratch_scope(self.spark):
-            new = materialize(keyed.where(F.col("ua_key") != "").join(known, "ua_key", "left_anti"))
-            if new.isEmpty():
-                return
-            last_id = entries.agg(F.max("entry_id")).scalar()
-            bot = F.struct("user_agent", F.lit(1).alias("bot_flag"), "category")
-            numbered = new.select(
-                (F.coalesce(last_id, F.lit(0)) + 1 + F.monotonically_increasing_id()).alias(
-                    "entry_id"
-                ),
-                F.struct(bot.alias("bot")).alias(self.namespace),
-                "registered_at",
-            )
-            self._batches().write(numbered)
+        stored = entries.select(entry_field("user_agent", self.namespace).alias("stored_agent"))
+        new = bots.where(agent_key() != "").join(
+            stored, agent_key() == agent_key("stored_agent"), "left_anti"
+        )
+        first_id = entries.agg(F.zeroifnull(F.max("entry_id")) + 1).scalar()
+        bot = F.struct("user_agent", F.lit(1).alias("bot_flag"), "category")
+        numbered = new.select(
+            (first_id + F.monotonically_increasing_id()).alias("entry_id"),
+            F.struct(bot.alias("bot")).alias(self.namespace),
+            "registered_at",
+        )
+        with self._batches().commit() as batch:
+            numbered.write.parquet(batch.path)
+            if self.spark.read.schema(numbered.schema).parquet(f"{batch.path}/*.parquet").isEmpty():
+                batch.remove()
 
     def _batches(self) -> VersionedFolder:
         generation = self._generations.latest()

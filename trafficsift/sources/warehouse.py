@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from trafficsift.sources import files
 from trafficsift.sources.hits import HitFields, MissingFieldError, flatten_hits
-from trafficsift.sources.registry import registered_keys
+from trafficsift.sources.registry import Registry, registered_keys
 
 log = logging.getLogger(__name__)
 
@@ -111,7 +111,9 @@ class Warehouse:
         return DatasetScan(readable, skipped)
 
     def registry(self, name: str = REGISTRY_TABLE) -> DataFrame:
-        """The registry's entries, found by :meth:`resolve`."""
+        """The entries in a table found by :meth:`resolve`, or in a :class:`Registry` folder."""
+        if "/" in name:
+            return Registry(self.spark, name, self.fields.namespace).entries()
         return self.table(self.resolve(name))
 
     def registered_keys(self, name: str = REGISTRY_TABLE) -> DataFrame:

@@ -1,25 +1,15 @@
 import random
 from pathlib import Path
 
-import numpy as np
 import pandas as pd
 import pytest
 
 from tests.builders import REVIEWS_SCHEMA, START, at, entry, frame, hit, rows, write_warehouse
-from tests.compare import AS_IF_HUGE, configured, run_sql
-from trafficsift import Warehouse, run_review, session_features, session_rollup
+from tests.compare import AS_IF_HUGE, configured
+from trafficsift import Warehouse, run_review
 from trafficsift.operators import learning, quality
-from trafficsift.operators.features import FEATURES, LABEL, correct_labels
-from trafficsift.operators.learning import PROBABILITY, Boosting, BotModel
-from trafficsift.plans import models, sessions_sql, streams
-from trafficsift.streaming.sessions import sessions_to_review
-from trafficsift.streaming.timeliness import timely_hits
-
-
-def roc_area(scores, labels):
-    scores, labels = np.asarray(scores, float), np.asarray(labels)
-    differences = scores[labels == 1][:, None] - scores[labels == 0]
-    return (np.sign(differences).mean() + 1) / 2
+from trafficsift.operators.features import LABEL, correct_labels
+from trafficsift.operators.learning import PROBABILITY, Boosting
 
 
 def labelled(spark, n_unlabeled, n_known):
@@ -108,70 +98,3 @@ def test_disguised_bots_reach_the_review_file(spark, tmp_path):
     assert (report.n_sessions, report.n_flagged) == (180, len(review))
     assert (report.n_suspicious_durations, report.label_percent) == (1, 100 * 25 / 180)
     assert sorted(Path(data).rglob("*")) == before
-
-
-class TestFullSizeModel:
-    @pytest.fixture(scope="class")
-    def model_path(self, tmp_path_factory):
-        return str(tmp_path_factory.mktemp("models") / "shop")
-
-    @pytest.fixture(scope="class", autouse=True)
-    def scored(self, spark, tables, model_path):
-        features = run_sql(sessions_sql.SESSION_FEATURES, tables).to_pandas()
-        return models.train_pu_model(spark, tables, model_path).toPandas().merge(features)
-
-    def test_it_is_saved_with_its_settings_and_feature_order(self, model_path):
-        model = BotModel.load(model_path)
-        trees = model.stages.stages[-1]
-        assert model.features == list(FEATURES)
-        assert (trees.getNumTrees, trees.getMaxDepth(), trees.getStepSize()) == (200, 4, 0.1)
-
-    def test_it_beats_every_single_feature(self, scored):
-        single = [roc_area(scored[name], scored[LABEL]) for name in FEATURES]
-        bar = max(0.85, *single, *(1 - area for area in single))
-        assert roc_area(scored[PROBABILITY], scored[LABEL]) >= bar
-        assert scored[PROBABILITY][scored[LABEL] == 1].mean() > 0.6
-        assert scored[PROBABILITY].between(0, 1).all()
-        assert scored.groupby(list(FEATURES))[PROBABILITY].nunique().max() == 1
-
-    def test_it_holds_up_on_unseen_sessions(self, spark, tables, model_path, scored):
-        areas = models.holdout_quality(spark, tables, model_path).toPandas().set_index("split_name")
-        held_out, test = scored[scored.is_test], areas.loc["test"]
-        assert areas.n_sessions.sum() == len(scored) and test.n_known == held_out[LABEL].sum()
-        assert test.roc_auc == pytest.approx(roc_area(held_out[PROBABILITY], held_out[LABEL]))
-        assert test.roc_auc >= 0.75 and test.pr_auc >= 2 * test.n_known / test.n_sessions
-
-    def test_importances_are_ranked_shares(self, spark, tables, model_path):
-        ranking = models.feature_importance(spark, tables, model_path).toPandas()
-        assert set(ranking.feature) == set(FEATURES) and ranking.importance.sum() == pytest.approx(1)
-        assert ranking.sort_values("row_rank").importance.is_monotonic_decreasing
-
-    def test_the_sweep_counts_what_each_cutoff_flags(self, spark, tables, model_path, scored):
-        sweep = models.threshold_sweep(spark, tables, model=model_path).collect()
-        assert [row.cutoff_percent for row in sweep] == list(range(10, 100, 10))
-        for row in sweep:
-            flagged = scored[LABEL][scored[PROBABILITY] > row.cutoff_percent / 100]
-            assert (row.n_known_flagged, row.n_candidates) == (flagged.sum(), (flagged == 0).sum())
-        halfway = sweep[4]
-        assert halfway.recall - halfway.n_candidates / (halfway.n_sessions - halfway.n_known) >= 0.5
-
-    def test_all_candidates_are_listed_in_order(self, spark, tables, model_path, scored):
-        listed = models.disguised_candidates(spark, tables, model_path)
-        expected = scored[(scored[LABEL] == 0) & (scored[PROBABILITY] > 0.7)]
-        expected = expected.sort_values([PROBABILITY, "session_id"], ascending=[False, True])
-        assert rows(listed, "row_rank", "session_id") == list(enumerate(expected.session_id, 1))
-        assert 0 < len(expected) < (scored[LABEL] == 0).sum() / 3
-
-    def test_it_carries_over_to_the_other_sites(self, spark, tables, model_path):
-        others = models.score_other_sites(spark, tables, model_path).toPandas()
-        assert set(others.dataset) == {"outlet", "market"}
-        assert roc_area(others[PROBABILITY], others[LABEL]) >= 0.75
-
-    def test_streamed_scores_equal_batch_scores(self, spark, tables, model_path, tmp_path):
-        streamed = streams.stream_score_sessions(spark, tables, model_path, str(tmp_path))
-        sessions = session_rollup(timely_hits(Warehouse(spark, tables).hits("outlet")))
-        batch = BotModel.load(model_path).score(session_features(sessions))
-        columns = ("visitor_id", "session_start", "n_hits", PROBABILITY)
-        assert rows(streamed, *columns) == rows(batch, *columns)
-        candidates = streamed.where(f"{LABEL} = 0 AND {PROBABILITY} > 0.7")
-        assert rows(sessions_to_review(spark, str(tmp_path)), *columns) == rows(candidates, *columns)

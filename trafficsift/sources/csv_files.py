@@ -11,11 +11,13 @@ from trafficsift.functions.names import column_names
 from trafficsift.sources import files
 from trafficsift.sources.scratch import materialize
 
-# Spark's defaults trim spaces and escape quotes with a backslash; both would alter agents.
+# Spark's defaults would alter agents: they trim spaces, escape quotes with a backslash, and drop
+# NUL characters next to quotes.
 _LOSSLESS = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

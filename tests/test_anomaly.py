@@ -33,8 +33,8 @@ def test_ties_count_in_both_tails(spark):
 
 def test_scores_equal_brute_force_and_ignore_scale(spark, monkeypatch):
     draw = np.random.default_rng(7)
-    columns = [draw.lognormal(size=200), -draw.poisson(1, 200), np.arange(200) % 2, np.full(200, 0.1)]
-    matrix = np.column_stack(columns)
+    skewed = [draw.lognormal(size=200), -draw.poisson(1, 200)]
+    matrix = np.column_stack([*skewed, np.arange(200) % 2, np.full(200, 0.1)])
     rescaled = [(place, *row) for place, row in enumerate((matrix * 3 + 5).tolist())]
     table = frame(spark, rescaled, "id int, a double, b double, c double, d double")
     monkeypatch.setattr(anomaly, "MAX_BROADCAST_VALUES", 10)

@@ -4,6 +4,8 @@ from tests.builders import BROWSER, entry, hit, rows, write_warehouse
 from trafficsift import cli
 from trafficsift.sources.csv_files import AUDIT, DELTA
 
+TODAY = "--run-date 2024-01-31"
+
 
 @pytest.fixture(autouse=True)
 def shared_session(spark, monkeypatch):
@@ -27,7 +29,7 @@ def run(command_line: str) -> int:
 
 def test_discover(spark, data, tmp_path):
     options = f"--datasets SHOP,gone --registry bot_reg --audit-out {tmp_path}/audit --days 2"
-    assert run(f"discover --data {data} --run-date 2024-01-31 --output {tmp_path}/out {options}") == 0
+    assert run(f"discover --data {data} {TODAY} --output {tmp_path}/out {options}") == 0
     delta = DELTA.read(spark, f"{tmp_path}/out/version=0")
     assert rows(delta) == [("Tool/1", 1, "Probe"), ("curl/8", 1, "")]
     assert AUDIT.read(spark, f"{tmp_path}/audit").count() == 3
@@ -46,16 +48,16 @@ def test_schedule_merge_and_exclude_share_a_writable_registry(spark, data, tmp_p
     (tmp_path / "uploads").mkdir()
     (tmp_path / "uploads" / "a.csv").write_text(f"{DELTA.header}\ntool/1,1,\nbad line\n")
     common = f"--data {data} --store {tmp_path}/registry"
-    assert run(f"schedule {common} --run-date 2024-01-31 --rules builtin --output {tmp_path}/s") == 0
+    assert run(f"schedule {common} {TODAY} --rules builtin --output {tmp_path}/s") == 0
     assert run(f"merge {common} --input {tmp_path}/uploads --quarantine {tmp_path}/refused") == 0
-    assert run(f"exclude --data {data} --registry {tmp_path}/registry --output {tmp_path}/clean") == 0
-    assert rows(spark.read.parquet(f"{tmp_path}/clean"), "user_agent") == [(BROWSER,)]
+    assert run(f"exclude --data {data} --registry {tmp_path}/registry --output {tmp_path}/c") == 0
+    assert rows(spark.read.parquet(f"{tmp_path}/c"), "user_agent") == [(BROWSER,)]
 
 
 def test_imported_rules_classify_a_csv_file(spark, tmp_path):
-    (tmp_path / "pack.csv").write_text("n,regex_pattern\r\n1,^tool\r\n")
+    (tmp_path / "p.csv").write_text("n,regex_pattern\r\n1,^tool\r\n")
     (tmp_path / "log.csv").write_text('id,ua\n1,"Tool, curl/8"\n2,Tool/2\n')
-    assert run(f"import-rules --input {tmp_path}/pack.csv --detector own --output {tmp_path}/p") == 0
+    assert run(f"import-rules --input {tmp_path}/p.csv --detector own --output {tmp_path}/p") == 0
     options = f"--column ua --min-votes 2 --rules {tmp_path}/p/rules --output {tmp_path}/out"
     assert run(f"classify-csv --input {tmp_path}/log.csv {options}") == 0
     assert rows(AUDIT.read(spark, f"{tmp_path}/out")) == [
@@ -65,7 +67,7 @@ def test_imported_rules_classify_a_csv_file(spark, tmp_path):
 
 
 def test_review(spark, data, tmp_path):
-    options = "--run-date 2024-01-31 --days 2 --session-gap 600 --cutoff 0.1 --trees 2"
+    options = f"{TODAY} --days 2 --session-gap 600 --cutoff 0.1 --trees 2"
     assert run(f"review --data {data} --output {tmp_path}/out {options}") == 0
     assert spark.read.csv(f"{tmp_path}/out/version=0", header=True).count() == 3
     assert run(f"review --data {data} --output {tmp_path}/out {options} --dataset outlet") == 1

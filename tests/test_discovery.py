@@ -23,7 +23,8 @@ from trafficsift.jobs.discovery import discover
 from trafficsift.jobs.exclusion import write_clean_traffic
 from trafficsift.jobs.schedule import DiscoverySchedule
 from trafficsift.operators.agents import lookback, new_agents
-from trafficsift.operators.verdict_reports import discovery_summary, flag_rate, sample_unflagged
+from trafficsift.operators.aggregates import flag_rate
+from trafficsift.operators.verdict_reports import discovery_summary, sample_unflagged
 from trafficsift.sources.registry import registered_keys
 from trafficsift.sources.versions import VersionedFolder
 
@@ -75,7 +76,9 @@ def test_an_empty_or_dry_run_writes_only_its_audit(spark, tmp_path, agent, dry_r
     assert [path.name for path in tmp_path.iterdir()] == ["audit"]
 
 
-@pytest.mark.parametrize(("n_bots", "status"), [(0, "empty"), (50_000, "ok"), (50_001, "above_limit")])
+@pytest.mark.parametrize(
+    ("n_bots", "status"), [(0, "empty"), (50_000, "ok"), (50_001, "above_limit")]
+)
 def test_delta_sizes(spark, n_bots, status):
     bots = spark.range(n_bots).selectExpr("true AS is_bot", "4 AS votes", "'regex' AS detected_by")
     assert discovery_summary(bots, 4).first().status == status

@@ -20,7 +20,7 @@ def check(spark, function, expected, spark_type="string"):
 
 
 def test_keys_drop_case_and_outer_spaces_only(spark):
-    check(spark, agent_key, {" É b ": "é b", "\tA ": "\ta ", "  ": "", None: ""})
+    check(spark, agent_key, {" É b ": "é b", "\tA\u00a0": "\ta\u00a0", "  ": "", None: ""})
 
 
 def test_families_fold_every_word_with_a_digit(spark):

@@ -20,7 +20,7 @@ def stored_files(folder):
 
 def test_each_agent_file_is_read_by_its_own_header(spark, tmp_path):
     files = {
-        "a.csv": ["﻿ua,id", "curl/8,1", "curl/8,1\r", "NA,2", ",3", "", 'x"y,4', "a,b,c"],
+        "a.csv": ["\ufeffua,id", "curl/8,1", "curl/8,1\r", "NA,2", ",3", "", 'x"y,4', "a,b,c"],
         "b.csv": ["id,source,ua", '5,edge," "'],
         "c.csv": ["id", "6"],
     }

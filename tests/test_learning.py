@@ -54,8 +54,8 @@ def test_areas_count_tied_scores_together(spark):
 
 def test_the_latest_clear_verdict_overrules_the_registry(spark):
     sessions = frame(spark, [("a", 1), ("b", 0), ("c", 1)], f"visitor_id string, {LABEL} int")
-    reviews = [(1, "a", "bot", 0), (2, "a", " Human ", 0), (3, "a", "unsure", 9), (5, "b", "BOT", 5)]
-    reviews += [(6, "b", "human", 4), (7, None, "human", 0), (8, "c", None, 0)]
+    reviews = [(1, "a", "bot", 0), (2, "a", " Human ", 0), (3, "a", "unsure", 9)]
+    reviews += [(5, "b", "BOT", 5), (6, "b", "human", 4), (7, None, "human", 0), (8, "c", None, 0)]
     reviews = frame(spark, [(*review[:3], at(review[3])) for review in reviews], REVIEWS_SCHEMA)
     assert rows(correct_labels(sessions, reviews), "visitor_id", "label", "label_source") == [
         ("a", 0, "review"),
@@ -65,7 +65,7 @@ def test_the_latest_clear_verdict_overrules_the_registry(spark):
 
 
 def test_review_needs_an_unlabeled_session_beyond_a_limit(spark):
-    cases = [("at cutoff", 0, 0, 0.7), ("known", 1, 1, 0.99), ("odd", 0, 1, 0.1), ("bot", 0, 0, 0.8)]
+    cases = [("level", 0, 0, 0.7), ("known", 1, 1, 0.99), ("odd", 0, 1, 0.1), ("bot", 0, 0, 0.8)]
     schema = f"session_id string, {LABEL} int, ecod_is_anomaly int, {PROBABILITY} double"
     queue = learning.review_queue(learning.flag_for_review(frame(spark, cases, schema)))
     assert [row.session_id for row in queue.collect()] == ["bot", "odd"]

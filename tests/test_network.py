@@ -1,4 +1,5 @@
 import random
+from unittest.mock import Mock
 
 from tests.builders import RANGES_SCHEMA, frame, hit, hits_frame, rows
 from trafficsift.operators import components
@@ -25,14 +26,13 @@ def test_blocks_include_both_ends_and_may_be_wide(spark):
 def test_a_long_chain_and_a_hub_are_joined_in_few_passes(spark, monkeypatch):
     chain = random.Random(6).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2500)), (9000, 9000)]
-    passes = []
-    small_star = components._small_star
-    monkeypatch.setattr(components, "_small_star", lambda edges: passes.append(1) or small_star(edges))
+    small_star = Mock(wraps=components._small_star)
+    monkeypatch.setattr(components, "_small_star", small_star)
     roots = components.connected_components(frame(spark, links, "a bigint, b bigint"))
     assert dict(rows(roots)) == dict.fromkeys(range(1, 1000), 0) | dict.fromkeys(
         [*range(2001, 2500), 5000], 2000
     )
-    assert len(passes) <= 12
+    assert small_star.call_count <= 12
 
 
 def test_only_datacenter_addresses_link_visitors(spark):

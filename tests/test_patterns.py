@@ -81,12 +81,12 @@ def test_case_digits_spaces_and_boundaries_follow_unicode(spark):
     agents = [
         "ſpıder",
         "SPİDER",
-        "oKhttp",
+        "o\u212ahttp",
         "boté",
         "bot_",
-        "bot ",
+        "bot\u00a0",
         "java/٣",
-        "got (",
+        "got\u00a0(",
         "ÉQUIPE",
         "узел",
         "end\r",
@@ -98,7 +98,8 @@ def test_case_digits_spaces_and_boundaries_follow_unicode(spark):
 
 def test_each_firing_pack_names_its_first_rule_and_counts_repeats(spark):
     first = RulePack("first", (Rule(9, "tool", "late"), Rule(2, "TOOL"), Rule(5, "tool")))
-    matched = match_rule_packs(agents_frame(spark, ["a tool", "none", None]), [first, RulePack("no")])
+    agents = agents_frame(spark, ["a tool", "none", None])
+    matched = match_rule_packs(agents, [first, RulePack("without rules")])
     assert rows(matched) == [("a tool", "first", 3, 2, "TOOL", None)]
 
 

@@ -54,11 +54,13 @@ def test_ordinary_visitors_are_shuffled_once(spark, small_tables, query):
 
 
 def test_networks_are_found_by_an_equi_join(spark, small_tables):
-    assert not re.search("NestedLoop|Cartesian", plan_of(traffic.enrich_network(spark, small_tables)))
+    plan = plan_of(traffic.enrich_network(spark, small_tables))
+    assert not re.search("NestedLoop|Cartesian", plan)
 
 
 def test_top_pages_are_limited_before_the_shuffle(spark, small_tables):
-    assert re.search("WindowGroupLimit.*Partial", plan_of(traffic.ai_crawler_pages(spark, small_tables)))
+    plan = plan_of(traffic.ai_crawler_pages(spark, small_tables))
+    assert re.search("WindowGroupLimit.*Partial", plan)
 
 
 @pytest.mark.parametrize("join", [mark_registered, exclude_registered])

@@ -8,7 +8,8 @@ from trafficsift.plans import anomalies, anomalies_sql, traffic
 from trafficsift.plans.common_sql import HITS, IS_REGISTERED, KNOWN, LABELS, SHOP_SESSIONS, key
 
 KEYED_HITS = f"""{HITS}, {KNOWN},
-keyed AS (SELECT *, nullif({key("user_agent")}, '') AS ua_key, {IS_REGISTERED} AS known FROM hits)"""
+keyed AS (
+    SELECT *, nullif({key("user_agent")}, '') AS ua_key, {IS_REGISTERED} AS known FROM hits)"""
 
 
 def test_reach_is_within_five_percent(spark, tables):
@@ -21,7 +22,8 @@ def test_reach_is_within_five_percent(spark, tables):
              AS runs (run_at)
         LEFT JOIN keyed ON ts >= run_at - INTERVAL 20 DAY AND ts < run_at GROUP BY 1"""
     exact = run_sql(statement, tables).to_pandas().set_index("run_date").sort_index()
-    found = traffic.approx_lookback_reach(spark, tables).toPandas().set_index("run_date").sort_index()
+    found = traffic.approx_lookback_reach(spark, tables).toPandas()
+    found = found.set_index("run_date").sort_index()
     assert list(found.index) == list(exact.index)
     assert ((found - exact).abs() <= (0.05 * exact).clip(lower=2)).all(axis=None)
 

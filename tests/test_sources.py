@@ -93,7 +93,8 @@ def test_a_version_appears_whole_or_not_at_all(spark, tmp_path):
     folder.write(spark.range(5), 9)
     folder.write(spark.range(1, 3))
     assert folder.versions() == [9, 10]
-    assert (rows(folder.read_all()), rows(folder.read_latest())) == ([(0,), (1,), (2,)], [(1,), (2,)])
+    assert rows(folder.read_all()) == [(0,), (1,), (2,)]
+    assert rows(folder.read_latest()) == [(1,), (2,)]
 
 
 def test_only_versions_of_the_same_run_are_ever_dropped(spark, tmp_path):
@@ -127,7 +128,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 def test_csv_files_lose_nothing(spark, tmp_path):
     draw = random.Random(2)
-    pieces = [" ", "\t", ",", '"', "\\", "\n", "\r", "#", "é", "星", " ", "﻿", "\0", "a"]
+    pieces = [" ", "\t", ",", '"', "\\", "\n", "\r", "#", "é", "星", "\u00a0", "\ufeff", "\0", "a"]
     agents = {"".join(draw.choices(pieces, k=draw.randint(1, 5))) for _ in range(2000)}
     audit = classify(agents_frame(spark, [*agents, "null", "NA", "curl/" + "8" * 30_000]))
     AUDIT.write(audit, str(tmp_path / "audit"))

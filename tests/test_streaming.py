@@ -1,4 +1,6 @@
 import random
+from functools import partial
+from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -145,23 +147,44 @@ def test_a_hit_exactly_one_hour_late_still_extends_its_session(spark, site):
     assert ("a", 2) in rows(sessions.closed_sessions(spark, site.output), "visitor_id", "n_hits")
 
 
-@pytest.mark.parametrize("n_periods", [1, 3])
-def test_backfilled_sessions_equal_batch_sessions(spark, tmp_path, n_periods):
+@pytest.fixture
+def delayed_hits(spark):
     draw = random.Random(9)
 
     def delayed_hit():
         second = draw.uniform(0, DAY)
         delay = draw.choice([0, 1, HOUR, HOUR + 0.001, -0.001, draw.uniform(0, HOUR)])
-        page = draw.choice(["/a", "/b", "", None])
-        return hit(draw.choice(["a", "b", "", None]), second, page_url=page) | {
-            "received_at": at(second + delay)
-        }
+        visitor, page = draw.choice(["a", "b", "", None]), draw.choice(["/a", "/b", "", None])
+        return hit(visitor, second, page_url=page, received_at=at(second + delay))
+
+    return hits_frame(spark, [delayed_hit() for _ in range(400)] * 2)
+
 
-    hits = hits_frame(spark, [delayed_hit() for _ in range(400)] * 2)
-    n_set_aside = backfill(hits, lambda new: sessions.start_sessions(new, str(tmp_path)), n_periods)
+def assert_equal_to_batch_sessions(hits, output):
     expected = session_features(session_rollup(timely_hits(hits))).drop("session_id")
-    assert rows(sessions.closed_sessions(spark, str(tmp_path))) == rows(expected)
-    assert n_set_aside == 800 - timely_hits(hits).count()
+    assert rows(sessions.closed_sessions(hits.sparkSession, output)) == rows(expected)
+
+
+def test_backfilled_sessions_equal_batch_sessions(delayed_hits, site):
+    start_query = partial(sessions.start_sessions, output=site.output)
+    n_set_aside = backfill(delayed_hits, start_query, site.output, n_periods=1)
+    assert n_set_aside == 800 - timely_hits(delayed_hits).count()
+    assert_equal_to_batch_sessions(delayed_hits, site.output)
+
+
+def test_a_backfill_may_be_stopped_and_repeated(delayed_hits, site):
+    starts = count()
+
+    def start_query(arrivals):
+        if next(starts) == 1:
+            raise KeyboardInterrupt
+        return sessions.start_sessions(arrivals, site.output)
+
+    with pytest.raises(KeyboardInterrupt):
+        backfill(delayed_hits, start_query, site.output, n_periods=3)
+    backfill(delayed_hits, start_query, site.output, n_periods=3)
+    assert backfill(delayed_hits, start_query, site.output, n_periods=3) == 0
+    assert_equal_to_batch_sessions(delayed_hits, site.output)
 
 
 def test_a_burst_is_reported_once_when_its_minute_closes(spark, site, monkeypatch):

@@ -106,7 +106,7 @@ def discover(
         categories,
     )
     if summary.status == "above_limit":
-        log.warning("The delta has %d rows; at most %d were expected", summary.n_bots, expected_rows)
+        log.warning("Found %d bots; at most %d were expected", summary.n_bots, expected_rows)
 
     delta, delta_path = bot_delta(classified), None
     if summary.n_bots and not dry_run:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficsift.operators.classify import Ensemble
-from trafficsift.operators.intake import delta_records, first_reports
+from trafficsift.operators.intake import delta_records, first_reports, refused_lines
 from trafficsift.operators.registry_reports import fill_categories
 from trafficsift.sources.registry import Registry
 from trafficsift.sources.scratch import materialize, scratch_scope
@@ -25,10 +25,7 @@ def merge_deltas(lines: DataFrame, registry: Registry, quarantine: str) -> DataF
     """
     with scratch_scope(registry.spark):
         records = materialize(delta_records(lines))
-        refused = records.where(F.col("status") != "ok").select(
-            "file_name", "line_no", "line_text", F.col("status").alias("reason")
-        )
-        quarantined = VersionedFolder(registry.spark, quarantine).write(refused)
+        quarantined = VersionedFolder(registry.spark, quarantine).write(refused_lines(records))
         registry.add(first_reports(records))
     return quarantined
 

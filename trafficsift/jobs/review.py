@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from trafficsift.operators import anomaly, learning
 from trafficsift.operators.agents import lookback
+from trafficsift.operators.aggregates import flag_rate
 from trafficsift.operators.features import (
     FEATURES,
     LABEL,
@@ -23,7 +24,6 @@ from trafficsift.operators.features import (
 )
 from trafficsift.operators.sessions import SESSION_GAP_SECONDS, session_rollup
 from trafficsift.operators.signals import extended_features
-from trafficsift.operators.verdict_reports import flag_rate
 from trafficsift.sources.csv_files import write_csv
 from trafficsift.sources.scratch import materialize
 from trafficsift.sources.versions import VersionedFolder
@@ -101,7 +101,8 @@ def review_sessions(
     model = learning.train(learning.stratified_split(labelled), model_features, LABEL, boosting)
     outlier_scores = anomaly.ecod_scores(labelled).select(*labelled.columns, anomaly.SCORE)
     scored = materialize(model.score(outlier_scores))
-    sessions = learning.flag_for_review(anomaly.flag_anomalies(scored, contamination), cutoff).select(
+    with_outliers = anomaly.flag_anomalies(scored, contamination)
+    sessions = learning.flag_for_review(with_outliers, cutoff).select(
         *outlier_scores.columns, anomaly.IS_ANOMALY, learning.PROBABILITY, learning.IS_FLAGGED
     )
 

@@ -7,6 +7,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficsift.functions.flags import percent
+
+
+def hits_per_agent(hits: DataFrame, *keys: Column | str) -> DataFrame:
+    """``n_hits`` per raw agent and further keys, so that later joins see counts and not hits."""
+    return hits.groupBy(*keys, "user_agent").agg(F.count("*").alias("n_hits"))
+
 
 def hits_where(condition: Column | str) -> Column:
     """The sum of ``n_hits`` over the pre-counted rows that meet a condition; 0 if none does."""
@@ -14,6 +21,14 @@ def hits_where(condition: Column | str) -> Column:
     return F.coalesce(F.sum(F.when(met, F.col("n_hits"))), F.lit(0))
 
 
+def flag_rate(rows: DataFrame, flag: str, by: Sequence[str] = ()) -> DataFrame:
+    """``n_flagged``, ``n_rows`` and ``percent`` of a boolean or 0/1 column."""
+    counts = rows.groupBy(*by).agg(
+        F.count_if(F.col(flag).cast("boolean")).alias("n_flagged"), F.count("*").alias("n_rows")
+    )
+    return counts.withColumn("percent", percent("n_flagged", "n_rows"))
+
+
 def aggregate_rows(rows: DataFrame, outcomes: Sequence[Column]) -> DataFrame:
     """One row per struct of aggregates, all from a single pass, even if the input is empty."""
     return rows.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

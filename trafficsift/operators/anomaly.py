@@ -15,6 +15,7 @@ from operator import add
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficsift.functions.flags import percent
 from trafficsift.operators.aggregates import aggregate_rows
 from trafficsift.operators.distributions import exact_quantiles, value_counts
 from trafficsift.operators.features import FEATURES, LABEL, feature_matrix, feature_value
@@ -159,6 +160,22 @@ def anomaly_overlap(scored: DataFrame, k: int = 100, n_to_inspect: int = 15) ->
     )
 
 
+def suspect_agents(flagged: DataFrame) -> DataFrame:
+    """Per unregistered key with an anomalous session, how much of its traffic is anomalous.
+
+    A browser has a few odd sessions among many; an undetected tool has little else.
+    """
+    unregistered = flagged.where((F.col(LABEL) == 0) & (F.col("ua_key") != ""))
+    agents = unregistered.groupBy("ua_key").agg(
+        F.count_distinct("visitor_id").alias("n_visitors"),
+        F.count("*").alias("n_sessions"),
+        F.sum(IS_ANOMALY).alias("n_anomalous"),
+        F.max(SCORE).alias("max_score"),
+    )
+    share = percent("n_anomalous", "n_sessions")
+    return agents.where(F.col("n_anomalous") > 0).withColumn("anomalous_percent", share)
+
+
 def contamination_sweep(scored: DataFrame, permilles: Sequence[int]) -> DataFrame:
     """What each contamination would flag, among sessions with a label and a ``verdict``."""
 

@@ -44,10 +44,9 @@ class Ensemble:
     categorizer: str | Callable[[Column], Column] | None = CATALOG
 
     def __post_init__(self) -> None:
-        names = [detector.name for detector in self.detectors]
-        usable = {name for name in names if name and "," not in name}
-        if len(usable - {ALLOWLISTED, self.allowlist.name}) < len(names):
-            raise ValueError(f"Detectors need names of their own, without commas: {names}")
+        usable = {name for name in self.names if name and "," not in name}
+        if len(usable - {ALLOWLISTED, self.allowlist.name}) < len(self.names):
+            raise ValueError(f"Detectors need names of their own, without commas: {self.names}")
         if self.min_votes < 0:
             raise ValueError(f"min_votes must not be negative, but is {self.min_votes}")
 
@@ -57,6 +56,11 @@ class Ensemble:
         packs = {name: RulePack(name) for name in STANDARD_PACKS} | load_packs(rules)
         return cls((*packs.values(), KEYWORDS), min_votes)
 
+    @property
+    def names(self) -> list[str]:
+        """The detectors' names, in voting order."""
+        return [detector.name for detector in self.detectors]
+
     @property
     def packs(self) -> list[RulePack]:
         """The detectors that are rule packs."""
@@ -102,7 +106,7 @@ def classify(
     examined = rows.withColumn("_evidence", computed_once(evidence))
 
     fired = F.concat("_evidence.rules.detector", "_evidence.custom")
-    roll = F.lit([voter.name for voter in ensemble.detectors]).cast("array<string>")
+    roll = F.lit(ensemble.names).cast("array<string>")
     allowlisted = F.array_contains("_evidence.rules.detector", ensemble.allowlist.name)
     # Null for agents that are not put to the vote: the allowlisted and the missing.
     voted = examined.withColumn("_voters", F.when(~allowlisted, F.array_intersect(roll, fired)))

@@ -70,6 +70,12 @@ def delta_records(lines: DataFrame) -> DataFrame:
     )
 
 
+def refused_lines(records: DataFrame) -> DataFrame:
+    """The :func:`delta_records` that cannot be used, each with its ``reason``."""
+    refused = records.where(F.col("status") != "ok")
+    return refused.select("file_name", "line_no", "line_text", F.col("status").alias("reason"))
+
+
 def first_reports(records: DataFrame) -> DataFrame:
     """Of the accepted :func:`delta_records`, the earliest for each key, ready to be registered."""
     report = F.struct("uploaded_at", "line_id", "user_agent", "category")

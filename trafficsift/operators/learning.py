@@ -30,8 +30,11 @@ CUTOFF = 0.7
 TEST_SHARE = 0.2
 SEED = 42
 
-# Boosting makes hundreds of passes, so tasks must be large enough to be worth scheduling.
-ROWS_PER_TRAINING_TASK = 50_000
+# Boosting makes hundreds of passes. Its tasks must be large enough to be worth scheduling, and
+# small enough to stay in memory.
+_MIN_TASK_ROWS = 50_000
+_MAX_TASK_ROWS = 2_000_000
+_PREFERRED_TASKS = 64
 
 
 class SingleClassError(ValueError):
@@ -129,8 +132,9 @@ def train(
     # MLlib cuts its long lineage only if the context has a checkpoint folder.
     shared_folder(split.sparkSession)
     # A layout that depends on the rows alone makes the model repeatable.
-    n_tasks = math.ceil(sum(class_sizes.values()) / ROWS_PER_TRAINING_TASK)
-    n_tasks = min(n_tasks, max(split.rdd.getNumPartitions(), split.sparkSession.sparkContext.defaultParallelism))
+    n_rows = sum(class_sizes.values())
+    task_rows = min(max(n_rows / _PREFERRED_TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    n_tasks = math.ceil(n_rows / task_rows)
     laid_out = training.repartition(n_tasks, "session_id").sortWithinPartitions("session_id")
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from trafficsift.functions.addresses import ipv4_number
 from trafficsift.operators.agents import mark_registered
-from trafficsift.operators.aggregates import hits_where
+from trafficsift.operators.aggregates import hits_per_agent, hits_where
 from trafficsift.operators.components import connected_components
 from trafficsift.operators.joins import lookup
 from trafficsift.sources.scratch import materialize
@@ -34,7 +34,7 @@ def enrich_network(hits: DataFrame, ranges: DataFrame) -> DataFrame:
 
 def network_traffic(hits: DataFrame, ranges: DataFrame, known: DataFrame) -> DataFrame:
     """Per network: its hits and visitors, and how much hosted traffic the registry leaves open."""
-    counted = hits.groupBy("client_ip", "visitor_id", "user_agent").agg(F.count("*").alias("n_hits"))
+    counted = hits_per_agent(hits, "client_ip", "visitor_id")
     located = enrich_network(counted, ranges).where(F.col("asn").isNotNull())
     unexplained = F.col("is_datacenter") & ~F.col("is_registered")
     return (

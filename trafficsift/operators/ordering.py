@@ -88,7 +88,7 @@ class BlockOrdering(Ordering):
 
 
 def _cut_into_blocks(rows: DataFrame, order: Names) -> DataFrame:
-    """Number blocks of consecutive rows. They are stored because their limits are not repeatable."""
+    """Number blocks of consecutive rows, and store them: a second cut could fall elsewhere."""
     # The input partition breaks ties, so even a flood of identical rows fills several blocks.
     ranged = rows.withColumn(_BLOCK, F.spark_partition_id()).repartitionByRange(*order, _BLOCK)
     return materialize(ranged.withColumn(_BLOCK, F.spark_partition_id()))

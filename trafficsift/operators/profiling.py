@@ -26,7 +26,7 @@ def profile_field(raw: DataFrame, path: str, k: int = 10) -> DataFrame:
 
 
 def dataset_health(scan: DatasetScan, run_date: date, days: int = DISCOVERY_DAYS) -> DataFrame:
-    """Per requested dataset, whether it was ``read`` or ``skipped``, and how many hits are usable."""
+    """Per requested dataset: was it ``read`` or ``skipped``, and how many hits are usable?"""
 
     def counts(name: str) -> DataFrame:
         return scan.readable[name].agg(

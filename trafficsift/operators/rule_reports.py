@@ -79,7 +79,11 @@ def upgrade_impact(traffic: DataFrame, ensemble: Ensemble, release: RulePack) ->
     was_bot, is_bot = old >= ensemble.min_votes, new >= ensemble.min_votes
     effect = F.when(was_bot == is_bot, "votes_only").when(is_bot, "gained").otherwise("lost")
     return classified.where(old != new).select(
-        "user_agent", old.alias("old_votes"), new.alias("new_votes"), effect.alias("effect"), "n_hits"
+        "user_agent",
+        old.alias("old_votes"),
+        new.alias("new_votes"),
+        effect.alias("effect"),
+        "n_hits",
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from trafficsift.functions.times import MICROS_PER_SECOND
 from trafficsift.functions.urls import page_number, page_path, path_template
 from trafficsift.operators.agents import mark_registered
-from trafficsift.operators.aggregates import hits_where
+from trafficsift.operators.aggregates import hits_per_agent, hits_where
 from trafficsift.operators.features import FEATURES, LABEL, session_features
 from trafficsift.operators.network import enrich_network
 from trafficsift.operators.ordering import Ordering
@@ -90,9 +90,7 @@ def peak_rates(
     """
 
     def change(delay: int) -> Column:
-        steps = (
-            F.lit((delay == 0) - (delay == seconds)).alias(name) for name, seconds in windows.items()
-        )
+        steps = (F.lit((delay == 0) - (delay == windows[name])).alias(name) for name in windows)
         return F.struct((F.unix_micros("ts") + delay * MICROS_PER_SECOND).alias("at"), *steps)
 
     changes = F.array(*(change(delay) for delay in sorted({0, *windows.values()})))
@@ -124,11 +122,8 @@ def mixed_agent_sessions(
     hits: DataFrame, known: DataFrame, gap: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
     """Sessions with several agent keys, where the session's label can miss registered hits."""
-
-    def hits_per_agent(numbered: DataFrame, _: Ordering) -> DataFrame:
-        return numbered.groupBy(*SESSION, "user_agent").agg(F.count("*").alias("n_hits"))
-
-    agents = mark_registered(per_session(hits, hits_per_agent, gap), known)
+    counted = per_session(hits, lambda numbered, _: hits_per_agent(numbered, *SESSION), gap)
+    agents = mark_registered(counted, known)
     sessions = agents.groupBy("session_id").agg(
         F.count_distinct(F.nullif("ua_key", F.lit(""))).alias("n_agent_keys"),
         F.sum("n_hits").alias("n_hits"),

@@ -76,7 +76,8 @@ def heavy_agents(hits: DataFrame, known: DataFrame, share: float = 0.001) -> Dat
     steps, so that no task has to take one from every input partition.
     """
     tracked = max(_TRACKED_KEYS, math.ceil(10 / share))
-    keys = normalize_agents(hits).select("ua_key", (F.spark_partition_id() % _MERGE_GROUPS).alias("group"))
+    group = F.spark_partition_id() % _MERGE_GROUPS
+    keys = normalize_agents(hits).select("ua_key", group.alias("group"))
     partial = keys.groupBy("group").agg(
         F.expr(f"approx_top_k_accumulate(ua_key, {tracked})").alias("sketch"),
         F.count("*").alias("n_hits"),
@@ -97,7 +98,7 @@ def heavy_agents(hits: DataFrame, known: DataFrame, share: float = 0.001) -> Dat
 def class_quantiles(
     labelled: DataFrame, features: Sequence[str], percents: Sequence[int]
 ) -> DataFrame:
-    """Per label, ``feature`` and ``pct``, an ``estimate`` whose rank is off by :data:`RANK_ERROR`."""
+    """Per label, ``feature`` and ``pct``, an ``estimate`` within :data:`RANK_ERROR` in rank."""
     probabilities = [percent / 100 for percent in percents]
     estimates = F.percentile_approx("value", probabilities, round(1 / RANK_ERROR))
     by_percent = F.map_from_arrays(F.lit(list(percents)), estimates).alias("by_percent")

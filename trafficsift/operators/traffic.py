@@ -11,7 +11,7 @@ from trafficsift.functions.flags import percent
 from trafficsift.functions.times import period_start, utc_date
 from trafficsift.functions.urls import page_path
 from trafficsift.operators.agents import distinct_agents, exclude_registered, mark_registered
-from trafficsift.operators.aggregates import hits_where
+from trafficsift.operators.aggregates import hits_per_agent, hits_where
 from trafficsift.operators.builtin_rules import AI_CATEGORIES
 from trafficsift.operators.classify import Ensemble, classify, classify_repeated
 from trafficsift.operators.features import with_verdicts
@@ -26,7 +26,7 @@ _SECONDS_PER_HOUR = 3600
 def daily_bot_rate(hits: DataFrame, known: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Per site and day, the hits of agents that are registered, detected, or either."""
     dated = hits.where(F.col("ts").isNotNull())
-    counts = materialize(_hits_per_agent(dated, "dataset", utc_date("ts").alias("hit_day")))
+    counts = materialize(hits_per_agent(dated, "dataset", utc_date("ts").alias("hit_day")))
     return (
         mark_registered(classify_repeated(counts, ensemble), known)
         .groupBy("dataset", "hit_day")
@@ -43,7 +43,7 @@ def daily_bot_rate(hits: DataFrame, known: DataFrame, ensemble: Ensemble) -> Dat
 def hourly_bot_hits(hits: DataFrame, ensemble: Ensemble) -> DataFrame:
     """Per hour, all hits, those of bots and those of AI agents. The counts add up across loads."""
     hour = period_start("ts", _SECONDS_PER_HOUR).alias("hour_start")
-    counts = materialize(_hits_per_agent(hits.where(F.col("ts").isNotNull()), hour))
+    counts = materialize(hits_per_agent(hits.where(F.col("ts").isNotNull()), hour))
     return (
         classify_repeated(counts, ensemble)
         .groupBy("hour_start")
@@ -57,7 +57,7 @@ def hourly_bot_hits(hits: DataFrame, ensemble: Ensemble) -> DataFrame:
 
 def removed_traffic(hits: DataFrame, known: DataFrame, newly_known: DataFrame) -> DataFrame:
     """Per site and day of arrival, the hits of old keys, of keys just registered, and the rest."""
-    counts = _hits_per_agent(hits, "dataset", utc_date("received_at").alias("received_day"))
+    counts = hits_per_agent(hits, "dataset", utc_date("received_at").alias("received_day"))
     marked = mark_registered(mark_registered(counts, known), newly_known, name="is_new")
     return marked.groupBy("dataset", "received_day").agg(
         F.sum("n_hits").alias("n_hits"),
@@ -111,10 +111,6 @@ def reporting_impact(
     )
 
 
-def _hits_per_agent(hits: DataFrame, *keys: Column | str) -> DataFrame:
-    return hits.groupBy(*keys, "user_agent").agg(F.count("*").alias("n_hits"))
-
-
 def _visitor_days(hits: DataFrame, gap: int) -> DataFrame:
     sessions = merge_spans(number_spans(slot_spans(identified_hits(hits), gap), gap))
     return sessions.groupBy("visitor_id", utc_date("session_start").alias("session_day")).agg(

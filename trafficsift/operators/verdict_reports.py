@@ -17,14 +17,6 @@ from trafficsift.operators.ordering import top_rows
 EXPECTED_DELTA_ROWS = 50_000
 
 
-def flag_rate(rows: DataFrame, flag: str, by: Sequence[str] = ()) -> DataFrame:
-    """``n_flagged``, ``n_rows`` and ``percent`` of a boolean or 0/1 column."""
-    counts = rows.groupBy(*by).agg(
-        F.count_if(F.col(flag).cast("boolean")).alias("n_flagged"), F.count("*").alias("n_rows")
-    )
-    return counts.withColumn("percent", percent("n_flagged", "n_rows"))
-
-
 def discovery_summary(
     classified: DataFrame, n_detectors: int, expected_rows: int = EXPECTED_DELTA_ROWS
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trafficsift.functions.times import midnight
 from trafficsift.jobs.baseline import save_baseline, score_with_baseline
 from trafficsift.jobs.review import REVIEW_DAYS
-from trafficsift.operators import anomaly, distributions, quality, sketches
+from trafficsift.operators import aggregates, anomaly, distributions, quality, sketches
 from trafficsift.operators.anomaly import IS_ANOMALY, SCORE
 from trafficsift.operators.features import FEATURES, LABEL, NUMERIC_FEATURES, with_verdicts
 from trafficsift.plans.common import RUN_DATE, featured_sessions, labelled_sessions, output_folder
@@ -62,7 +62,22 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def anomaly_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the hundred most unusual sessions are known bots, and which others to inspect."""
     top = anomaly.anomaly_overlap(anomaly.ecod_scores(_stored_labelled(spark, data_dir)))
-    return top.select("session_id", "row_rank", SCORE, LABEL, "to_inspect", "n_known", "n_unlabeled")
+    return top.select(
+        "session_id", "row_rank", SCORE, LABEL, "to_inspect", "n_known", "n_unlabeled"
+    )
+
+
+def flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The shares of sessions that are known bots, anomalous, or both: a review's first check."""
+    flagged = _flagged_labelled(spark, data_dir)
+    flags = flagged.select(LABEL, IS_ANOMALY, (F.col(LABEL) * F.col(IS_ANOMALY)).alias("both"))
+    cells = flags.unpivot([], flags.columns, "flag", "is_set")
+    return aggregates.flag_rate(cells, "is_set", by=["flag"])
+
+
+def suspect_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unregistered agents behind anomalous sessions, as leads for new rules."""
+    return anomaly.suspect_agents(_flagged_labelled(spark, data_dir, "ua_key", "visitor_id"))
 
 
 def contamination_sweep(
@@ -71,14 +86,16 @@ def contamination_sweep(
     """What each share of anomalies would flag, checked against the registry and hand verdicts."""
     scored = anomaly.ecod_scores(_stored_labelled(spark, data_dir, "visitor_id"))
     reviewed = with_verdicts(scored, Warehouse(spark, data_dir).table(REVIEWS_TABLE))
-    return anomaly.contamination_sweep(materialize(reviewed.select(SCORE, LABEL, "verdict")), permilles)
+    stored = materialize(reviewed.select(SCORE, LABEL, "verdict"))
+    return anomaly.contamination_sweep(stored, permilles)
 
 
 def score_against_baseline(
     spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The last three days' sessions, scored against saved distributions of all earlier ones."""
-    sessions, path = _stored_features(spark, data_dir, "session_start"), output_folder(spark, output)
+    path = output_folder(spark, output)
+    sessions = _stored_features(spark, data_dir, "session_start")
     is_earlier = F.col("session_start") < midnight(run_date - timedelta(REVIEW_DAYS))
     save_baseline(sessions.where(is_earlier), path)
     scored = score_with_baseline(sessions.where(~is_earlier), path)
@@ -115,3 +132,8 @@ def _stored_features(spark: SparkSession, data_dir: str, *extra: str) -> DataFra
 def _stored_labelled(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
     sessions = labelled_sessions(Warehouse(spark, data_dir))
     return materialize(sessions.select("session_id", *FEATURES, LABEL, *extra))
+
+
+def _flagged_labelled(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
+    scored = anomaly.ecod_scores(_stored_labelled(spark, data_dir, *extra))
+    return anomaly.flag_anomalies(materialize(scored.select(SCORE, LABEL, *extra)))

@@ -79,6 +79,25 @@ SELECT session_id, row_rank, ecod_score, known_bot_by_ua,
 FROM ranked WHERE row_rank <= 100
 """
 
+FLAG_RATE = f"""
+WITH {_SCORES}, {KNOWN}, {LABELS}
+SELECT flag, sum(is_set)::BIGINT AS n_flagged, count(*) AS n_rows, 100 * avg(is_set) AS "percent"
+FROM (SELECT unnest(['known_bot_by_ua', 'ecod_is_anomaly', 'both']) AS flag,
+             unnest([known_bot_by_ua, ecod_is_anomaly, least(known_bot_by_ua, ecod_is_anomaly)])
+                 AS is_set
+      FROM flags JOIN labels USING (session_id))
+GROUP BY flag
+"""
+
+SUSPECT_AGENTS = f"""
+WITH {_SCORES}, {KNOWN}, {LABELS}
+SELECT ua_key, count(DISTINCT visitor_id) AS n_visitors, count(*) AS n_sessions,
+       sum(ecod_is_anomaly)::BIGINT AS n_anomalous, max(ecod_score) AS max_score,
+       100 * avg(ecod_is_anomaly) AS anomalous_percent
+FROM flags JOIN labels USING (session_id) JOIN sessions USING (session_id)
+WHERE known_bot_by_ua = 0 AND ua_key <> '' GROUP BY ua_key HAVING n_anomalous > 0
+"""
+
 CONTAMINATION_SWEEP = f"""
 WITH {_RANKED}, {REVIEWED},
 limits AS (

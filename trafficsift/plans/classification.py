@@ -54,7 +54,9 @@ def classify_csv(spark: SparkSession, data_dir: str, output: str | None = None)
     return report.verdicts
 
 
-def incremental_verdicts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_verdicts(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The table of verdicts and traffic after taking the hits in daily loads."""
     warehouse = Warehouse(spark, data_dir)
     table = VerdictTable(spark, output_folder(spark, output), load_ensemble(warehouse))

@@ -30,8 +30,8 @@ def discover_bots(
 ) -> DataFrame:
     """Publish the recent, unregistered bots as a delta with an audit, and return the delta."""
     output = output_folder(spark, output)
-    warehouse = Warehouse(spark, data_dir)
-    return run_discovery(warehouse, f"{output}/deltas", run_date, audit_path=f"{output}/audit").delta
+    warehouse, audit_path = Warehouse(spark, data_dir), f"{output}/audit"
+    return run_discovery(warehouse, f"{output}/deltas", run_date, audit_path=audit_path).delta
 
 
 def discovery_audit(

@@ -97,7 +97,9 @@ def score_other_sites(spark: SparkSession, data_dir: str, model: str | None = No
     return scored.select("dataset", "session_id", "n_hits", LABEL, PROBABILITY)
 
 
-def retrain_with_reviews(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def retrain_with_reviews(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Train and save the classifier again, on labels that hand verdicts have corrected."""
     warehouse = Warehouse(spark, data_dir)
     corrected = correct_labels(labelled_sessions(warehouse), warehouse.table(REVIEWS_TABLE))

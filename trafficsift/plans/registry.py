@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from trafficsift.jobs.discovery import load_ensemble
 from trafficsift.jobs.registry_upkeep import backfill_categories, merge_deltas
 from trafficsift.operators import registry_reports
+from trafficsift.operators.intake import delta_records, refused_lines
 from trafficsift.plans.common import output_folder
 from trafficsift.sources.registry import Registry, entry_field
 from trafficsift.sources.warehouse import Warehouse
@@ -26,10 +27,16 @@ def append_registry(spark: SparkSession, data_dir: str, output: str | None = Non
     return registry.additions().drop("bot_flag")
 
 
+def delta_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded delta lines that a merge would refuse and why, to send back to their site."""
+    return refused_lines(delta_records(Warehouse(spark, data_dir).table("delta_csv")))
+
+
 def registry_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether today's rules still flag each registered key, and how many hits it excludes."""
     warehouse = Warehouse(spark, data_dir)
-    return registry_reports.recheck(warehouse.registry(), warehouse.hits(), load_ensemble(warehouse))
+    ensemble = load_ensemble(warehouse)
+    return registry_reports.recheck(warehouse.registry(), warehouse.hits(), ensemble)
 
 
 def registry_category_upsert(

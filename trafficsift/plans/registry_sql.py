@@ -9,17 +9,27 @@ SELECT ua_key, min(user_agent) AS user_agent, count(DISTINCT entry_id) AS n_entr
 FROM entries WHERE ua_key <> '' GROUP BY ua_key
 """
 
+_CHECKED_DELTAS = f"""{csv_records("delta_csv", "user_agent", "flag", "category")},
+headed AS (SELECT file_name FROM lines WHERE line_no = 1 AND body = 'User_agent,BOT_FLAG,category'),
+checked AS (
+    SELECT *, CASE WHEN file_name NOT IN (FROM headed) THEN 'header_drift'
+                   WHEN NOT well_formed THEN 'malformed'
+                   WHEN flag <> '1' THEN 'bad_flag'
+                   WHEN {key("user_agent")} = '' THEN 'blank_agent' END AS reason
+    FROM records WHERE NOT ends_with(file_name, '.tmp'))"""
+
 APPEND_REGISTRY = f"""
-WITH {KNOWN}, {csv_records("delta_csv", "user_agent", "flag", "category")}
+WITH {KNOWN}, {_CHECKED_DELTAS}
 SELECT {key("user_agent")} AS ua_key, user_agent, category, uploaded_at AS registered_at
-FROM records
-WHERE file_name IN (SELECT file_name FROM lines
-                    WHERE line_no = 1 AND body = 'User_agent,BOT_FLAG,category')
-  AND NOT ends_with(file_name, '.tmp')
-  AND flag = '1' AND {key("user_agent")} <> '' AND NOT {IS_REGISTERED}
+FROM checked WHERE reason IS NULL AND NOT {IS_REGISTERED}
 QUALIFY row_number() OVER (PARTITION BY {key("user_agent")} ORDER BY uploaded_at, line_id) = 1
 """
 
+DELTA_QUARANTINE = f"""
+WITH {_CHECKED_DELTAS}
+SELECT file_name, line_no, line_text, reason FROM checked WHERE reason IS NOT NULL
+"""
+
 REGISTRY_RECHECK = f"""
 WITH {HITS}, {KNOWN},
 agents AS (SELECT ua_key, min(user_agent) AS user_agent FROM entries WHERE ua_key <> '' GROUP BY 1),

@@ -61,7 +61,7 @@ def vote_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     ensemble = load_ensemble(warehouse)
     traffic = mark_registered(agent_traffic(warehouse.hits()), warehouse.registered_keys())
-    return verdict_reports.vote_threshold_sweep(classify(traffic, ensemble), len(ensemble.detectors))
+    return verdict_reports.vote_threshold_sweep(classify(traffic, ensemble), len(ensemble.names))
 
 
 def detector_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,4 +69,4 @@ def detector_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse(spark, data_dir)
     ensemble = load_ensemble(warehouse)
     classified = classify(agent_traffic(warehouse.hits()), ensemble)
-    return verdict_reports.detector_ablation(classified, [voter.name for voter in ensemble.detectors])
+    return verdict_reports.detector_ablation(classified, ensemble.names)

@@ -71,7 +71,9 @@ def session_gap_sweep(
     return sessions.session_gap_sweep(_main_hits(spark, data_dir), gaps)
 
 
-def incremental_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def incremental_sessions(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """The session table after taking the hits in daily loads, late ones included."""
     table = SessionTable(spark, output_folder(spark, output))
     for load, hits in split_into_loads(_main_hits(spark, data_dir), LOAD_DAYS):

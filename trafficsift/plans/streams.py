@@ -44,7 +44,7 @@ def stream_bot_rate(spark: SparkSession, data_dir: str, output: str | None = Non
 def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The main site's sessions with their features, each emitted when it closes."""
     hits, output = Warehouse(spark, data_dir).hits(MAIN_SITE), output_folder(spark, output)
-    backfill(hits, lambda stream: sessions.start_sessions(stream, output))
+    backfill(hits, lambda stream: sessions.start_sessions(stream, output), output)
     return sessions.closed_sessions(spark, output)
 
 
@@ -54,9 +54,8 @@ def stream_score_sessions(
     """The outlet's sessions, scored by the main site's saved model as they close."""
     warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
     saved, known = BotModel.load(model or saved_main_model(warehouse)), warehouse.registered_keys()
-    backfill(
-        warehouse.hits("outlet"), lambda stream: sessions.start_scoring(stream, saved, known, output)
-    )
+    hits = warehouse.hits("outlet")
+    backfill(hits, lambda stream: sessions.start_scoring(stream, saved, known, output), output)
     return sessions.scored_sessions(spark, output).select(
         "visitor_id", "session_start", "n_hits", LABEL, PROBABILITY, "is_candidate"
     )
@@ -66,5 +65,5 @@ def stream_burst_alerts(spark: SparkSession, data_dir: str, output: str | None =
     """The minutes in which an unregistered visitor of the main site outpaced any person."""
     warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
     hits, known = warehouse.hits(MAIN_SITE), warehouse.registered_keys()
-    backfill(hits, lambda stream: bursts.start_burst_alerts(stream, known, output))
+    backfill(hits, lambda stream: bursts.start_burst_alerts(stream, known, output), output)
     return bursts.burst_alerts(spark, output)

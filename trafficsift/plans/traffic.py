@@ -28,7 +28,7 @@ def bot_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reporting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main site's daily metrics with bots, without registered ones, and without reviewed ones."""
+    """The main site's daily metrics before and after removing registered, then reviewed, bots."""
     warehouse = Warehouse(spark, data_dir)
     return traffic.reporting_impact(
         warehouse.hits(MAIN_SITE), warehouse.registered_keys(), warehouse.table(REVIEWS_TABLE)
@@ -66,7 +66,8 @@ def approx_lookback_reach(
 ) -> DataFrame:
     """About how many visitors, agents and unregistered agents each recent run's lookback held."""
     warehouse, first_run = Warehouse(spark, data_dir), run_date - timedelta(n_runs - 1)
-    return sketches.lookback_reach(warehouse.hits(), warehouse.registered_keys(), first_run, run_date)
+    known = warehouse.registered_keys()
+    return sketches.lookback_reach(warehouse.hits(), known, first_run, run_date)
 
 
 def approx_heavy_agents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -72,10 +72,8 @@ class Registry:
         ``bots`` has ``user_agent``, ``category`` and ``registered_at``, and one row per key.
         """
         entries = self.entries()
-        stored = entries.select(entry_field("user_agent", self.namespace).alias("stored_agent"))
-        new = bots.where(agent_key() != "").join(
-            stored, agent_key() == agent_key("stored_agent"), "left_anti"
-        )
+        keyed = bots.withColumn("ua_key", agent_key()).where(F.col("ua_key") != "")
+        new = keyed.join(registered_keys(entries, self.namespace), "ua_key", "left_anti")
         first_id = entries.agg(F.zeroifnull(F.max("entry_id")) + 1).scalar()
         bot = F.struct("user_agent", F.lit(1).alias("bot_flag"), "category")
         numbered = new.select(

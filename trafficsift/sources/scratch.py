@@ -35,7 +35,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, label: str = "table") -> str:
-    """An unused path that lasts until the enclosing :func:`scratch_scope` or the application ends."""
+    """An unused path that lasts until its :func:`scratch_scope`, or the application, ends."""
     folder = _scope_folder.get() or _application_folder(spark)
     return f"{folder.path}/{label}-{uuid.uuid4().hex}"
 
@@ -53,7 +53,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
-    """Compute the rows once, now, and return them as a table read by ``reader`` or their session."""
+    """Compute and store the rows now. They are read back by ``reader`` or their own session."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark)
     rows.write.parquet(path)

@@ -49,7 +49,7 @@ class DatasetScan:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored as ``<location>/<name>.parquet``; a dataset's is named ``<dataset><suffix>``."""
+    """Tables stored as ``<location>/<name>.parquet``; hit tables are ``<dataset><suffix>``."""
 
     spark: SparkSession
     location: str

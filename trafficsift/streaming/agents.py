@@ -49,7 +49,11 @@ def tagged_hits(spark: SparkSession, output: str) -> DataFrame:
 
 
 def start_discovery(
-    hits: DataFrame, ensemble: Ensemble, registry: Registry, output: str, interval: str | None = None
+    hits: DataFrame,
+    ensemble: Ensemble,
+    registry: Registry,
+    output: str,
+    interval: str | None = None,
 ) -> StreamingQuery:
     """Register a key as soon as any spelling of it arrives that is a bot.
 

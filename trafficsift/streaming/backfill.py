@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficsift.functions.times import SECONDS_PER_DAY
 from trafficsift.sources import files
-from trafficsift.sources.scratch import scratch_path, scratch_scope
+from trafficsift.sources.versions import VersionedFolder
 from trafficsift.streaming.timeliness import heartbeat, hits_set_aside
 
 log = logging.getLogger(__name__)
@@ -21,29 +21,43 @@ _SILENCE_SECONDS = 365 * SECONDS_PER_DAY
 
 
 def backfill(
-    hits: DataFrame, start_query: Callable[[DataFrame], StreamingQuery], n_periods: int = 2
+    hits: DataFrame,
+    start_query: Callable[[DataFrame], StreamingQuery],
+    output: str,
+    n_periods: int = 2,
 ) -> int:
     """Feed stored hits to a query in order of arrival, and close all its windows at the end.
 
-    The files of a table have no order, so the hits are first divided into periods of
-    ``received_at``. The query is resumed for each period in turn; more periods mean smaller
-    batches and less state. Returns the number of hits that the query set aside.
+    The files of a table have no order, so the hits are first copied to ``<output>/waiting`` in
+    periods of ``received_at``. Each period then moves to ``<output>/inbox``, and the query catches
+    up with it. More periods mean smaller batches and less state. A backfill that was stopped
+    carries on when it is called again. Returns the number of hits that this call set aside.
     """
     spark = hits.sparkSession
+    waiting, inbox = f"{output}/waiting", f"{output}/inbox"
+    if not files.exists(spark, waiting):
+        with files.staged(spark, waiting) as staging:
+            _in_periods(hits, n_periods).write.parquet(staging.path, partitionBy="version")
+
+    def catch_up() -> int:
+        arrivals = spark.readStream.schema(hits.schema).option("recursiveFileLookup", True)
+        query = start_query(arrivals.parquet(inbox))
+        query.awaitTermination()
+        return hits_set_aside(query)
+
+    n_set_aside = catch_up() if files.exists(spark, inbox) else 0
+    periods = VersionedFolder(spark, waiting)
+    for period in periods.versions():
+        files.move(spark, periods.path_of(period), f"{inbox}/{period}")
+        n_set_aside += catch_up()
+    log.info("%d hits were anonymous or not on time, and were set aside", n_set_aside)
+    return n_set_aside
+
+
+def _in_periods(hits: DataFrame, n_periods: int) -> DataFrame:
+    """The hits and a closing heartbeat, with the number of their period as ``version``."""
     received = F.unix_seconds("received_at")
     first, last = hits.agg(F.zeroifnull(F.min(received)), F.zeroifnull(F.max(received))).first()
     end = heartbeat(hits, F.timestamp_seconds(F.lit(last + _SILENCE_SECONDS)))
-    period = F.least(F.width_bucket(received, F.lit(first), F.lit(last + 1), n_periods), F.lit(n_periods))
-
-    n_set_aside = 0
-    with scratch_scope(spark):
-        waiting, inbox = scratch_path(spark, "waiting"), scratch_path(spark, "inbox")
-        hits.unionByName(end).withColumn("period", period).write.parquet(waiting, partitionBy="period")
-        for number in range(1, n_periods + 1):
-            if files.exists(spark, f"{waiting}/period={number}"):
-                files.move(spark, f"{waiting}/period={number}", f"{inbox}/{number}")
-                query = start_query(spark.readStream.schema(hits.schema).parquet(f"{inbox}/*"))
-                query.awaitTermination()
-                n_set_aside += hits_set_aside(query)
-    log.info("%d hits were anonymous or not on time, and were set aside", n_set_aside)
-    return n_set_aside
+    period = F.width_bucket(received, F.lit(first), F.lit(last + 1), n_periods)
+    return hits.unionByName(end).withColumn("version", F.least(period, F.lit(n_periods)))

@@ -54,7 +54,7 @@ def start_scoring(
     max_delay: int = MAX_DELAY_SECONDS,
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Score closing sessions into ``<output>/scored``, and add candidates to ``<output>/review``."""
+    """Score closed sessions into ``<output>/scored``; candidates also go to ``<output>/review``."""
     scored_table = VersionedFolder(hits.sparkSession, f"{output}/scored")
     review_table = VersionedFolder(hits.sparkSession, f"{output}/review")
 
@@ -88,8 +88,8 @@ def _start(
     spark = hits.sparkSession
     open_pages = VersionedFolder(spark, f"{output}/open_pages")
     window = F.session_window(EVENT_TIME, f"{gap} seconds")
-    closing = watermarked(hits, max_delay).groupBy("visitor_id", window).agg(*spans.hit_statistics())
-    closing = closing.drop("session_window")
+    open_sessions = watermarked(hits, max_delay).groupBy("visitor_id", window)
+    closing = open_sessions.agg(*spans.hit_statistics()).drop("session_window")
     visiting = spans.page_visits(timely_hits(hits, max_delay), gap)
 
     def finish(batch: DataFrame, number: int) -> None:

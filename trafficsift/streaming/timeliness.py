@@ -23,7 +23,7 @@ _METRICS = "timeliness"
 
 
 def heartbeat(hits: DataFrame, at: Column) -> DataFrame:
-    """A row in the shape of ``hits`` that has only a time, and says that nothing older will come."""
+    """A row in the shape of ``hits`` with only a time: all hits received before it have come."""
     columns = [
         (at if name in ("ts", "received_at") else F.lit(None).cast(spark_type)).alias(name)
         for name, spark_type in hits.dtypes

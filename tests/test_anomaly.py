@@ -4,10 +4,11 @@ import numpy as np
 import pytest
 
 from tests.builders import frame, rows
-from tests.compare import AS_IF_HUGE, configured
+from tests.compare import AS_IF_HUGE
 from trafficsift.jobs.baseline import save_baseline, score_with_baseline
 from trafficsift.operators import anomaly
 from trafficsift.operators.anomaly import IS_ANOMALY, SCORE, ecod_scores, flag_anomalies
+from trafficsift.session import configured
 
 
 def one_feature(spark, values):

@@ -5,11 +5,12 @@ import pandas as pd
 import pytest
 
 from tests.builders import REVIEWS_SCHEMA, START, at, entry, frame, hit, rows, write_warehouse
-from tests.compare import AS_IF_HUGE, configured
+from tests.compare import AS_IF_HUGE
 from trafficsift import Warehouse, run_review
 from trafficsift.operators import learning, quality
 from trafficsift.operators.features import LABEL, correct_labels
 from trafficsift.operators.learning import PROBABILITY, Boosting
+from trafficsift.session import configured
 
 
 def labelled(spark, n_unlabeled, n_known):

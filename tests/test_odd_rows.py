@@ -5,7 +5,8 @@ import random
 import pytest
 
 from tests.builders import BROWSER, DAY, at, entry, hit, write_warehouse
-from tests.compare import AS_IF_HUGE, QUERIES, STATEMENTS, assert_matches_sql, configured
+from tests.compare import AS_IF_HUGE, QUERIES, STATEMENTS, assert_matches_sql
+from trafficsift.session import configured
 
 AGENTS = [None, "", "  ", BROWSER, "curl/8", " CURL/8 ", "Tool/1", " tool/1", "\tTool/1", "null"]
 AGENTS += ['Équipe, "Zoré" bot', "CUBOT Tool/2", "星 (ops@x.example)", "a" * 5000 + "indexer"]

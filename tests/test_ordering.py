@@ -5,9 +5,10 @@ import numpy as np
 import pytest
 
 from tests.builders import frame, rows
-from tests.compare import AS_IF_HUGE, configured
+from tests.compare import AS_IF_HUGE
 from trafficsift.operators.distributions import describe, exact_quantiles, robust_scale
 from trafficsift.operators.ordering import LARGE_GROUPS, SMALL_GROUPS
+from trafficsift.session import configured
 
 
 @pytest.fixture(autouse=True)

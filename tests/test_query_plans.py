@@ -5,11 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import configured
 from trafficsift import Warehouse, classify, exclude_registered
 from trafficsift.operators.agents import mark_registered
 from trafficsift.operators.sessions import HEAVY_HITS_SETTING, per_session
 from trafficsift.plans import discovery, sessions, traffic
+from trafficsift.session import configured
 
 SKEW_AT_SMALL_SIZES = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",

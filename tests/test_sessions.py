@@ -1,11 +1,12 @@
 import pytest
 
 from tests.builders import at, hit, hits_frame, keys_frame, rows
-from tests.compare import AS_IF_HUGE, configured
+from tests.compare import AS_IF_HUGE
 from trafficsift import session_features, session_rollup, sessionize
 from trafficsift.operators import signals
 from trafficsift.operators.features import FEATURES, suspicious_sessions
 from trafficsift.operators.sessions import HEAVY_HITS_SETTING, per_session
+from trafficsift.session import configured
 
 
 @pytest.fixture(autouse=True, params=["light visitors", "heavy visitors"])

@@ -7,8 +7,8 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.builders import agents_frame, at, frame, hit, rows, write_warehouse
-from tests.compare import configured
 from trafficsift import CatalogWarehouse, HitFields, Warehouse, classify
+from trafficsift.session import configured
 from trafficsift.sources import files
 from trafficsift.sources.csv_files import AUDIT, read_lines, write_csv
 from trafficsift.sources.hits import HIT_COLUMNS, MissingFieldError, flatten_hits

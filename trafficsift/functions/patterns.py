@@ -10,6 +10,7 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
+from functools import lru_cache
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -44,6 +45,7 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
+@lru_cache(maxsize=2**16)
 def clues(pattern: str) -> tuple[str, ...]:
     """Lower-case texts of which every match of ``pattern`` contains at least one.
 

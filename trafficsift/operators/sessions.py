@@ -47,7 +47,8 @@ def identified_hits(hits: DataFrame) -> DataFrame:
 def heavy_visitors(hits: DataFrame) -> list[str]:
     """The visitors with too many hits for one task."""
     threshold = int(hits.sparkSession.conf.get(HEAVY_HITS_SETTING, str(DEFAULT_HEAVY_HITS)))
-    busy = hits.groupBy("visitor_id").count().where(F.col("count") > threshold)
+    counts = hits.where(F.col("visitor_id").isNotNull()).groupBy("visitor_id").count()
+    busy = counts.where(F.col("count") > threshold)
     return [row.visitor_id for row in busy.orderBy(F.desc("count")).head(MAX_HEAVY_VISITORS)]
 
 
@@ -60,8 +61,8 @@ def per_session(hits: DataFrame, measure: Measure, gap: int = SESSION_GAP_SECOND
     """
     if gap < 0:
         raise ValueError(f"The session gap must not be negative, but is {gap}")
-    hits = identified_hits(hits)
-    if heavy := heavy_visitors(hits):
+    heavy, hits = heavy_visitors(hits), identified_hits(hits)
+    if heavy:
         is_heavy = F.col("visitor_id").isin(heavy)
         light_rows = measure(_number_by_window(hits.where(~is_heavy), gap), SMALL_GROUPS)
         heavy_rows = measure(_number_by_slot(hits.where(is_heavy), gap), LARGE_GROUPS)

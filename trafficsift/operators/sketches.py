@@ -30,7 +30,7 @@ _MERGE_GROUPS = 64
 
 RANK_ERROR = 1e-4
 # Neighbouring quantiles differ by this factor in their distance from the nearer end.
-_TAIL_STEP = 0.95
+_TAIL_STEP = 0.97
 
 
 def lookback_reach(
@@ -82,16 +82,14 @@ def heavy_agents(hits: DataFrame, known: DataFrame, share: float = 0.001) -> Dat
         F.expr(f"approx_top_k_accumulate(ua_key, {tracked})").alias("sketch"),
         F.count("*").alias("n_hits"),
     )
-    merged = partial.agg(
+    # Grouping by a constant keeps empty partitions from emitting a blank sketch, which fails.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"),
         F.sum("n_hits").alias("n_hits"),
     )
     top = F.expr(f"approx_top_k_estimate(sketch, {math.ceil(2 / share)})")
-    heavy = (
-        merged.where(F.col("n_hits") > 0)
-        .select(F.inline(top).alias("agent", "est_hits"), "n_hits")
-        .where(F.col("est_hits") >= F.floor(F.col("n_hits") * share))
-    )
+    estimates = merged.select(F.inline(top).alias("agent", "est_hits"), "n_hits")
+    heavy = estimates.where(F.col("est_hits") >= F.floor(F.col("n_hits") * share))
     return mark_registered(heavy, known, "agent").select("ua_key", "est_hits", "is_registered")
 
 
@@ -117,10 +115,11 @@ def approximate_anomalies(
     ends, where the score is decided. Features come back as doubles.
     """
     matrix = feature_matrix(sessions, features)
-    grid = _tail_grid()
-    quantiles = matrix.approxQuantile(list(features), grid.tolist(), RANK_ERROR)
-    steps = [_tail_steps(np.array(values or [0.0] * len(grid)), grid) for values in quantiles]
-    skewness = matrix.agg(*map(F.skewness, features)).first()
+    n_rows, *skewness = matrix.agg(F.count("*"), *map(F.skewness, features)).first()
+    n_rows = max(n_rows, 1)
+    ranks = _tail_ranks(n_rows)
+    quantiles = _values_at(matrix, features, ranks, n_rows)
+    steps = [_tail_steps(np.array(values or [0.0]), ranks, n_rows) for values in quantiles]
 
     tails = [anomaly.tail_column(name) for name in features]
     bucketed = Bucketizer(
@@ -135,29 +134,36 @@ def approximate_anomalies(
     )
     leaning = {name for name, value in zip(features, skewness) if anomaly.leans_left(value)}
     scored = anomaly.sum_tails(with_tails, features, leaning).drop(*tails)
-    threshold = scored.approxQuantile(anomaly.SCORE, [1 - contamination], RANK_ERROR)
+    last_normal = math.floor((1 - contamination) * (n_rows - 1)) + 1
+    [threshold] = _values_at(scored, [anomaly.SCORE], np.array([last_normal]), n_rows)
     return anomaly.flag_above(scored, threshold[0] if threshold else None)
 
 
-def _tail_grid() -> np.ndarray:
-    """Probabilities from 0 to 1, geometrically spaced from the median towards both ends."""
+def _tail_ranks(n_rows: int) -> np.ndarray:
+    """Ranks from 1 to ``n_rows``, geometrically spaced from the median towards both ends."""
     n_steps = math.ceil(math.log(2 * RANK_ERROR, _TAIL_STEP))
-    lower_half = np.append(0.5 * _TAIL_STEP ** np.arange(n_steps), 0.0)
-    return np.union1d(lower_half, 1 - lower_half)
+    lower_half = np.append(np.ceil(n_rows / 2 * _TAIL_STEP ** np.arange(n_steps)), 1)
+    return np.union1d(lower_half, n_rows + 1 - lower_half)
+
+
+def _values_at(
+    rows: DataFrame, columns: Sequence[str], ranks: np.ndarray, n_rows: int
+) -> list[list[float]]:
+    """For each column, its values at about these ranks; none if there are no rows."""
+    return rows.approxQuantile(list(columns), ((ranks - 0.5) / n_rows).tolist(), RANK_ERROR)
 
 
-def _tail_steps(quantiles: np.ndarray, grid: np.ndarray) -> tuple[list[float], list[dict]]:
-    """Bucket limits, and the tail terms of each bucket.
+def _tail_steps(values: np.ndarray, ranks: np.ndarray, n_rows: int) -> tuple[list, list]:
+    """Bucket limits, and the tail terms of each bucket, from the values at some ranks.
 
-    Every quantile gets a bucket to itself, because a value that many rows share has much
+    Each of those values gets a bucket to itself, because a value that many rows share has much
     heavier tails than the values just beside it.
     """
-    cuts = np.unique(quantiles)
-    starts = np.append(-np.inf, np.union1d(cuts, np.nextafter(cuts, np.inf)))
-    # With k quantiles on one side of a value, its share lies between grid[k - 1] and grid[k].
-    shares = np.concatenate([[0.0], (grid[:-1] + grid[1:]) / 2, [1.0]])
-    at_or_below = shares[np.searchsorted(quantiles, starts, side="right")]
-    at_or_above = 1 - shares[np.searchsorted(quantiles, starts, side="left")]
-    left, right = (np.log(1 / np.maximum(side, shares[1])) for side in (at_or_below, at_or_above))
+    starts = np.append(-np.inf, np.union1d(values, np.nextafter(values, np.inf)))
+    # Past k of the values, the number of rows passed lies between rank k and the next rank.
+    passed = np.concatenate([[0], (ranks[:-1] + ranks[1:] - 1) / 2, [n_rows]])
+    at_or_below = passed[np.searchsorted(values, starts, side="right")]
+    at_or_above = n_rows - passed[np.searchsorted(values, starts, side="left")]
+    left, right = (np.log(n_rows / np.maximum(side, 1)) for side in (at_or_below, at_or_above))
     terms = [{"left": low, "right": high} for low, high in zip(left.tolist(), right.tolist())]
     return [*starts.tolist(), math.inf], terms

@@ -1,35 +1,51 @@
-"""A Spark session with the settings under which the jobs run best."""
+"""The Spark settings under which the jobs run best. Results depend on none of them."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark import SparkConf, SparkContext
 from pyspark.sql import SparkSession
 
-# Results depend on none of these.
-DEFAULTS = {
+APPLICATION_SETTINGS = {
     "spark.app.name": "trafficsift",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.ui.enabled": "false",
+}
+
+SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A busy visitor's hits collapse into sessions before a stream shuffles them.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs have many short stages: keep their compiled code, and skip call-site bookkeeping.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. ``settings`` and those of ``spark-submit`` beat :data:`DEFAULTS`."""
-    # The submitted settings can only be read once the JVM is up.
-    SparkContext._ensure_initialized()
-    conf = SparkConf()
-    for key, value in DEFAULTS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).config(map=dict(settings or {})).getOrCreate()
+    """Start or join a session. What the cluster sets beats :data:`SQL_DEFAULTS`."""
+    settings = dict(settings or {})
+    conf = SparkConf().setAll(list((APPLICATION_SETTINGS | settings).items()))
+    given = SparkContext.getOrCreate(conf).getConf()
+    defaults = {key: value for key, value in SQL_DEFAULTS.items() if not given.contains(key)}
+    return SparkSession.builder.config(map=defaults | settings).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change some of the session's settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

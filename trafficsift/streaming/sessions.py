@@ -11,11 +11,17 @@ from trafficsift.operators.features import label_sessions, session_features
 from trafficsift.operators.joins import lookup
 from trafficsift.operators.learning import CUTOFF, BotModel, is_candidate
 from trafficsift.operators.sessions import ROLLUP_COLUMNS, ROLLUP_SCHEMA, SESSION_GAP_SECONDS
+from trafficsift.session import configured
 from trafficsift.sources.scratch import materialize
 from trafficsift.sources.versions import VersionedFolder
 from trafficsift.streaming.runner import BatchHandler, start
 from trafficsift.streaming.timeliness import EVENT_TIME, MAX_DELAY_SECONDS, timely_hits, watermarked
 
+# Each task collapses a visitor's hits into sessions first, so a busy visitor sends few rows.
+_MERGE_BEFORE_SHUFFLE = {
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"
+}
+
 _SESSION_SCHEMA = (
     f"{ROLLUP_SCHEMA}, duration_seconds double, hits_per_second_peak double, "
     "interaction_ratio double, pages_per_hit double, referrer_missing boolean, "
@@ -109,4 +115,5 @@ def _start(
         open_pages.drop_superseded()
 
     both = closing.unionByName(visiting, allowMissingColumns=True)
-    return start(both, finish, output, interval)
+    with configured(spark, _MERGE_BEFORE_SHUFFLE):
+        return start(both, finish, output, interval)

@@ -55,6 +55,11 @@ def test_clues_that_start_alike_share_the_shorter():
     assert index_by_clue(["scrapy", "scrap", r"\d"]) == ({"scrap": [0, 1]}, [2])
 
 
+def test_a_text_that_many_patterns_share_is_not_their_clue():
+    index, _ = index_by_clue([f"compatible; ?tool{letter}" for letter in "abcdefghijkl"])
+    assert sorted(index) == [f"tool{letter}" for letter in "abcdefghijkl"]
+
+
 def _matched_priorities(spark, patterns, agents):
     matches = rule_matches(F.col("user_agent"), [RulePack.of("pack", patterns)])
     return dict(agents_frame(spark, agents).select("user_agent", matches["priority"]).collect())
@@ -76,6 +81,13 @@ def test_screened_matching_equals_trying_every_pattern(spark):
     assert _matched_priorities(spark, patterns, agents) == _brute_force(patterns, agents)
 
 
+def test_any_ascii_character_can_be_part_of_a_clue(spark):
+    agents = [f"{letter}{letter}{letter}x" for letter in map(chr, range(32, 127))]
+    patterns = [re.escape(agent) for agent in agents]
+    assert all(map(clues, patterns))
+    assert _matched_priorities(spark, patterns, agents) == _brute_force(patterns, agents)
+
+
 def test_case_digits_spaces_and_boundaries_follow_unicode(spark):
     patterns = ["spider", "okhttp", r"bot\b", r"java/\d", r"got\s*\(", "équipe", "УЗЕЛ", "end$"]
     agents = [

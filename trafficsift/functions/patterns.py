@@ -8,9 +8,8 @@ and only the patterns that own those clues have to run.
 from __future__ import annotations
 
 import re
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Sequence, Set
 from itertools import groupby
 
 from pyspark.sql import Column
@@ -21,6 +20,9 @@ MATCH_FLAGS = "(?iUd)"
 
 MIN_CLUE_LENGTH = 3
 MAX_CLUE_LENGTH = 16
+# A text that more patterns than this require, such as "compatible;", says little about any of them.
+_CROWDED_CLUE = 10
+_FAN_OUT = 6
 
 # The only letters outside ASCII that equal an ASCII letter when case is ignored:
 # dotted capital I, dotless i, long s and the kelvin sign.
@@ -28,7 +30,8 @@ _ASCII_LOOKALIKES = ("\u0130\u0131\u017f\u212a", "iisk")
 
 _TOKEN = re.compile(
     r"""
-    (   \\[^0-9A-Za-z] | \\[dDsSwWbB]                        # escape
+    (   [0-9A-Za-z -]+ (?![*+?{])                            # run of plain text
+      | \\[^0-9A-Za-z] | \\[dDsSwWbB]                        # escape
       | \[ \^? (?!\^?\]) (?: \\[^cQ] | [^\\\[\]] )+ \]       # flat character class
       | \( (?: \?: | (?!\?) )                                # start of a plain group
       | [^\\\[(*+?{]                                         # any other single character
@@ -37,7 +40,7 @@ _TOKEN = re.compile(
     """,
     re.VERBOSE,
 )
-_PLAIN_ASCII = re.compile(r"(?![.^$])[ -~]|\\(?![0-9A-Za-z])[ -~]")
+_PLAIN_ASCII = re.compile(r"(?![.^$\\\[])[ -~]+|\\(?![0-9A-Za-z])[ -~]")
 
 
 def is_valid_pattern(pattern: Column) -> Column:
@@ -45,16 +48,16 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
-@lru_cache(maxsize=2**16)
-def clues(pattern: str) -> tuple[str, ...]:
+def clues(pattern: str, avoid: Set[str] = frozenset()) -> tuple[str, ...]:
     """Lower-case texts of which every match of ``pattern`` contains at least one.
 
-    The answer is empty when nothing is certain, for example because the pattern uses rare
-    syntax. Such a pattern has to be tried on every text.
+    The longest are chosen, and those in ``avoid`` only if there are no others. The answer is empty
+    when nothing is certain, for example because the pattern uses rare syntax. Such a pattern has
+    to be tried on every text.
     """
     tokens = _TOKEN.findall(pattern)
     understood = sum(len(atom) + len(repeat) for atom, repeat in tokens) == len(pattern)
-    return _group_clues(iter(tokens)) if understood else ()
+    return _group_clues(iter(tokens), avoid) if understood else ()
 
 
 def index_by_clue(patterns: Sequence[str]) -> tuple[dict[str, list[int]], list[int]]:
@@ -64,6 +67,12 @@ def index_by_clue(patterns: Sequence[str]) -> tuple[dict[str, list[int]], list[i
     starts at any place in a text.
     """
     own_clues = [clues(pattern) for pattern in patterns]
+    n_owners = Counter(clue for own in own_clues for clue in own)
+    crowded = {clue for clue, count in n_owners.items() if count > _CROWDED_CLUE}
+    own_clues = [
+        own if crowded.isdisjoint(own) else clues(pattern, avoid=crowded)
+        for pattern, own in zip(patterns, own_clues)
+    ]
     known = {clue for own in own_clues for clue in own}
 
     def shortest_start(clue: str) -> str:
@@ -79,11 +88,10 @@ def index_by_clue(patterns: Sequence[str]) -> tuple[dict[str, list[int]], list[i
 def clues_in(text: Column, wanted: Iterable[str]) -> Column:
     """The clues of an :func:`index_by_clue` that occur anywhere in ``text``, overlapping or not."""
     folded = F.lower(F.translate(text, *_ASCII_LOOKALIKES))
-    scanner = f"(?=({_any_of(sorted(wanted))}))"
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(scanner), 1))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(_scanner(sorted(wanted))), 1))
 
 
-def _group_clues(tokens: Iterator[tuple[str, str]]) -> tuple[str, ...]:
+def _group_clues(tokens: Iterator[tuple[str, str]], avoid: Set[str]) -> tuple[str, ...]:
     """Consume tokens to the end of the current group and pick the best clues of each branch."""
     no_text = ("",)
     branches = [[no_text]]
@@ -96,27 +104,44 @@ def _group_clues(tokens: Iterator[tuple[str, str]]) -> tuple[str, ...]:
         if atom == "|":
             branches.append([no_text])
         elif atom.startswith("("):
-            options += [_group_clues(tokens), no_text]
+            options += [_group_clues(tokens, avoid) or no_text, no_text]
         elif repeat or not _PLAIN_ASCII.fullmatch(atom):
             options.append(no_text)
         else:
-            options[-1] = (options[-1][0] + atom[-1].lower(),)
-    best = [max(options, key=_shortest) for options in branches]
-    if min(map(_shortest, best)) < MIN_CLUE_LENGTH:
-        return ()
-    return tuple(text[:MAX_CLUE_LENGTH] for option in best for text in option)
+            extended = options[-1][0] + atom.removeprefix("\\").lower()
+            options[-1] = (extended[:MAX_CLUE_LENGTH],)
+
+    def merit(option: tuple[str, ...]) -> tuple[bool, bool, int]:
+        length = min(map(len, option))
+        return length >= MIN_CLUE_LENGTH, avoid.isdisjoint(option), length
+
+    best = [text for options in branches for text in max(options, key=merit)]
+    return tuple(best) if min(map(len, best)) >= MIN_CLUE_LENGTH else ()
 
 
-def _shortest(texts: tuple[str, ...]) -> int:
-    return min(map(len, texts), default=0)
+def _scanner(words: list[str]) -> str:
+    """A pattern that captures any of the sorted words without consuming it."""
+    if not words:
+        return "((?!))"
+    # Most places in an agent are ruled out by these few character classes alone.
+    opening = "".join(_one_of({word[place] for word in words}) for place in range(MIN_CLUE_LENGTH))
+    return f"(?={opening})(?=({_any_of(words)}))"
 
 
 def _any_of(words: list[str]) -> str:
     """A pattern for any of the sorted words that compares each shared start only once."""
-    if len(words) < 2:
-        return re.escape(words[0]) if words else "(?!)"
-    branches = [
-        re.escape(letter) + _any_of([word[1:] for word in group])
-        for letter, group in groupby(words, key=lambda word: word[0])
-    ]
+    if len(words) == 1:
+        return re.escape(words[0])
+    letters, branches = [], []
+    for letter, group in groupby(words, key=lambda word: word[0]):
+        letters.append(letter)
+        branches.append(re.escape(letter) + _any_of([word[1:] for word in group]))
+    if len(branches) > 2 * _FAN_OUT:
+        # Alternatives are tried one by one, so a wide choice first narrows down the letter.
+        parts = (slice(start, start + _FAN_OUT) for start in range(0, len(branches), _FAN_OUT))
+        branches = [f"(?={_one_of(letters[part])})(?:{'|'.join(branches[part])})" for part in parts]
     return branches[0] if len(branches) == 1 else f"(?:{'|'.join(branches)})"
+
+
+def _one_of(letters: Iterable[str]) -> str:
+    return f"[{re.escape(''.join(sorted(letters)))}]"

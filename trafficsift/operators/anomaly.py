@@ -60,9 +60,8 @@ def ecod_scores(
     few_valued = {row.feature for row in shapes if row.n_values <= MAX_BROADCAST_VALUES}
     with_tails = rows
     for name in features:
-        table = tails.where(F.col("feature") == name).select(
-            F.col("value").alias("_value"), F.struct("left", "right").alias(tail_column(name))
-        )
+        table = tails.where(F.col("feature") == name).select("value", "terms")
+        table = table.toDF("_value", tail_column(name))
         table = F.broadcast(table) if name in few_valued else table
         with_tails = lookup(with_tails.withColumn("_value", feature_value(name)), table, "_value")
 
@@ -206,13 +205,10 @@ def _tails(counts: DataFrame, added_rows: int) -> DataFrame:
     def term(count: Column) -> Column:
         return 0.0 - F.log((count + added_rows) / (F.col("n_total") + added_rows))
 
+    terms = F.struct(term(F.col("n_so_far")).alias("left"), term(at_or_above).alias("right"))
+    deviation = F.col("value") - F.try_divide("mass_total", "n_total")
     return materialize(
-        ranked.select(
-            *counts.columns,
-            term(F.col("n_so_far")).alias("left"),
-            term(at_or_above).alias("right"),
-            (F.col("value") - F.try_divide("mass_total", "n_total")).alias("deviation"),
-        )
+        ranked.select(*counts.columns, terms.alias("terms"), deviation.alias("deviation"))
     )
 
 

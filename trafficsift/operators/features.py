@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficsift.functions.names import quoted
 from trafficsift.functions.times import seconds_between
 from trafficsift.operators.agents import mark_registered
 from trafficsift.operators.joins import lookup
@@ -60,7 +61,7 @@ def suspicious_sessions(sessions: DataFrame, gap: int = SESSION_GAP_SECONDS) ->
 
 def feature_value(name: str) -> Column:
     """A feature as the models see it: a double, with 0 for a missing value."""
-    return F.coalesce(F.nanvl(F.col(name).cast("double"), F.lit(0.0)), F.lit(0.0))
+    return F.expr(f"zeroifnull(nanvl(double({quoted(name)}), 0D))")
 
 
 def feature_matrix(sessions: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

@@ -1,6 +1,6 @@
 import pytest
 
-from tests.builders import BROWSER, entry, hit, rows, write_warehouse
+from tests.builders import BROWSER, START, entry, frame, hit, rows, write_warehouse
 from trafficsift import cli
 from trafficsift.sources.csv_files import AUDIT, DELTA
 
@@ -73,6 +73,25 @@ def test_review(spark, data, tmp_path):
     assert run(f"review --data {data} --output {tmp_path}/out {options} --dataset outlet") == 1
 
 
+def test_discovery_needs_only_a_time_and_an_agent(spark, data, tmp_path):
+    blog = frame(spark, [(START, {"ua": "curl/9"})], "seen timestamp, web struct<ua: string>")
+    blog.write.parquet(f"{data}/blog_log.parquet")
+    options = "--datasets blog --suffix _log --field ts=seen --field user_agent=web.ua"
+    options += " --header a,b,c"
+    assert run(f"discover --data {data} {TODAY} --output {tmp_path}/o {options}") == 0
+    [published] = (tmp_path / "o").rglob("*.csv")
+    assert published.read_text() == "a,b,c\ncurl/9,1,\n"
+
+
+def test_stream(spark, data, tmp_path):
+    assert run(f"stream tag --data {data} --datasets outlet --output {tmp_path}/out") == 0
+    tagged = spark.read.parquet(f"{tmp_path}/out/hits")
+    assert rows(tagged, "user_agent", "is_bot") == [("outlet-bot", True)]
+    assert run(f"stream score --data {data} --output {tmp_path}/out") == 1
+
+
 def test_query(data, capsys):
-    assert run(f"query registry_keys --data {data}") == 0
-    assert "wget" in capsys.readouterr().out
+    assert run(f"query new_user_agents --data {data}") == 0
+    assert "curl/8" in capsys.readouterr().out
+    assert run(f"query new_user_agents --data {data} --run-date 2025-01-01") == 0
+    assert "curl/8" not in capsys.readouterr().out

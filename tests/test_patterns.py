@@ -88,6 +88,17 @@ def test_any_ascii_character_can_be_part_of_a_clue(spark):
     assert _matched_priorities(spark, patterns, agents) == _brute_force(patterns, agents)
 
 
+def test_leading_repeats_keep_their_meaning(spark):
+    patterns = ["[a-z]*bot", "[a-z]+bot", ".*", ".+", r"\d+x|y", "[a-z]*+bot", "[^]*]x", r"\w+?bot"]
+    agents = ["", "bot", "abot", " bot", "1x", "x", "y", "]x"]
+    assert _matched_priorities(spark, patterns, agents) == _brute_force(patterns, agents)
+
+
+def test_a_catch_all_gets_through_a_word_of_a_million_letters(spark):
+    agent = "a" * 1_000_000 + " prober"
+    assert _matched_priorities(spark, ["[a-z0-9_]*(indexer|prober)"], [agent]) == {agent: [1]}
+
+
 def test_case_digits_spaces_and_boundaries_follow_unicode(spark):
     patterns = ["spider", "okhttp", r"bot\b", r"java/\d", r"got\s*\(", "équipe", "УЗЕЛ", "end$"]
     agents = [

@@ -64,6 +64,7 @@ def test_tables_can_come_from_a_catalog(spark, warehouse):
     scan = catalog.scan(["shop", "gone"])
     assert (scan.hits.count(), list(scan.skipped)) == (1, ["gone"])
     assert catalog.registered_keys().count() == 0
+    assert catalog.stream("shop_hits").isStreaming
 
 
 def test_field_paths_are_settings(spark):

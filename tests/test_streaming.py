@@ -167,7 +167,7 @@ def assert_equal_to_batch_sessions(hits, output):
 
 def test_backfilled_sessions_equal_batch_sessions(delayed_hits, site):
     start_query = partial(sessions.start_sessions, output=site.output)
-    n_set_aside = backfill(delayed_hits, start_query, site.output, n_periods=1)
+    n_set_aside = backfill(delayed_hits, start_query, site.output)
     assert n_set_aside == 800 - timely_hits(delayed_hits).count()
     assert_equal_to_batch_sessions(delayed_hits, site.output)
 
@@ -181,9 +181,9 @@ def test_a_backfill_may_be_stopped_and_repeated(delayed_hits, site):
         return sessions.start_sessions(arrivals, site.output)
 
     with pytest.raises(KeyboardInterrupt):
-        backfill(delayed_hits, start_query, site.output, n_periods=3)
-    backfill(delayed_hits, start_query, site.output, n_periods=3)
-    assert backfill(delayed_hits, start_query, site.output, n_periods=3) == 0
+        backfill(delayed_hits, start_query, site.output, hits_per_period=300)
+    backfill(delayed_hits, start_query, site.output, hits_per_period=300)
+    assert backfill(delayed_hits, start_query, site.output, hits_per_period=300) == 0
     assert_equal_to_batch_sessions(delayed_hits, site.output)
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta, timezone
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -18,21 +20,33 @@ from trafficsift.jobs.schedule import DiscoverySchedule
 from trafficsift.operators.agents import DISCOVERY_DAYS
 from trafficsift.operators.anomaly import CONTAMINATION
 from trafficsift.operators.classify import Ensemble
-from trafficsift.operators.learning import CUTOFF, Boosting
+from trafficsift.operators.learning import CUTOFF, Boosting, BotModel
 from trafficsift.operators.plugins import installed_parsers
 from trafficsift.operators.sessions import SESSION_GAP_SECONDS
 from trafficsift.plans import named_queries
 from trafficsift.session import build_session
-from trafficsift.sources.csv_files import read_lines
+from trafficsift.sources.csv_files import DELTA, read_lines
 from trafficsift.sources.hits import HIT_COLUMNS, HitFields
 from trafficsift.sources.registry import Registry
 from trafficsift.sources.warehouse import DATASETS, REGISTRY_TABLE, CatalogWarehouse, Warehouse
+from trafficsift.streaming import agents, bursts, sessions
+from trafficsift.streaming.runner import hit_stream
 
 log = logging.getLogger(__name__)
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+# The streaming jobs, each with the option that only it requires.
+_STREAM_JOBS = {
+    "tag": None,
+    "discover": "store",
+    "rates": None,
+    "sessions": None,
+    "score": "model",
+    "bursts": None,
+}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 0 on success and 1 on failure; bad arguments exit with 2."""
@@ -61,6 +75,7 @@ def discover(spark: SparkSession, args: Arguments) -> None:
         audit_path=args.audit_out,
         dry_run=args.dry_run,
         ensemble=_ensemble(spark, args, warehouse),
+        layout=replace(DELTA, header=args.header),
     )
 
 
@@ -119,9 +134,36 @@ def import_rules(spark: SparkSession, args: Arguments) -> None:
     log.info("Lines by status: %s", dict(records.groupBy("status").count().collect()))
 
 
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Run a streaming job on the files that arrive in the hit tables."""
+    warehouse = _warehouse(spark, args)
+    hits = hit_stream(warehouse, *args.datasets)
+    ensemble = partial(_ensemble, spark, args, warehouse)
+    known = partial(warehouse.registered_keys, args.registry)
+    run = {"output": args.output, "interval": args.interval}
+    if (needed := _STREAM_JOBS[args.job]) and not getattr(args, needed):
+        raise ValueError(f"The {args.job} stream needs --{needed}")
+    match args.job:
+        case "tag":
+            running = agents.start_tagging(hits, ensemble(), known=known(), **run)
+        case "discover":
+            running = agents.start_discovery(hits, ensemble(), _store(warehouse, args), **run)
+        case "rates":
+            running = agents.start_hourly_rates(hits, ensemble(), **run)
+        case "sessions":
+            running = sessions.start_sessions(hits, **run)
+        case "score":
+            running = sessions.start_scoring(hits, BotModel.load(args.model), known(), **run)
+        case "bursts":
+            running = bursts.start_burst_alerts(hits, known(), **run)
+    running.awaitTermination()
+
+
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or save it as Parquet."""
-    result = named_queries()[args.name](spark, args.data)
+    options = {"run_date": args.run_date, "model": args.model, "output": args.keep_in}
+    given = {name: value for name, value in options.items() if value}
+    result = named_queries()[args.name](spark, args.data, **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -224,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--output", required=True, help="folder that gets the delta as a new version")
     sub.add_argument("--days", type=int, default=DISCOVERY_DAYS, help="lookback")
     sub.add_argument("--audit-out", help="new folder for a CSV of every new agent's votes")
+    sub.add_argument("--header", default=DELTA.header, help="names of the delta's three columns")
     sub.add_argument("--dry-run", action="store_true", help="report and audit, but do not publish")
 
     sub = add(schedule, _warehouse_options, _datasets_option, _run_date_option, _detector_options)
@@ -259,8 +302,18 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--detector", required=True, help="name of the pack")
     sub.add_argument("--output", required=True, help="new folder for the rules and the quarantine")
 
+    sub = add(stream, _warehouse_options, _datasets_option, _detector_options)
+    sub.add_argument("job", choices=list(_STREAM_JOBS))
+    sub.add_argument("--output", required=True, help="folder for the results and the checkpoint")
+    sub.add_argument("--interval", help="such as '5 minutes'; if not set, stop once caught up")
+    sub.add_argument("--store", help="writable registry, for the discover job")
+    sub.add_argument("--model", help="saved classifier, for the score job")
+
     sub = add(query)
     sub.add_argument("name", choices=list(named_queries()), metavar="NAME", help="%(choices)s")
     sub.add_argument("--data", required=True, help="folder of <table>.parquet")
     sub.add_argument("--output", help="new folder for the result")
+    sub.add_argument("--run-date", type=date.fromisoformat, help="for queries with a lookback")
+    sub.add_argument("--model", help="saved classifier, for queries that would train one")
+    sub.add_argument("--keep-in", help="folder for the files or model that the query writes")
     return parser

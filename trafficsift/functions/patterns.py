@@ -16,7 +16,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Ignore case, follow Unicode for case, \b, \d and \s, and let only a line feed end a line.
-MATCH_FLAGS = "(?iUd)"
+_MATCH_FLAGS = "(?iUd)"
+
+_ANY_CHARACTER_OF = r"(?:\[\^?+[^\[\]\\]+\]|\.|\\[dDsSwW])"
+_LEADING_REPEAT = rf"\A(?:{_ANY_CHARACTER_OF}\*|({_ANY_CHARACTER_OF})\+)(?![*+?{{])"
 
 MIN_CLUE_LENGTH = 3
 MAX_CLUE_LENGTH = 16
@@ -48,6 +51,16 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
+def is_found(text: Column, pattern: Column) -> Column:
+    """Whether the pattern matches anywhere in the text, in any case.
+
+    A search gains nothing from repeating its first character, as ``[a-z]*bot`` does, but the
+    repeat makes it quadratic on long words. It is left out.
+    """
+    linear = F.regexp_replace(pattern, _LEADING_REPEAT, "$1")
+    return F.regexp_like(text, F.concat(F.lit(_MATCH_FLAGS), linear))
+
+
 def clues(pattern: str, avoid: Set[str] = frozenset()) -> tuple[str, ...]:
     """Lower-case texts of which every match of ``pattern`` contains at least one.
 

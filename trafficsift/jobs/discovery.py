@@ -16,7 +16,7 @@ from trafficsift.operators.verdict_reports import (
     category_counts,
     discovery_summary,
 )
-from trafficsift.sources.csv_files import AUDIT, DELTA
+from trafficsift.sources.csv_files import AUDIT, DELTA, CsvLayout
 from trafficsift.sources.scratch import materialize
 from trafficsift.sources.versions import VersionedFolder
 from trafficsift.sources.warehouse import DATASETS, REGISTRY_TABLE, RULES_TABLE, Warehouse
@@ -57,13 +57,14 @@ def run_discovery(
     audit_path: str | None = None,
     dry_run: bool = False,
     ensemble: Ensemble | None = None,
+    layout: CsvLayout = DELTA,
 ) -> DiscoveryReport:
     """Discover the bots of the last ``days`` and publish them as the next version in ``output``.
 
     Unreadable datasets are skipped and reported, and the registry is only read. The detectors
     come from the warehouse's rule table unless an ``ensemble`` is given.
     """
-    scan = warehouse.scan(datasets)
+    scan = replace(warehouse, fields=warehouse.fields.only("ts", "user_agent")).scan(datasets)
     report = discover(
         lookback(scan.hits, run_date, days),
         warehouse.registered_keys(registry),
@@ -71,6 +72,7 @@ def run_discovery(
         output,
         audit_path=audit_path,
         dry_run=dry_run,
+        layout=layout,
     )
     return replace(report, skipped_datasets=scan.skipped)
 
@@ -83,6 +85,7 @@ def discover(
     *,
     audit_path: str | None = None,
     dry_run: bool = False,
+    layout: CsvLayout = DELTA,
     expected_rows: int = EXPECTED_DELTA_ROWS,
 ) -> DiscoveryReport:
     """Classify the agents in ``hits`` that are not ``known``, audit them and publish the bots.
@@ -112,8 +115,8 @@ def discover(
     if summary.n_bots and not dry_run:
         deltas = VersionedFolder(spark, output)
         delta_path = deltas.path_of(deltas.next_version())
-        DELTA.write(delta, delta_path)
-        delta = DELTA.read(spark, delta_path)
+        layout.write(delta, delta_path)
+        delta = layout.read(spark, delta_path)
         log.info("Published %s", delta_path)
     return DiscoveryReport(
         delta,

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficsift.functions.patterns import MATCH_FLAGS, clues_in, index_by_clue, is_valid_pattern
+from trafficsift.functions.patterns import clues_in, index_by_clue, is_found, is_valid_pattern
 
 # Rules are compiled into the query plan, which is sound only while they stay a curated list.
 MAX_RULES = 50_000
@@ -72,11 +72,10 @@ def rule_matches(agent: Column, packs: Sequence[RulePack]) -> Column:
         clues_in(agent, owners), lambda clue: F.from_json(by_clue[clue], f"array<{_RULE_TYPE}>")
     )
     screened = F.filter(
-        F.array_distinct(F.flatten(suspects)),
-        lambda rule: F.regexp_like(agent, F.concat(F.lit(MATCH_FLAGS), rule["regex_pattern"])),
+        F.array_distinct(F.flatten(suspects)), lambda rule: is_found(agent, rule["regex_pattern"])
     )
     unscreened = [
-        F.when(agent.rlike(MATCH_FLAGS + rule["regex_pattern"]), _constant(rule, _RULE_TYPE))
+        F.when(is_found(agent, F.lit(rule["regex_pattern"])), _constant(rule, _RULE_TYPE))
         for rule in (rules[place] for place in clueless)
     ]
     return F.sort_array(F.concat(screened, F.array_compact(F.array(*unscreened))))

@@ -84,18 +84,17 @@ def sessionize(hits: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
     return per_session(hits, hit_gaps, gap)
 
 
-def summarize(numbered: DataFrame, *extra: Column) -> DataFrame:
-    """One row of :data:`ROLLUP_COLUMNS` and ``extra`` aggregates per session of numbered hits."""
-    pages = F.count_distinct("page_url").alias("unique_pages")
-    rows = numbered.groupBy(*SESSION).agg(*spans.hit_statistics(), pages, *extra)
-    return rows.select(*ROLLUP_COLUMNS, *rows.drop(*ROLLUP_COLUMNS).columns)
-
-
 def session_rollup(
-    hits: DataFrame, gap: int = SESSION_GAP_SECONDS, extra: Sequence[Column] = ()
+    hits: DataFrame, gap: int = SESSION_GAP_SECONDS, **aggregates: Column
 ) -> DataFrame:
-    """One summary row per session. Its agent and referrer are the greatest among its hits."""
-    return per_session(hits, lambda numbered, _: summarize(numbered, *extra), gap)
+    """Per session: its id, :data:`ROLLUP_COLUMNS`, and any further named aggregates of its hits.
+
+    A session's agent and referrer are the greatest among its hits.
+    """
+    named = {"unique_pages": F.count_distinct("page_url")} | aggregates
+    columns = [*spans.hit_statistics(), *(value.alias(name) for name, value in named.items())]
+    rows = per_session(hits, lambda numbered, _: numbered.groupBy(*SESSION).agg(*columns), gap)
+    return rows.select("session_id", *ROLLUP_COLUMNS, *aggregates)
 
 
 def session_gap_sweep(hits: DataFrame, gaps: Sequence[int]) -> DataFrame:

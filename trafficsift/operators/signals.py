@@ -6,8 +6,6 @@ Functions of ``(numbered, ordering)`` are measures for
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +16,8 @@ from trafficsift.operators.aggregates import hits_per_agent, hits_where
 from trafficsift.operators.features import FEATURES, LABEL, session_features
 from trafficsift.operators.network import enrich_network
 from trafficsift.operators.ordering import Ordering
-from trafficsift.operators.sessions import SESSION_GAP_SECONDS, per_session, summarize
-from trafficsift.operators.spans import SESSION
+from trafficsift.operators.sessions import ROLLUP_COLUMNS, SESSION_GAP_SECONDS, per_session
+from trafficsift.operators.spans import SESSION, hit_statistics, span_statistics
 
 EXTENDED_FEATURES = (
     *FEATURES,
@@ -37,23 +35,16 @@ _ENTROPY_DECIMALS = 12
 
 def path_entropies(numbered: DataFrame, ordering: Ordering) -> DataFrame:
     """Shannon entropy in bits of a session's paths, and of their templates."""
-
-    def mass(count: str) -> Column:
-        return F.sum(F.col(count) * F.log2(count))
-
-    def entropy(total_mass: Column, n_values: Column) -> Column:
-        bits = F.log2(F.sum("n")) - total_mass / F.sum("n")
-        return F.when(n_values > 1, F.round(bits, _ENTROPY_DECIMALS)).otherwise(0.0)
-
     paths = numbered.groupBy(*SESSION, page_path().alias("path")).agg(
         F.count("page_url").alias("n")
     )
     templates = paths.groupBy(*SESSION, path_template("path").alias("template")).agg(
-        F.sum("n").alias("n"), mass("n").alias("path_mass"), F.count("path").alias("n_paths")
+        F.sum("n").alias("n"), _mass().alias("path_mass"), F.count("path").alias("n_paths")
     )
+    by_path = _entropy(F.sum("path_mass"), F.sum("n_paths"))
+    by_template = F.least(_entropy(_mass(), F.count("template")), by_path)
     return templates.groupBy(*SESSION).agg(
-        (by_path := entropy(F.sum("path_mass"), F.sum("n_paths"))).alias("path_entropy"),
-        F.least(entropy(mass("n"), F.count("template")), by_path).alias("template_entropy"),
+        by_path.alias("path_entropy"), by_template.alias("template_entropy")
     )
 
 
@@ -139,13 +130,39 @@ def extended_features(
     """The session rollup with all :data:`EXTENDED_FEATURES`; none of them is null."""
 
     def measure(numbered: DataFrame, ordering: Ordering) -> DataFrame:
-        hosted = (F.count_if("is_datacenter") / F.count("*")).alias("datacenter_share")
-        parts = [
-            summarize(enrich_network(numbered, ranges), hosted),
-            path_entropies(numbered, ordering).drop("path_entropy"),
-            gap_statistics(numbered, ordering).select(*SESSION, "var_gap"),
-            peak_rates(numbered, ordering, {"peak_per_second": 1}),
-        ]
-        return reduce(lambda left, right: left.join(right, list(SESSION)), parts)
+        gaps = gap_statistics(numbered, ordering).select(*SESSION, "var_gap")
+        peaks = peak_rates(numbered, ordering, {"peak_per_second": 1})
+        contents = _summarize_by_template(enrich_network(numbered, ranges))
+        return contents.join(gaps, list(SESSION)).join(peaks, list(SESSION))
 
     return session_features(per_session(hits, measure, gap)).fillna({"var_gap": 0.0})
+
+
+def _summarize_by_template(located: DataFrame) -> DataFrame:
+    """The rollup with template entropy and datacenter share, from one pass over the URLs.
+
+    Every URL has a single template, so the distinct pages of a session's templates add up.
+    """
+    templates = located.groupBy(*SESSION, path_template(page_path()).alias("template")).agg(
+        *hit_statistics(),
+        F.count_distinct("page_url").alias("unique_pages"),
+        F.count("page_url").alias("n"),
+        F.count_if("is_datacenter").alias("n_hosted"),
+    )
+    sessions = templates.groupBy(*SESSION).agg(
+        *span_statistics(),
+        F.sum("unique_pages").alias("unique_pages"),
+        _entropy(_mass(), F.count("template")).alias("template_entropy"),
+        (F.sum("n_hosted") / F.sum("n_hits")).alias("datacenter_share"),
+    )
+    return sessions.select(*ROLLUP_COLUMNS, "session_no", "template_entropy", "datacenter_share")
+
+
+def _mass() -> Column:
+    """The sum of n * log2(n) over values that each occur ``n`` times."""
+    return F.sum(F.col("n") * F.log2("n"))
+
+
+def _entropy(mass: Column, n_values: Column) -> Column:
+    bits = F.log2(F.sum("n")) - mass / F.sum("n")
+    return F.when(n_values > 1, F.round(bits, _ENTROPY_DECIMALS)).otherwise(0.0)

@@ -71,10 +71,14 @@ def number_spans(spans: DataFrame, gap: int) -> DataFrame:
     return with_pauses(spans).withColumn("session_no", number).drop("pause")
 
 
+def span_statistics() -> list[Column]:
+    """The aggregates that summarize some spans as one."""
+    return [merge(name).alias(name) for name, merge in _MERGE.items()]
+
+
 def merge_spans(numbered: DataFrame, *keys: str) -> DataFrame:
     """One span per session, or per session and further ``keys``."""
-    merged = (merge(name).alias(name) for name, merge in _MERGE.items())
-    return numbered.groupBy(*SESSION, *keys).agg(*merged)
+    return numbered.groupBy(*SESSION, *keys).agg(*span_statistics())
 
 
 def page_visits(hits: DataFrame, gap: int) -> DataFrame:

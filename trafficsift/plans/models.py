@@ -29,13 +29,13 @@ from trafficsift.sources.warehouse import DATASETS, REVIEWS_TABLE, Warehouse
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable split of each class into training and test sessions, with class weights."""
-    split = training_sessions(Warehouse(spark, data_dir), columns=())
+    split = _split(spark, data_dir, columns=())
     return split.select("session_id", LABEL, "is_test", "class_weight")
 
 
 def train_pu_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Train and save the classifier, and give every session its bot probability."""
-    split = training_sessions(Warehouse(spark, data_dir))
+    split = _split(spark, data_dir)
     model = learning.train(split)
     model.save(spark, output_folder(spark, output))
     return model.score(split).select("session_id", LABEL, "is_test", PROBABILITY)
@@ -43,17 +43,14 @@ def train_pu_model(spark: SparkSession, data_dir: str, output: str | None = None
 
 def feature_importance(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The features by their share of the classifier's gain. ``model`` names a saved one to use."""
-    if model:
-        trained = BotModel.load(model)
-    else:
-        trained = learning.train(training_sessions(Warehouse(spark, data_dir)))
+    trained = BotModel.load(model) if model else learning.train(_split(spark, data_dir))
     ranked = [(*item, rank) for rank, item in enumerate(trained.importances().items(), 1)]
     return spark.createDataFrame(ranked, "feature string, importance double, row_rank int")
 
 
 def holdout_quality(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """How well the classifier ranks sessions that it has not seen, beside those that it has."""
-    return quality.holdout_quality(_scored(training_sessions(Warehouse(spark, data_dir)), model))
+    return quality.holdout_quality(_scored(_split(spark, data_dir), model))
 
 
 def threshold_sweep(
@@ -63,15 +60,14 @@ def threshold_sweep(
     model: str | None = None,
 ) -> DataFrame:
     """For each probability cutoff, the known bots recalled against the candidates to review."""
-    scored = _scored(training_sessions(Warehouse(spark, data_dir)), model)
-    return quality.threshold_sweep(scored, percents)
+    return quality.threshold_sweep(_scored(_split(spark, data_dir), model), percents)
 
 
 def disguised_candidates(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
     """The sessions with an unregistered agent that the classifier takes for bots."""
-    split = training_sessions(Warehouse(spark, data_dir), [*FEATURES, "useragent"])
-    trained = BotModel.load(model) if model else learning.train(split)
-    return learning.disguised_candidates(trained.score(anomaly.ecod_scores(split))).select(
+    split = _split(spark, data_dir, [*FEATURES, "useragent"])
+    scored = _scored(materialize(anomaly.ecod_scores(split)), model)
+    return learning.disguised_candidates(scored).select(
         "session_id",
         F.col("row_rank").cast("int"),
         "n_hits",
@@ -128,5 +124,9 @@ def behavioral_review_all_sites(
     )
 
 
+def _split(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
+    return training_sessions(Warehouse(spark, data_dir), columns)
+
+
 def _scored(split: DataFrame, model: str | None) -> DataFrame:
     return (BotModel.load(model) if model else learning.train(split)).score(split)

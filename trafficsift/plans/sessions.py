@@ -60,8 +60,7 @@ def describe_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 def sessions_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions that follow a visitor from site to site, with the number of sites in each."""
     n_datasets = sum(F.max((F.col("dataset") == name).cast("int")) for name in DATASETS)
-    hits = Warehouse(spark, data_dir).hits()
-    return sessions.session_rollup(hits, extra=[n_datasets.alias("n_datasets")])
+    return sessions.session_rollup(Warehouse(spark, data_dir).hits(), n_datasets=n_datasets)
 
 
 def session_gap_sweep(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,6 +55,10 @@ class HitFields:
         template = getattr(self, column)
         return template.format(ns=self.namespace) if template else None
 
+    def only(self, *columns: str) -> HitFields:
+        """These settings for a job that needs just some columns, so that others may be missing."""
+        return replace(self, **{name: None for name in HIT_COLUMNS if name not in columns})
+
 
 def field_type(schema: StructType, path: str) -> DataType:
     """The type at a dotted path. Like Spark, this ignores the case of names."""

@@ -73,6 +73,15 @@ class Warehouse:
         """A table as it is stored."""
         return self.spark.read.parquet(self.path_of(name))
 
+    def stream(self, name: str, **options: object) -> DataFrame:
+        """A table as a stream of its files, read with the schema that the table declares."""
+        path = self.path_of(name)
+        if not files.is_folder(self.spark, path):
+            # A file stream takes a single file only in the form of a pattern.
+            path = self.path_of(f"{{{name}}}")
+        reader = self.spark.readStream.schema(self.table(name).schema)
+        return reader.options(**options).parquet(path)
+
     def resolve(self, name: str) -> str:
         """The table of this name or else the only one that starts with it, as after a rename."""
         if self.has_table(name):
@@ -136,3 +145,6 @@ class CatalogWarehouse(Warehouse):
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.path_of(name))
+
+    def stream(self, name: str, **options: object) -> DataFrame:
+        return self.spark.readStream.options(**options).table(self.path_of(name))

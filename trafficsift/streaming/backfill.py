@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,9 @@ from trafficsift.streaming.timeliness import heartbeat, hits_set_aside
 
 log = logging.getLogger(__name__)
 
+HITS_PER_PERIOD = 500_000_000
+_MIN_PERIODS = 2
+
 # The closing heartbeat lies so far after the last hit that no window can still be open.
 _SILENCE_SECONDS = 365 * SECONDS_PER_DAY
 
@@ -24,20 +28,20 @@ def backfill(
     hits: DataFrame,
     start_query: Callable[[DataFrame], StreamingQuery],
     output: str,
-    n_periods: int = 2,
+    hits_per_period: int = HITS_PER_PERIOD,
 ) -> int:
     """Feed stored hits to a query in order of arrival, and close all its windows at the end.
 
     The files of a table have no order, so the hits are first copied to ``<output>/waiting`` in
     periods of ``received_at``. Each period then moves to ``<output>/inbox``, and the query catches
-    up with it. More periods mean smaller batches and less state. A backfill that was stopped
+    up with it. Shorter periods mean smaller batches and state. A backfill that was stopped
     carries on when it is called again. Returns the number of hits that this call set aside.
     """
     spark = hits.sparkSession
     waiting, inbox = f"{output}/waiting", f"{output}/inbox"
     if not files.exists(spark, waiting):
         with files.staged(spark, waiting) as staging:
-            _in_periods(hits, n_periods).write.parquet(staging.path, partitionBy="version")
+            _in_periods(hits, hits_per_period).write.parquet(staging.path, partitionBy="version")
 
     def catch_up() -> int:
         arrivals = spark.readStream.schema(hits.schema).option("recursiveFileLookup", True)
@@ -54,10 +58,11 @@ def backfill(
     return n_set_aside
 
 
-def _in_periods(hits: DataFrame, n_periods: int) -> DataFrame:
+def _in_periods(hits: DataFrame, hits_per_period: int) -> DataFrame:
     """The hits and a closing heartbeat, with the number of their period as ``version``."""
     received = F.unix_seconds("received_at")
-    first, last = hits.agg(F.zeroifnull(F.min(received)), F.zeroifnull(F.max(received))).first()
+    n_hits, first, last = hits.agg(F.count("*"), F.min(received), F.max(received)).fillna(0).first()
+    n_periods = max(math.ceil(n_hits / hits_per_period), _MIN_PERIODS)
     end = heartbeat(hits, F.timestamp_seconds(F.lit(last + _SILENCE_SECONDS)))
     period = F.width_bucket(received, F.lit(first), F.lit(last + 1), n_periods)
     return hits.unionByName(end).withColumn("version", F.least(period, F.lit(n_periods)))

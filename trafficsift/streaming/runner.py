@@ -2,14 +2,12 @@
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficsift.sources import files
 from trafficsift.sources.hits import flatten_hits
 from trafficsift.sources.scratch import scratch_scope
 from trafficsift.sources.warehouse import DATASETS, Warehouse, clean_dataset_names
@@ -22,18 +20,13 @@ FILES_PER_BATCH = 10_000
 def hit_stream(
     warehouse: Warehouse, *datasets: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """The flat hits of the sites' Parquet tables, as a stream of present and future files.
+    """The flat hits of the sites' tables, as a stream of present and future files.
 
     Each site is read with the schema that its own table declares, since cart flags differ.
     """
 
     def site(dataset: str) -> DataFrame:
-        path = warehouse.path_of(dataset + warehouse.suffix)
-        reader = warehouse.spark.readStream.schema(warehouse.raw_hits(dataset).schema)
-        if not files.is_folder(warehouse.spark, path):
-            # A file stream takes a single file only in the form of a pattern.
-            path = "{}/{{{}}}".format(*posixpath.split(path))
-        raw = reader.option("maxFilesPerTrigger", files_per_batch).parquet(path)
+        raw = warehouse.stream(dataset + warehouse.suffix, maxFilesPerTrigger=files_per_batch)
         return flatten_hits(raw, dataset, warehouse.fields)
 
     return reduce(DataFrame.unionByName, map(site, clean_dataset_names(datasets or DATASETS)))

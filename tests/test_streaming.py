@@ -21,7 +21,7 @@ from trafficsift import Ensemble, Registry, Warehouse, classify, session_feature
 from trafficsift.sources.versions import VersionedFolder
 from trafficsift.streaming import agents, bursts, sessions
 from trafficsift.streaming.backfill import backfill
-from trafficsift.streaming.runner import hit_stream
+from trafficsift.streaming.runner import hit_stream, start
 from trafficsift.streaming.timeliness import hits_set_aside, timely_hits
 
 HOUR = 3600
@@ -50,7 +50,7 @@ def site(spark, tmp_path):
 
 def crash_after_each_new_batch(monkeypatch, module):
     """Fail every batch once, after its output is written, so that Spark delivers it again."""
-    start, crashed = module.start, set()
+    crashed = set()
 
     def start_fragile(stream, handle, *settings):
         def handle_then_crash(batch, number):
@@ -82,6 +82,18 @@ def test_classification_is_a_plain_projection_of_a_stream(spark, site):
     assert rows(spark.table("judged"), "is_bot") == [(True,)]
 
 
+def test_joins_in_stateless_batches_can_split_hot_keys(site):
+    settings = []
+
+    def note_settings(batch, number):
+        for key in ("enabled", "skewJoin.enabled"):
+            settings.append(batch.sparkSession.conf.get(f"spark.sql.adaptive.{key}"))
+
+    site.receive(hit())
+    start(site.stream(), note_settings, site.output).awaitTermination()
+    assert settings == ["true", "true"]
+
+
 def test_tagging_neither_loses_nor_repeats_hits(spark, site, monkeypatch):
     crash_after_each_new_batch(monkeypatch, agents)
     known, repeated = keys_frame(spark, "wget"), hit(seconds=None, user_agent="curl/8")

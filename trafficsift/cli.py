@@ -81,7 +81,7 @@ def discover(spark: SparkSession, args: Arguments) -> None:
 
 def schedule(spark: SparkSession, args: Arguments) -> None:
     """Do every unfinished daily discovery up to the run date, registering what each finds."""
-    warehouse = _warehouse(spark, args)
+    warehouse = _warehouse(spark, args).needing("ts", "user_agent", "received_at")
     n_runs = (args.run_date - (args.since or args.run_date)).days + 1
     runs = DiscoverySchedule(
         _store(warehouse, args), _ensemble(spark, args, warehouse), args.output, args.days

@@ -51,7 +51,7 @@ def run_discovery(
     run_date: date,
     *,
     days: int = DISCOVERY_DAYS,
-    min_votes: int = 1,
+    min_votes: int | None = None,
     datasets: Iterable[str] = DATASETS,
     registry: str = REGISTRY_TABLE,
     audit_path: str | None = None,
@@ -61,14 +61,16 @@ def run_discovery(
 ) -> DiscoveryReport:
     """Discover the bots of the last ``days`` and publish them as the next version in ``output``.
 
-    Unreadable datasets are skipped and reported, and the registry is only read. The detectors
-    come from the warehouse's rule table unless an ``ensemble`` is given.
+    Unreadable datasets are skipped and reported, and the registry is only read. Unless given,
+    the ``ensemble`` is that of the warehouse's rule table, and ``min_votes`` is the ensemble's.
     """
-    scan = replace(warehouse, fields=warehouse.fields.only("ts", "user_agent")).scan(datasets)
+    scan = warehouse.needing("ts", "user_agent").scan(datasets)
+    recent = lookback(scan.hits, run_date, days)
+    ensemble = ensemble or load_ensemble(warehouse)
     report = discover(
-        lookback(scan.hits, run_date, days),
+        recent,
         warehouse.registered_keys(registry),
-        replace(ensemble or load_ensemble(warehouse), min_votes=min_votes),
+        ensemble if min_votes is None else replace(ensemble, min_votes=min_votes),
         output,
         audit_path=audit_path,
         dry_run=dry_run,

@@ -4,23 +4,18 @@ from __future__ import annotations
 
 from trafficsift.operators.rules import Rule, RulePack
 
-# The always-on keywords, as space-separated patterns by kind of client.
-_KEYWORDS_BY_KIND = {
-    "crawlers": r"bot\b \bbots\b crawl spider scrap slurp fetcher archiver",
-    "HTTP clients": (
-        r"curl/ \bwget\b python-requests python-urllib aiohttp httpx go-http-client okhttp axios "
-        r"node-fetch got\s*\( \bbun/ \bdeno/ java/\d apache-httpclient libwww-perl guzzlehttp "
-        r"restsharp"
-    ),
-    "automation tools": "scrapy selenium phantomjs headlesschrome puppeteer playwright",
-    "speed and uptime checks": "lighthouse pagespeed gtmetrix pingdom uptime statuscake",
-    "API tools and shells": "postmanruntime insomnia powershell winhttp",
-    "network scanners": "zgrab masscan",
-    "link previews": "facebookexternalhit whatsapp telegrambot discordbot slackbot preview",
-    "site checks": "validator monitoring healthcheck",
-    "consent scanners": "onetrust cookiebot usercentrics trustarc osano didomi termly",
-}
-KEYWORDS = RulePack.of("regex", " ".join(_KEYWORDS_BY_KIND.values()).split())
+# The always-on keyword patterns, separated by white space: crawler words, HTTP clients, automation
+# tools, monitors, API tools, scanners, link previews, site checks and consent scanners.
+_KEYWORD_PATTERNS = r"""
+    bot\b \bbots\b crawl spider scrap slurp fetcher archiver curl/ \bwget\b python-requests
+    python-urllib aiohttp httpx go-http-client okhttp axios node-fetch got\s*\( \bbun/ \bdeno/
+    java/\d apache-httpclient libwww-perl guzzlehttp restsharp scrapy selenium phantomjs
+    headlesschrome puppeteer playwright lighthouse pagespeed gtmetrix pingdom uptime statuscake
+    postmanruntime insomnia powershell winhttp zgrab masscan facebookexternalhit whatsapp
+    telegrambot discordbot slackbot preview validator monitoring healthcheck onetrust cookiebot
+    usercentrics trustarc osano didomi termly
+"""
+KEYWORDS = RulePack.of("regex", _KEYWORD_PATTERNS.split())
 
 # Phones, apps and appliances of real people whose names merely contain "bot".
 ALLOWLIST = RulePack.of("allowlist", ["cubot", "abbott", "botim", r"robot\s*vacuum"])

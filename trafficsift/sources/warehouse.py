@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import re
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -13,7 +13,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from trafficsift.sources import files
-from trafficsift.sources.hits import HitFields, MissingFieldError, flatten_hits
+from trafficsift.sources.hits import HIT_COLUMNS, HitFields, MissingFieldError, flatten_hits
 from trafficsift.sources.registry import Registry, registered_keys
 
 log = logging.getLogger(__name__)
@@ -56,6 +56,11 @@ class Warehouse:
     fields: HitFields = HitFields()
     suffix: str = "_hits"
 
+    def needing(self, *columns: str) -> Warehouse:
+        """This warehouse for a job that reads just some hit columns, so others may be missing."""
+        unneeded = {name: None for name in HIT_COLUMNS if name not in columns}
+        return replace(self, fields=replace(self.fields, **unneeded))
+
     def path_of(self, name: str) -> str:
         """Where a table is stored."""
         return f"{self.location.rstrip('/')}/{name}.parquet"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from trafficsift.functions.times import SECONDS_PER_DAY
+from trafficsift.session import configured
 from trafficsift.sources import files
 from trafficsift.sources.versions import VersionedFolder
 from trafficsift.streaming.timeliness import heartbeat, hits_set_aside
@@ -19,6 +20,8 @@ log = logging.getLogger(__name__)
 
 HITS_PER_PERIOD = 500_000_000
 _MIN_PERIODS = 2
+_MIN_PARTITION_HITS = 50_000
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # The closing heartbeat lies so far after the last hit that no window can still be open.
 _SILENCE_SECONDS = 365 * SECONDS_PER_DAY
@@ -39,13 +42,16 @@ def backfill(
     """
     spark = hits.sparkSession
     waiting, inbox = f"{output}/waiting", f"{output}/inbox"
+    n_hits = hits.count()
+    n_periods = max(math.ceil(n_hits / hits_per_period), _MIN_PERIODS)
     if not files.exists(spark, waiting):
         with files.staged(spark, waiting) as staging:
-            _in_periods(hits, hits_per_period).write.parquet(staging.path, partitionBy="version")
+            _in_periods(hits, n_periods).write.parquet(staging.path, partitionBy="version")
 
     def catch_up() -> int:
         arrivals = spark.readStream.schema(hits.schema).option("recursiveFileLookup", True)
-        query = start_query(arrivals.parquet(inbox))
+        with configured(spark, {_PARTITIONS: str(_state_partitions(spark, n_hits // n_periods))}):
+            query = start_query(arrivals.parquet(inbox))
         query.awaitTermination()
         return hits_set_aside(query)
 
@@ -58,11 +64,16 @@ def backfill(
     return n_set_aside
 
 
-def _in_periods(hits: DataFrame, hits_per_period: int) -> DataFrame:
+def _state_partitions(spark: SparkSession, batch_hits: int) -> int:
+    """No more partitions than the batches can fill: each one's state is saved after every batch."""
+    useful = max(spark.sparkContext.defaultParallelism, batch_hits // _MIN_PARTITION_HITS)
+    return min(useful, int(spark.conf.get(_PARTITIONS)))
+
+
+def _in_periods(hits: DataFrame, n_periods: int) -> DataFrame:
     """The hits and a closing heartbeat, with the number of their period as ``version``."""
     received = F.unix_seconds("received_at")
-    n_hits, first, last = hits.agg(F.count("*"), F.min(received), F.max(received)).fillna(0).first()
-    n_periods = max(math.ceil(n_hits / hits_per_period), _MIN_PERIODS)
+    first, last = hits.agg(F.min(received), F.max(received)).fillna(0).first()
     end = heartbeat(hits, F.timestamp_seconds(F.lit(last + _SILENCE_SECONDS)))
     period = F.width_bucket(received, F.lit(first), F.lit(last + 1), n_periods)
     return hits.unionByName(end).withColumn("version", F.least(period, F.lit(n_periods)))

@@ -44,6 +44,16 @@ def test_test_rows_do_not_reach_the_model(spark):
     assert all((chance > 0.5) == x for x, chance in rows(scored, "x", PROBABILITY))
 
 
+def test_training_does_not_depend_on_the_layout_of_its_input(spark):
+    noisy = labelled(spark, 300, 60).selectExpr("*", f"hash(session_id) % 50 + 30 * {LABEL} AS x")
+    split = learning.stratified_split(noisy)
+    first, second = (
+        rows(learning.train(layout, ["x"], boosting=Boosting(n_trees=3)).score(split))
+        for layout in (split, split.repartition(5))
+    )
+    assert first == second
+
+
 def test_areas_count_tied_scores_together(spark):
     points = [("g", 3, 1), ("g", 2, 1), ("g", 2, 0), ("g", 1, 0), ("no positive", 1, 0)]
     table = frame(spark, points, f"name string, score int, {LABEL} int")

@@ -1,14 +1,17 @@
-"""The classifier at its full size, trained once on the main site."""
+"""The classifier at its full size. Most tests share one that is trained on the main site."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from tests.builders import rows
-from tests.compare import run_sql
+from tests.compare import assert_matches_sql, run_sql
 from trafficsift import Warehouse, session_features, session_rollup
 from trafficsift.operators.features import FEATURES, LABEL
 from trafficsift.operators.learning import PROBABILITY, BotModel
+from trafficsift.operators.signals import EXTENDED_FEATURES
 from trafficsift.plans import models, sessions_sql, streams
+from trafficsift.plans.common_sql import HITS, KNOWN, LABELS, sessions
 from trafficsift.streaming.sessions import sessions_to_review
 from trafficsift.streaming.timeliness import timely_hits
 
@@ -19,6 +22,23 @@ def roc_area(scores, labels):
     return (np.sign(differences).mean() + 1) / 2
 
 
+def assert_sound_model(scored, features=FEATURES, label=LABEL):
+    single = [roc_area(scored[name], scored[label]) for name in features]
+    bar = max(0.85, *single, *(1 - area for area in single))
+    assert roc_area(scored[PROBABILITY], scored[label]) >= bar
+    assert scored[PROBABILITY][scored[label] == 1].mean() > 0.6
+    assert scored[PROBABILITY].between(0, 1).all()
+    assert scored.groupby(list(features))[PROBABILITY].nunique().max() == 1
+
+
+def assert_file_holds_the_flagged(scored, folder):
+    suspect = (scored.ecod_is_anomaly == 1) | (scored[PROBABILITY] > 0.7)
+    assert (scored.flagged_behavioral_bot == (suspect & (scored[LABEL] == 0))).all()
+    review = pd.concat(map(pd.read_csv, sorted(folder.rglob("*.csv"))))
+    assert sorted(review.session_id) == sorted(scored.session_id[scored.flagged_behavioral_bot])
+    assert review[PROBABILITY].is_monotonic_decreasing
+
+
 @pytest.fixture(scope="module")
 def model_path(tmp_path_factory):
     return str(tmp_path_factory.mktemp("models") / "shop")
@@ -38,12 +58,16 @@ def test_it_is_saved_with_its_settings_and_feature_order(model_path):
 
 
 def test_it_beats_every_single_feature(scored):
-    single = [roc_area(scored[name], scored[LABEL]) for name in FEATURES]
-    bar = max(0.85, *single, *(1 - area for area in single))
-    assert roc_area(scored[PROBABILITY], scored[LABEL]) >= bar
-    assert scored[PROBABILITY][scored[LABEL] == 1].mean() > 0.6
-    assert scored[PROBABILITY].between(0, 1).all()
-    assert scored.groupby(list(FEATURES))[PROBABILITY].nunique().max() == 1
+    assert_sound_model(scored)
+
+
+def test_it_was_trained_on_the_published_split(spark, tables, scored):
+    split = models.stratified_split(spark, tables).toPandas()
+    assert len(split.merge(scored)) == len(split) == len(scored)
+    classes = split.groupby(LABEL).is_test
+    assert (classes.sum() == classes.size() // 5).all()
+    weights = split[~split.is_test].groupby(LABEL).class_weight.sum()
+    assert weights[1] == pytest.approx(weights[0])
 
 
 def test_it_holds_up_on_unseen_sessions(spark, tables, model_path, scored):
@@ -92,3 +116,31 @@ def test_streamed_scores_equal_batch_scores(spark, tables, model_path, tmp_path)
     assert rows(streamed, *columns) == rows(batch, *columns)
     candidates = streamed.where(f"{LABEL} = 0 AND {PROBABILITY} > 0.7")
     assert rows(sessions_to_review(spark, str(tmp_path)), *columns) == rows(candidates, *columns)
+
+
+def test_retraining_learns_the_corrected_labels(spark, tables, scored, tmp_path):
+    retrained = models.retrain_with_reviews(spark, tables, f"{tmp_path}/model").toPandas()
+    both = retrained.merge(scored.drop(columns=PROBABILITY), validate="1:1")
+    assert len(both) == len(scored)
+    assert set(both.label_source[both.label != both[LABEL]]) == {"review"}
+    assert_sound_model(both, label="label")
+    assert (tmp_path / "model" / "metadata").exists()
+
+
+def test_review_of_the_last_three_days(spark, tables, tmp_path):
+    reviewed = models.behavioral_review(spark, tables, output=str(tmp_path))
+    recent = "(FROM shop WHERE ts >= TIMESTAMPTZ '2024-01-28 00:00:00+00')"
+    statement = f"""
+        WITH {HITS}, {sessions(recent)}, {KNOWN}, {LABELS} FROM sessions NATURAL JOIN labels"""
+    assert_matches_sql(reviewed.select(reviewed.columns[:-4]), statement, tables)
+    assert_sound_model(reviewed.toPandas())
+    assert_file_holds_the_flagged(reviewed.toPandas(), tmp_path)
+
+
+def test_review_of_all_sites(spark, tables, tmp_path):
+    reviewed = models.behavioral_review_all_sites(spark, tables, str(tmp_path)).toPandas()
+    features = run_sql(sessions_sql.EXTENDED_FEATURES, tables).to_pandas()
+    both = reviewed.merge(features)
+    assert len(both) == len(reviewed) == len(features)
+    assert_sound_model(both, EXTENDED_FEATURES)
+    assert_file_holds_the_flagged(reviewed, tmp_path)

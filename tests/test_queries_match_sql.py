@@ -1,8 +1,39 @@
 import pytest
 
-from tests.compare import QUERIES, STATEMENTS, assert_matches_sql
+from tests.builders import rows
+from tests.compare import QUERIES, STATEMENTS, assert_matches_sql, run_sql
+from trafficsift.plans.common_sql import ALL_VERDICTS, IS_REGISTERED, KNOWN, key
+
+
+def sql_rows(statement, tables):
+    return {tuple(row.values()) for row in run_sql(statement, tables).to_pylist()}
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_returns_what_its_sql_states(spark, tables, name):
     assert_matches_sql(QUERIES[name](spark, tables), STATEMENTS[name], tables)
+
+
+def test_the_stream_registers_one_bot_spelling_of_every_new_key(spark, tables):
+    statement = f"""
+        WITH {ALL_VERDICTS}, {KNOWN}
+        SELECT {key("user_agent")}, user_agent, 1, category
+        FROM verdicts WHERE is_bot AND NOT {IS_REGISTERED}"""
+    allowed, added = sql_rows(statement, tables), rows(QUERIES["stream_discover"](spark, tables))
+    assert set(added) <= allowed
+    assert [row[0] for row in added] == sorted({row[0] for row in allowed})
+
+
+def test_the_sample_is_drawn_from_all_unflagged_new_agents(spark, tables):
+    statement = f"""
+        SELECT user_agent, votes, detected_by, count(*) OVER ()
+        FROM ({STATEMENTS["discovery_audit"]}) WHERE NOT is_bot"""
+    sample = set(rows(QUERIES["sample_unflagged"](spark, tables)))
+    assert len(sample) == 30 and sample <= sql_rows(statement, tables)
+
+
+def test_the_keywords_vote_whichever_parsers_are_installed(spark, tables):
+    keyword_vote = "contains(detected_by, 'regex') AS voted"
+    verdicts = QUERIES["classify_with_external_parsers"](spark, tables)
+    statement = f"SELECT user_agent, {keyword_vote} FROM ({STATEMENTS['classify_agents']})"
+    assert_matches_sql(verdicts.selectExpr("user_agent", keyword_vote), statement, tables)

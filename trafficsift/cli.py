@@ -31,6 +31,7 @@ from trafficsift.sources.registry import Registry
 from trafficsift.sources.warehouse import DATASETS, REGISTRY_TABLE, CatalogWarehouse, Warehouse
 from trafficsift.streaming import agents, bursts, sessions
 from trafficsift.streaming.runner import hit_stream
+from trafficsift.streaming.timeliness import hits_set_aside
 
 log = logging.getLogger(__name__)
 
@@ -157,6 +158,7 @@ def stream(spark: SparkSession, args: Arguments) -> None:
         case "bursts":
             running = bursts.start_burst_alerts(hits, known(), **run)
     running.awaitTermination()
+    log.info("%d hits were set aside", hits_set_aside(running))
 
 
 def query(spark: SparkSession, args: Arguments) -> None:

@@ -104,7 +104,7 @@ class SessionTable:
             touched = materialize(self._touched_spans(load, hits))
             deletions = touched.where(F.col("last_load") != load).select(*self._ROW_KEY)
 
-            new_visits = spans.page_visits(hits, self.gap).distinct().sortWithinPartitions("slot")
+            new_visits = spans.page_visits(hits, self.gap).sortWithinPartitions("slot")
             new_visits.write.parquet(f"{version.path}/visits")
             visits = self.spark.read.schema(self._VISITS).parquet(f"{version.path}/visits")
             visits = visits.unionByName(self._stored_visits(deletions))

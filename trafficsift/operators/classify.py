@@ -128,7 +128,8 @@ def classify_repeated(
 ) -> DataFrame:
     """Like :func:`classify`, for tables such as hits: each distinct agent is judged only once.
 
-    Browsers, the bulk of all agents, have nothing to report and stay out of the join.
+    The rows are read twice, the first time for their agent alone. Browsers, the bulk of all
+    agents, have nothing to report and stay out of the join.
     """
     verdicts = classify(rows.select(column).distinct(), ensemble, column)
     notable = materialize(verdicts.where(F.col("is_bot") | (F.col("detected_by") != "")))

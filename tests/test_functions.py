@@ -23,6 +23,10 @@ def test_keys_drop_case_and_outer_spaces_only(spark):
     check(spark, agent_key, {" É b ": "é b", "\tA\u00a0": "\ta\u00a0", "  ": "", None: ""})
 
 
+def test_keys_follow_unicodes_special_lower_cases(spark):
+    check(spark, agent_key, {agent: agent.lower() for agent in ("İbot", "ΑΣ bot")})
+
+
 def test_families_fold_every_word_with_a_digit(spark):
     check(spark, agent_family, {" Tool/2.10 (x64)": "tool/#.# (#)", "é1a_b": "é#_b", "a": "a"})
 

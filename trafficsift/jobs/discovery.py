@@ -101,7 +101,7 @@ def discover(
         AUDIT.write(classified, audit_path)
 
     summary = discovery_summary(classified, len(ensemble.detectors), expected_rows).first()
-    ranking = category_counts(classified).orderBy("row_rank").head(REPORTED_CATEGORIES)
+    ranking = category_counts(classified, REPORTED_CATEGORIES).collect()
     categories = {row.category: row.n_user_agents for row in ranking}
     log.info(
         "%d of %d new agents are bots (%.1f%%); by category: %s",

@@ -34,12 +34,18 @@ def discovery_summary(
     )
 
 
-def category_counts(classified: DataFrame) -> DataFrame:
-    """Bots per category, largest first. The ranking window sees one row per category."""
+def category_counts(classified: DataFrame, k: int | None = None) -> DataFrame:
+    """Bots per category, largest first: all categories, or the largest ``k``.
+
+    Ranking all takes one window over the categories. A pack has no more of them than rules; give
+    ``k`` for a categorizer that may make up any number.
+    """
     labelled = classified.where(F.col("is_bot") & (F.col("category") != ""))
     counts = labelled.groupBy("category").agg(F.count("*").alias("n_user_agents"))
-    largest_first = Window.orderBy(F.desc("n_user_agents"), "category")
-    return counts.withColumn("row_rank", F.row_number().over(largest_first))
+    order = (F.desc("n_user_agents"), "category")
+    if k is not None:
+        return top_rows(counts, k, *order)
+    return counts.withColumn("row_rank", F.row_number().over(Window.orderBy(*order)))
 
 
 def voter_combinations(classified: DataFrame, k: int = 20) -> DataFrame:

@@ -13,7 +13,7 @@ from trafficsift.operators.rules import RulePack
 
 
 def key(agent: str) -> str:
-    """The key of an agent."""
+    """The key of an agent. DuckDB lacks Unicode's special rules for a dotted I and final sigma."""
     return f"lower(trim({agent}, ' '))"
 
 

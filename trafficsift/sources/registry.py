@@ -26,7 +26,7 @@ class Registry:
 
     The folder holds generations, and only the newest counts. A generation starts as a full set
     of entries and then grows by batches of new ones, so neither adding nor rewriting entries
-    changes a file that somebody may be reading.
+    changes a file that somebody may be reading. ``replace(entries())`` compacts many batches.
     """
 
     def __init__(self, spark: SparkSession, path: str, namespace: str = "ns"):

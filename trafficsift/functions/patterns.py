@@ -98,10 +98,21 @@ def index_by_clue(patterns: Sequence[str]) -> tuple[dict[str, list[int]], list[i
     return dict(index), [position for position, own in enumerate(own_clues) if not own]
 
 
-def clues_in(text: Column, wanted: Iterable[str]) -> Column:
-    """The clues of an :func:`index_by_clue` that occur anywhere in ``text``, overlapping or not."""
-    folded = F.lower(F.translate(text, *_ASCII_LOOKALIKES))
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(_scanner(sorted(wanted))), 1))
+def clue_scanner(wanted: Iterable[str]) -> str:
+    """A pattern that captures any clue of an :func:`index_by_clue` without consuming it."""
+    words = sorted(wanted)
+    if not words:
+        return "((?!))"
+    # Most places in an agent are ruled out by these few character classes alone.
+    opening = "".join(_one_of({word[place] for word in words}) for place in range(MIN_CLUE_LENGTH))
+    return f"(?={opening})(?=({_any_of(words)}))"
+
+
+def clues_in(text: Column, scanner: str) -> Column:
+    """The clues of a :func:`clue_scanner` that occur anywhere in ``text``, overlapping or not."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    folded = F.lower(F.when(is_ascii, text).otherwise(F.translate(text, *_ASCII_LOOKALIKES)))
+    return F.array_distinct(F.regexp_extract_all(folded, F.lit(scanner), 1))
 
 
 def _group_clues(tokens: Iterator[tuple[str, str]], avoid: Set[str]) -> tuple[str, ...]:
@@ -132,15 +143,6 @@ def _group_clues(tokens: Iterator[tuple[str, str]], avoid: Set[str]) -> tuple[st
     return tuple(best) if min(map(len, best)) >= MIN_CLUE_LENGTH else ()
 
 
-def _scanner(words: list[str]) -> str:
-    """A pattern that captures any of the sorted words without consuming it."""
-    if not words:
-        return "((?!))"
-    # Most places in an agent are ruled out by these few character classes alone.
-    opening = "".join(_one_of({word[place] for word in words}) for place in range(MIN_CLUE_LENGTH))
-    return f"(?={opening})(?=({_any_of(words)}))"
-
-
 def _any_of(words: list[str]) -> str:
     """A pattern for any of the sorted words that compares each shared start only once."""
     if len(words) == 1:

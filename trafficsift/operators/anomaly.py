@@ -9,13 +9,12 @@ once; pass a stored table.
 from __future__ import annotations
 
 from collections.abc import Collection, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficsift.functions.flags import percent
+from trafficsift.functions.names import quoted
 from trafficsift.operators.aggregates import aggregate_rows
 from trafficsift.operators.distributions import exact_quantiles, value_counts
 from trafficsift.operators.features import FEATURES, LABEL, feature_matrix, feature_value
@@ -87,22 +86,17 @@ def leans_left(skewness: float | None) -> bool:
 
 def sum_tails(rows: DataFrame, features: Sequence[str], leaning_left: Collection[str]) -> DataFrame:
     """Add :data:`SCORE_COLUMNS` to rows that have a :func:`tail_column` for each feature."""
-    left = [F.col(f"{tail_column(name)}.left") for name in features]
-    right = [F.col(f"{tail_column(name)}.right") for name in features]
+    left = [f"{quoted(tail_column(name))}.left" for name in features]
+    right = [f"{quoted(tail_column(name))}.right" for name in features]
     auto = [low if name in leaning_left else high for name, low, high in zip(features, left, right)]
-    summed = rows.withColumns(
-        {
-            "left_sum": reduce(add, left),
-            "right_sum": reduce(add, right),
-            "auto_sum": reduce(add, auto),
-        }
-    )
-    return summed.withColumns(
-        {
-            SCORE: F.round(F.greatest("left_sum", "right_sum", "auto_sum"), SCORE_DECIMALS),
-            "per_feature_score": reduce(add, map(F.greatest, left, right)),
-        }
-    )
+    greater = [f"greatest({low}, {high})" for low, high in zip(left, right)]
+
+    def total(terms: list[str]) -> Column:
+        return F.expr(" + ".join(terms))
+
+    sums = {"left_sum": total(left), "right_sum": total(right), "auto_sum": total(auto)}
+    score = F.round(F.greatest(*sums.values()), SCORE_DECIMALS)
+    return rows.withColumns(sums | {SCORE: score, "per_feature_score": total(greater)})
 
 
 def score_thresholds(scored: DataFrame, contaminations: Sequence[float]) -> list[float | None]:

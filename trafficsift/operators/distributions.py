@@ -12,6 +12,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trafficsift.functions.names import quoted
 from trafficsift.operators.aggregates import aggregate_rows
 from trafficsift.operators.features import FEATURES, feature_matrix
 from trafficsift.operators.ordering import LARGE_GROUPS
@@ -24,7 +25,8 @@ _MAX_DENOMINATOR = 1_000_000
 
 def melt(rows: DataFrame, columns: Sequence[str], *keep: str) -> DataFrame:
     """One row of ``feature`` (the column's name) and ``value`` (a double) per non-null cell."""
-    numbers = rows.select(*keep, *(F.col(name).cast("double").alias(name) for name in columns))
+    doubles = (f"double({name}) AS {name}" for name in map(quoted, columns))
+    numbers = rows.selectExpr(*map(quoted, keep), *doubles)
     cells = numbers.unpivot(list(keep), list(columns), "feature", "value")
     return cells.where(F.col("value").isNotNull())
 

@@ -5,17 +5,28 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import lru_cache
 from itertools import groupby
 from typing import NamedTuple
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trafficsift.functions.patterns import clues_in, index_by_clue, is_found, is_valid_pattern
+from trafficsift.functions.patterns import (
+    clue_scanner,
+    clues_in,
+    index_by_clue,
+    is_found,
+    is_valid_pattern,
+)
 
 # Rules are compiled into the query plan, which is sound only while they stay a curated list.
 MAX_RULES = 50_000
 
+# Spark searches a map entry by entry, so clues are spread over many small ones.
+_BUCKETS = 256
+
 _RULE_TYPE = "struct<detector: string, priority: int, regex_pattern: string, category: string>"
 
 
@@ -32,7 +43,10 @@ class RulePack:
     """A detector that fires when any of its rules matches."""
 
     name: str
-    rules: tuple[Rule, ...] = ()
+    rules: Sequence[Rule] = ()
+
+    def __post_init__(self) -> None:
+        object.__setattr__(self, "rules", tuple(self.rules))
 
     @classmethod
     def of(cls, name: str, patterns: Iterable[str]) -> RulePack:
@@ -60,23 +74,22 @@ def rule_matches(agent: Column, packs: Sequence[RulePack]) -> Column:
     """All rules that match the agent, as an array sorted by detector and priority.
 
     The agent is scanned once for the clues of all packs. Only rules whose clue turned up, and
-    the few without a clue, are then run, so the cost hardly depends on the number of rules.
+    the few without a clue, are then run, so the cost grows slowly with the number of rules.
     """
-    rules = [{"detector": pack.name, **rule._asdict()} for pack in packs for rule in pack.rules]
-    owners, clueless = index_by_clue([rule["regex_pattern"] for rule in rules])
+    scanner, packed, clueless = _compile(tuple(packs))
+    buckets = F.from_json(F.lit(packed), "array<map<string, string>>")
 
-    # Rules stay packed as text until their clue is found, which keeps each task's plan light.
-    packed = {clue: json.dumps([rules[place] for place in own]) for clue, own in owners.items()}
-    by_clue = _constant(packed, "map<string, string>")
-    suspects = F.transform(
-        clues_in(agent, owners), lambda clue: F.from_json(by_clue[clue], f"array<{_RULE_TYPE}>")
-    )
+    def owners(clue: Column) -> Column:
+        bucket = buckets[(F.crc32(clue) % _BUCKETS).cast("int")]
+        return F.from_json(bucket[clue], f"array<{_RULE_TYPE}>")
+
+    suspects = F.transform(clues_in(agent, scanner), owners)
     screened = F.filter(
         F.array_distinct(F.flatten(suspects)), lambda rule: is_found(agent, rule["regex_pattern"])
     )
     unscreened = [
-        F.when(is_found(agent, F.lit(rule["regex_pattern"])), _constant(rule, _RULE_TYPE))
-        for rule in (rules[place] for place in clueless)
+        F.when(is_found(agent, F.lit(pattern)), F.from_json(F.lit(rule), _RULE_TYPE))
+        for pattern, rule in clueless
     ]
     return F.sort_array(F.concat(screened, F.array_compact(F.array(*unscreened))))
 
@@ -103,5 +116,18 @@ def match_rule_packs(
     )
 
 
-def _constant(value: object, spark_type: str) -> Column:
-    return F.from_json(F.lit(json.dumps(value)), spark_type)
+@lru_cache(maxsize=4)
+def _compile(packs: tuple[RulePack, ...]) -> tuple[str, str, list[tuple[str, str]]]:
+    """The clue scanner, the rules by clue as JSON, and each clueless pattern with its rule.
+
+    Rules stay packed as text until their clue is found, which keeps each task's plan light.
+    Streams ask again for every batch, hence the cache.
+    """
+    rules = [{"detector": pack.name, **rule._asdict()} for pack in packs for rule in pack.rules]
+    patterns = [rule["regex_pattern"] for rule in rules]
+    owners, unowned = index_by_clue(patterns)
+    buckets: list[dict[str, str]] = [{} for _ in range(_BUCKETS)]
+    for clue, own in owners.items():
+        buckets[crc32(clue.encode()) % _BUCKETS][clue] = json.dumps([rules[place] for place in own])
+    clueless = [(patterns[place], json.dumps(rules[place])) for place in unowned]
+    return clue_scanner(owners), json.dumps(buckets), clueless

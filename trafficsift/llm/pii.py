@@ -13,17 +13,17 @@ from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trafficsift.llm.columns import document_text
+from trafficsift.llm.columns import document_text, unused_name
 
 CONTEXT_CHARS = 40
 SUPPORT, DOUBT = 0.35, 0.25
 
 Proposer = Callable[[str], Iterator[tuple[int, int]]]
 
-_SPANS = "array<struct<kind: string, start: long, end: long, score: double>>"
+_FOUND = "spans array<struct<kind: string, start: long, end: long, score: double>>, masked string"
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": "float64"})
 _MAILBOX_CHARS = string.ascii_letters + string.digits + "._%+-"
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -204,30 +204,26 @@ def find_personal_data(
     and stays null.
     """
 
-    def spans_of(text: str) -> list[tuple]:
+    def examine(text: str) -> tuple[list[tuple], str | None]:
         found = (span for recognizer in recognizers for span in recognizer.find(text))
-        return sorted((span for span in found if span[3] >= min_score), key=lambda span: span[1])
+        spans = sorted((span for span in found if span[3] >= min_score), key=lambda span: span[1])
+        return spans, _masked(text, spans) if spans else None
 
-    @F.arrow_udf(_SPANS)
+    @F.arrow_udf(_FOUND)
     def search(texts: pa.Array) -> pa.Array:
-        return pa.array([spans_of(text.as_py()) for text in texts], pa.list_(_SPAN))
-
-    found = docs.withColumn("pii_spans", search(F.make_valid_utf8(document_text())))
-    return found.withColumn("masked", _masked(F.make_valid_utf8("text"), F.col("pii_spans")))
-
-
-def _masked(text: Column, spans: Column) -> Column:
-    def state(done: Column, reached: Column) -> Column:
-        return F.struct(done.alias("done"), reached.cast("long").alias("reached"))
-
-    def step(so_far: Column, span: Column) -> Column:
-        done, reached = so_far["done"], so_far["reached"]
-        gap = F.substring(text, reached + 1, span["start"] - reached)
-        longer = F.concat(done, gap, F.lit("<"), span["kind"], F.lit(">"))
-        done = F.when(span["start"] >= reached, longer).otherwise(done)
-        return state(done, F.greatest(reached, span["end"]))
-
-    def finish(so_far: Column) -> Column:
-        return F.concat(so_far["done"], F.substr(text, so_far["reached"] + 1))
-
-    return F.aggregate(spans, state(F.lit(""), F.lit(0)), step, finish)
+        result = pa.struct({"spans": pa.list_(_SPAN), "masked": pa.string()})
+        return pa.array([examine(text.as_py()) for text in texts], result)
+
+    name = unused_name(docs, "found")
+    found = docs.withColumn(name, search(F.make_valid_utf8(document_text())))
+    masked = F.coalesce(F.col(name)["masked"], "text")
+    return found.withColumns({"pii_spans": F.col(name)["spans"], "masked": masked}).drop(name)
+
+
+def _masked(text: str, spans: list[tuple]) -> str:
+    parts, reached = [], 0
+    for kind, start, end, _ in spans:
+        if start >= reached:
+            parts += [text[reached:start], f"<{kind}>"]
+        reached = max(reached, end)
+    return "".join(parts) + text[reached:]

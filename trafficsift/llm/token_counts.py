@@ -9,9 +9,11 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,9 +97,8 @@ class _SpanEncoder:
     """Encodes texts and tells which characters each token covers, wholly or in part."""
 
     def __init__(self, ranks: dict[bytes, int], split_pattern: str):
-        self._encoding = tiktoken.Encoding(
-            "corpus", pat_str=split_pattern, mergeable_ranks=ranks, special_tokens={}
-        )
+        self._ranks, self._split_pattern = ranks, split_pattern
+        self._encoding = _encoding(ranks, split_pattern)
         self._n_begun, self._continues = np.zeros((2, max(ranks.values()) + 1), np.int64)
         ids, trailing = list(ranks.values()), bytes(range(0x80, 0xC0))
         self._n_begun[ids] = [len(token.translate(None, trailing)) for token in ranks]
@@ -105,12 +106,25 @@ class _SpanEncoder:
 
     def spans(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Starts and ends of the tokens, as if the texts stood in a row, and each text's bounds."""
-        encoded = [self._encoding.encode_to_numpy(text, disallowed_special=()) for text in texts]
+        encoded = [self._encode(text) for text in texts]
         tokens = np.concatenate(encoded)
         reached = bounds_of(self._n_begun[tokens])
         bounds = bounds_of(np.array([len(ids) for ids in encoded]))
         return reached[:-1] - self._continues[tokens], reached[1:], bounds
 
+    def _encode(self, text: str) -> np.ndarray:
+        try:
+            return self._encoding.encode_to_numpy(text, disallowed_special=())
+        except ValueError:
+            # The library's own splitter gives up on a million blanks in a row.
+            unsplit = _encoding(self._ranks, r"(?s).+")
+            pieces = (match[0] for match in regex.finditer(self._split_pattern, text))
+            return np.fromiter(chain.from_iterable(map(unsplit.encode_ordinary, pieces)), np.uint32)
+
+
+def _encoding(ranks: dict[bytes, int], pattern: str) -> tiktoken.Encoding:
+    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+
 
 def _split(texts: list[str], ending: re.Pattern) -> pa.ListArray:
     starts, ends, bounds = [], [], [0]

@@ -127,7 +127,8 @@ def write_site(folder: Path, dataset: str, hits: Iterable[dict], part: str = "fi
 
     table = folder / f"{dataset}_hits.parquet"
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(map(nested, hits), schema), table / f"{part}.parquet")
+    pq.write_table(arrow_table(map(nested, hits), schema), table / "_arriving")
+    (table / "_arriving").rename(table / f"{part}.parquet")
 
 
 def write_warehouse(folder: Path, hits: Sequence[dict] = (), **tables: Sequence) -> str:

@@ -2,9 +2,18 @@
 
 import pytest
 
-from tests.builders import LINES_SCHEMA, REGISTRY_SCHEMA, at, entry, file_lines, frame, rows
-from trafficsift import Ensemble, Registry, Rule
-from trafficsift.jobs.csv_intake import classify_agent_files, import_pattern_file
+from tests.builders import (
+    LINES_SCHEMA,
+    REGISTRY_SCHEMA,
+    agents_frame,
+    at,
+    entry,
+    file_lines,
+    frame,
+    rows,
+)
+from trafficsift import Ensemble, Registry, Rule, classify
+from trafficsift.jobs.csv_intake import classify_agent_files, import_pattern_file, read_rule_table
 from trafficsift.jobs.registry_upkeep import backfill_categories, merge_deltas
 from trafficsift.operators.rules import load_packs
 from trafficsift.sources.csv_files import DELTA
@@ -43,9 +52,10 @@ def test_a_misspelled_column_is_an_error(spark):
 def test_a_release_is_stored_in_order_and_its_bad_lines_are_quarantined(spark, tmp_path):
     release = ["n,regex_pattern\r", "7, edge \r", r'2,"a, \/"', "3,", "4,(", "x,y", "5,a,b", "6,*a"]
     import_pattern_file(lines_frame(spark, {"next.csv": release}), "pack", f"{tmp_path}/next")
-    stored = load_packs(spark.read.parquet(f"{tmp_path}/next/rules"))
+    stored = load_packs(read_rule_table(spark, f"{tmp_path}/next"))
     assert stored["pack"].rules == (Rule(1, " edge "), Rule(2, r"a, \/"))
-    assert rows(spark.read.parquet(f"{tmp_path}/next/quarantine"), "line_no", "status") == [
+    quarantine = spark.read.parquet(f"{tmp_path}/next/version=0/quarantine")
+    assert rows(quarantine, "line_no", "status") == [
         (4, "empty"),
         (5, "invalid"),
         (6, "malformed"),
@@ -54,6 +64,20 @@ def test_a_release_is_stored_in_order_and_its_bad_lines_are_quarantined(spark, t
     ]
 
 
+def test_a_newer_release_with_categories_labels_bots(spark, tmp_path):
+    older = ["n,regex_pattern", "1,gptbot"]
+    newer = ["n,regex_pattern,category\r", "1,gptbot,AI Data Scraper", '2,-User,"AI, too"', "3,x"]
+    for release in (older, newer):
+        import_pattern_file(lines_frame(spark, {"a.csv": release}), "catalog", str(tmp_path))
+    ensemble = Ensemble.from_rules(read_rule_table(spark, str(tmp_path)))
+    verdicts = classify(agents_frame(spark, ["ChatGPT-User/1.0", "GPTBot/1.0", "x"]), ensemble)
+    assert rows(verdicts, "user_agent", "is_bot", "category") == [
+        ("ChatGPT-User/1.0", True, "AI, too"),
+        ("GPTBot/1.0", True, "AI Data Scraper"),
+        ("x", False, ""),
+    ]
+
+
 def test_merging_deltas_registers_each_new_key_once(spark, tmp_path):
     old = frame(spark, [entry(5, " Known/1"), entry(9, None)], REGISTRY_SCHEMA)
     registry = Registry.seeded(old, f"{tmp_path}/registry")

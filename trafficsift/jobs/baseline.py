@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficsift.operators import anomaly
 from trafficsift.operators.features import FEATURES
-from trafficsift.sources import files
+from trafficsift.sources.versions import VersionedFolder
 
 
 def save_baseline(
@@ -18,19 +18,20 @@ def save_baseline(
     features: Sequence[str] = FEATURES,
     contamination: float = anomaly.CONTAMINATION,
 ) -> None:
-    """Publish the feature distributions of a stored table of sessions, and their threshold."""
+    """Publish stored sessions' feature distributions and threshold as the next version."""
     spark = sessions.sparkSession
     [threshold] = anomaly.score_thresholds(anomaly.ecod_scores(sessions, features), [contamination])
     settings = spark.range(1, numPartitions=1).select(
         F.lit(list(features)).alias("features"), F.lit(threshold).cast("double").alias("threshold")
     )
-    with files.staged(spark, path) as baseline:
+    with VersionedFolder(spark, path).commit() as baseline:
         anomaly.feature_counts(sessions, features).write.parquet(f"{baseline.path}/counts")
         settings.write.parquet(f"{baseline.path}/settings")
 
 
 def score_with_baseline(sessions: DataFrame, path: str) -> DataFrame:
-    """Score and flag sessions by a saved baseline. No session affects the score of another."""
+    """Score and flag sessions by the newest baseline. No session affects another's score."""
+    path = VersionedFolder(sessions.sparkSession, path).latest_path()
     reader = sessions.sparkSession.read
     features, threshold = reader.parquet(f"{path}/settings").first()
     scored = anomaly.ecod_scores(sessions, features, baseline=reader.parquet(f"{path}/counts"))

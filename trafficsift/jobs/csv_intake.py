@@ -5,14 +5,14 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficsift.operators.classify import Ensemble, classify_repeated
 from trafficsift.operators.intake import agent_records, as_rules, pattern_records
-from trafficsift.sources import files
 from trafficsift.sources.csv_files import AUDIT
 from trafficsift.sources.scratch import materialize
+from trafficsift.sources.versions import VersionedFolder
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +36,7 @@ class CsvReport:
 def classify_agent_files(
     lines: DataFrame, ensemble: Ensemble, column: str = "user_agent", output: str | None = None
 ) -> CsvReport:
-    """Judge the agent in every record, repeats included, and save the verdicts at ``output``.
+    """Judge the agent in every record, repeats included, and add the verdicts to ``output``.
 
     Malformed lines are set aside. It is an error if no file has the column at all.
     """
@@ -54,8 +54,9 @@ def classify_agent_files(
 
     verdicts = judged.where(is_ok).select(*AUDIT.columns)
     if output:
-        AUDIT.write(verdicts, output)
-        verdicts = AUDIT.read(lines.sparkSession, output)
+        with VersionedFolder(lines.sparkSession, output).commit() as version:
+            AUDIT.write(verdicts, version.path)
+        verdicts = AUDIT.read(lines.sparkSession, version.path)
     set_aside = records.where(is_unreadable).drop("user_agent")
     report = CsvReport(verdicts, set_aside, n_flagged, n_agents, n_set_aside)
     log.info("%d of %d agents are bots (%.1f%%)", n_flagged, n_agents, report.percent)
@@ -66,11 +67,17 @@ def classify_agent_files(
 def import_pattern_file(lines: DataFrame, detector: str, output: str) -> DataFrame:
     """Check a release of a pack and return the status of each line.
 
-    The usable patterns are published as the rule table ``<output>/rules``, together with all other
-    lines as ``<output>/quarantine``.
+    The next version in ``output`` gets the usable patterns as the rule table ``rules``, and all
+    other lines as ``quarantine``.
     """
     records = pattern_records(lines)
-    with files.staged(lines.sparkSession, output) as release:
+    with VersionedFolder(lines.sparkSession, output).commit() as release:
         as_rules(records, detector).orderBy("priority").write.parquet(f"{release.path}/rules")
         records.where(F.col("status") != "ok").write.parquet(f"{release.path}/quarantine")
     return records
+
+
+def read_rule_table(spark: SparkSession, path: str) -> DataFrame:
+    """The newest pack that was imported into a folder, or else the Parquet table at the path."""
+    releases = VersionedFolder(spark, path)
+    return spark.read.parquet(f"{releases.latest_path()}/rules" if releases.versions() else path)

@@ -87,13 +87,15 @@ def first_reports(records: DataFrame) -> DataFrame:
 
 
 def pattern_records(lines: DataFrame) -> DataFrame:
-    """Each line of an ``n,regex_pattern`` file with its fields and a ``status``.
+    """Each line of an ``n,regex_pattern[,category]`` file with its fields and a ``status``.
 
-    The status is ``ok``, ``malformed``, ``empty`` (the pattern would match every agent) or
-    ``invalid`` (it would fail the job).
+    The header says whether there are categories. The status is ``ok``, ``malformed``, ``empty``
+    (the pattern would match every agent) or ``invalid`` (it would fail the job).
     """
-    number, pattern = F.get("fields", 0), F.get("fields", 1)
-    well_formed = (F.array_size("fields") == 2) & number.rlike(r"\A[0-9]{1,9}\z")
+    has_categories = F.get(csv_fields("line_text"), 2).eqNullSafe("category")
+    n_fields = 2 if _headers(lines).where(has_categories).isEmpty() else 3
+    number, pattern, category = (F.get("fields", place) for place in range(3))
+    well_formed = (F.array_size("fields") == n_fields) & number.rlike(r"\A[0-9]{1,9}\z")
     status = F.when(pattern == "", "empty").when(is_valid_pattern(pattern), "ok")
     return _records(lines).select(
         "line_no",
@@ -101,6 +103,7 @@ def pattern_records(lines: DataFrame) -> DataFrame:
         F.when(well_formed, status.otherwise("invalid")).otherwise("malformed").alias("status"),
         F.when(well_formed, number.try_cast("int")).alias("n"),
         F.when(well_formed, pattern).alias("regex_pattern"),
+        F.when(well_formed, category).alias("category"),
     )
 
 
@@ -110,7 +113,7 @@ def as_rules(records: DataFrame, detector: str) -> DataFrame:
         F.lit(detector).alias("detector"),
         (F.col("line_no") - 1).cast("int").alias("priority"),
         "regex_pattern",
-        F.lit(None).cast("string").alias("category"),
+        "category",
     )
 
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from trafficsift.functions.names import column_names
 from trafficsift.sources import files
 from trafficsift.sources.scratch import materialize
+from trafficsift.sources.versions import VersionedFolder
 
 # Spark's defaults would alter agents: they trim spaces, escape quotes with a backslash, and drop
 # NUL characters next to quotes.
@@ -57,6 +58,10 @@ class CsvLayout:
         """Read published files back, with empty texts restored."""
         return read_csv(spark, paths, self.schema).fillna("")
 
+    def read_latest(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Read the newest version of a folder that a job writes again and again."""
+        return self.read(spark, VersionedFolder(spark, folder).latest_path())
+
 
 DELTA = CsvLayout(
     header="User_agent,BOT_FLAG,category",

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -34,6 +35,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def folders_holding(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The names of the subfolders that hold a file of this name."""
+    system, location = _locate(spark, re.sub(r"[*?{}\[\]]", r"\\\g<0>", folder) + f"/*/{name}")
+    return [status.getPath().getParent().getName() for status in system.globStatus(location) or []]
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file, unless there is one."""
+    system, location = _locate(spark, path)
+    system.createNewFile(location)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a folder. Whatever is already at the target is never replaced."""
     system, location = _locate(spark, target)

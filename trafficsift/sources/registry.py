@@ -63,7 +63,7 @@ class Registry:
     def replace(self, entries: DataFrame) -> None:
         """Switch readers to a new full set of entries in one step."""
         with self._generations.commit() as generation:
-            entries.write.parquet(VersionedFolder(self.spark, generation.path).path_of(0))
+            VersionedFolder(self.spark, generation.path).write(entries, 0)
         self._schema = entries.schema
 
     def add(self, bots: DataFrame) -> None:

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import uuid
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,22 +12,25 @@ from pyspark.sql.types import StructType
 
 from trafficsift.sources import files
 
+FINISHED = "_FINISHED"
+
 
 class VersionedFolder:
     """A folder of numbered subfolders, ``version=N``, each of which appears whole or not at all.
 
     A table that is replaced reads its latest version, and one that is appended to reads them
-    all. Numbering versions by load, batch or day records which of those are finished. There must
-    be one writer at a time.
+    all. Numbering versions by load, batch or day records which of those are finished. A version
+    counts once it holds the file :data:`FINISHED`, which is written last, because an object store
+    renames a folder file by file. There must be one writer at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
-        self._written: list[files.OwnFolder] = []
+        self._written: dict[int, files.OwnFolder] = {}
 
     def __contains__(self, version: int) -> bool:
-        return files.exists(self.spark, self.path_of(version))
+        return files.exists(self.spark, f"{self.path_of(version)}/{FINISHED}")
 
     def path_of(self, version: int) -> str:
         """Where a version is, or would be."""
@@ -34,7 +38,7 @@ class VersionedFolder:
 
     def versions(self) -> list[int]:
         """The finished versions, oldest first."""
-        names = files.list_names(self.spark, self.path)
+        names = files.folders_holding(self.spark, self.path, FINISHED)
         matches = (re.fullmatch(r"version=([0-9]+)", name) for name in names)
         return sorted(int(match[1]) for match in matches if match)
 
@@ -42,17 +46,32 @@ class VersionedFolder:
         """The newest finished version, if there is one."""
         return max(self.versions(), default=None)
 
+    def latest_path(self) -> str:
+        """Where the newest finished version is."""
+        version = self.latest()
+        if version is None:
+            raise FileNotFoundError(f"{self.path} holds no finished version")
+        return self.path_of(version)
+
     def next_version(self) -> int:
         """The number after the newest version, starting at 0."""
         return max(self.versions(), default=-1) + 1
 
     @contextmanager
     def commit(self, version: int | None = None) -> Iterator[files.OwnFolder]:
-        """Yield a folder to fill, which becomes the given or next version when the block ends."""
-        target = self.path_of(self.next_version() if version is None else version)
+        """Yield a folder to fill, which becomes the given or next version when the block ends.
+
+        What an interrupted attempt left in its place is kept beside it, under a hidden name.
+        """
+        version = self.next_version() if version is None else version
+        target = self.path_of(version)
+        if files.exists(self.spark, target) and version not in self:
+            files.move(self.spark, target, f"{self.path}/_unfinished-{version}-{uuid.uuid4().hex}")
         with files.staged(self.spark, target) as staging:
             yield staging
-        self._written.append(staging)
+        if staging.path == target:
+            files.touch(self.spark, f"{target}/{FINISHED}")
+            self._written[version] = staging
 
     def write(self, rows: DataFrame, version: int | None = None) -> DataFrame:
         """Store rows as the given or next version, unless it is finished, and read it back."""
@@ -82,7 +101,11 @@ class VersionedFolder:
         """The rows of the newest version."""
         return self.read(self.versions()[-1:], schema)
 
+    def release(self, versions: Iterable[int]) -> None:
+        """Remove those of these versions that were written through this object."""
+        for version in self._written.keys() & set(versions):
+            self._written.pop(version).remove()
+
     def drop_superseded(self, keep: int = 1) -> None:
         """Of the versions written through this object, remove all but the newest ``keep``."""
-        while len(self._written) > keep:
-            self._written.pop(0).remove()
+        self.release(sorted(self._written)[:-keep])

@@ -17,14 +17,16 @@ from tests.builders import (
     hits_frame,
     keys_frame,
     rows,
+    write_warehouse,
 )
-from trafficsift import Ensemble, Registry, RulePack, classify
-from trafficsift.jobs.discovery import discover
+from trafficsift import Ensemble, Registry, Rule, RulePack, Warehouse, classify, run_discovery
+from trafficsift.jobs.discovery import CATEGORIES, discover
 from trafficsift.jobs.exclusion import write_clean_traffic
 from trafficsift.jobs.schedule import DiscoverySchedule
 from trafficsift.operators.agents import lookback, new_agents
 from trafficsift.operators.aggregates import flag_rate
 from trafficsift.operators.verdict_reports import discovery_summary, sample_unflagged
+from trafficsift.plans.inventory import scan_datasets
 from trafficsift.sources.registry import registered_keys
 from trafficsift.sources.versions import VersionedFolder
 
@@ -58,10 +60,33 @@ def test_a_run_publishes_a_sorted_delta_and_reports_on_it(spark, tmp_path, caplo
         '"wget, too",1,',
     ]
     assert (report.n_bots, report.bot_percent, report.status) == (3, 75, "above_limit")
-    assert report.categories == {"AI Data Scraper": 1}
+    assert rows(report.categories) == [("AI Data Scraper", 1, 1)]
     assert "at most 2 were expected" in caplog.text
 
 
+def test_every_category_is_reported_and_stored(spark, tmp_path):
+    catalog = RulePack("catalog", [Rule(n, f"^tool{n}$", f"kind {n:03}") for n in range(150)])
+    agents = agents_frame(spark, [f"tool{n}" for n in range(150)])
+    report = discover(agents, keys_frame(spark), Ensemble((catalog,)), str(tmp_path))
+    stored = spark.read.parquet(f"{report.delta_path}/{CATEGORIES}")
+    assert rows(report.categories) == rows(stored) == [(f"kind {n:03}", 1, n + 1) for n in range(150)]
+
+
+def test_a_dataset_that_fails_while_it_is_read_is_skipped_whole(spark, tmp_path):
+    hits = [hit(dataset=name, user_agent=f"{name}-bot") for name in ("shop", "outlet", "market")]
+    data = write_warehouse(tmp_path, hits)
+    # A deliberately damaged file, made up for the test.
+    (tmp_path / "outlet_hits.parquet" / "later.parquet").write_text("PAR1 and then nothing")
+    report = run_discovery(Warehouse(spark, data), f"{tmp_path}/deltas", TOMORROW)
+    assert rows(report.delta, "user_agent") == [("market-bot",), ("shop-bot",)]
+    assert list(report.skipped_datasets) == ["outlet"]
+    assert "later.parquet" in report.skipped_datasets["outlet"]
+    health = rows(scan_datasets(spark, data, ["shop", "outlet"]), "dataset", "status", "n_hits")
+    assert health == [("outlet", "skipped", None), ("shop", "read", 1)]
+    with pytest.raises(LookupError, match="No dataset"):
+        run_discovery(Warehouse(spark, data), f"{tmp_path}/deltas", TOMORROW, datasets=["outlet"])
+
+
 @pytest.mark.parametrize(("agent", "dry_run"), [(BROWSER, False), ("curl/8", True)])
 def test_an_empty_or_dry_run_writes_only_its_audit(spark, tmp_path, agent, dry_run):
     report = discover(
@@ -147,7 +172,13 @@ class TestSchedule:
         self.open(spark, tmp_path).catch_up(hits, self.RUNS)
         assert sorted(tmp_path.rglob("*")) == before
 
-    def test_a_stop_before_write_back_loses_nothing(self, spark, hits, tmp_path):
+    def test_missed_runs_are_due_without_being_named(self, spark, hits, tmp_path):
+        schedule = self.open(spark, tmp_path)
+        schedule.catch_up(hits, schedule.runs_until(self.RUNS[0]))
+        assert schedule.runs_until(self.RUNS[2]) == self.RUNS[1:]
+
+    @pytest.mark.parametrize("first_resumed", [0, 1])
+    def test_a_stop_before_write_back_loses_nothing(self, spark, hits, tmp_path, first_resumed):
         def stop(bots):
             raise KeyboardInterrupt
 
@@ -158,6 +189,6 @@ class TestSchedule:
         assert stopped.deltas.versions() == [20240130]
 
         resumed = self.open(spark, tmp_path)
-        resumed.catch_up(hits, self.RUNS)
+        resumed.catch_up(hits, self.RUNS[first_resumed:])
         assert rows(resumed.published()) == self.PUBLISHED
         assert rows(resumed.registry.additions(), "ua_key") == [row[:1] for row in self.PUBLISHED]

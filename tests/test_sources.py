@@ -5,6 +5,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import agents_frame, at, frame, hit, rows, write_warehouse
 from trafficsift import CatalogWarehouse, HitFields, Warehouse, classify
@@ -98,6 +99,19 @@ def test_a_version_appears_whole_or_not_at_all(spark, tmp_path):
     assert rows(folder.read_latest()) == [(1,), (2,)]
 
 
+def test_a_half_copied_version_does_not_count_and_is_kept_aside(spark, tmp_path):
+    folder = VersionedFolder(spark, str(tmp_path))
+    spark.range(5).write.parquet(folder.path_of(0))
+    assert folder.versions() == [] and 0 not in folder
+    assert rows(folder.write(spark.range(1))) == rows(folder.read_all()) == [(0,)]
+    assert len(list(tmp_path.glob("_unfinished-0-*/_SUCCESS"))) == 1
+
+
+def test_a_failure_that_no_dataset_causes_is_raised(warehouse):
+    with pytest.raises(PySparkException, match="DIVIDE_BY_ZERO"):
+        warehouse.scan().attempt(lambda scan: scan.hits.selectExpr("hit_id / 0").collect())
+
+
 def test_only_versions_of_the_same_run_are_ever_dropped(spark, tmp_path):
     VersionedFolder(spark, str(tmp_path)).write(spark.range(1))
     folder = VersionedFolder(spark, str(tmp_path))

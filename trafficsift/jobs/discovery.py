@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from trafficsift.operators.agents import DISCOVERY_DAYS, bot_delta, lookback, new_agents
+from trafficsift.operators.agents import DISCOVERY_DAYS, bot_delta, is_recent, new_agents
 from trafficsift.operators.classify import Ensemble, classify
 from trafficsift.operators.verdict_reports import (
     EXPECTED_DELTA_ROWS,
@@ -19,24 +19,32 @@ from trafficsift.operators.verdict_reports import (
 from trafficsift.sources.csv_files import AUDIT, DELTA, CsvLayout
 from trafficsift.sources.scratch import materialize
 from trafficsift.sources.versions import VersionedFolder
-from trafficsift.sources.warehouse import DATASETS, REGISTRY_TABLE, RULES_TABLE, Warehouse
+from trafficsift.sources.warehouse import RULES_TABLE, DatasetScan, Warehouse
 
 log = logging.getLogger(__name__)
 
-REPORTED_CATEGORIES = 100
+PREVIEW_ROWS = 20
+# The table of bots per category within a published folder. CSV readers pass over its name.
+CATEGORIES = "_categories"
 
 
 @dataclass(frozen=True)
 class DiscoveryReport:
-    """What a run found. ``delta`` is read from ``delta_path`` unless nothing was published."""
+    """What a run found. ``delta`` is read from ``delta_path`` unless nothing was published.
+
+    ``classified`` has every new agent with its verdict, and ``categories`` counts the bots of
+    every category.
+    """
 
     delta: DataFrame = field(repr=False)
+    classified: DataFrame = field(repr=False)
+    categories: DataFrame = field(repr=False)
     delta_path: str | None
+    audit_path: str | None
     n_new_agents: int
     n_bots: int
     bot_percent: float
     status: str
-    categories: dict[str, int]
     skipped_datasets: dict[str, str] = field(default_factory=dict)
 
 
@@ -52,8 +60,8 @@ def run_discovery(
     *,
     days: int = DISCOVERY_DAYS,
     min_votes: int | None = None,
-    datasets: Iterable[str] = DATASETS,
-    registry: str = REGISTRY_TABLE,
+    datasets: Iterable[str] | None = None,
+    registry: str | None = None,
     audit_path: str | None = None,
     dry_run: bool = False,
     ensemble: Ensemble | None = None,
@@ -61,22 +69,22 @@ def run_discovery(
 ) -> DiscoveryReport:
     """Discover the bots of the last ``days`` and publish them as the next version in ``output``.
 
-    Unreadable datasets are skipped and reported, and the registry is only read. Unless given,
-    the ``ensemble`` is that of the warehouse's rule table, and ``min_votes`` is the ensemble's.
+    Datasets that cannot be opened or fail while they are read are skipped and reported, and the
+    registry is only read. Unless given, the ``ensemble`` is that of the warehouse's rule table,
+    and ``min_votes`` is the ensemble's.
     """
-    scan = warehouse.needing("ts", "user_agent").scan(datasets)
-    recent = lookback(scan.hits, run_date, days)
+    recent = warehouse.needing("ts", "user_agent").scan(datasets).where(is_recent(run_date, days))
+    known = warehouse.registered_keys(registry)
     ensemble = ensemble or load_ensemble(warehouse)
-    report = discover(
-        recent,
-        warehouse.registered_keys(registry),
-        ensemble if min_votes is None else replace(ensemble, min_votes=min_votes),
-        output,
-        audit_path=audit_path,
-        dry_run=dry_run,
-        layout=layout,
-    )
-    return replace(report, skipped_datasets=scan.skipped)
+    if min_votes is not None:
+        ensemble = replace(ensemble, min_votes=min_votes)
+    settings = {"audit_path": audit_path, "dry_run": dry_run, "layout": layout}
+
+    def run(scan: DatasetScan) -> DiscoveryReport:
+        report = discover(scan.hits, known, ensemble, output, **settings)
+        return replace(report, skipped_datasets=scan.skipped)
+
+    return recent.attempt(run)
 
 
 def discover(
@@ -92,40 +100,38 @@ def discover(
 ) -> DiscoveryReport:
     """Classify the agents in ``hits`` that are not ``known``, audit them and publish the bots.
 
+    Delta and audit each become the next version in their folder, with :data:`CATEGORIES` inside.
     An empty delta is never published, since an empty file can break whoever ingests it. A
     surprisingly large one is, with a warning.
     """
     spark = hits.sparkSession
     classified = materialize(classify(new_agents(hits, known), ensemble).drop("ua_key"))
-    if audit_path:
-        AUDIT.write(classified, audit_path)
+    categories = category_counts(classified)
+
+    def publish(file_layout: CsvLayout, rows: DataFrame, folder: str) -> str:
+        with VersionedFolder(spark, folder).commit() as version:
+            file_layout.write(rows, version.path)
+            categories.write.parquet(f"{version.path}/{CATEGORIES}")
+        log.info("Published %s, with the bots per category in %s", version.path, CATEGORIES)
+        return version.path
 
+    audit_path = publish(AUDIT, classified, audit_path) if audit_path else None
     summary = discovery_summary(classified, len(ensemble.detectors), expected_rows).first()
-    ranking = category_counts(classified, REPORTED_CATEGORIES).collect()
-    categories = {row.category: row.n_user_agents for row in ranking}
-    log.info(
-        "%d of %d new agents are bots (%.1f%%); by category: %s",
-        summary.n_bots,
-        summary.n_new_agents,
-        summary.bot_percent,
-        categories,
-    )
+    n_bots, n_new_agents = summary.n_bots, summary.n_new_agents
+    log.info("%d of %d new agents are bots (%.1f%%)", n_bots, n_new_agents, summary.bot_percent)
     if summary.status == "above_limit":
-        log.warning("Found %d bots; at most %d were expected", summary.n_bots, expected_rows)
-
-    delta, delta_path = bot_delta(classified), None
-    if summary.n_bots and not dry_run:
-        deltas = VersionedFolder(spark, output)
-        delta_path = deltas.path_of(deltas.next_version())
-        layout.write(delta, delta_path)
-        delta = layout.read(spark, delta_path)
-        log.info("Published %s", delta_path)
+        log.warning("Found %d bots; at most %d were expected", n_bots, expected_rows)
+
+    delta = bot_delta(classified)
+    delta_path = publish(layout, delta, output) if n_bots and not dry_run else None
     return DiscoveryReport(
-        delta,
-        delta_path,
-        summary.n_new_agents,
-        summary.n_bots,
-        summary.bot_percent,
-        summary.status,
-        categories,
+        delta=layout.read(spark, delta_path) if delta_path else delta,
+        classified=classified,
+        categories=categories,
+        delta_path=delta_path,
+        audit_path=audit_path,
+        n_new_agents=n_new_agents,
+        n_bots=n_bots,
+        bot_percent=summary.bot_percent,
+        status=summary.status,
     )

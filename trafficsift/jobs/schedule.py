@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -43,12 +43,21 @@ class DiscoverySchedule:
         self.deltas = VersionedFolder(registry.spark, f"{output}/deltas")
         self._finished = VersionedFolder(registry.spark, f"{output}/finished")
 
+    def runs_until(self, run_date: date, since: date | None = None) -> list[date]:
+        """The days up to this one, from ``since`` or else from after the last finished run."""
+        last = self._finished.latest()
+        first = since or (min(_run_date(last) + timedelta(1), run_date) if last else run_date)
+        return [first + timedelta(days) for days in range((run_date - first).days + 1)]
+
     def catch_up(self, hits: DataFrame, run_dates: Iterable[date]) -> None:
-        """Do the unfinished runs in order. Each sees only the hits received before it."""
+        """Do the unfinished runs in order. Each sees only the hits received before it.
+
+        Any run that published but was stopped before its write-back is finished first, whether or
+        not its date is among these.
+        """
+        for version in sorted({*self.deltas.versions()} - {*self._finished.versions()}):
+            self._finish(_run_date(version))
         due = sorted({day for day in run_dates if _version(day) not in self._finished})
-        for interrupted in [day for day in due if _version(day) in self.deltas]:
-            self._finish(interrupted)
-            due.remove(interrupted)
         if not due:
             return
         with scratch_scope(self.registry.spark):
@@ -57,7 +66,8 @@ class DiscoverySchedule:
             for run_date in due:
                 if run_date in fruitful:
                     delta = bot_delta(found.where(F.col("run_date") == run_date))
-                    DELTA.write(delta, self.deltas.path_of(_version(run_date)))
+                    with self.deltas.commit(_version(run_date)) as version:
+                        DELTA.write(delta, version.path)
                 self._finish(run_date)
 
     def published(self) -> DataFrame:
@@ -115,3 +125,7 @@ class DiscoverySchedule:
 
 def _version(run_date: date) -> int:
     return int(f"{run_date:%Y%m%d}")
+
+
+def _run_date(version: int) -> date:
+    return date.fromisoformat(str(version))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from trafficsift.functions.agents import agent_family
 from trafficsift.functions.flags import percent
 from trafficsift.operators.aggregates import aggregate_rows, hits_where
 from trafficsift.operators.classify import VERDICT_COLUMNS, is_allowlisted
-from trafficsift.operators.ordering import top_rows
+from trafficsift.operators.ordering import LARGE_GROUPS, top_rows
 
 # A delta larger than this more likely points to a bad rule than to a wave of new bots.
 EXPECTED_DELTA_ROWS = 50_000
@@ -63,6 +64,24 @@ def disputed_agents(classified: DataFrame, n_detectors: int, k: int = 30) -> Dat
     )
 
 
+def run_sections(classified: DataFrame, n_detectors: int) -> DataFrame:
+    """The ``voters``, ``categories``, ``disputed`` agents and whole ``delta`` of a run.
+
+    Each ``section`` has its own ``row_rank``, and nulls in the columns of the others.
+    """
+    bots = classified.where("is_bot").select("is_bot", "user_agent", "category")
+    sections = {
+        "voters": voter_combinations(classified),
+        "categories": category_counts(classified),
+        "disputed": disputed_agents(classified, n_detectors),
+        "delta": LARGE_GROUPS.ranks(bots, ["is_bot"], ["user_agent"]),
+    }
+    named = (rows.withColumn("section", F.lit(name)) for name, rows in sections.items())
+    joined = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), named)
+    details = ("user_agent", "votes", "detected_by", "category", "n_user_agents")
+    return joined.select("section", F.col("row_rank").cast("int"), *details)
+
+
 def sample_unflagged(classified: DataFrame, k: int = 30, seed: int = 0) -> DataFrame:
     """``k`` agents that are no bots, drawn by hash so that partitioning cannot change the draw."""
     unflagged = classified.where(~F.col("is_bot"))

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, replace
 from functools import reduce
+from typing import TypeVar
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from trafficsift.sources import files
 from trafficsift.sources.hits import HIT_COLUMNS, HitFields, MissingFieldError, flatten_hits
@@ -24,6 +25,10 @@ RULES_TABLE = "bot_rules"
 NETWORKS_TABLE = "network_ranges"
 REVIEWS_TABLE = "visitor_reviews"
 
+Result = TypeVar("Result")
+
+_SPARK_ERRORS = (PySparkException, Py4JJavaError)
+
 
 def clean_dataset_names(names: Iterable[str]) -> list[str]:
     """Trim, lower-case and deduplicate names, refusing any that could reach another path."""
@@ -46,15 +51,66 @@ class DatasetScan:
         """The hits of all readable datasets."""
         return reduce(DataFrame.unionByName, self.readable.values())
 
+    def where(self, condition: Column) -> DatasetScan:
+        """The same datasets, narrowed to some of their hits."""
+        narrowed = {name: hits.where(condition) for name, hits in self.readable.items()}
+        return replace(self, readable=narrowed)
+
+    def without(self, reasons: dict[str, str]) -> DatasetScan:
+        """Skip and report datasets: one lost site must not stop a run, but losing all does."""
+        for name, reason in reasons.items():
+            log.warning("Skipping dataset %s: %s", name, reason)
+        readable = {name: hits for name, hits in self.readable.items() if name not in reasons}
+        if not readable:
+            raise LookupError(f"No dataset is readable: {self.skipped | reasons}")
+        return DatasetScan(readable, self.skipped | reasons)
+
+    def attempt(self, job: Callable[[DatasetScan], Result]) -> Result:
+        """Run a job that is safe to repeat, skipping the datasets that fail while they are read.
+
+        Only after a failure is each dataset read on its own. One that fails is skipped whole, as
+        its sound files would give a part of its traffic for all of it. If none does, the failure
+        had another cause and is raised.
+        """
+        try:
+            return job(self)
+        except _SPARK_ERRORS:
+            failures = {name: _read_failure(hits) for name, hits in self.readable.items()}
+            if not any(failures.values()):
+                raise
+        return self.without({name: why for name, why in failures.items() if why}).attempt(job)
+
+
+def _read_failure(hits: DataFrame) -> str | None:
+    try:
+        hits.write.format("noop").mode("append").save()
+    except _SPARK_ERRORS as error:
+        return _reason(error)
+    return None
+
+
+def _reason(error: Exception) -> str:
+    return " ".join(str(error).splitlines()[:2])
+
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables stored as ``<location>/<name>.parquet``; hit tables are ``<dataset><suffix>``."""
+    """Tables stored as ``<location>/<name>.parquet``; hit tables are ``<dataset><suffix>``.
+
+    ``datasets`` and ``registry_name`` are read wherever a job is not told others.
+    """
 
     spark: SparkSession
     location: str
     fields: HitFields = HitFields()
     suffix: str = "_hits"
+    datasets: tuple[str, ...] = DATASETS
+    registry_name: str = REGISTRY_TABLE
+
+    @property
+    def main_site(self) -> str:
+        """The first dataset: its sessions are studied, and the classifier is trained on them."""
+        return self.datasets[0]
 
     def needing(self, *columns: str) -> Warehouse:
         """This warehouse for a job that reads just some hit columns, so others may be missing."""
@@ -102,38 +158,39 @@ class Warehouse:
         return self.table(dataset + self.suffix)
 
     def hits(self, *datasets: str) -> DataFrame:
-        """The flat hits of the given datasets, or of the usual ones. All must be readable."""
-        names = clean_dataset_names(datasets or DATASETS)
+        """The flat hits of the given datasets, or of all. Each of them must be readable."""
+        names = clean_dataset_names(datasets or self.datasets)
         flat = [flatten_hits(self.raw_hits(name), name, self.fields) for name in names]
         return reduce(DataFrame.unionByName, flat)
 
-    def scan(self, datasets: Iterable[str] = DATASETS) -> DatasetScan:
-        """Open what can be opened: one lost site must not stop a run, but losing all does."""
+    def scan(self, datasets: Iterable[str] | None = None) -> DatasetScan:
+        """Open the datasets that can be opened, and skip the others."""
         readable, skipped = {}, {}
-        for name in clean_dataset_names(datasets):
+        for name in clean_dataset_names(self.datasets if datasets is None else datasets):
             try:
                 if self.has_table(name + self.suffix):
                     readable[name] = self.hits(name)
                 else:
                     skipped[name] = f"there is no table {name}{self.suffix}"
-            except (MissingFieldError, PySparkException, Py4JJavaError) as error:
-                skipped[name] = " ".join(str(error).splitlines()[:2])
-        for name, reason in skipped.items():
-            log.warning("Skipping dataset %s: %s", name, reason)
-        if not readable:
-            raise LookupError(f"No dataset is readable: {skipped}")
-        return DatasetScan(readable, skipped)
+            except (MissingFieldError, *_SPARK_ERRORS) as error:
+                skipped[name] = _reason(error)
+        return DatasetScan(readable, {}).without(skipped)
 
-    def registry(self, name: str = REGISTRY_TABLE) -> DataFrame:
+    def registry(self, name: str | None = None) -> DataFrame:
         """The entries in a table found by :meth:`resolve`, or in a :class:`Registry` folder."""
+        name = name or self.registry_name
         if "/" in name:
             return Registry(self.spark, name, self.fields.namespace).entries()
         return self.table(self.resolve(name))
 
-    def registered_keys(self, name: str = REGISTRY_TABLE) -> DataFrame:
+    def registered_keys(self, name: str | None = None) -> DataFrame:
         """The distinct keys of the registry."""
         return registered_keys(self.registry(name), self.fields.namespace)
 
+    def writable_registry(self, path: str) -> Registry:
+        """The registry in the folder ``path``. A new one starts as a copy of this warehouse's."""
+        return Registry.seeded(self.registry(), path, self.fields.namespace)
+
 
 class CatalogWarehouse(Warehouse):
     """Tables of the catalog database that ``location`` names."""
@@ -149,6 +206,8 @@ class CatalogWarehouse(Warehouse):
         return self.spark.catalog.tableExists(self.path_of(name))
 
     def table(self, name: str) -> DataFrame:
+        # The catalog remembers a table's files, and other jobs may have added some.
+        self.spark.catalog.refreshTable(self.path_of(name))
         return self.spark.table(self.path_of(name))
 
     def stream(self, name: str, **options: object) -> DataFrame:

@@ -7,6 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.builders import RULES_SCHEMA, agents_frame, frame, rows
+from tests.compare import QUERIES
 from trafficsift.functions.patterns import clues, index_by_clue
 from trafficsift.operators import rules
 from trafficsift.operators.rules import Rule, RulePack, load_packs, match_rule_packs, rule_matches
@@ -138,7 +139,13 @@ def test_a_rule_table_with_an_unusable_pattern_is_refused(spark, pattern):
         load_packs(frame(spark, [("catalog", 1, pattern, None)], RULES_SCHEMA))
 
 
-def test_a_rule_table_too_large_for_a_plan_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(rules, "MAX_RULES", 2)
-    with pytest.raises(ValueError, match="at most 2"):
-        load_packs(frame(spark, [("catalog", n, "abc", None) for n in range(3)], RULES_SCHEMA))
+def test_a_rule_table_too_large_for_a_plan_gives_the_same_results(spark, small_tables, monkeypatch):
+    def results():
+        names = ("classify_agents", "match_rule_pack", "rule_usage")
+        return [rows(QUERIES[name](spark, small_tables)) for name in names]
+
+    compiled = results()
+    monkeypatch.setattr(rules, "MAX_COMPILED_RULES", 2)
+    table = frame(spark, [("catalog", n, "abc", None) for n in range(3)], RULES_SCHEMA)
+    assert load_packs(table)["catalog"].table.count() == 3
+    assert results() == compiled

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 _MATCH_FLAGS = "(?iUd)"
 
 _ANY_CHARACTER_OF = r"(?:\[\^?+[^\[\]\\]+\]|\.|\\[dDsSwW])"
-_LEADING_REPEAT = rf"\A(?:{_ANY_CHARACTER_OF}\*|({_ANY_CHARACTER_OF})\+)(?![*+?{{])"
+_LEADING_REPEAT = re.compile(rf"\A(?:{_ANY_CHARACTER_OF}\*|({_ANY_CHARACTER_OF})\+)(?![*+?{{])")
+_PLAIN_PATTERN = re.compile(r"(?:[0-9A-Za-z _/;:,@=-]|\\[ -/:-@])+")
 
 MIN_CLUE_LENGTH = 3
 MAX_CLUE_LENGTH = 16
@@ -51,14 +52,24 @@ def is_valid_pattern(pattern: Column) -> Column:
     return F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("compile"), pattern).isNotNull()
 
 
-def is_found(text: Column, pattern: Column) -> Column:
-    """Whether the pattern matches anywhere in the text, in any case.
+def search_pattern(pattern: str) -> str:
+    """The pattern as Spark should run it to find it anywhere in a text, in any case.
 
     A search gains nothing from repeating its first character, as ``[a-z]*bot`` does, but the
     repeat makes it quadratic on long words. It is left out.
     """
-    linear = F.regexp_replace(pattern, _LEADING_REPEAT, "$1")
-    return F.regexp_like(text, F.concat(F.lit(_MATCH_FLAGS), linear))
+    return _MATCH_FLAGS + _LEADING_REPEAT.sub(r"\1", pattern)
+
+
+def plain_text(pattern: str) -> str | None:
+    """What to look for in a :func:`folded` text, if the pattern needs no regular expression."""
+    return pattern.replace("\\", "").lower() if _PLAIN_PATTERN.fullmatch(pattern) else None
+
+
+def folded(text: Column) -> Column:
+    """The text with every letter that can match an ASCII one turned into that, in lower case."""
+    is_ascii = F.octet_length(text) == F.length(text)
+    return F.lower(F.when(is_ascii, text).otherwise(F.translate(text, *_ASCII_LOOKALIKES)))
 
 
 def clues(pattern: str, avoid: Set[str] = frozenset()) -> tuple[str, ...]:
@@ -110,9 +121,7 @@ def clue_scanner(wanted: Iterable[str]) -> str:
 
 def clues_in(text: Column, scanner: str) -> Column:
     """The clues of a :func:`clue_scanner` that occur anywhere in ``text``, overlapping or not."""
-    is_ascii = F.octet_length(text) == F.length(text)
-    folded = F.lower(F.when(is_ascii, text).otherwise(F.translate(text, *_ASCII_LOOKALIKES)))
-    return F.array_distinct(F.regexp_extract_all(folded, F.lit(scanner), 1))
+    return F.array_distinct(F.regexp_extract_all(folded(text), F.lit(scanner), 1))
 
 
 def _group_clues(tokens: Iterator[tuple[str, str]], avoid: Set[str]) -> tuple[str, ...]:

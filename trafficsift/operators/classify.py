@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 
 from trafficsift.operators.builtin_rules import ALLOWLIST, KEYWORDS, STARTER_CATALOG
 from trafficsift.operators.joins import lookup
-from trafficsift.operators.rules import RulePack, computed_once, load_packs, rule_matches
+from trafficsift.operators.rules import (
+    RulePack,
+    computed_once,
+    load_packs,
+    rule_matches,
+    with_matches,
+)
 from trafficsift.sources.scratch import materialize
 
 CATALOG = "catalog"
@@ -97,19 +103,15 @@ def classify(
     """
     agent = F.col(column) if isinstance(column, str) else column
     custom = [voter for voter in ensemble.detectors if isinstance(voter, Detector)]
-    evidence = F.struct(
-        rule_matches(agent, [ensemble.allowlist, *ensemble.packs]).alias("rules"),
-        F.array(*(F.when(voter.fires(agent), voter.name) for voter in custom))
-        .cast("array<string>")
-        .alias("custom"),
-    )
-    examined = rows.withColumn("_evidence", computed_once(evidence))
-
-    fired = F.concat("_evidence.rules.detector", "_evidence.custom")
+    examined = with_matches(rows, agent, [ensemble.allowlist, *ensemble.packs], "_rules")
+
+    custom_votes = F.array(*(F.when(voter.fires(agent), voter.name) for voter in custom))
+    fired = F.concat("_rules.detector", custom_votes.cast("array<string>"))
     roll = F.lit(ensemble.names).cast("array<string>")
-    allowlisted = F.array_contains("_evidence.rules.detector", ensemble.allowlist.name)
+    allowlisted = F.array_contains("_rules.detector", ensemble.allowlist.name)
     # Null for agents that are not put to the vote: the allowlisted and the missing.
-    voted = examined.withColumn("_voters", F.when(~allowlisted, F.array_intersect(roll, fired)))
+    voters = F.when(~allowlisted, F.array_intersect(roll, fired))
+    voted = examined.withColumn("_voters", computed_once(voters) if custom else voters)
 
     votes = F.array_size("_voters")
     is_bot = votes >= ensemble.min_votes
@@ -120,7 +122,7 @@ def classify(
         "category": F.when(is_bot, _category(ensemble, F.when(is_bot, agent))),
     }
     filled = {name: F.coalesce(value, F.lit(NO_VERDICT[name])) for name, value in verdict.items()}
-    return voted.withColumns(filled).drop("_evidence", "_voters")
+    return voted.withColumns(filled).drop("_rules", "_voters")
 
 
 def classify_repeated(
@@ -139,5 +141,5 @@ def classify_repeated(
 def _category(ensemble: Ensemble, bot_agent: Column) -> Column:
     if callable(ensemble.categorizer):
         return ensemble.categorizer(bot_agent)
-    own = F.filter("_evidence.rules", lambda rule: rule["detector"] == F.lit(ensemble.categorizer))
+    own = F.filter("_rules", lambda rule: rule["detector"] == F.lit(ensemble.categorizer))
     return F.get(own, 0)["category"]

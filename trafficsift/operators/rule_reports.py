@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficsift.operators.builtin_rules import ALLOWLIST, KEYWORDS
 from trafficsift.operators.classify import Ensemble, classify, pack_fires
-from trafficsift.operators.rules import RulePack, computed_once, load_packs, rule_matches
+from trafficsift.operators.rules import RulePack, computed_once, load_packs, with_matches
 from trafficsift.sources.scratch import materialize
 
 _RULE = ("detector", "priority", "regex_pattern")
@@ -21,10 +21,8 @@ _COVER_SCHEMA = (
 
 def rule_usage(traffic: DataFrame, rules: DataFrame) -> DataFrame:
     """Per rule: the agents and hits it matches, and the agents that its pack owes to it alone."""
-    matches = rule_matches(F.col("user_agent"), list(load_packs(rules).values()))
-    pairs = traffic.select("n_hits", computed_once(matches).alias("matches")).select(
-        "n_hits", F.col("matches.detector").alias("packs"), F.inline("matches")
-    )
+    matched = with_matches(traffic, F.col("user_agent"), list(load_packs(rules).values()))
+    pairs = matched.select("n_hits", F.col("matches.detector").alias("packs"), F.inline("matches"))
     is_sole = F.size(F.filter("packs", lambda pack: pack == F.col("detector"))) == 1
     usage = pairs.groupBy(*_RULE).agg(
         F.count("*").alias("n_agents"),
@@ -34,6 +32,20 @@ def rule_usage(traffic: DataFrame, rules: DataFrame) -> DataFrame:
     return rules.select(*_RULE).join(usage, list(_RULE), "left").fillna(0)
 
 
+def labelled_traffic(traffic: DataFrame, rules: DataFrame) -> DataFrame:
+    """Per rule of one pack: the agents and hits that it labels, as the first rule to match them.
+
+    Allowlisted agents fall to no rule.
+    """
+    packs = [ALLOWLIST, *load_packs(rules).values()]
+    matched = with_matches(traffic, F.col("user_agent"), packs)
+    labelled = matched.where(~F.array_contains("matches.detector", ALLOWLIST.name))
+    usage = labelled.groupBy(F.get("matches", 0)["priority"].alias("priority")).agg(
+        F.count("*").alias("n_agents"), F.sum("n_hits").alias("n_hits")
+    )
+    return rules.join(usage, "priority", "left").fillna(0).fillna("", "category")
+
+
 def keyword_gap_cover(traffic: DataFrame, rules: DataFrame, n_rules: int = 10) -> DataFrame:
     """Greedily pick the rules that catch most of the traffic that the keywords miss.
 
@@ -41,7 +53,7 @@ def keyword_gap_cover(traffic: DataFrame, rules: DataFrame, n_rules: int = 10) -
     once and each pick is a small aggregation.
     """
     packs = [ALLOWLIST, KEYWORDS, *load_packs(rules).values()]
-    matched = traffic.withColumn("matches", computed_once(rule_matches(F.col("user_agent"), packs)))
+    matched = with_matches(traffic, F.col("user_agent"), packs)
     settled = F.arrays_overlap("matches.detector", F.lit([ALLOWLIST.name, KEYWORDS.name]))
     remaining = materialize(
         matched.where((F.size("matches") > 0) & ~settled)

@@ -4,30 +4,42 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
-from functools import lru_cache
+from dataclasses import dataclass, replace
+from functools import lru_cache, reduce
 from itertools import groupby
 from typing import NamedTuple
 from zlib import crc32
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from trafficsift.functions.patterns import (
     clue_scanner,
+    clues,
     clues_in,
+    folded,
     index_by_clue,
-    is_found,
     is_valid_pattern,
+    plain_text,
+    search_pattern,
 )
+from trafficsift.operators.joins import lookup
+from trafficsift.sources.scratch import materialize
 
-# Rules are compiled into the query plan, which is sound only while they stay a curated list.
-MAX_RULES = 50_000
+# Up to this many rules are compiled into the query plan. A larger table is joined instead.
+MAX_COMPILED_RULES = 50_000
+
+# That join is on the start of a clue, cut to one of these lengths. Rules without a clue have 0.
+_KEY_LENGTHS = (0, 3, 5, 8, 12, 16)
 
 # Spark searches a map entry by entry, so clues are spread over many small ones.
 _BUCKETS = 256
 
-_RULE_TYPE = "struct<detector: string, priority: int, regex_pattern: string, category: string>"
+_RULE_FIELDS = ("detector", "priority", "regex_pattern", "category", "plain", "search")
+_RULE_TYPE = (
+    "struct<detector: string, priority: int, regex_pattern: string, category: string, "
+    "plain: string, search: string>"
+)
 
 
 class Rule(NamedTuple):
@@ -40,10 +52,11 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class RulePack:
-    """A detector that fires when any of its rules matches."""
+    """A detector that fires when any of its ``rules`` matches, or any in its stored ``table``."""
 
     name: str
     rules: Sequence[Rule] = ()
+    table: DataFrame | None = None
 
     def __post_init__(self) -> None:
         object.__setattr__(self, "rules", tuple(self.rules))
@@ -57,12 +70,12 @@ class RulePack:
 def load_packs(rules: DataFrame) -> dict[str, RulePack]:
     """The packs in a table of ``detector, priority, regex_pattern, category``, by name."""
     usable = is_valid_pattern(F.col("regex_pattern")) & (F.col("regex_pattern") != "")
-    rows = rules.select("detector", *Rule._fields, usable.alias("usable")).head(MAX_RULES + 1)
-    if len(rows) > MAX_RULES:
-        raise ValueError(f"A rule table may hold at most {MAX_RULES} rules")
-    broken = [row.regex_pattern for row in rows if not row.usable]
-    if broken:
-        raise ValueError(f"{len(broken)} patterns are empty or invalid, such as {broken[0]!r}")
+    checked = rules.select("detector", *Rule._fields, usable.alias("usable"))
+    rows = checked.head(MAX_COMPILED_RULES + 1)
+    if len(rows) > MAX_COMPILED_RULES:
+        _refuse_broken(checked.where(~F.col("usable")).head(1))
+        return _stored_packs(rules)
+    _refuse_broken([row for row in rows if not row.usable])
     rows.sort(key=lambda row: (row.detector, row.priority))
     return {
         name: RulePack(name, tuple(Rule(r.priority, r.regex_pattern, r.category) for r in members))
@@ -70,12 +83,29 @@ def load_packs(rules: DataFrame) -> dict[str, RulePack]:
     }
 
 
+def with_matches(
+    rows: DataFrame, agent: Column, packs: Sequence[RulePack], name: str = "matches"
+) -> DataFrame:
+    """Add all rules that match the agent, as an array sorted by detector and priority."""
+    compiled = rule_matches(agent, [replace(pack, table=None) for pack in packs])
+    matched = rows.withColumn(name, computed_once(compiled))
+    tables = [pack.table for pack in packs if pack.table is not None]
+    if not tables:
+        return matched
+    found = _table_matches(rows.select(agent.alias("_agent")), reduce(DataFrame.union, tables))
+    both = F.sort_array(F.concat(name, F.coalesce("_found", F.array())))
+    joined = lookup(matched.withColumn("_agent", agent), found, "_agent")
+    return joined.withColumn(name, both).drop("_agent", "_found")
+
+
 def rule_matches(agent: Column, packs: Sequence[RulePack]) -> Column:
-    """All rules that match the agent, as an array sorted by detector and priority.
+    """:func:`with_matches` as a plain expression, for packs that have no stored table.
 
     The agent is scanned once for the clues of all packs. Only rules whose clue turned up, and
     the few without a clue, are then run, so the cost grows slowly with the number of rules.
     """
+    if any(pack.table is not None for pack in packs):
+        raise ValueError("Stored rules can only be matched by a join; use with_matches")
     scanner, packed, clueless = _compile(tuple(packs))
     buckets = F.from_json(F.lit(packed), "array<map<string, string>>")
 
@@ -84,11 +114,9 @@ def rule_matches(agent: Column, packs: Sequence[RulePack]) -> Column:
         return F.from_json(bucket[clue], f"array<{_RULE_TYPE}>")
 
     suspects = F.transform(clues_in(agent, scanner), owners)
-    screened = F.filter(
-        F.array_distinct(F.flatten(suspects)), lambda rule: is_found(agent, rule["regex_pattern"])
-    )
+    screened = F.filter(F.array_distinct(F.flatten(suspects)), lambda rule: _is_found(agent, rule))
     unscreened = [
-        F.when(is_found(agent, F.lit(pattern)), F.from_json(F.lit(rule), _RULE_TYPE))
+        F.when(agent.rlike(search_pattern(pattern)), F.from_json(F.lit(rule), _RULE_TYPE))
         for pattern, rule in clueless
     ]
     return F.sort_array(F.concat(screened, F.array_compact(F.array(*unscreened))))
@@ -103,7 +131,7 @@ def match_rule_packs(
     agents: DataFrame, packs: Sequence[RulePack], column: str = "user_agent"
 ) -> DataFrame:
     """One row per agent and pack that fires: how many of its rules match, and the first of them."""
-    matched = agents.withColumn("matches", computed_once(rule_matches(F.col(column), packs)))
+    matched = with_matches(agents, F.col(column), packs)
     per_pack = matched.withColumn("detector", F.explode(F.array_distinct("matches.detector")))
     own = F.filter("matches", lambda rule: rule["detector"] == F.col("detector"))
     return per_pack.select(
@@ -116,6 +144,51 @@ def match_rule_packs(
     )
 
 
+def _refuse_broken(rows: list[Row]) -> None:
+    if rows:
+        raise ValueError(f"Some patterns are empty or invalid, such as {rows[0].regex_pattern!r}")
+
+
+def _prepared(pattern: str) -> dict[str, str]:
+    """Most patterns are plain text, and finding that spares compiling them for each agent."""
+    plain = plain_text(pattern)
+    return {"plain": plain} if plain else {"search": search_pattern(pattern)}
+
+
+def _is_found(agent: Column, rule: Column) -> Column:
+    by_search = F.when(rule["plain"].isNull(), F.regexp_like(agent, rule["search"]))
+    return by_search.otherwise(folded(agent).contains(rule["plain"]))
+
+
+def _stored_packs(rules: DataFrame) -> dict[str, RulePack]:
+    """Store each rule under the ``key`` of each of its clues."""
+
+    @F.udf("keys array<string>, plain string, search string", useArrow=True)
+    def prepare(pattern: str) -> dict:
+        own = clues(pattern) or [""]
+        keys = {clue[: max(n for n in _KEY_LENGTHS if n <= len(clue))] for clue in own}
+        return {"keys": sorted(keys), "plain": None, "search": None} | _prepared(pattern)
+
+    prepared = rules.select("*", F.inline(F.array(prepare("regex_pattern"))))
+    rule = F.struct(*_RULE_FIELDS).cast(_RULE_TYPE).alias("rule")
+    table = materialize(prepared.select("detector", F.explode("keys").alias("key"), rule))
+    names = sorted(name for (name,) in table.select("detector").distinct().collect())
+    return {name: RulePack(name, table=table.where(F.col("detector") == name)) for name in names}
+
+
+def _table_matches(agents: DataFrame, table: DataFrame) -> DataFrame:
+    """Join the substrings of each distinct ``_agent`` to the keys, and run the rules so found."""
+    agent, text, length = F.col("_agent"), F.col("text"), F.col("length")
+    texts = agents.distinct().select(
+        agent, folded(agent).alias("text"), F.explode(F.lit(list(_KEY_LENGTHS))).alias("length")
+    )
+    places = F.sequence(F.lit(1), F.greatest(F.length(text) - length + 1, F.lit(1)))
+    keys = F.array_distinct(F.transform(places, lambda place: F.substring(text, place, length)))
+    suspects = lookup(texts.select(agent, F.explode(keys).alias("key")), table, "key", how="inner")
+    found = suspects.where(_is_found(agent, F.col("rule")))
+    return found.groupBy(agent).agg(F.collect_set("rule").alias("_found"))
+
+
 @lru_cache(maxsize=4)
 def _compile(packs: tuple[RulePack, ...]) -> tuple[str, str, list[tuple[str, str]]]:
     """The clue scanner, the rules by clue as JSON, and each clueless pattern with its rule.
@@ -123,7 +196,11 @@ def _compile(packs: tuple[RulePack, ...]) -> tuple[str, str, list[tuple[str, str
     Rules stay packed as text until their clue is found, which keeps each task's plan light.
     Streams ask again for every batch, hence the cache.
     """
-    rules = [{"detector": pack.name, **rule._asdict()} for pack in packs for rule in pack.rules]
+    rules = [
+        {"detector": pack.name, **rule._asdict(), **_prepared(rule.regex_pattern)}
+        for pack in packs
+        for rule in pack.rules
+    ]
     patterns = [rule["regex_pattern"] for rule in rules]
     owners, unowned = index_by_clue(patterns)
     buckets: list[dict[str, str]] = [{} for _ in range(_BUCKETS)]

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from trafficsift import Warehouse, classify, exclude_registered
 from trafficsift.operators.agents import mark_registered
+from trafficsift.operators.ordering import LARGE_GROUPS
 from trafficsift.operators.sessions import HEAVY_HITS_SETTING, per_session
+from trafficsift.operators.signals import extended_features
 from trafficsift.plans import discovery, sessions, traffic
 from trafficsift.session import configured
 
@@ -53,9 +55,30 @@ def test_ordinary_visitors_are_shuffled_once(spark, small_tables, query):
     assert plan_of(query(spark, small_tables)).count("Exchange") == 1
 
 
-def test_networks_are_found_by_an_equi_join(spark, small_tables):
-    plan = plan_of(traffic.enrich_network(spark, small_tables))
-    assert not re.search("NestedLoop|Cartesian", plan)
+@pytest.mark.parametrize(("heavy_hits", "most_shuffles"), [("50000", 1), ("30", 9)])
+def test_extended_features_scan_the_hits_once(spark, small_tables, heavy_hits, most_shuffles):
+    warehouse = Warehouse(spark, small_tables)
+    with configured(spark, {HEAVY_HITS_SETTING: heavy_hits}):
+        plan = plan_of(extended_features(warehouse.hits("shop"), warehouse.table("network_ranges")))
+    assert plan.count("shop_hits.parquet") == 1
+    assert len(re.findall(r"hashpartitioning\(visitor_id#\d+, \d", plan)) == 1
+    assert plan.count("Exchange hashpartitioning") <= most_shuffles
+
+
+def test_every_heavy_visitor_takes_the_safe_route(spark):
+    hits = spark.range(30_000).selectExpr("string(id % 15000) visitor_id", "timestamp_seconds(0) ts")
+
+    def route(numbered, ordering):
+        return numbered.withColumn("is_safe", F.lit(ordering is LARGE_GROUPS))
+
+    with configured(spark, {HEAVY_HITS_SETTING: "1"}):
+        assert per_session(hits, route).where("is_safe").count() == 30_000
+
+
+def test_networks_are_found_by_a_checked_broadcast(spark, small_tables):
+    with configured(spark, SKEW_AT_SMALL_SIZES):
+        plan = plan_of(traffic.enrich_network(spark, small_tables))
+    assert "BroadcastHashJoin" in plan and not re.search("NestedLoop|Cartesian", plan)
 
 
 def test_top_pages_are_limited_before_the_shuffle(spark, small_tables):

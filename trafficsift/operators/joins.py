@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from trafficsift.functions.names import quoted
 
+MAX_BROADCAST_BYTES = 32 << 20
+
 _KEY_HASH = "_key_hash"
 
 
@@ -23,3 +25,8 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     joined = hashed_rows.join(hashed_table, [_KEY_HASH, *keys], how)
     in_order = dict.fromkeys([*rows.columns, *joined.columns])
     return joined.selectExpr(*(quoted(name) for name in in_order if name != _KEY_HASH))
+
+
+def key_bytes(keys: DataFrame) -> int:
+    """About how much memory a table of one text column takes, to check it before a broadcast."""
+    return keys.agg(F.sum(F.octet_length(keys.columns[0]) + 32)).first()[0] or 0

@@ -9,22 +9,26 @@ from trafficsift.functions.addresses import ipv4_number
 from trafficsift.operators.agents import mark_registered
 from trafficsift.operators.aggregates import hits_per_agent, hits_where
 from trafficsift.operators.components import connected_components
-from trafficsift.operators.joins import lookup
+from trafficsift.operators.joins import MAX_BROADCAST_BYTES, lookup
 from trafficsift.sources.scratch import materialize
 
 _HOST_BITS = 16
+_BLOCK_BYTES = 48
 
 
 def enrich_network(hits: DataFrame, ranges: DataFrame) -> DataFrame:
     """Add ``address``, the IPv4 number, and the ``asn`` and ``is_datacenter`` of its block.
 
     Listing each block under every /16 that it touches turns the range lookup into an equi-join.
-    Blocks do not overlap, so that adds at most 65,536 rows to their table.
+    Blocks do not overlap, so that adds at most 65,536 rows to their table. It is broadcast if a
+    count shows it to be small, and otherwise adaptive execution splits the busy prefixes.
     """
     prefixes = F.sequence(F.shiftright("ip_from", _HOST_BITS), F.shiftright("ip_to", _HOST_BITS))
     blocks = ranges.select(
         F.explode(prefixes).alias("prefix"), "ip_from", "ip_to", "asn", "is_datacenter"
     )
+    if (ranges.count() + 2 ** (32 - _HOST_BITS)) * _BLOCK_BYTES <= MAX_BROADCAST_BYTES:
+        blocks = F.broadcast(blocks)
     numbered = hits.withColumn("address", ipv4_number(F.col("client_ip")))
     in_block = (F.shiftright("address", _HOST_BITS) == F.col("prefix")) & F.col("address").between(
         F.col("ip_from"), F.col("ip_to")

@@ -17,7 +17,7 @@ from trafficsift.functions.names import column_names
 from trafficsift.functions.times import seconds_between, whole_seconds_between
 from trafficsift.operators import spans
 from trafficsift.operators.aggregates import with_all_groups
-from trafficsift.operators.joins import lookup
+from trafficsift.operators.joins import MAX_BROADCAST_BYTES, key_bytes, lookup
 from trafficsift.operators.ordering import LARGE_GROUPS, SMALL_GROUPS, Ordering
 from trafficsift.operators.spans import SESSION
 from trafficsift.sources.scratch import materialize
@@ -26,9 +26,6 @@ SESSION_GAP_SECONDS = 1800
 
 HEAVY_HITS_SETTING = "spark.trafficsift.heavyVisitorHits"
 DEFAULT_HEAVY_HITS = 50_000
-# Anybody outside the busiest 10,000 has under a ten-thousandth of all hits, which is no more
-# than a fair share for one core of a large cluster.
-MAX_HEAVY_VISITORS = 10_000
 
 ROLLUP_SCHEMA = (
     "visitor_id string, n_hits bigint, session_start timestamp, session_end timestamp, "
@@ -44,12 +41,11 @@ def identified_hits(hits: DataFrame) -> DataFrame:
     return hits.where(F.col("visitor_id").isNotNull() & F.col("ts").isNotNull())
 
 
-def heavy_visitors(hits: DataFrame) -> list[str]:
-    """The visitors with too many hits for one task."""
+def heavy_visitors(hits: DataFrame) -> DataFrame:
+    """The ``visitor_id`` of everybody with too many hits for one task, as a stored table."""
     threshold = int(hits.sparkSession.conf.get(HEAVY_HITS_SETTING, str(DEFAULT_HEAVY_HITS)))
     counts = hits.where(F.col("visitor_id").isNotNull()).groupBy("visitor_id").count()
-    busy = counts.where(F.col("count") > threshold)
-    return [row.visitor_id for row in busy.orderBy(F.desc("count")).head(MAX_HEAVY_VISITORS)]
+    return materialize(counts.where(F.col("count") > threshold).select("visitor_id"))
 
 
 def per_session(hits: DataFrame, measure: Measure, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
@@ -62,10 +58,12 @@ def per_session(hits: DataFrame, measure: Measure, gap: int = SESSION_GAP_SECOND
     if gap < 0:
         raise ValueError(f"The session gap must not be negative, but is {gap}")
     heavy, hits = heavy_visitors(hits), identified_hits(hits)
-    if heavy:
-        is_heavy = F.col("visitor_id").isin(heavy)
-        light_rows = measure(_number_by_window(hits.where(~is_heavy), gap), SMALL_GROUPS)
-        heavy_rows = measure(_number_by_slot(hits.where(is_heavy), gap), LARGE_GROUPS)
+    if n_bytes := key_bytes(heavy):
+        heavy = F.broadcast(heavy) if n_bytes <= MAX_BROADCAST_BYTES else heavy
+        light_hits = lookup(hits, heavy, "visitor_id", how="left_anti")
+        heavy_hits = lookup(hits, heavy, "visitor_id", how="left_semi")
+        light_rows = measure(_number_by_window(light_hits, gap), SMALL_GROUPS)
+        heavy_rows = measure(_number_by_slot(heavy_hits, gap), LARGE_GROUPS)
         rows = light_rows.unionByName(heavy_rows)
     else:
         rows = measure(_number_by_window(hits, gap), SMALL_GROUPS)

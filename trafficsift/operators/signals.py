@@ -6,7 +6,9 @@ Functions of ``(numbered, ordering)`` are measures for
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficsift.functions.times import MICROS_PER_SECOND
@@ -15,9 +17,10 @@ from trafficsift.operators.agents import mark_registered
 from trafficsift.operators.aggregates import hits_per_agent, hits_where
 from trafficsift.operators.features import FEATURES, LABEL, session_features
 from trafficsift.operators.network import enrich_network
-from trafficsift.operators.ordering import Ordering
+from trafficsift.operators.ordering import SMALL_GROUPS, Ordering
 from trafficsift.operators.sessions import ROLLUP_COLUMNS, SESSION_GAP_SECONDS, per_session
 from trafficsift.operators.spans import SESSION, hit_statistics, span_statistics
+from trafficsift.sources.scratch import materialize
 
 EXTENDED_FEATURES = (
     *FEATURES,
@@ -54,21 +57,9 @@ def gap_statistics(numbered: DataFrame, ordering: Ordering) -> DataFrame:
     Sums are kept in whole microseconds, so a metronome has a variance of exactly 0.
     """
     linked = ordering.previous(numbered.select(*SESSION, "ts"), SESSION, ["ts"], "ts")
-    micros = F.unix_micros("ts") - F.unix_micros("previous_ts")
-    exact = micros.cast("decimal(13, 0)")
-    sums = linked.groupBy(*SESSION).agg(
-        F.count(micros).alias("n_gaps"),
-        F.sum(micros).alias("total"),
-        F.sum(exact * exact).alias("squares"),
-    )
-    n, total = F.col("n_gaps"), F.col("total").cast("decimal(18, 0)")
-    spread = (n * F.col("squares") - total * total).cast("double")
-    return sums.select(
-        *SESSION,
-        "n_gaps",
-        F.when(n > 0, F.col("total") / n / MICROS_PER_SECOND).alias("mean_gap"),
-        F.when(n > 1, spread / n / (n - 1) / MICROS_PER_SECOND**2).alias("var_gap"),
-    )
+    sums = linked.groupBy(*SESSION).agg(*(value.alias(name) for name, value in _gap_sums().items()))
+    mean = F.try_divide("total", "n_gaps") / MICROS_PER_SECOND
+    return sums.select(*SESSION, "n_gaps", mean.alias("mean_gap"), _gap_variance().alias("var_gap"))
 
 
 def peak_rates(
@@ -127,35 +118,77 @@ def mixed_agent_sessions(
 def extended_features(
     hits: DataFrame, ranges: DataFrame, gap: int = SESSION_GAP_SECONDS
 ) -> DataFrame:
-    """The session rollup with all :data:`EXTENDED_FEATURES`; none of them is null."""
+    """The session rollup with all :data:`EXTENDED_FEATURES`; none of them is null.
+
+    Ordinary visitors' hits are shuffled once. Those of heavy visitors have to be spread by time
+    for one signal and by page for another, so they are numbered once and stored.
+    """
 
     def measure(numbered: DataFrame, ordering: Ordering) -> DataFrame:
+        if ordering is SMALL_GROUPS:
+            return _extended_in_one_pass(numbered)
+        numbered = materialize(numbered)
         gaps = gap_statistics(numbered, ordering).select(*SESSION, "var_gap")
         peaks = peak_rates(numbered, ordering, {"peak_per_second": 1})
-        contents = _summarize_by_template(enrich_network(numbered, ranges))
-        return contents.join(gaps, list(SESSION)).join(peaks, list(SESSION))
+        return _summarize_by_template(numbered).join(gaps, list(SESSION)).join(peaks, list(SESSION))
+
+    unread = ("dataset", "hit_id", "client_ip", "received_at", "address", "asn")
+    sessions = per_session(enrich_network(hits, ranges).drop(*unread), measure, gap)
+    return session_features(sessions).fillna({"var_gap": 0.0})
+
 
-    return session_features(per_session(hits, measure, gap)).fillna({"var_gap": 0.0})
+def _extended_in_one_pass(numbered: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*SESSION).orderBy("micros")
 
+    def hits_until(micros: int) -> Column:
+        return F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, micros))
 
-def _summarize_by_template(located: DataFrame) -> DataFrame:
+    timed = numbered.withColumn("micros", F.unix_micros("ts")).withColumns(
+        {
+            "previous_ts": F.lag("ts").over(in_order),
+            "in_last_second": hits_until(0) - hits_until(-MICROS_PER_SECOND),
+        }
+    )
+    carried = {name: (value, F.sum) for name, value in _gap_sums().items()}
+    sessions = _summarize_by_template(timed, peak=(F.max("in_last_second"), F.max), **carried)
+    signals = {"var_gap": _gap_variance(), "peak_per_second": F.col("peak")}
+    return sessions.withColumns(signals).drop("peak", *carried)
+
+
+def _summarize_by_template(located: DataFrame, **carried: tuple[Column, Callable]) -> DataFrame:
     """The rollup with template entropy and datacenter share, from one pass over the URLs.
 
-    Every URL has a single template, so the distinct pages of a session's templates add up.
+    Every URL has a single template, so the distinct pages of a session's templates add up. Each
+    ``carried`` aggregate comes with the function that merges it over templates.
     """
     templates = located.groupBy(*SESSION, path_template(page_path()).alias("template")).agg(
         *hit_statistics(),
         F.count_distinct("page_url").alias("unique_pages"),
         F.count("page_url").alias("n"),
         F.count_if("is_datacenter").alias("n_hosted"),
+        *(value.alias(name) for name, (value, _) in carried.items()),
     )
     sessions = templates.groupBy(*SESSION).agg(
         *span_statistics(),
         F.sum("unique_pages").alias("unique_pages"),
         _entropy(_mass(), F.count("template")).alias("template_entropy"),
         (F.sum("n_hosted") / F.sum("n_hits")).alias("datacenter_share"),
+        *(merge(name).alias(name) for name, (_, merge) in carried.items()),
     )
-    return sessions.select(*ROLLUP_COLUMNS, "session_no", "template_entropy", "datacenter_share")
+    signals = ("template_entropy", "datacenter_share", *carried)
+    return sessions.select(*ROLLUP_COLUMNS, "session_no", *signals)
+
+
+def _gap_sums() -> dict[str, Column]:
+    micros = F.unix_micros("ts") - F.unix_micros("previous_ts")
+    exact = micros.cast("decimal(13, 0)")
+    return {"n_gaps": F.count(micros), "total": F.sum(micros), "squares": F.sum(exact * exact)}
+
+
+def _gap_variance() -> Column:
+    n, total = F.col("n_gaps"), F.col("total").cast("decimal(18, 0)")
+    spread = (n * F.col("squares") - total * total).cast("double")
+    return F.when(n > 1, spread / n / (n - 1) / MICROS_PER_SECOND**2)
 
 
 def _mass() -> Column:

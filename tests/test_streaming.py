@@ -21,8 +21,9 @@ from trafficsift import Ensemble, Registry, Warehouse, classify, session_feature
 from trafficsift.sources.versions import VersionedFolder
 from trafficsift.streaming import agents, bursts, sessions
 from trafficsift.streaming.backfill import backfill
-from trafficsift.streaming.runner import hit_stream, start
-from trafficsift.streaming.timeliness import hits_set_aside, timely_hits
+from trafficsift.streaming.open_pages import OpenPages
+from trafficsift.streaming.runner import hit_stream, send_heartbeat, start
+from trafficsift.streaming.timeliness import arrival_report, hits_set_aside, timely_hits
 
 HOUR = 3600
 
@@ -35,12 +36,12 @@ class Site:
         self._warehouse = Warehouse(spark, str(self._data))
         self.output = str(folder / "output")
 
-    def receive(self, *hits):
+    def receive(self, *hits, dataset="shop"):
         self._n_files += 1
-        write_site(self._data, "shop", hits, part=str(self._n_files))
+        write_site(self._data, dataset, hits, part=str(self._n_files))
 
-    def stream(self):
-        return hit_stream(self._warehouse, "shop")
+    def stream(self, *others, **options):
+        return hit_stream(self._warehouse, "shop", *others, **options)
 
 
 @pytest.fixture
@@ -138,16 +139,79 @@ def test_open_sessions_survive_restarts_and_closed_ones_leave_no_state(spark, si
 
     years_ahead = hit("fast clock", 900 * DAY, received_at=at(0))
     site.receive(hit("a", 0), hit("b", 3 * HOUR), years_ahead, hit(None, 5), hit("c", None))
-    assert hits_set_aside(run()) == 3
+    run()
+    assert hits_set_aside(spark, site.output) == 3
     assert closed() == [("a", 1, 1)]
 
     crash_after_each_new_batch(monkeypatch, sessions)
     site.receive(hit("b", 3.5 * HOUR), hit("b", 4 * HOUR, page_url="/new"), hit("d", 9 * HOUR))
+    site.receive(hit(None, 9 * HOUR))
     query = run()
+    assert hits_set_aside(spark, site.output) == 4
     assert closed() == [("a", 1, 1), ("b", 3, 2)]
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
-    open_pages = VersionedFolder(spark, f"{site.output}/open_pages").read_latest()
-    assert rows(open_pages, "visitor_id") == [("d",)]
+    assert rows(OpenPages(spark, f"{site.output}/open_pages").ledger(), "n_open") == [(1,)]
+
+
+def test_a_site_that_is_ahead_cannot_close_the_windows_of_another(spark, site, tmp_path):
+    def run():
+        stream = site.stream("outlet", files_per_batch=1, heartbeats=f"{tmp_path}/beats")
+        queries = [
+            sessions.start_sessions(stream, site.output),
+            bursts.start_burst_alerts(stream, keys_frame(spark), f"{tmp_path}/bursts", min_hits=1),
+        ]
+        for query in queries:
+            query.awaitTermination()
+        closed = rows(sessions.closed_sessions(spark, site.output), "visitor_id", "n_hits")
+        assert closed == rows(bursts.burst_alerts(spark, f"{tmp_path}/bursts"), "visitor_id", "n_hits")
+        return closed
+
+    site.receive(hit("ahead", 9 * DAY), dataset="outlet")
+    for day in range(4):
+        site.receive(hit(f"v{day}", day * DAY))
+    assert run() == [("v0", 1), ("v1", 1), ("v2", 1)]
+
+    site.receive(hit("out of order", 60))
+    for dataset in ("shop", "outlet"):
+        send_heartbeat(spark, f"{tmp_path}/beats", dataset, at(9 * DAY))
+    assert run() == [("v0", 1), ("v1", 1), ("v2", 1), ("v3", 1)]
+    report = rows(arrival_report(spark, site.output), "dataset", "n_set_aside", "n_out_of_order")
+    assert report == [("outlet", 0, 0), ("shop", 0, 1)]
+
+
+def test_the_pages_of_an_endless_session_are_written_once(spark, site):
+    for part in range(4):
+        site.receive(*(hit("a", part * HOUR + n * 360, page_url=f"/{part}/{n}") for n in range(10)))
+    sessions.start_sessions(site.stream(files_per_batch=1), site.output).awaitTermination()
+    visits = VersionedFolder(spark, f"{site.output}/open_pages/visits").read_all()
+    assert rows(visits.groupBy("batch").count(), "count") == [(10,)] * 4
+
+    site.receive(hit("clock", DAY, page_url=None))
+    sessions.start_sessions(site.stream(), site.output).awaitTermination()
+    assert rows(sessions.closed_sessions(spark, site.output), "unique_pages") == [(40,)]
+    assert OpenPages(spark, f"{site.output}/open_pages").ledger().isEmpty()
+
+
+def test_a_bot_registered_while_a_stream_runs_is_left_out_of_its_next_batch(spark, site):
+    registry = Registry.seeded(frame(spark, [], REGISTRY_SCHEMA), f"{site.output}/registry")
+    site.receive(hit("before", user_agent="curl/8"))
+    query = agents.start_tagging(site.stream(), Ensemble(), site.output, registry, "0 seconds")
+    query.processAllAvailable()
+    columns = "user_agent string, category string, registered_at timestamp"
+    registry.add(frame(spark, [("curl/8", "", at(0))], columns))
+    site.receive(hit("after", user_agent="curl/8"), hit("person"))
+    query.processAllAvailable()
+    query.stop()
+    assert rows(agents.tagged_hits(spark, site.output), "visitor_id") == [("before",), ("person",)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, 1000])
+def test_registered_bots_never_enter_the_burst_state(spark, site, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(bursts, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    site.receive(hit("person"), *(hit(f"bot{n}", user_agent="Wget") for n in range(50)))
+    query = bursts.start_burst_alerts(site.stream(), keys_frame(spark, "wget"), site.output)
+    query.awaitTermination()
+    assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
 def test_a_hit_exactly_one_hour_late_still_extends_its_session(spark, site):
@@ -199,6 +263,26 @@ def test_a_backfill_may_be_stopped_and_repeated(delayed_hits, site):
     assert_equal_to_batch_sessions(delayed_hits, site.output)
 
 
+def test_a_backfill_takes_in_new_hits_or_fails_clearly(spark, site):
+    start_query = partial(sessions.start_sessions, output=site.output)
+
+    def run(*hits, close=False):
+        backfill(hits_frame(spark, hits), start_query, site.output, close=close)
+
+    first, grown = hit("a", 0), [hit("a", 60), hit("new", 60)]
+    run(first)
+    with pytest.raises(ValueError, match="already covered"):
+        run(first, hit("inserted", -1))
+    run(first, *grown, close=True)
+    closed = sessions.closed_sessions(spark, site.output)
+    assert rows(closed, "visitor_id", "n_hits") == [("a", 2), ("new", 1)]
+    with pytest.raises(ValueError, match="was closed"):
+        run(first, *grown, hit("newer", 99))
+    site.receive(first)
+    with pytest.raises(ValueError, match="belongs to a backfill"):
+        start_query(site.stream())
+
+
 def test_a_burst_is_reported_once_when_its_minute_closes(spark, site, monkeypatch):
     def run():
         known = keys_frame(spark, "wget")

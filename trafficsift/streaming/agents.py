@@ -16,7 +16,8 @@ from trafficsift.operators.traffic import hourly_bot_hits
 from trafficsift.sources.hits import HIT_SCHEMA
 from trafficsift.sources.registry import Registry
 from trafficsift.sources.versions import VersionedFolder
-from trafficsift.streaming.runner import start
+from trafficsift.streaming.runner import Known, current_keys, start
+from trafficsift.streaming.timeliness import EVENT_TIME
 
 _HOURLY_COUNTS = ("n_hits", "n_bot_hits", "n_ai_hits")
 _HOURLY_SCHEMA = (
@@ -30,17 +31,17 @@ def start_tagging(
     hits: DataFrame,
     ensemble: Ensemble,
     output: str,
-    known: DataFrame | None = None,
+    known: Known | None = None,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append arriving hits with their verdict to a table, dropping those of ``known`` keys."""
     table = VersionedFolder(hits.sparkSession, f"{output}/hits")
 
     def append(batch: DataFrame, number: int) -> None:
-        tagged = classify_repeated(batch, ensemble)
-        table.write(tagged if known is None else exclude_registered(tagged, known), number)
+        unknown = batch if known is None else exclude_registered(batch, current_keys(known))
+        table.write(classify_repeated(unknown, ensemble), number)
 
-    return start(hits, append, output, interval)
+    return start(hits.drop(EVENT_TIME), append, output, interval)
 
 
 def tagged_hits(spark: SparkSession, output: str) -> DataFrame:

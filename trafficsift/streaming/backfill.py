@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficsift.functions.times import SECONDS_PER_DAY
+from trafficsift.functions.times import MICROS_PER_SECOND, SECONDS_PER_DAY
 from trafficsift.session import configured
 from trafficsift.sources import files
 from trafficsift.sources.versions import VersionedFolder
-from trafficsift.streaming.timeliness import heartbeat, hits_set_aside
-
-log = logging.getLogger(__name__)
+from trafficsift.streaming.runner import is_backfilling
+from trafficsift.streaming.timeliness import heartbeat, hits_set_aside, log_arrivals
 
 HITS_PER_PERIOD = 500_000_000
 _MIN_PERIODS = 2
@@ -24,7 +22,9 @@ _MIN_PARTITION_HITS = 50_000
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # The closing heartbeat lies so far after the last hit that no window can still be open.
-_SILENCE_SECONDS = 365 * SECONDS_PER_DAY
+_SILENCE_MICROS = 365 * SECONDS_PER_DAY * MICROS_PER_SECOND
+
+_EXTENT = "last_received bigint, n_hits bigint, is_closed boolean"
 
 
 def backfill(
@@ -32,36 +32,69 @@ def backfill(
     start_query: Callable[[DataFrame], StreamingQuery],
     output: str,
     hits_per_period: int = HITS_PER_PERIOD,
+    close: bool = True,
 ) -> int:
-    """Feed stored hits to a query in order of arrival, and close all its windows at the end.
+    """Feed stored hits to a query in order of arrival, and ``close`` all its windows at the end.
+
+    The files of a table have no order, so the given columns are first copied to
+    ``<output>/waiting`` in equally full periods of ``received_at``. Each period then moves to
+    ``<output>/inbox``, and the query catches up with it. Shorter periods mean smaller batches and
+    state. Returns the number of hits that this call set aside.
 
-    The files of a table have no order, so the hits are first copied to ``<output>/waiting`` in
-    periods of ``received_at``. Each period then moves to ``<output>/inbox``, and the query catches
-    up with it. Shorter periods mean smaller batches and state. A backfill that was stopped
-    carries on when it is called again. Returns the number of hits that this call set aside.
+    Calling again carries on after a stop, and takes in the hits received since. That is an error
+    if the output was closed, or if the table has changed within the time already covered.
     """
     spark = hits.sparkSession
-    waiting, inbox = f"{output}/waiting", f"{output}/inbox"
-    n_hits = hits.count()
-    n_periods = max(math.ceil(n_hits / hits_per_period), _MIN_PERIODS)
-    if not files.exists(spark, waiting):
-        with files.staged(spark, waiting) as staging:
-            _in_periods(hits, n_periods).write.parquet(staging.path, partitionBy="version")
-
-    def catch_up() -> int:
+    rounds, inbox = VersionedFolder(spark, f"{output}/waiting"), f"{output}/inbox"
+    n_hits = _queue_new_hits(hits, rounds, hits_per_period, close)
+    n_partitions = _state_partitions(spark, min(n_hits // _MIN_PERIODS, hits_per_period))
+    n_before = hits_set_aside(spark, output)
+
+    def catch_up() -> None:
         arrivals = spark.readStream.schema(hits.schema).option("recursiveFileLookup", True)
-        with configured(spark, {_PARTITIONS: str(_state_partitions(spark, n_hits // n_periods))}):
-            query = start_query(arrivals.parquet(inbox))
+        token = is_backfilling.set(True)
+        try:
+            with configured(spark, {_PARTITIONS: str(n_partitions)}):
+                query = start_query(arrivals.parquet(inbox))
+        finally:
+            is_backfilling.reset(token)
         query.awaitTermination()
-        return hits_set_aside(query)
 
-    n_set_aside = catch_up() if files.exists(spark, inbox) else 0
-    periods = VersionedFolder(spark, waiting)
-    for period in periods.versions():
-        files.move(spark, periods.path_of(period), f"{inbox}/{period}")
-        n_set_aside += catch_up()
-    log.info("%d hits were anonymous or not on time, and were set aside", n_set_aside)
-    return n_set_aside
+    if files.exists(spark, inbox):
+        catch_up()
+    for number in rounds.versions():
+        queue = f"{rounds.path_of(number)}/hits"
+        names = (name.partition("=") for name in files.list_names(spark, queue))
+        for period in sorted(int(value) for key, _, value in names if key == "period"):
+            files.move(spark, f"{queue}/period={period}", f"{inbox}/{number}-{period}")
+            catch_up()
+    log_arrivals(spark, output)
+    return hits_set_aside(spark, output) - n_before
+
+
+def _queue_new_hits(
+    hits: DataFrame, rounds: VersionedFolder, hits_per_period: int, close: bool
+) -> int:
+    """Copy the hits that no round covers yet into a new one, and return the number of all."""
+    extent = rounds.read(rounds.versions()[-1:], _EXTENT, "extent").first()
+    covered_until, n_covered, was_closed = extent or (None, 0, False)
+    is_new = F.lit(True) if covered_until is None else _received() > covered_until
+    last, n_hits, n_new = hits.agg(F.max(_received()), F.count("*"), F.count_if(is_new)).first()
+    if n_hits - n_new != n_covered:
+        raise ValueError(f"The time already covered had {n_covered} hits, and now {n_hits - n_new}")
+    if was_closed and n_new:
+        raise ValueError(f"The output was closed, so it cannot take {n_new} new hits")
+    if n_new or (close and not was_closed):
+        n_periods = max(math.ceil(n_new / hits_per_period), _MIN_PERIODS)
+        queued = _in_periods(hits.where(is_new), n_periods)
+        if close:
+            end = heartbeat(hits, F.timestamp_micros(F.lit((last or 0) + _SILENCE_MICROS)))
+            queued = queued.unionByName(end.withColumn("period", F.lit(n_periods - 1)))
+        extent = hits.sparkSession.createDataFrame([(last, n_hits, close)], _EXTENT)
+        with rounds.commit() as new_round:
+            queued.write.parquet(f"{new_round.path}/hits", partitionBy="period")
+            extent.write.parquet(f"{new_round.path}/extent")
+    return n_hits
 
 
 def _state_partitions(spark: SparkSession, batch_hits: int) -> int:
@@ -70,10 +103,12 @@ def _state_partitions(spark: SparkSession, batch_hits: int) -> int:
     return min(useful, int(spark.conf.get(_PARTITIONS)))
 
 
+def _received() -> Column:
+    return F.unix_micros("received_at")
+
+
 def _in_periods(hits: DataFrame, n_periods: int) -> DataFrame:
-    """The hits and a closing heartbeat, with the number of their period as ``version``."""
-    received = F.unix_seconds("received_at")
-    first, last = hits.agg(F.min(received), F.max(received)).fillna(0).first()
-    end = heartbeat(hits, F.timestamp_seconds(F.lit(last + _SILENCE_SECONDS)))
-    period = F.width_bucket(received, F.lit(first), F.lit(last + 1), n_periods)
-    return hits.unionByName(end).withColumn("version", F.least(period, F.lit(n_periods)))
+    """Add ``period``, from 0, cut at quantiles of the time of arrival."""
+    shares = [number / n_periods for number in range(1, n_periods)]
+    cuts = hits.agg(F.percentile_approx(_received(), shares)).first()[0] or [0]
+    return hits.withColumn("period", F.size(F.filter(F.lit(cuts), lambda cut: cut < _received())))

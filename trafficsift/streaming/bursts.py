@@ -6,52 +6,70 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficsift.operators.agents import exclude_registered
+from trafficsift.functions.agents import agent_key
+from trafficsift.operators.joins import MAX_BROADCAST_BYTES, key_bytes, lookup
 from trafficsift.sources.scratch import materialize
 from trafficsift.sources.versions import VersionedFolder
-from trafficsift.streaming.runner import start
-from trafficsift.streaming.timeliness import EVENT_TIME, MAX_DELAY_SECONDS, watermarked
+from trafficsift.streaming.runner import Known, current_keys, start
+from trafficsift.streaming.timeliness import EVENT_TIME, arrival, tally_arrivals, with_event_time
 
 BURST_HITS_PER_MINUTE = 20
+HIT_COLUMNS = ("dataset", "hit_id", "ts", "received_at", "visitor_id", "user_agent", "page_url")
 
 _ALERT_SCHEMA = "visitor_id string, minute_start timestamp, n_hits bigint, unique_pages bigint"
+_SALTS = 32
 
 
 def start_burst_alerts(
     hits: DataFrame,
-    known: DataFrame,
+    known: Known,
     output: str,
     min_hits: int = BURST_HITS_PER_MINUTE,
-    max_delay: int = MAX_DELAY_SECONDS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Alert once on each visitor and minute with ``min_hits`` on-time hits of unregistered agents.
 
-    State is one counter per visitor, agent and page in each open minute, so a flood from one
-    visitor spreads over all tasks. A minute's counters all leave in the batch that closes it.
+    State is one counter per visitor, agent and page in each open minute, the last two as hashes,
+    so a flood over many pages spreads over all tasks. Agents that are registered when the query
+    starts never enter it. Those registered later are left out when their minute closes.
     """
-    spark = hits.sparkSession
+    spark, hits = hits.sparkSession, with_event_time(hits)
     table = VersionedFolder(spark, f"{output}/alerts")
+    agent = F.xxhash64("ua_key").alias("agent")
+    page = F.when(F.col("page_url").isNotNull(), F.xxhash64("page_url")).alias("page")
     counters = (
-        watermarked(hits, max_delay)
-        .groupBy(F.window(EVENT_TIME, "1 minute"), "visitor_id", "user_agent", "page_url")
+        _unregistered(hits.where(F.col(EVENT_TIME).isNotNull()), current_keys(known))
+        .groupBy(F.window(EVENT_TIME, "1 minute"), "visitor_id", agent, page)
         .count()
     )
 
     def alert(batch: DataFrame, number: int) -> None:
         # A stateful query's own session cannot split skewed joins; the outer one can.
-        closed = materialize(batch, spark).where(F.col("visitor_id").isNotNull())
+        rows = materialize(batch, spark)
+        tally_arrivals(rows, number, output)
+        closed = rows.where(F.col("visitor_id").isNotNull())
         minutes = (
-            exclude_registered(closed, known)
+            lookup(closed, current_keys(known).select(agent), "agent", how="left_anti")
             .groupBy("visitor_id", F.col("window.start").alias("minute_start"))
-            .agg(F.sum("count").alias("n_hits"), F.count_distinct("page_url").alias("unique_pages"))
+            .agg(F.sum("count").alias("n_hits"), F.count_distinct("page").alias("unique_pages"))
         )
         if not closed.isEmpty():
             table.write(minutes.where(F.col("n_hits") >= min_hits), number)
 
-    return start(counters, alert, output, interval)
+    both = counters.unionByName(hits.select(arrival()), allowMissingColumns=True)
+    return start(both, alert, output, interval)
 
 
 def burst_alerts(spark: SparkSession, output: str) -> DataFrame:
     """What :func:`start_burst_alerts` has written so far."""
     return VersionedFolder(spark, f"{output}/alerts").read_all(_ALERT_SCHEMA)
+
+
+def _unregistered(hits: DataFrame, keys: DataFrame) -> DataFrame:
+    """Nothing splits hot keys in a stateful query, so a registry too large to send is salted."""
+    keyed, keys = hits.withColumn("ua_key", agent_key()), materialize(keys)
+    if key_bytes(keys) <= MAX_BROADCAST_BYTES:
+        return keyed.join(F.broadcast(keys), "ua_key", "left_anti")
+    keyed = keyed.withColumn("salt", F.pmod(F.hash("hit_id", "ts"), F.lit(_SALTS)))
+    keys = keys.withColumn("salt", F.explode(F.lit(list(range(_SALTS)))))
+    return keyed.join(keys, ["ua_key", "salt"], "left_anti")

@@ -3,33 +3,70 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from contextvars import ContextVar
+from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trafficsift.sources.hits import flatten_hits
+from trafficsift.sources import files
+from trafficsift.sources.hits import HIT_SCHEMA, flatten_hits
+from trafficsift.sources.registry import Registry
 from trafficsift.sources.scratch import scratch_scope
-from trafficsift.sources.warehouse import DATASETS, Warehouse, clean_dataset_names
+from trafficsift.sources.warehouse import Warehouse, clean_dataset_names
+from trafficsift.streaming.timeliness import MAX_DELAY_SECONDS, heartbeat, with_event_time
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# Registered keys: a fixed table, or something to ask anew for each batch.
+Known = DataFrame | Registry | Callable[[], DataFrame]
+
 FILES_PER_BATCH = 10_000
 
+is_backfilling = ContextVar("is_backfilling", default=False)
+
 
 def hit_stream(
-    warehouse: Warehouse, *datasets: str, files_per_batch: int = FILES_PER_BATCH
+    warehouse: Warehouse,
+    *datasets: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    max_delay: int = MAX_DELAY_SECONDS,
+    heartbeats: str | None = None,
 ) -> DataFrame:
     """The flat hits of the sites' tables, as a stream of present and future files.
 
-    Each site is read with the schema that its own table declares, since cart flags differ.
+    Each site is read with the schema that its own table declares, since cart flags differ, and is
+    watermarked on its own, so that one which is ahead cannot close the windows of another. A site
+    that has sent nothing since the query started therefore keeps all windows open, until
+    :func:`send_heartbeat` speaks for it in the folder ``heartbeats``. Give that folder to windowed
+    queries only.
     """
 
     def site(dataset: str) -> DataFrame:
         raw = warehouse.stream(dataset + warehouse.suffix, maxFilesPerTrigger=files_per_batch)
-        return flatten_hits(raw, dataset, warehouse.fields)
+        feed = flatten_hits(raw, dataset, warehouse.fields)
+        if heartbeats:
+            reader = warehouse.spark.readStream.schema(HIT_SCHEMA)
+            feed = feed.unionByName(reader.parquet(f"{heartbeats}/{dataset}/*.parquet"))
+        return with_event_time(feed, max_delay)
+
+    names = clean_dataset_names(datasets or warehouse.datasets)
+    return reduce(DataFrame.unionByName, map(site, names))
+
+
+def send_heartbeat(spark: SparkSession, heartbeats: str, dataset: str, at: datetime) -> None:
+    """Promise that streams have already read all hits which an idle site received before ``at``."""
+    beat = heartbeat(spark.createDataFrame([], HIT_SCHEMA), F.lit(at))
+    beat.write.parquet(f"{heartbeats}/{clean_dataset_names([dataset])[0]}", mode="append")
+
 
-    return reduce(DataFrame.unionByName, map(site, clean_dataset_names(datasets or DATASETS)))
+def current_keys(known: Known) -> DataFrame:
+    """The keys that are registered at this moment."""
+    if isinstance(known, Registry):
+        return known.keys()
+    return known if isinstance(known, DataFrame) else known()
 
 
 def start(
@@ -41,6 +78,8 @@ def start(
     it has caught up. After a failure a batch comes again under the same number.
     """
     spark = stream.sparkSession
+    if not is_backfilling.get() and files.exists(spark, f"{output}/waiting"):
+        raise ValueError(f"{output} belongs to a backfill, which a live stream cannot continue")
 
     def handle_and_tidy(batch: DataFrame, number: int) -> None:
         with scratch_scope(spark):

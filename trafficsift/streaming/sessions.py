@@ -8,14 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from trafficsift.operators import spans
 from trafficsift.operators.features import label_sessions, session_features
-from trafficsift.operators.joins import lookup
 from trafficsift.operators.learning import CUTOFF, BotModel, is_candidate
 from trafficsift.operators.sessions import ROLLUP_COLUMNS, ROLLUP_SCHEMA, SESSION_GAP_SECONDS
 from trafficsift.session import configured
 from trafficsift.sources.scratch import materialize
 from trafficsift.sources.versions import VersionedFolder
-from trafficsift.streaming.runner import BatchHandler, start
-from trafficsift.streaming.timeliness import EVENT_TIME, MAX_DELAY_SECONDS, timely_hits, watermarked
+from trafficsift.streaming.open_pages import OpenPages
+from trafficsift.streaming.runner import BatchHandler, Known, current_keys, start
+from trafficsift.streaming.timeliness import EVENT_TIME, arrival, tally_arrivals, with_event_time
 
 # Each task collapses a visitor's hits into sessions first, so a busy visitor sends few rows.
 _MERGE_BEFORE_SHUFFLE = {
@@ -37,12 +37,11 @@ def start_sessions(
     hits: DataFrame,
     output: str,
     gap: int = SESSION_GAP_SECONDS,
-    max_delay: int = MAX_DELAY_SECONDS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Append each session of the on-time hits to ``<output>/sessions`` once it has closed."""
     table = VersionedFolder(hits.sparkSession, f"{output}/sessions")
-    return _start(hits, table.write, output, gap, max_delay, interval)
+    return _start(hits, table.write, output, gap, interval)
 
 
 def closed_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -53,11 +52,10 @@ def closed_sessions(spark: SparkSession, output: str) -> DataFrame:
 def start_scoring(
     hits: DataFrame,
     model: BotModel,
-    known: DataFrame,
+    known: Known,
     output: str,
     cutoff: float = CUTOFF,
     gap: int = SESSION_GAP_SECONDS,
-    max_delay: int = MAX_DELAY_SECONDS,
     interval: str | None = None,
 ) -> StreamingQuery:
     """Score closed sessions into ``<output>/scored``; candidates also go to ``<output>/review``."""
@@ -65,11 +63,11 @@ def start_scoring(
     review_table = VersionedFolder(hits.sparkSession, f"{output}/review")
 
     def score(sessions: DataFrame, number: int) -> None:
-        scored = model.score(label_sessions(sessions, known))
+        scored = model.score(label_sessions(sessions, current_keys(known)))
         stored = scored_table.write(scored.withColumn("is_candidate", is_candidate(cutoff)), number)
         review_table.write(stored.where("is_candidate"), number)
 
-    return _start(hits, score, output, gap, max_delay, interval)
+    return _start(hits, score, output, gap, interval)
 
 
 def scored_sessions(spark: SparkSession, output: str) -> DataFrame:
@@ -83,7 +81,7 @@ def sessions_to_review(spark: SparkSession, output: str) -> DataFrame:
 
 
 def _start(
-    hits: DataFrame, emit: BatchHandler, output: str, gap: int, max_delay: int, interval: str | None
+    hits: DataFrame, emit: BatchHandler, output: str, gap: int, interval: str | None
 ) -> StreamingQuery:
     """Run a session window, and pass the sessions that each batch closes to ``emit``.
 
@@ -91,29 +89,28 @@ def _start(
     bound, as a crawler may never pause, so page visits bypass the window and wait in a table until
     their session closes. They are counted there, spread over all tasks, and then dropped.
     """
-    spark = hits.sparkSession
-    open_pages = VersionedFolder(spark, f"{output}/open_pages")
+    spark, hits = hits.sparkSession, with_event_time(hits)
+    open_pages = OpenPages(spark, f"{output}/open_pages")
+    is_timely = F.col(EVENT_TIME).isNotNull()
     window = F.session_window(EVENT_TIME, f"{gap} seconds")
-    open_sessions = watermarked(hits, max_delay).groupBy("visitor_id", window)
+    open_sessions = hits.where(is_timely).groupBy("visitor_id", window)
     closing = open_sessions.agg(*spans.hit_statistics()).drop("session_window")
-    visiting = spans.page_visits(timely_hits(hits, max_delay), gap)
+    visit = F.when(is_timely, F.struct("visitor_id", "ts", "page_url")).alias("visit")
 
     def finish(batch: DataFrame, number: int) -> None:
         # The window only moves on if the batch is read, so that comes first even in a repeat.
-        rows = materialize(batch, spark).where(F.col("visitor_id").isNotNull())
-        if number in open_pages:
+        rows = materialize(batch, spark)
+        if open_pages.is_settled(number):
             return
-        closed = rows.where(F.col("slot").isNull()).select(*closing.columns)
-        visits = rows.where(F.col("slot").isNotNull()).select(*visiting.columns)
-        visits = visits.unionByName(open_pages.read_latest(visits.schema))
-        if not closed.isEmpty():
+        tally_arrivals(rows, number, output)
+        open_pages.add(number, spans.page_visits(rows.select("visit.*"), gap))
+        closed = rows.where(F.col("visitor_id").isNotNull()).select(*closing.columns)
+        visits = open_pages.take(number, spans.session_slots(closed, gap))
+        if visits is not None:
             sessions = spans.count_pages(closed, visits, gap).select(*ROLLUP_COLUMNS)
             emit(session_features(sessions), number)
-            finished = spans.session_slots(closed, gap)
-            visits = lookup(visits, finished, "visitor_id", "slot", how="left_anti")
-        open_pages.write(visits.distinct(), number)
-        open_pages.drop_superseded()
+        open_pages.settle(number, visits)
 
-    both = closing.unionByName(visiting, allowMissingColumns=True)
+    both = closing.unionByName(hits.select(arrival(), visit), allowMissingColumns=True)
     with configured(spark, _MERGE_BEFORE_SHUFFLE):
         return start(both, finish, output, interval)

@@ -1,25 +1,29 @@
 """Event time for streams of hits whose clocks cannot be trusted.
 
 One hit dated years ahead would push the watermark past all real traffic. Only hits that are *on
-time*, judged by when the collector received them, may therefore enter a windowed query. As long
-as hits arrive in the order of ``received_at``, none of those is ever behind the watermark, and
-results do not depend on where batches are cut.
+time*, judged by when the collector received them, may therefore enter a window. Each site has its
+own watermark, and windows close by the slowest. As long as each site's hits arrive in the order of
+``received_at``, none is ever dropped, and results do not depend on where batches are cut.
 
-A watermark stands still when traffic does. A :func:`heartbeat` in the stream moves it on.
+A site's watermark stands still when its traffic does. A :func:`heartbeat` moves it on.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import logging
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from trafficsift.functions.times import period_start, seconds_between
+from trafficsift.sources.versions import VersionedFolder
+
+log = logging.getLogger(__name__)
 
 MAX_DELAY_SECONDS = 3600
 EVENT_TIME = "second"
 
-_METRICS = "timeliness"
+_TALLY = "dataset string, n_set_aside bigint, n_out_of_order bigint, last_received_at timestamp"
 
 
 def heartbeat(hits: DataFrame, at: Column) -> DataFrame:
@@ -36,20 +40,57 @@ def timely_hits(hits: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> DataFram
     return hits.where(_is_usable(max_delay))
 
 
-def watermarked(hits: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> DataFrame:
-    """The :func:`timely_hits` with a watermark on :data:`EVENT_TIME`, their time in whole seconds.
+def with_event_time(feed: DataFrame, max_delay: int = MAX_DELAY_SECONDS) -> DataFrame:
+    """Watermark one ordered feed on :data:`EVENT_TIME`, unless it already has that column.
 
-    All other hits are counted in the query's progress reports; see :func:`hits_set_aside`.
+    This is the time in whole seconds of the :func:`timely_hits`, and null for all others.
     """
-    counted = hits.observe(_METRICS, F.count_if(~_is_usable(max_delay)).alias("n_set_aside"))
-    timed = timely_hits(counted, max_delay).withColumn(EVENT_TIME, period_start("ts", 1))
+    if EVENT_TIME in feed.columns:
+        return feed
+    timed = feed.withColumn(EVENT_TIME, F.when(_is_usable(max_delay), period_start("ts", 1)))
     return timed.withWatermark(EVENT_TIME, f"{max_delay + 1} seconds")
 
 
-def hits_set_aside(query: StreamingQuery) -> int:
-    """How many hits of the query's recent batches were anonymous or not on time."""
-    observed = (progress.observedMetrics for progress in query.recentProgress)
-    return sum(metrics[_METRICS].n_set_aside for metrics in observed if _METRICS in metrics)
+def arrival() -> Column:
+    """What :func:`tally_arrivals` needs to know of a hit."""
+    is_set_aside = F.col(EVENT_TIME).isNull().alias("is_set_aside")
+    return F.struct("dataset", "received_at", is_set_aside).alias("arrival")
+
+
+def tally_arrivals(batch: DataFrame, number: int, output: str) -> None:
+    """Add a batch's :func:`arrival` rows to the stored :func:`arrival_report`, once."""
+    tallies = VersionedFolder(batch.sparkSession, f"{output}/arrivals")
+    before = tallies.read_latest(_TALLY)
+    hits = batch.select("arrival.*").where(F.col("dataset").isNotNull())
+    is_behind = ~F.col("is_set_aside") & (F.col("received_at") < F.col("last_received_at"))
+    fresh = hits.join(F.broadcast(before), "dataset", "left").select(
+        "dataset", F.col("is_set_aside").cast("long"), is_behind.cast("long"), "received_at"
+    )
+    totals = before.union(fresh).groupBy("dataset")
+    counts = (F.sum(F.zeroifnull(name)).alias(name) for name in ("n_set_aside", "n_out_of_order"))
+    tallies.write(totals.agg(*counts, F.max("last_received_at").alias("last_received_at")), number)
+
+
+def arrival_report(spark: SparkSession, output: str) -> DataFrame:
+    """Per site, what a windowed query could not use, over all its batches and restarts.
+
+    ``n_set_aside`` hits were anonymous or not on time. ``n_out_of_order`` on-time hits came in a
+    later batch than one received after them; only those can have fallen behind the watermark.
+    """
+    return VersionedFolder(spark, f"{output}/arrivals").read_latest(_TALLY)
+
+
+def hits_set_aside(spark: SparkSession, output: str) -> int:
+    """How many hits the windowed query of this output has set aside in all."""
+    return sum(site.n_set_aside for site in arrival_report(spark, output).collect())
+
+
+def log_arrivals(spark: SparkSession, output: str) -> None:
+    """Log the :func:`arrival_report`, with a warning where hits may have been dropped."""
+    for dataset, n_set_aside, n_out_of_order, _ in arrival_report(spark, output).collect():
+        log.info("%s: %d hits were anonymous or not on time", dataset, n_set_aside)
+        if n_out_of_order:
+            log.warning("%s: %d hits came out of order and may be lost", dataset, n_out_of_order)
 
 
 def _is_usable(max_delay: int) -> Column:

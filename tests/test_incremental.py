@@ -2,9 +2,10 @@ import random
 
 import pytest
 
-from tests.builders import DAY, at, hit, hits_frame, rows
-from trafficsift import Ensemble, session_rollup
+from tests.builders import DAY, at, hit, hits_frame, keys_frame, rows
+from trafficsift import Ensemble, exclude_registered, session_rollup
 from trafficsift.jobs.incremental import SessionTable, VerdictTable
+from trafficsift.jobs.restatement import CleanTrafficTable
 from trafficsift.operators import spans
 from trafficsift.operators.sessions import ROLLUP_COLUMNS
 
@@ -16,6 +17,7 @@ def test_stored_agents_are_not_judged_again_and_loads_count_once(spark, tmp_path
     stricter = VerdictTable(spark, str(tmp_path), Ensemble(min_votes=2))
     for load, hits in [(3, second), (3, second), (1, first)]:
         stricter.apply(load, hits)
+    stricter.compact()
     assert rows(stricter.read()) == [
         ("curl/8", True, 1, "regex", "", 1, 2, at(9)),
         ("wget", False, 1, "regex", "", 3, 1, at(9)),
@@ -59,6 +61,46 @@ def test_after_each_load_the_table_equals_a_full_rollup(spark, tmp_path):
     for load, size in enumerate([150, 0, 150, 40], 1):
         hits = [scattered_hit() for _ in range(size)]
         table.apply(load, hits_frame(spark, hits))
+        if load == 3:
+            table.compact()
         loaded += hits
         expected = session_rollup(hits_frame(spark, loaded))
         assert rows(table.read(), *ROLLUP_COLUMNS) == rows(expected, *ROLLUP_COLUMNS)
+
+
+def test_a_load_writes_only_its_own_agents(spark, tmp_path):
+    table = VerdictTable(spark, str(tmp_path), Ensemble())
+    table.apply(1, hits_frame(spark, [hit(user_agent=f"bot {n}") for n in range(50)]))
+    table.compact()
+    table.apply(2, hits_frame(spark, [hit(user_agent="bot 7")]))
+    assert spark.read.parquet(f"{tmp_path}/loads/version=2/agents").count() == 1
+    assert rows(table.read(), "n_hits", "is_bot", "first_load") == [(1, True, 1)] * 49 + [(2, True, 1)]
+
+
+def test_late_hits_on_every_day_involve_only_their_visitors(spark, tmp_path, monkeypatch):
+    table, number_spans, windowed = SessionTable(spark, str(tmp_path)), spans.number_spans, []
+    table.apply(1, hits_frame(spark, [hit(f"v{n}", n % 10 * DAY) for n in range(300)]))
+
+    def watched(pooled, gap):
+        windowed.append(pooled.count())
+        return number_spans(pooled, gap)
+
+    monkeypatch.setattr(spans, "number_spans", watched)
+    table.apply(2, hits_frame(spark, [hit(f"v{n}", n * DAY + 1) for n in range(10)] * 3))
+    assert windowed == [20] and rows(table.read(), "n_hits") == [(1,)] * 290 + [(4,)] * 10
+
+
+def test_clean_traffic_follows_the_registry_and_rewrites_only_changed_days(spark, tmp_path):
+    agents = {0: "Old", 1: "late", 2: None, 3: "late "}
+    first = [hit(seconds=day * DAY, user_agent=agent) for day, agent in agents.items()] * 2
+    loads = [(first, ["old"]), ([hit(seconds=3 * DAY)], ["old", "late"]), ([], ["late"])]
+    loaded = []
+    for load, (hits, keys) in enumerate(loads, 1):
+        table, known = CleanTrafficTable(spark, str(tmp_path)), keys_frame(spark, *keys)
+        table.apply(load, hits_frame(spark, hits), known)
+        table.apply(load, hits_frame(spark, hits), known)
+        loaded += hits
+        assert rows(table.read()) == rows(exclude_registered(hits_frame(spark, loaded), known))
+    assert [len(list(tmp_path.glob(f"loads/version={n}/hits/rec*"))) for n in (1, 2, 3)] == [4, 2, 1]
+    totals = table.history().groupBy("load_no").sum("n_clean_hits", "n_removed", "n_restored")
+    assert rows(totals) == [(1, 6, 0, 0), (2, 3, 4, 0), (3, 5, 0, 2)]

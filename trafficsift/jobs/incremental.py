@@ -1,7 +1,8 @@
 """Tables that are kept up to date load by load.
 
 Each load commits as one version under its own number, so a load that is applied again after a
-stop is either redone from scratch or recognized as finished.
+stop is either redone from scratch or recognized as finished. A load writes only what it changes,
+and now and then the changes so far are compacted into one snapshot.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from trafficsift.functions.times import SECONDS_PER_DAY, midnight, period_number
 from trafficsift.operators import spans
 from trafficsift.operators.agents import agent_traffic
 from trafficsift.operators.classify import VERDICT_COLUMNS, VERDICT_SCHEMA, Ensemble, classify
+from trafficsift.operators.joins import lookup
 from trafficsift.operators.sessions import (
     ROLLUP_COLUMNS,
     ROLLUP_SCHEMA,
@@ -28,6 +30,8 @@ from trafficsift.operators.sessions import (
 from trafficsift.sources.scratch import materialize, scratch_scope
 from trafficsift.sources.versions import VersionedFolder
 
+LOADS_PER_SNAPSHOT = 30
+
 # Filters on stored history use at most this many time ranges, widened to cover every day needed.
 _MAX_PERIODS = 32
 
@@ -40,6 +44,38 @@ def split_into_loads(hits: DataFrame, days: Sequence[date]) -> Iterator[tuple[in
         yield number, load.where(received < midnight(end)) if end else load
 
 
+class LoadLog:
+    """Named parts to which each load appends, read as the newest snapshot and the loads since."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.loads = VersionedFolder(spark, f"{path}/loads")
+        self._snapshots = VersionedFolder(spark, f"{path}/snapshots")
+
+    def is_finished(self, load: int) -> bool:
+        """Whether the load was applied. One that was passed over cannot be applied any more."""
+        finished = self.loads.versions()
+        if finished and load < finished[-1] and load not in finished:
+            raise ValueError(f"Load {load} cannot be applied after load {finished[-1]}")
+        return load in finished
+
+    def recent_loads(self) -> list[int]:
+        """The loads after the newest snapshot. No reader needs the rows of any other."""
+        snapshot = self._snapshots.latest()
+        return [load for load in self.loads.versions() if snapshot is None or load > snapshot]
+
+    def read(self, part: str, schema: str) -> DataFrame:
+        """All rows of a part."""
+        snapshot = self._snapshots.read(self._snapshots.versions()[-1:], schema, part)
+        return snapshot.unionByName(self.loads.read(self.recent_loads(), schema, part))
+
+    def snapshot(self, **parts: DataFrame) -> None:
+        """Let these rows stand for those of all loads so far."""
+        for load in self.recent_loads()[-1:]:
+            with self._snapshots.commit(load) as version:
+                for part, rows in parts.items():
+                    rows.write.parquet(f"{version.path}/{part}")
+
+
 class VerdictTable:
     """Every raw agent seen so far, with its verdict and traffic. Each agent is judged once."""
 
@@ -50,35 +86,48 @@ class VerdictTable:
 
     def __init__(self, spark: SparkSession, path: str, ensemble: Ensemble):
         self.ensemble = ensemble
-        self._loads = VersionedFolder(spark, path)
+        self._log = LoadLog(spark, path)
 
     def read(self) -> DataFrame:
         """The table after the latest finished load."""
-        return self._loads.read_latest(self.SCHEMA)
+        changes = self._log.read("agents", self.SCHEMA)
+        return changes.groupBy("user_agent").agg(
+            *(F.max(name).alias(name) for name in (*VERDICT_COLUMNS, "first_load")),
+            F.sum("n_hits").alias("n_hits"),
+            F.max("last_received_at").alias("last_received_at"),
+        )
 
     def apply(self, load: int, hits: DataFrame) -> None:
-        """Add a load's traffic to the stored agents, and judge the agents that are new."""
-        if _is_finished(self._loads, load):
+        """Append the traffic of a load's agents, with a verdict for those that are new."""
+        if self._log.is_finished(load):
             return
-        stored = self.read().select("user_agent", F.struct("*").alias("stored"))
-        both = stored.join(agent_traffic(hits), "user_agent", "full")
-        unjudged = F.when(F.col("stored").isNull(), F.col("user_agent"))
-        updated = classify(both, self.ensemble, unjudged).select(
+        judged = self._log.read("agents", self.SCHEMA).where(F.col("first_load").isNotNull())
+        seen = agent_traffic(hits).join(judged["user_agent", "first_load"], "user_agent", "left")
+        is_new = F.col("first_load").isNull()
+        changes = classify(seen, self.ensemble, F.when(is_new, F.col("user_agent"))).select(
             "user_agent",
-            *(F.coalesce(f"stored.{name}", name).alias(name) for name in VERDICT_COLUMNS),
-            F.coalesce("stored.first_load", F.lit(load)).alias("first_load"),
-            (F.zeroifnull("stored.n_hits") + F.zeroifnull("n_hits")).alias("n_hits"),
-            F.greatest("stored.last_received_at", "last_received_at").alias("last_received_at"),
+            *(F.when(is_new, F.col(name)).alias(name) for name in VERDICT_COLUMNS),
+            F.when(is_new, load).alias("first_load"),
+            "n_hits",
+            "last_received_at",
         )
-        self._loads.write(updated, load)
+        with self._log.loads.commit(load) as version:
+            changes.write.parquet(f"{version.path}/agents")
+        if len(self._log.recent_loads()) >= LOADS_PER_SNAPSHOT:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store one row per agent in place of the loads' changes."""
+        self._log.snapshot(agents=self.read())
 
 
 class SessionTable:
     """The sessions of all hits loaded so far, however late or wrongly dated those were.
 
     A load writes only what it changes: the sessions that it creates or grows, and a deletion for
-    each stored session that they replace. It reads stored data only from the days that it
-    touches. Distinct pages do not add up, so the pages visited in each slot are kept as well.
+    each stored session that they replace. Of the stored data it scans the days that it touches,
+    and works on just its own visitors. Distinct pages do not add up, so the pages visited in each
+    slot are kept as well.
     """
 
     _CHANGES = f"{ROLLUP_SCHEMA}, last_load int, is_deletion boolean"
@@ -89,22 +138,22 @@ class SessionTable:
         self.spark = spark
         self.gap = gap
         # Sessions of different timeouts cannot be merged, so each timeout has its own folder.
-        self._loads = VersionedFolder(spark, f"{path}/gap={gap}")
+        self._log = LoadLog(spark, f"{path}/gap={gap}")
 
     def read(self) -> DataFrame:
         """The sessions after the latest finished load."""
-        return self._current(F.lit(True))
+        return self._alive(self._log.read("changes", self._CHANGES))
 
     def apply(self, load: int, hits: DataFrame) -> None:
         """Merge a load's hits into the stored sessions that they extend, precede or unite."""
-        if _is_finished(self._loads, load):
+        if self._log.is_finished(load):
             return
         hits = identified_hits(hits)
-        with scratch_scope(self.spark), self._loads.commit(load) as version:
+        with scratch_scope(self.spark), self._log.loads.commit(load) as version:
             touched = materialize(self._touched_spans(load, hits))
             deletions = touched.where(F.col("last_load") != load).select(*self._ROW_KEY)
 
-            new_visits = spans.page_visits(hits, self.gap).sortWithinPartitions("slot")
+            new_visits = spans.page_visits(hits, self.gap).distinct().sortWithinPartitions("slot")
             new_visits.write.parquet(f"{version.path}/visits")
             visits = self.spark.read.schema(self._VISITS).parquet(f"{version.path}/visits")
             visits = visits.unionByName(self._stored_visits(deletions))
@@ -116,9 +165,17 @@ class SessionTable:
                 deletions.withColumn("is_deletion", F.lit(True)), allowMissingColumns=True
             )
             changes.sortWithinPartitions("session_start").write.parquet(f"{version.path}/changes")
+        if len(self._log.recent_loads()) >= LOADS_PER_SNAPSHOT:
+            self.compact()
+
+    def compact(self) -> None:
+        """Store the live sessions and distinct visits, by time, in place of the loads' changes."""
+        self._log.snapshot(
+            changes=self.read().withColumn("is_deletion", F.lit(False)).orderBy("session_start"),
+            visits=self._log.read("visits", self._VISITS).distinct().orderBy("slot", "page_url"),
+        )
 
-    def _current(self, wanted: Column) -> DataFrame:
-        changes = self._loads.read_all(self._CHANGES, "changes").where(wanted)
+    def _alive(self, changes: DataFrame) -> DataFrame:
         rows, deletions = changes.where(~F.col("is_deletion")), changes.where("is_deletion")
         alive = rows.join(deletions, list(self._ROW_KEY), "left_anti")
         return alive.select(*ROLLUP_COLUMNS, "last_load")
@@ -129,10 +186,13 @@ class SessionTable:
         nearby = _any(
             (F.col("session_end") >= F.timestamp_seconds(F.lit(start - margin)))
             & (F.col("session_start") <= F.timestamp_seconds(F.lit(end + margin)))
-            for start, end in (_periods(hits, "ts", "ts") if self._loads.versions() else [])
+            for start, end in (_periods(hits, "ts", "ts") if self._log.loads.versions() else [])
         )
-        fresh = spans.slot_spans(hits, self.gap).drop("slot").withColumn("last_load", F.lit(load))
-        pooled = fresh.unionByName(self._current(nearby).drop("unique_pages"))
+        fresh = materialize(spans.slot_spans(hits, self.gap).drop("slot"))
+        stored = self._log.read("changes", self._CHANGES).where(nearby)
+        stored = lookup(stored, fresh.select("visitor_id"), "visitor_id", how="left_semi")
+        stored = self._alive(stored).drop("unique_pages")
+        pooled = fresh.withColumn("last_load", F.lit(load)).unionByName(stored)
         newest = F.max("last_load").over(Window.partitionBy(*spans.SESSION))
         numbered = spans.number_spans(pooled, self.gap).withColumn("newest", newest)
         return numbered.where(F.col("newest") == load).drop("newest")
@@ -145,14 +205,7 @@ class SessionTable:
 
         periods = _periods(sessions, "session_start", "session_end")
         covered = _any(F.col("slot").between(slot(start), slot(end)) for start, end in periods)
-        return self._loads.read_all(self._VISITS, "visits").where(covered)
-
-
-def _is_finished(loads: VersionedFolder, load: int) -> bool:
-    finished = loads.versions()
-    if finished and load < finished[-1] and load not in finished:
-        raise ValueError(f"Load {load} cannot be applied after load {finished[-1]}")
-    return load in finished
+        return self._log.read("visits", self._VISITS).where(covered)
 
 
 def _periods(rows: DataFrame, start: str, end: str) -> list[tuple[int, int]]:

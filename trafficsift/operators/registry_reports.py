@@ -43,6 +43,12 @@ def recheck(
     )
 
 
+def confirmed_keys(entries: DataFrame, ensemble: Ensemble, namespace: str = "ns") -> DataFrame:
+    """The keys that :func:`recheck` calls confirmed."""
+    judged = classify(canonical_agents(_flat(entries, namespace)), ensemble)
+    return judged.where("is_bot").select("ua_key")
+
+
 def fill_categories(entries: DataFrame, ensemble: Ensemble, namespace: str = "ns") -> DataFrame:
     """The distinct entries with missing categories filled in where known, and ``was_filled``."""
     stored = entry_field("category", namespace)

@@ -6,12 +6,14 @@ import pytest
 
 from tests.builders import rows
 from tests.compare import assert_matches_sql, run_sql
+from tests.test_anomaly import brute_force_scores
 from trafficsift import Warehouse, session_features, session_rollup
 from trafficsift.operators.features import FEATURES, LABEL
-from trafficsift.operators.learning import PROBABILITY, BotModel
+from trafficsift.operators.learning import PROBABILITY, Boosting, BotModel, train
 from trafficsift.operators.signals import EXTENDED_FEATURES
-from trafficsift.plans import models, sessions_sql, streams
-from trafficsift.plans.common_sql import HITS, KNOWN, LABELS, sessions
+from trafficsift.plans import anomalies_sql, models, sessions_sql, streams
+from trafficsift.plans.common import training_sessions
+from trafficsift.plans.common_sql import HITS, KNOWN, LABELS, REVIEWED, sessions
 from trafficsift.streaming.sessions import sessions_to_review
 from trafficsift.streaming.timeliness import timely_hits
 
@@ -31,6 +33,12 @@ def assert_sound_model(scored, features=FEATURES, label=LABEL):
     assert scored.groupby(list(features))[PROBABILITY].nunique().max() == 1
 
 
+def assert_outliers_equal_brute_force(scored):
+    scores = brute_force_scores(scored[list(FEATURES)].to_numpy(float)).round(6)
+    assert scored.ecod_score.to_numpy() == pytest.approx(scores, abs=2e-6)
+    assert (scored.ecod_is_anomaly == (scores > np.quantile(scores, 0.98))).all()
+
+
 def assert_file_holds_the_flagged(scored, folder):
     suspect = (scored.ecod_is_anomaly == 1) | (scored[PROBABILITY] > 0.7)
     assert (scored.flagged_behavioral_bot == (suspect & (scored[LABEL] == 0))).all()
@@ -61,6 +69,15 @@ def test_it_beats_every_single_feature(scored):
     assert_sound_model(scored)
 
 
+def test_a_bounded_sample_trains_a_model_that_scores_every_session(spark, tables, scored):
+    split = training_sessions(Warehouse(spark, tables))
+    model = train(split, boosting=Boosting(n_trees=10, max_rows=400))
+    n_rows = model.stages.stages[-1].trees[0]._java_obj.rootNode().impurityStats().rawCount()
+    thinned = model.score(split).toPandas()
+    assert 200 < n_rows < 450 and len(thinned) == len(scored)
+    assert roc_area(thinned[PROBABILITY], thinned[LABEL]) >= 0.8
+
+
 def test_it_was_trained_on_the_published_split(spark, tables, scored):
     split = models.stratified_split(spark, tables).toPandas()
     assert len(split.merge(scored)) == len(split) == len(scored)
@@ -102,6 +119,28 @@ def test_all_candidates_are_listed_in_order(spark, tables, model_path, scored):
     assert 0 < len(expected) < (scored[LABEL] == 0).sum() / 3
 
 
+def test_accuracy_counts_the_visitors_that_each_score_flags(spark, tables, model_path, scored):
+    both = scored.merge(run_sql(anomalies_sql.ECOD_SCORES, tables).to_pandas())
+    outlier, by_feature = (both[name].round(6) for name in ("ecod_score", "per_feature_score"))
+    flags = pd.DataFrame(
+        {
+            "n_visitors": True,
+            "n_by_outlier": outlier > outlier.quantile(0.98),
+            "n_by_per_feature": by_feature > by_feature.quantile(0.98),
+            "n_by_model": both[PROBABILITY] > 0.7,
+        }
+    ).assign(n_in_review=lambda f: f.n_by_outlier | f.n_by_model)
+    visitors = flags[both[LABEL] == 0].groupby(both.session_id.str.rpartition("_")[0]).max()
+    verdicts = dict(run_sql(f"WITH {REVIEWED} FROM reviewed", tables).to_pandas().to_numpy())
+    expected = visitors.groupby(lambda visitor: verdicts.get(visitor, "none")).sum()
+
+    found = models.review_accuracy(spark, tables, model_path).toPandas().set_index("verdict")
+    assert found[expected.columns].to_dict() == expected.to_dict()
+    bots, humans, _ = expected.n_in_review
+    assert set(found.review_precision) == {bots / (bots + humans)}
+    assert found.review_share["bot"] >= max(0.2, 1.5 * found.review_share["human"])
+
+
 def test_it_carries_over_to_the_other_sites(spark, tables, model_path):
     others = models.score_other_sites(spark, tables, model_path).toPandas()
     assert set(others.dataset) == {"outlet", "market"}
@@ -124,7 +163,7 @@ def test_retraining_learns_the_corrected_labels(spark, tables, scored, tmp_path)
     assert len(both) == len(scored)
     assert set(both.label_source[both.label != both[LABEL]]) == {"review"}
     assert_sound_model(both, label="label")
-    assert (tmp_path / "model" / "metadata").exists()
+    assert (tmp_path / "model" / "version=0" / "metadata").exists()
 
 
 def test_review_of_the_last_three_days(spark, tables, tmp_path):
@@ -134,6 +173,7 @@ def test_review_of_the_last_three_days(spark, tables, tmp_path):
         WITH {HITS}, {sessions(recent)}, {KNOWN}, {LABELS} FROM sessions NATURAL JOIN labels"""
     assert_matches_sql(reviewed.select(reviewed.columns[:-4]), statement, tables)
     assert_sound_model(reviewed.toPandas())
+    assert_outliers_equal_brute_force(reviewed.toPandas())
     assert_file_holds_the_flagged(reviewed.toPandas(), tmp_path)
 
 
@@ -143,4 +183,5 @@ def test_review_of_all_sites(spark, tables, tmp_path):
     both = reviewed.merge(features)
     assert len(both) == len(reviewed) == len(features)
     assert_sound_model(both, EXTENDED_FEATURES)
+    assert_outliers_equal_brute_force(both)
     assert_file_holds_the_flagged(reviewed, tmp_path)

@@ -11,23 +11,23 @@ from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from trafficsift.operators import anomaly, learning
 from trafficsift.operators.agents import lookback
-from trafficsift.operators.aggregates import flag_rate
 from trafficsift.operators.features import (
     FEATURES,
     LABEL,
+    is_suspicious,
     label_sessions,
     session_features,
-    suspicious_sessions,
 )
 from trafficsift.operators.sessions import SESSION_GAP_SECONDS, session_rollup
 from trafficsift.operators.signals import extended_features
 from trafficsift.sources.csv_files import write_csv
 from trafficsift.sources.scratch import materialize
 from trafficsift.sources.versions import VersionedFolder
-from trafficsift.sources.warehouse import DATASETS, NETWORKS_TABLE, REGISTRY_TABLE, Warehouse
+from trafficsift.sources.warehouse import NETWORKS_TABLE, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -53,16 +53,19 @@ def run_review(
     output: str,
     run_date: date,
     *,
-    dataset: str = DATASETS[0],
+    dataset: str | None = None,
     days: int = REVIEW_DAYS,
     gap: int = SESSION_GAP_SECONDS,
     contamination: float = anomaly.CONTAMINATION,
     cutoff: float = learning.CUTOFF,
-    registry: str = REGISTRY_TABLE,
+    registry: str | None = None,
     boosting: learning.Boosting = learning.Boosting(),
+    model: learning.BotModel | None = None,
+    outlier_score: str = anomaly.SCORE,
 ) -> ReviewReport:
-    """Review the sessions of one site's last ``days``."""
-    sessions = session_rollup(lookback(warehouse.hits(dataset), run_date, days), gap)
+    """Review the sessions of one site's last ``days``, as :func:`review_sessions` does."""
+    hits = warehouse.hits(dataset or warehouse.main_site)
+    sessions = session_rollup(lookback(hits, run_date, days), gap)
     labelled = label_sessions(session_features(sessions), warehouse.registered_keys(registry))
     return review_sessions(
         materialize(labelled),
@@ -71,6 +74,8 @@ def run_review(
         contamination=contamination,
         cutoff=cutoff,
         boosting=boosting,
+        model=model,
+        outlier_score=outlier_score,
     )
 
 
@@ -92,34 +97,36 @@ def review_sessions(
     contamination: float = anomaly.CONTAMINATION,
     cutoff: float = learning.CUTOFF,
     boosting: learning.Boosting = learning.Boosting(),
+    model: learning.BotModel | None = None,
+    outlier_score: str = anomaly.SCORE,
 ) -> ReviewReport:
     """Score a stored table of labelled sessions both ways, and publish the flagged ones as CSV.
 
-    The file is the next version in ``output``. Sessions of implausible length are counted but
-    stay in.
+    The file is the next version in ``output``. Without a ``model``, one is trained on these
+    sessions. ``outlier_score`` names the score that flags outliers. Sessions of implausible length
+    are counted but stay in.
     """
-    model = learning.train(learning.stratified_split(labelled), model_features, LABEL, boosting)
-    outlier_scores = anomaly.ecod_scores(labelled).select(*labelled.columns, anomaly.SCORE)
-    scored = materialize(model.score(outlier_scores))
-    with_outliers = anomaly.flag_anomalies(scored, contamination)
-    sessions = learning.flag_for_review(with_outliers, cutoff).select(
-        *outlier_scores.columns, anomaly.IS_ANOMALY, learning.PROBABILITY, learning.IS_FLAGGED
-    )
-
-    reviews = VersionedFolder(labelled.sparkSession, output)
-    review_path = reviews.path_of(reviews.next_version())
-    write_csv(learning.review_queue(sessions), review_path)
-
-    flagged = flag_rate(sessions, learning.IS_FLAGGED).first()
-    report = ReviewReport(
-        sessions=sessions,
-        review_path=review_path,
-        n_sessions=flagged.n_rows,
-        n_flagged=flagged.n_flagged,
-        n_suspicious_durations=suspicious_sessions(sessions, gap).count(),
-        label_percent=flag_rate(sessions, LABEL).first().percent,
-        anomaly_percent=flag_rate(sessions, anomaly.IS_ANOMALY).first().percent,
-        importances=model.importances(),
+    if model is None:
+        model = learning.train(learning.stratified_split(labelled), model_features, LABEL, boosting)
+    # Agents and referrers are long, so they stay out of the outlier score's joins.
+    outliers = anomaly.ecod_scores(labelled.select("session_id", *FEATURES))
+    outliers = labelled.join(outliers.select("session_id", outlier_score), "session_id")
+    scored = materialize(model.score(outliers))
+    flagged = anomaly.flag_anomalies(scored, contamination, outlier_score)
+    scores = (outlier_score, anomaly.IS_ANOMALY, learning.PROBABILITY, learning.IS_FLAGGED)
+    sessions = learning.flag_for_review(flagged, cutoff).select(*labelled.columns, *scores)
+
+    with VersionedFolder(labelled.sparkSession, output).commit() as version:
+        write_csv(learning.review_queue(sessions), version.path)
+
+    figures = sessions.agg(
+        F.count("*").alias("n_sessions"),
+        F.count_if(learning.IS_FLAGGED).alias("n_flagged"),
+        F.count_if(is_suspicious(gap)).alias("n_suspicious_durations"),
+        F.zeroifnull(100 * F.avg(LABEL)).alias("label_percent"),
+        F.zeroifnull(100 * F.avg(anomaly.IS_ANOMALY)).alias("anomaly_percent"),
     )
+    figures = figures.first().asDict()
+    report = ReviewReport(sessions, version.path, importances=model.importances(), **figures)
     log.info("%s", report)
     return report

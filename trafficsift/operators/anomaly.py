@@ -23,8 +23,9 @@ from trafficsift.operators.ordering import LARGE_GROUPS, top_rows
 from trafficsift.sources.scratch import materialize
 
 SCORE = "ecod_score"
+PER_FEATURE_SCORE = "per_feature_score"
 IS_ANOMALY = "ecod_is_anomaly"
-SCORE_COLUMNS = ("left_sum", "right_sum", "auto_sum", SCORE, "per_feature_score")
+SCORE_COLUMNS = ("left_sum", "right_sum", "auto_sum", SCORE, PER_FEATURE_SCORE)
 SCORE_DECIMALS = 6
 CONTAMINATION = 0.02
 
@@ -96,27 +97,37 @@ def sum_tails(rows: DataFrame, features: Sequence[str], leaning_left: Collection
 
     sums = {"left_sum": total(left), "right_sum": total(right), "auto_sum": total(auto)}
     score = F.round(F.greatest(*sums.values()), SCORE_DECIMALS)
-    return rows.withColumns(sums | {SCORE: score, "per_feature_score": total(greater)})
+    return rows.withColumns(sums | {SCORE: score, PER_FEATURE_SCORE: total(greater)})
 
 
-def score_thresholds(scored: DataFrame, contaminations: Sequence[float]) -> list[float | None]:
-    """For each share of rows to flag, the score to exceed; ``None`` without rows."""
+def score_thresholds(
+    scored: DataFrame, contaminations: Sequence[float], score: str = SCORE
+) -> list[float | None]:
+    """For each share of rows to flag, the rounded score to exceed; ``None`` without rows."""
     if not all(0 < share < 1 for share in contaminations):
         raise ValueError(f"Contamination must lie between 0 and 1, but is {contaminations}")
-    found = exact_quantiles(scored, [SCORE], [1 - share for share in contaminations]).first()
+    rounded = scored.select(F.round(score, SCORE_DECIMALS).alias(score))
+    found = exact_quantiles(rounded, [score], [1 - share for share in contaminations]).first()
     return found.quantiles if found else [None] * len(contaminations)
 
 
-def flag_above(scored: DataFrame, threshold: float | None) -> DataFrame:
-    """Add ``threshold`` and :data:`IS_ANOMALY`, which is 1 for scores strictly above it."""
+def flag_above(scored: DataFrame, threshold: float | None, score: str = SCORE) -> DataFrame:
+    """Add ``threshold`` and :data:`IS_ANOMALY`, which is 1 for rounded scores strictly above it."""
     limit = F.lit(threshold).cast("double")
-    is_anomaly = F.when(F.col(SCORE) > limit, 1).otherwise(0)
+    is_anomaly = F.when(F.round(score, SCORE_DECIMALS) > limit, 1).otherwise(0)
     return scored.withColumns({"threshold": limit, IS_ANOMALY: is_anomaly})
 
 
-def flag_anomalies(scored: DataFrame, contamination: float = CONTAMINATION) -> DataFrame:
-    """Flag about the ``contamination`` share of rows. Equal scores get equal flags."""
-    return flag_above(scored, *score_thresholds(scored, [contamination]))
+def flag_anomalies(
+    scored: DataFrame, contamination: float = CONTAMINATION, score: str = SCORE
+) -> DataFrame:
+    """Flag about the ``contamination`` share of rows. Equal scores get equal flags.
+
+    ``score`` is :data:`SCORE`, or :data:`PER_FEATURE_SCORE`, which lets each feature be unusual
+    in its own direction.
+    """
+    [threshold] = score_thresholds(scored, [contamination], score)
+    return flag_above(scored, threshold, score)
 
 
 def explain_scores(scored: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:

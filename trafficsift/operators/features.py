@@ -53,10 +53,14 @@ def session_features(sessions: DataFrame) -> DataFrame:
     )
 
 
+def is_suspicious(gap: int = SESSION_GAP_SECONDS) -> Column:
+    """Whether a session's duration is negative or implausibly long."""
+    return ~F.col("duration_seconds").between(0, PLAUSIBLE_TIMEOUTS * gap)
+
+
 def suspicious_sessions(sessions: DataFrame, gap: int = SESSION_GAP_SECONDS) -> DataFrame:
-    """The sessions whose duration is negative or implausibly long."""
-    plausible = F.col("duration_seconds").between(0, PLAUSIBLE_TIMEOUTS * gap)
-    return session_duration(sessions).where(~plausible)
+    """The sessions whose duration :func:`is_suspicious`."""
+    return session_duration(sessions).where(is_suspicious(gap))
 
 
 def feature_value(name: str) -> Column:

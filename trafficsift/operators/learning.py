@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 from trafficsift.operators.anomaly import IS_ANOMALY
 from trafficsift.operators.features import FEATURES, LABEL, feature_matrix
 from trafficsift.operators.ordering import LARGE_GROUPS
-from trafficsift.sources import files
 from trafficsift.sources.scratch import shared_folder
+from trafficsift.sources.versions import VersionedFolder
 
 PROBABILITY = "xgb_bot_proba"
 IS_FLAGGED = "flagged_behavioral_bot"
@@ -43,12 +43,18 @@ class SingleClassError(ValueError):
 
 @dataclass(frozen=True)
 class Boosting:
-    """Settings of the gradient-boosted trees."""
+    """Settings of the gradient-boosted trees.
+
+    Each level of each tree takes a pass over the training rows. ``max_rows`` bounds those to about
+    so many, half of them from each class, drawn by a hash of the id and weighted up again. By
+    default all are used.
+    """
 
     n_trees: int = 200
     depth: int = 4
     learning_rate: float = 0.1
     seed: int = SEED
+    max_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -59,13 +65,13 @@ class BotModel:
 
     @classmethod
     def load(cls, path: str) -> BotModel:
-        """Read a model that :meth:`save` wrote."""
-        return cls(PipelineModel.load(path))
+        """Read the newest model that :meth:`save` wrote to this folder."""
+        return cls(PipelineModel.load(VersionedFolder(SparkSession.active(), path).latest_path()))
 
     def save(self, spark: SparkSession, path: str) -> None:
-        """Publish the model at a new path."""
-        with files.staged(spark, path) as staging:
-            self.stages.save(staging.path)
+        """Publish the model as the next version in a folder."""
+        with VersionedFolder(spark, path).commit() as version:
+            self.stages.save(version.path)
 
     @property
     def features(self) -> list[str]:
@@ -129,10 +135,12 @@ def train(
         raise SingleClassError(
             f"Training needs both known bots and other sessions, but {label} counts {class_sizes}"
         )
+    n_rows = sum(class_sizes.values())
+    if boosting.max_rows and n_rows > boosting.max_rows:
+        training, n_rows = _thinned(training, label, class_sizes, boosting), boosting.max_rows
     # MLlib cuts its long lineage only if the context has a checkpoint folder.
     shared_folder(split.sparkSession)
     # A layout that depends on the rows alone makes the model repeatable.
-    n_rows = sum(class_sizes.values())
     task_rows = min(max(n_rows / _PREFERRED_TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
     n_tasks = math.ceil(n_rows / task_rows)
     laid_out = training.repartition(n_tasks, "session_id").sortWithinPartitions("session_id")
@@ -171,3 +179,12 @@ def flag_for_review(scored: DataFrame, cutoff: float = CUTOFF) -> DataFrame:
 def review_queue(flagged: DataFrame) -> DataFrame:
     """The flagged sessions, most probable first."""
     return flagged.where(IS_FLAGGED).orderBy(F.desc(PROBABILITY), "session_id")
+
+
+def _thinned(
+    training: DataFrame, label: str, class_sizes: dict[int, int], boosting: Boosting
+) -> DataFrame:
+    rates = [min(boosting.max_rows / 2 / class_sizes[value], 1.0) for value in (0, 1)]
+    rate = F.lit(rates)[F.col(label)]
+    draw = F.pmod(F.xxhash64("session_id", F.lit(boosting.seed)), F.lit(2**48)) / 2**48
+    return training.where(draw < rate).withColumn("class_weight", F.col("class_weight") / rate)

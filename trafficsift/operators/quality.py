@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from trafficsift.operators import anomaly
 from trafficsift.operators.aggregates import aggregate_rows, with_all_groups
 from trafficsift.operators.distributions import melt
-from trafficsift.operators.features import LABEL
-from trafficsift.operators.learning import PROBABILITY
+from trafficsift.operators.features import LABEL, with_verdicts
+from trafficsift.operators.learning import CUTOFF, PROBABILITY, is_candidate
 from trafficsift.operators.ordering import LARGE_GROUPS
 
 
@@ -83,3 +84,41 @@ def threshold_sweep(scored: DataFrame, percents: Sequence[int]) -> DataFrame:
 
     outcomes = aggregate_rows(scored, list(map(outcome, percents)))
     return outcomes.withColumn("recall", F.col("n_known_flagged") / F.greatest("n_known", F.lit(1)))
+
+
+def review_accuracy(
+    scored: DataFrame,
+    reviews: DataFrame,
+    contamination: float = anomaly.CONTAMINATION,
+    cutoff: float = CUTOFF,
+) -> DataFrame:
+    """Per hand verdict, the visitors with an unlabeled session, and those that each score flags.
+
+    ``scored`` is a stored table of all sessions. The ``review_share`` of bots is the recall.
+    """
+    by_feature = anomaly.flag_anomalies(scored, contamination, anomaly.PER_FEATURE_SCORE)
+    by_feature = by_feature.withColumnRenamed(anomaly.IS_ANOMALY, "by_feature")
+    sessions = anomaly.flag_anomalies(by_feature, contamination).where(F.col(LABEL) == 0)
+    is_outlier = F.col(anomaly.IS_ANOMALY) == 1
+    flags = {
+        "n_visitors": F.lit(True),
+        "n_by_outlier": is_outlier,
+        "n_by_per_feature": F.col("by_feature") == 1,
+        "n_by_model": is_candidate(cutoff),
+        "n_in_review": is_outlier | is_candidate(cutoff),
+    }
+    visitors = sessions.groupBy("visitor_id").agg(*(F.max(flags[n]).alias(n) for n in flags))
+    judged = with_verdicts(visitors, reviews).fillna({"verdict": "none"})
+    counts = judged.groupBy("verdict").agg(*(F.count_if(name).alias(name) for name in flags))
+    counts = with_all_groups(counts, "verdict", ["bot", "human", "none"]).fillna(0)
+
+    def in_review(*verdicts: str) -> Column:
+        own = F.when(F.col("verdict").isin(*verdicts), F.col("n_in_review"))
+        return F.sum(own).over(Window.partitionBy())
+
+    return counts.withColumns(
+        {
+            "review_share": F.try_divide("n_in_review", "n_visitors"),
+            "review_precision": F.try_divide(in_review("bot"), in_review("bot", "human")),
+        }
+    )

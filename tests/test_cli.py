@@ -1,7 +1,10 @@
 import pytest
 
 from tests.builders import BROWSER, START, entry, frame, hit, rows, write_warehouse
-from trafficsift import cli
+from trafficsift import Warehouse, cli
+from trafficsift.jobs.restatement import CleanTrafficTable
+from trafficsift.operators.learning import Boosting, train
+from trafficsift.plans.common import training_sessions
 from trafficsift.sources.csv_files import AUDIT, DELTA
 
 TODAY = "--run-date 2024-01-31"
@@ -29,10 +32,43 @@ def run(command_line: str) -> int:
 
 def test_discover(spark, data, tmp_path):
     options = f"--datasets SHOP,gone --registry bot_reg --audit-out {tmp_path}/audit --days 2"
-    assert run(f"discover --data {data} {TODAY} --output {tmp_path}/out {options}") == 0
-    delta = DELTA.read(spark, f"{tmp_path}/out/version=0")
-    assert rows(delta) == [("Tool/1", 1, "Probe"), ("curl/8", 1, "")]
-    assert AUDIT.read(spark, f"{tmp_path}/audit").count() == 3
+    for version in (0, 1):
+        assert run(f"discover --data {data} {TODAY} --output {tmp_path}/out {options}") == 0
+        delta = DELTA.read(spark, f"{tmp_path}/out/version={version}")
+        assert rows(delta) == [("Tool/1", 1, "Probe"), ("curl/8", 1, "")]
+        assert AUDIT.read_latest(spark, f"{tmp_path}/audit").count() == 3
+
+
+def test_a_dry_run_shows_its_delta(data, tmp_path, capsys):
+    assert run(f"discover --data {data} {TODAY} --output {tmp_path}/out --dry-run") == 0
+    assert "outlet-bot" in capsys.readouterr().out and not (tmp_path / "out").exists()
+
+
+def test_reports_run_on_a_catalog_with_other_names(spark, data, tmp_path, capsys):
+    spark.sql("CREATE DATABASE tenant")
+    for name, table in (("blog_web", "shop_hits"), ("known", "bot_registry")):
+        renamed = spark.read.parquet(f"{data}/{table}.parquet").withColumnRenamed("ns", "acme")
+        renamed.write.saveAsTable(f"tenant.{name}")
+    layout = "--database tenant --namespace acme --datasets blog --suffix _web --registry known"
+    assert run(f"query label_sessions {layout} --output {tmp_path}/q") == 0
+    labelled = spark.read.parquet(f"{tmp_path}/q").where("known_bot_by_ua = 1")
+    assert rows(labelled, "session_id") == [("wget_1",)]
+    assert run(f"query registry_keys {layout}") == run(f"query scan_datasets {layout}") == 0
+    assert "blog" in capsys.readouterr().out
+
+    assert run(f"explore {layout} {TODAY} --rules builtin --output {tmp_path}/e") == 0
+    sections = spark.read.parquet(f"{tmp_path}/e/sections/version=0")
+    assert rows(sections) == [
+        ("delta", 1, "curl/8", None, None, "", None),
+        ("disputed", 1, "curl/8", 1, "regex", "", None),
+        ("voters", 1, None, None, "regex", None, 1),
+    ]
+
+
+def test_restate_takes_each_hit_once(spark, data, tmp_path):
+    for day in (30, 31, 31):
+        assert run(f"restate --data {data} --run-date 2024-01-{day} --output {tmp_path}/t") == 0
+    assert CleanTrafficTable(spark, f"{tmp_path}/t").read().count() == 4
 
 
 @pytest.mark.parametrize(
@@ -58,9 +94,9 @@ def test_imported_rules_classify_a_csv_file(spark, tmp_path):
     (tmp_path / "p.csv").write_text("n,regex_pattern\r\n1,^tool\r\n")
     (tmp_path / "log.csv").write_text('id,ua\n1,"Tool, curl/8"\n2,Tool/2\n')
     assert run(f"import-rules --input {tmp_path}/p.csv --detector own --output {tmp_path}/p") == 0
-    options = f"--column ua --min-votes 2 --rules {tmp_path}/p/rules --output {tmp_path}/out"
+    options = f"--column ua --min-votes 2 --rules {tmp_path}/p --output {tmp_path}/out"
     assert run(f"classify-csv --input {tmp_path}/log.csv {options}") == 0
-    assert rows(AUDIT.read(spark, f"{tmp_path}/out")) == [
+    assert rows(AUDIT.read_latest(spark, f"{tmp_path}/out")) == [
         ("Tool, curl/8", True, 2, "own,regex", ""),
         ("Tool/2", False, 1, "own", ""),
     ]
@@ -72,6 +108,13 @@ def test_review(spark, data, tmp_path):
     assert spark.read.csv(f"{tmp_path}/out/version=0", header=True).count() == 3
     assert run(f"review --data {data} --output {tmp_path}/out {options} --dataset outlet") == 1
 
+    model = train(training_sessions(Warehouse(spark, data)), boosting=Boosting(n_trees=2))
+    for _ in range(2):
+        model.save(spark, f"{tmp_path}/model")
+    options += f" --dataset outlet --model {tmp_path}/model --outlier-score per_feature_score"
+    assert run(f"review --data {data} --output {tmp_path}/out {options}") == 0
+    assert "per_feature_score" in spark.read.csv(f"{tmp_path}/out/version=1", header=True).columns
+
 
 def test_discovery_needs_only_a_time_and_an_agent(spark, data, tmp_path):
     blog = frame(spark, [(START, {"ua": "curl/9"})], "seen timestamp, web struct<ua: string>")

@@ -3,22 +3,25 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 from functools import partial
 
 from pyspark.sql import SparkSession
 
-from trafficsift.jobs.csv_intake import classify_agent_files, import_pattern_file
-from trafficsift.jobs.discovery import load_ensemble, run_discovery
+from trafficsift.jobs.csv_intake import classify_agent_files, import_pattern_file, read_rule_table
+from trafficsift.jobs.discovery import PREVIEW_ROWS, load_ensemble, run_discovery
 from trafficsift.jobs.exclusion import write_clean_traffic
+from trafficsift.jobs.exploration import explore_discovery
 from trafficsift.jobs.registry_upkeep import merge_deltas
+from trafficsift.jobs.restatement import CleanTrafficTable
 from trafficsift.jobs.review import REVIEW_DAYS, run_review
 from trafficsift.jobs.schedule import DiscoverySchedule
 from trafficsift.operators.agents import DISCOVERY_DAYS
-from trafficsift.operators.anomaly import CONTAMINATION
+from trafficsift.operators.anomaly import CONTAMINATION, PER_FEATURE_SCORE, SCORE
 from trafficsift.operators.classify import Ensemble
 from trafficsift.operators.learning import CUTOFF, Boosting, BotModel
 from trafficsift.operators.plugins import installed_parsers
@@ -27,11 +30,17 @@ from trafficsift.plans import named_queries
 from trafficsift.session import build_session
 from trafficsift.sources.csv_files import DELTA, read_lines
 from trafficsift.sources.hits import HIT_COLUMNS, HitFields
-from trafficsift.sources.registry import Registry
-from trafficsift.sources.warehouse import DATASETS, REGISTRY_TABLE, CatalogWarehouse, Warehouse
+from trafficsift.sources.versions import VersionedFolder
+from trafficsift.sources.warehouse import (
+    DATASETS,
+    REGISTRY_TABLE,
+    CatalogWarehouse,
+    Warehouse,
+    clean_dataset_names,
+)
 from trafficsift.streaming import agents, bursts, sessions
-from trafficsift.streaming.runner import hit_stream
-from trafficsift.streaming.timeliness import hits_set_aside
+from trafficsift.streaming.runner import hit_stream, send_heartbeat
+from trafficsift.streaming.timeliness import log_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -47,6 +56,7 @@ _STREAM_JOBS = {
     "score": "model",
     "bursts": None,
 }
+_WINDOWED_JOBS = ("sessions", "score", "bursts")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -65,35 +75,44 @@ def main(argv: Sequence[str] | None = None) -> int:
 def discover(spark: SparkSession, args: Arguments) -> None:
     """Publish the recent bots that are not yet registered as a delta."""
     warehouse = _warehouse(spark, args)
-    run_discovery(
+    report = run_discovery(
         warehouse,
         args.output,
         args.run_date,
         days=args.days,
         min_votes=args.min_votes,
-        datasets=args.datasets,
-        registry=args.registry,
         audit_path=args.audit_out,
         dry_run=args.dry_run,
         ensemble=_ensemble(spark, args, warehouse),
         layout=replace(DELTA, header=args.header),
     )
+    report.categories.show(PREVIEW_ROWS, truncate=False)
+    if args.dry_run:
+        report.delta.show(PREVIEW_ROWS, truncate=False)
+
+
+def explore(spark: SparkSession, args: Arguments) -> None:
+    """Inspect a dry run of discovery: its voters, disputed agents, categories and delta."""
+    warehouse = _warehouse(spark, args)
+    ensemble = _ensemble(spark, args, warehouse)
+    found = explore_discovery(warehouse, args.output, args.run_date, args.days, ensemble)
+    sections = VersionedFolder(spark, f"{args.output}/sections").write(found.sections)
+    for name in ("voters", "categories", "disputed"):
+        sections.where(sections["section"] == name).orderBy("row_rank").show(30, truncate=False)
 
 
 def schedule(spark: SparkSession, args: Arguments) -> None:
     """Do every unfinished daily discovery up to the run date, registering what each finds."""
     warehouse = _warehouse(spark, args).needing("ts", "user_agent", "received_at")
-    n_runs = (args.run_date - (args.since or args.run_date)).days + 1
-    runs = DiscoverySchedule(
-        _store(warehouse, args), _ensemble(spark, args, warehouse), args.output, args.days
-    )
-    run_dates = [args.run_date - timedelta(days) for days in range(n_runs)]
-    runs.catch_up(warehouse.scan(args.datasets).hits, run_dates)
+    registry, ensemble = warehouse.writable_registry(args.store), _ensemble(spark, args, warehouse)
+    runs = DiscoverySchedule(registry, ensemble, args.output, args.days)
+    run_dates = runs.runs_until(args.run_date, args.since)
+    warehouse.scan().attempt(lambda scan: runs.catch_up(scan.hits, run_dates))
 
 
 def merge(spark: SparkSession, args: Arguments) -> None:
     """Check uploaded delta files and register their new bots."""
-    registry = _store(_warehouse(spark, args), args)
+    registry = _warehouse(spark, args).writable_registry(args.store)
     refused = merge_deltas(read_lines(spark, args.input), registry, args.quarantine)
     log.info("Lines refused: %s", dict(refused.groupBy("reason").count().collect()))
 
@@ -101,8 +120,13 @@ def merge(spark: SparkSession, args: Arguments) -> None:
 def exclude(spark: SparkSession, args: Arguments) -> None:
     """Write the hits that reports should use, without registered bots."""
     warehouse = _warehouse(spark, args)
-    known = warehouse.registered_keys(args.registry)
-    write_clean_traffic(warehouse.hits(*args.datasets), known, args.output)
+    write_clean_traffic(warehouse.hits(), warehouse.registered_keys(), args.output)
+
+
+def restate(spark: SparkSession, args: Arguments) -> None:
+    """Add new hits to the reporting table, and bring its past in line with the registry."""
+    warehouse, table = _warehouse(spark, args), CleanTrafficTable(spark, args.output)
+    table.catch_up(warehouse.hits(), warehouse.registered_keys(), args.run_date)
 
 
 def review(spark: SparkSession, args: Arguments) -> None:
@@ -116,8 +140,9 @@ def review(spark: SparkSession, args: Arguments) -> None:
         gap=args.session_gap,
         contamination=args.contamination,
         cutoff=args.cutoff,
-        registry=args.registry,
-        boosting=Boosting(n_trees=args.trees),
+        boosting=Boosting(n_trees=args.trees, max_rows=args.max_training_rows),
+        model=BotModel.load(args.model) if args.model else None,
+        outlier_score=args.outlier_score,
     )
 
 
@@ -138,34 +163,43 @@ def import_rules(spark: SparkSession, args: Arguments) -> None:
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Run a streaming job on the files that arrive in the hit tables."""
     warehouse = _warehouse(spark, args)
-    hits = hit_stream(warehouse, *args.datasets)
+    hits = hit_stream(warehouse, heartbeats=args.heartbeats if args.job in _WINDOWED_JOBS else None)
     ensemble = partial(_ensemble, spark, args, warehouse)
-    known = partial(warehouse.registered_keys, args.registry)
+    known = warehouse.registered_keys
     run = {"output": args.output, "interval": args.interval}
     if (needed := _STREAM_JOBS[args.job]) and not getattr(args, needed):
         raise ValueError(f"The {args.job} stream needs --{needed}")
     match args.job:
         case "tag":
-            running = agents.start_tagging(hits, ensemble(), known=known(), **run)
+            running = agents.start_tagging(hits, ensemble(), known=known, **run)
         case "discover":
-            running = agents.start_discovery(hits, ensemble(), _store(warehouse, args), **run)
+            registry = warehouse.writable_registry(args.store)
+            running = agents.start_discovery(hits, ensemble(), registry, **run)
         case "rates":
             running = agents.start_hourly_rates(hits, ensemble(), **run)
         case "sessions":
             running = sessions.start_sessions(hits, **run)
         case "score":
-            running = sessions.start_scoring(hits, BotModel.load(args.model), known(), **run)
+            running = sessions.start_scoring(hits, BotModel.load(args.model), known, **run)
         case "bursts":
-            running = bursts.start_burst_alerts(hits, known(), **run)
+            running = bursts.start_burst_alerts(hits, known, **run)
     running.awaitTermination()
-    log.info("%d hits were set aside", hits_set_aside(running))
+    log_arrivals(spark, args.output)
+
+
+def heartbeat(spark: SparkSession, args: Arguments) -> None:
+    """Tell windowed streams that an idle site has no more hits up to a time."""
+    send_heartbeat(spark, args.heartbeats, args.dataset, args.at)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query, and show its first rows or save it as Parquet."""
     options = {"run_date": args.run_date, "model": args.model, "output": args.keep_in}
     given = {name: value for name, value in options.items() if value}
-    result = named_queries()[args.name](spark, args.data, **given)
+    function = named_queries()[args.name]
+    if "datasets" in inspect.signature(function).parameters:
+        given["datasets"] = args.datasets
+    result = function(spark, _warehouse(spark, args), **given)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -175,11 +209,8 @@ def query(spark: SparkSession, args: Arguments) -> None:
 def _warehouse(spark: SparkSession, args: Arguments) -> Warehouse:
     kind = CatalogWarehouse if args.database else Warehouse
     fields = HitFields(args.namespace, **dict(args.field))
-    return kind(spark, args.database or args.data, fields, args.suffix)
-
-
-def _store(warehouse: Warehouse, args: Arguments) -> Registry:
-    return Registry.seeded(warehouse.registry(args.registry), args.store, args.namespace)
+    datasets = tuple(clean_dataset_names(getattr(args, "datasets", DATASETS)))
+    return kind(spark, args.database or args.data, fields, args.suffix, datasets, args.registry)
 
 
 def _ensemble(spark: SparkSession, args: Arguments, warehouse: Warehouse | None = None) -> Ensemble:
@@ -188,7 +219,7 @@ def _ensemble(spark: SparkSession, args: Arguments, warehouse: Warehouse | None
     if args.rules == "builtin":
         return Ensemble(min_votes=args.min_votes)
     if args.rules:
-        return Ensemble.from_rules(spark.read.parquet(args.rules), args.min_votes)
+        return Ensemble.from_rules(read_rule_table(spark, args.rules), args.min_votes)
     return load_ensemble(warehouse, args.min_votes)
 
 
@@ -228,8 +259,8 @@ def _detector_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--min-votes", type=int, default=1, help="votes that make a bot")
     parser.add_argument(
         "--rules",
-        help="path of a rule table, 'builtin' or 'parsers' (installed third-party parsers); "
-        "if not set, the warehouse's rule table",
+        help="a rule table's path, the output of import-rules, 'builtin' or 'parsers' (installed "
+        "third-party parsers); if not set, the warehouse's rule table",
     )
 
 
@@ -267,15 +298,19 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(discover, _warehouse_options, _datasets_option, _run_date_option, _detector_options)
     sub.add_argument("--output", required=True, help="folder that gets the delta as a new version")
     sub.add_argument("--days", type=int, default=DISCOVERY_DAYS, help="lookback")
-    sub.add_argument("--audit-out", help="new folder for a CSV of every new agent's votes")
+    sub.add_argument("--audit-out", help="folder that gets all new agents' votes as a new version")
     sub.add_argument("--header", default=DELTA.header, help="names of the delta's three columns")
     sub.add_argument("--dry-run", action="store_true", help="report and audit, but do not publish")
 
+    sub = add(explore, _warehouse_options, _datasets_option, _run_date_option, _detector_options)
+    sub.add_argument("--output", required=True, help="folder for the audit and the sections")
+    sub.add_argument("--days", type=int, default=DISCOVERY_DAYS, help="lookback")
+
     sub = add(schedule, _warehouse_options, _datasets_option, _run_date_option, _detector_options)
     _store_option(sub)
     sub.add_argument("--output", required=True, help="folder for the deltas and the run records")
     sub.add_argument("--days", type=int, default=DISCOVERY_DAYS, help="lookback of each run")
-    sub.add_argument("--since", type=date.fromisoformat, help="first run to catch up on")
+    sub.add_argument("--since", type=date.fromisoformat, help="if not set, the first missed run")
 
     sub = add(merge, _warehouse_options, _store_option)
     sub.add_argument("--input", required=True, help="delta files: a file, folder or pattern")
@@ -284,6 +319,9 @@ def _parser() -> argparse.ArgumentParser:
     sub = add(exclude, _warehouse_options, _datasets_option)
     sub.add_argument("--output", required=True, help="folder that gets the hits as a new version")
 
+    sub = add(restate, _warehouse_options, _datasets_option, _run_date_option)
+    sub.add_argument("--output", required=True, help="folder of the reporting table")
+
     sub = add(review, _warehouse_options, _run_date_option)
     sub.add_argument("--output", required=True, help="folder that gets the file as a new version")
     sub.add_argument("--dataset", default=DATASETS[0], help="site")
@@ -292,17 +330,20 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--contamination", type=float, default=CONTAMINATION, help="outlier share")
     sub.add_argument("--cutoff", type=float, default=CUTOFF, help="bot probability to exceed")
     sub.add_argument("--trees", type=int, default=Boosting.n_trees, help="size of the classifier")
+    sub.add_argument("--max-training-rows", type=int, help="train on a sample of about this size")
+    sub.add_argument("--model", help="saved classifier to use instead of training one")
+    sub.add_argument("--outlier-score", choices=[SCORE, PER_FEATURE_SCORE], default=SCORE)
 
     sub = add(classify_csv, _detector_options)
     sub.set_defaults(rules="builtin")
     sub.add_argument("--input", required=True, help="CSV with headers: a file, folder or pattern")
     sub.add_argument("--column", default="user_agent", help="column that holds the agents")
-    sub.add_argument("--output", help="new folder for the verdicts as CSV")
+    sub.add_argument("--output", help="folder that gets the verdicts as a new version")
 
     sub = add(import_rules)
-    sub.add_argument("--input", required=True, help="CSV file headed n,regex_pattern")
+    sub.add_argument("--input", required=True, help="CSV file headed n,regex_pattern[,category]")
     sub.add_argument("--detector", required=True, help="name of the pack")
-    sub.add_argument("--output", required=True, help="new folder for the rules and the quarantine")
+    sub.add_argument("--output", required=True, help="folder that gets the pack as a new version")
 
     sub = add(stream, _warehouse_options, _datasets_option, _detector_options)
     sub.add_argument("job", choices=list(_STREAM_JOBS))
@@ -310,10 +351,15 @@ def _parser() -> argparse.ArgumentParser:
     sub.add_argument("--interval", help="such as '5 minutes'; if not set, stop once caught up")
     sub.add_argument("--store", help="writable registry, for the discover job")
     sub.add_argument("--model", help="saved classifier, for the score job")
+    sub.add_argument("--heartbeats", help="folder of idle sites' heartbeats, for windowed jobs")
+
+    sub = add(heartbeat)
+    sub.add_argument("--heartbeats", required=True, help="the folder that the streams were given")
+    sub.add_argument("--dataset", required=True, help="site")
+    sub.add_argument("--at", type=datetime.fromisoformat, required=True, help="time with a zone")
 
-    sub = add(query)
+    sub = add(query, _warehouse_options, _datasets_option)
     sub.add_argument("name", choices=list(named_queries()), metavar="NAME", help="%(choices)s")
-    sub.add_argument("--data", required=True, help="folder of <table>.parquet")
     sub.add_argument("--output", help="new folder for the result")
     sub.add_argument("--run-date", type=date.fromisoformat, help="for queries with a lookback")
     sub.add_argument("--model", help="saved classifier, for queries that would train one")

@@ -1,9 +1,9 @@
-"""Ready-made queries on a warehouse folder.
+"""Ready-made queries on a warehouse.
 
-Each public function of the modules listed in :data:`TOPICS` takes ``(spark, data_dir)`` and
-returns a DataFrame. Those that write something take an ``output`` folder, and use scratch space
-when none is given. Beside each module, ``<topic>_sql`` states the exact results in plain DuckDB
-SQL, which the tests hold the queries to.
+Each public function of the modules listed in :data:`TOPICS` takes ``(spark, data)``, a folder or a
+:class:`~trafficsift.Warehouse`, and returns a DataFrame. Those that write something take an
+``output`` folder, and use scratch space when none is given. Beside each module, ``<topic>_sql``
+states the exact results in plain DuckDB SQL, which the tests hold the queries to.
 """
 
 from __future__ import annotations

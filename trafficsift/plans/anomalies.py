@@ -14,38 +14,45 @@ from trafficsift.jobs.review import REVIEW_DAYS
 from trafficsift.operators import aggregates, anomaly, distributions, quality, sketches
 from trafficsift.operators.anomaly import IS_ANOMALY, SCORE
 from trafficsift.operators.features import FEATURES, LABEL, NUMERIC_FEATURES, with_verdicts
-from trafficsift.plans.common import RUN_DATE, featured_sessions, labelled_sessions, output_folder
+from trafficsift.plans.common import (
+    RUN_DATE,
+    Tables,
+    featured_sessions,
+    labelled_sessions,
+    opened,
+    output_folder,
+)
 from trafficsift.sources.scratch import materialize
-from trafficsift.sources.warehouse import REVIEWS_TABLE, Warehouse
+from trafficsift.sources.warehouse import REVIEWS_TABLE
 
 
-def robust_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+def robust_scale(spark: SparkSession, data: Tables) -> DataFrame:
     """The features centred and scaled by their quartiles, which extreme sessions cannot move."""
-    return distributions.robust_scale(_stored_features(spark, data_dir))
+    return distributions.robust_scale(_stored_features(spark, data))
 
 
-def ecod_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def ecod_scores(spark: SparkSession, data: Tables) -> DataFrame:
     """How unusual each session is, judged by the tails of its features."""
-    return anomaly.ecod_scores(_stored_features(spark, data_dir)).drop(*FEATURES)
+    return anomaly.ecod_scores(_stored_features(spark, data)).drop(*FEATURES)
 
 
 def flag_anomalies(
-    spark: SparkSession, data_dir: str, contamination: float = anomaly.CONTAMINATION
+    spark: SparkSession, data: Tables, contamination: float = anomaly.CONTAMINATION
 ) -> DataFrame:
     """Each session's score, and whether it is among the most unusual two percent."""
-    scored = materialize(ecod_scores(spark, data_dir).select("session_id", SCORE))
+    scored = materialize(ecod_scores(spark, data).select("session_id", SCORE))
     return anomaly.flag_anomalies(scored, contamination)
 
 
-def explain_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def explain_anomalies(spark: SparkSession, data: Tables) -> DataFrame:
     """For each anomalous session, how much every feature adds to its score."""
-    scored = materialize(anomaly.ecod_scores(_stored_features(spark, data_dir), keep_tails=True))
+    scored = materialize(anomaly.ecod_scores(_stored_features(spark, data), keep_tails=True))
     return anomaly.explain_scores(anomaly.flag_anomalies(scored).where(F.col(IS_ANOMALY) == 1))
 
 
-def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_anomalies(spark: SparkSession, data: Tables) -> DataFrame:
     """The fifteen most unusual sessions, known bots included."""
-    scored = anomaly.ecod_scores(_stored_labelled(spark, data_dir, "useragent"))
+    scored = anomaly.ecod_scores(_stored_labelled(spark, data, "useragent"))
     return anomaly.top_anomalies(scored).select(
         "session_id",
         "row_rank",
@@ -59,81 +66,81 @@ def top_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def anomaly_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_overlap(spark: SparkSession, data: Tables) -> DataFrame:
     """How many of the hundred most unusual sessions are known bots, and which others to inspect."""
-    top = anomaly.anomaly_overlap(anomaly.ecod_scores(_stored_labelled(spark, data_dir)))
+    top = anomaly.anomaly_overlap(anomaly.ecod_scores(_stored_labelled(spark, data)))
     return top.select(
         "session_id", "row_rank", SCORE, LABEL, "to_inspect", "n_known", "n_unlabeled"
     )
 
 
-def flag_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_rate(spark: SparkSession, data: Tables) -> DataFrame:
     """The shares of sessions that are known bots, anomalous, or both: a review's first check."""
-    flagged = _flagged_labelled(spark, data_dir)
+    flagged = _flagged_labelled(spark, data)
     flags = flagged.select(LABEL, IS_ANOMALY, (F.col(LABEL) * F.col(IS_ANOMALY)).alias("both"))
     cells = flags.unpivot([], flags.columns, "flag", "is_set")
     return aggregates.flag_rate(cells, "is_set", by=["flag"])
 
 
-def suspect_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspect_agents(spark: SparkSession, data: Tables) -> DataFrame:
     """The unregistered agents behind anomalous sessions, as leads for new rules."""
-    return anomaly.suspect_agents(_flagged_labelled(spark, data_dir, "ua_key", "visitor_id"))
+    return anomaly.suspect_agents(_flagged_labelled(spark, data, "ua_key", "visitor_id"))
 
 
 def contamination_sweep(
-    spark: SparkSession, data_dir: str, permilles: Sequence[int] = (5, 10, 20, 50, 100)
+    spark: SparkSession, data: Tables, permilles: Sequence[int] = (5, 10, 20, 50, 100)
 ) -> DataFrame:
     """What each share of anomalies would flag, checked against the registry and hand verdicts."""
-    scored = anomaly.ecod_scores(_stored_labelled(spark, data_dir, "visitor_id"))
-    reviewed = with_verdicts(scored, Warehouse(spark, data_dir).table(REVIEWS_TABLE))
+    scored = anomaly.ecod_scores(_stored_labelled(spark, data, "visitor_id"))
+    reviewed = with_verdicts(scored, opened(spark, data).table(REVIEWS_TABLE))
     stored = materialize(reviewed.select(SCORE, LABEL, "verdict"))
     return anomaly.contamination_sweep(stored, permilles)
 
 
 def score_against_baseline(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The last three days' sessions, scored against saved distributions of all earlier ones."""
     path = output_folder(spark, output)
-    sessions = _stored_features(spark, data_dir, "session_start")
+    sessions = _stored_features(spark, data, "session_start")
     is_earlier = F.col("session_start") < midnight(run_date - timedelta(REVIEW_DAYS))
     save_baseline(sessions.where(is_earlier), path)
     scored = score_with_baseline(sessions.where(~is_earlier), path)
     return scored.select("session_id", SCORE, IS_ANOMALY)
 
 
-def pr_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+def pr_auc(spark: SparkSession, data: Tables) -> DataFrame:
     """How well the outlier score and each single feature rank known bots: the bar for a model."""
-    scored = anomaly.ecod_scores(_stored_labelled(spark, data_dir))
+    scored = anomaly.ecod_scores(_stored_labelled(spark, data))
     return quality.single_score_areas(scored, [SCORE, *FEATURES])
 
 
 def approx_feature_quantiles(
-    spark: SparkSession, data_dir: str, percents: Sequence[int] = (25, 50, 75, 90, 99)
+    spark: SparkSession, data: Tables, percents: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Approximate quantiles of the numeric features, for known bots and for the other sessions."""
-    labelled = labelled_sessions(Warehouse(spark, data_dir))
+    labelled = labelled_sessions(opened(spark, data))
     return sketches.class_quantiles(labelled, NUMERIC_FEATURES, percents)
 
 
-def approx_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_anomalies(spark: SparkSession, data: Tables) -> DataFrame:
     """Scores and flags from approximate distributions, without ranking all sessions."""
-    flagged = sketches.approximate_anomalies(_stored_features(spark, data_dir))
+    flagged = sketches.approximate_anomalies(_stored_features(spark, data))
     return flagged.select(
         "session_id", F.col(SCORE).alias("approx_score"), F.col(IS_ANOMALY).alias("is_anomaly")
     )
 
 
-def _stored_features(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    sessions = featured_sessions(Warehouse(spark, data_dir))
+def _stored_features(spark: SparkSession, data: Tables, *extra: str) -> DataFrame:
+    sessions = featured_sessions(opened(spark, data))
     return materialize(sessions.select("session_id", *FEATURES, *extra))
 
 
-def _stored_labelled(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    sessions = labelled_sessions(Warehouse(spark, data_dir))
+def _stored_labelled(spark: SparkSession, data: Tables, *extra: str) -> DataFrame:
+    sessions = labelled_sessions(opened(spark, data))
     return materialize(sessions.select("session_id", *FEATURES, LABEL, *extra))
 
 
-def _flagged_labelled(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    scored = anomaly.ecod_scores(_stored_labelled(spark, data_dir, *extra))
+def _flagged_labelled(spark: SparkSession, data: Tables, *extra: str) -> DataFrame:
+    scored = anomaly.ecod_scores(_stored_labelled(spark, data, *extra))
     return anomaly.flag_anomalies(materialize(scored.select(SCORE, LABEL, *extra)))

@@ -15,39 +15,39 @@ from trafficsift.operators.builtin_rules import KEYWORDS
 from trafficsift.operators.classify import VERDICT_COLUMNS, classify, classify_repeated, pack_fires
 from trafficsift.operators.plugins import installed_parsers, python_categorizer, python_detector
 from trafficsift.operators.rules import load_packs, match_rule_packs
-from trafficsift.plans.common import LOAD_DAYS, output_folder
-from trafficsift.sources.warehouse import RULES_TABLE, Warehouse
+from trafficsift.plans.common import LOAD_DAYS, Tables, opened, output_folder
+from trafficsift.sources.warehouse import RULES_TABLE
 
 
-def classify_agents(spark: SparkSession, data_dir: str, min_votes: int = 1) -> DataFrame:
+def classify_agents(spark: SparkSession, data: Tables, min_votes: int = 1) -> DataFrame:
     """Each distinct agent's verdict from the allowlist, the rule packs and the keywords."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     return classify(distinct_agents(warehouse.hits()), load_ensemble(warehouse, min_votes))
 
 
-def match_keywords(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_keywords(spark: SparkSession, data: Tables) -> DataFrame:
     """Whether the keywords alone, which need no rule table, catch each agent."""
-    agents = distinct_agents(Warehouse(spark, data_dir).hits())
+    agents = distinct_agents(opened(spark, data).hits())
     return agents.withColumn("matched", pack_fires(F.col("user_agent"), KEYWORDS))
 
 
-def match_rule_pack(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_rule_pack(spark: SparkSession, data: Tables) -> DataFrame:
     """For each agent and pack that fires on it, the rule that is responsible."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     packs = load_packs(warehouse.table(RULES_TABLE))
     return match_rule_packs(distinct_agents(warehouse.hits()), list(packs.values()))
 
 
-def classify_hits(spark: SparkSession, data_dir: str, min_votes: int = 1) -> DataFrame:
+def classify_hits(spark: SparkSession, data: Tables, min_votes: int = 1) -> DataFrame:
     """Every hit with the verdict on its agent."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     tagged = classify_repeated(warehouse.hits(), load_ensemble(warehouse, min_votes))
     return tagged.select("dataset", "hit_id", *VERDICT_COLUMNS)
 
 
-def classify_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def classify_csv(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """The verdict on each record of the exported server logs, saved as CSV and read back."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     report = classify_agent_files(
         warehouse.table("agent_csv"), load_ensemble(warehouse), output=output_folder(spark, output)
     )
@@ -55,42 +55,42 @@ def classify_csv(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def incremental_verdicts(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Tables, output: str | None = None
 ) -> DataFrame:
     """The table of verdicts and traffic after taking the hits in daily loads."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     table = VerdictTable(spark, output_folder(spark, output), load_ensemble(warehouse))
     for load, hits in split_into_loads(warehouse.hits(), LOAD_DAYS):
         table.apply(load, hits)
     return table.read()
 
 
-def custom_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_detector(spark: SparkSession, data: Tables) -> DataFrame:
     """Verdicts at two votes, with a Python voter that looks for an operator's contact details."""
 
     def gives_contact(agent: str) -> bool:
         comment = agent[agent.index("(") :]
         return "@" in comment or "+http" in comment
 
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     ensemble = load_ensemble(warehouse, min_votes=2)
     ensemble = ensemble.with_detector(python_detector("contact", gives_contact))
     return classify(distinct_agents(warehouse.hits()), ensemble)
 
 
-def custom_categorizer(spark: SparkSession, data_dir: str) -> DataFrame:
+def custom_categorizer(spark: SparkSession, data: Tables) -> DataFrame:
     """Bots labelled by a Python function: their product name, unless they pose as a browser."""
 
     def product_name(agent: str) -> str | None:
         product = agent[: agent.index("/")]
         return None if product == "Velzora" else product.lower()
 
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     ensemble = replace(load_ensemble(warehouse), categorizer=python_categorizer(product_name))
     verdicts = classify(distinct_agents(warehouse.hits()), ensemble)
     return verdicts.select("user_agent", "is_bot", "category")
 
 
-def classify_with_external_parsers(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_with_external_parsers(spark: SparkSession, data: Tables) -> DataFrame:
     """Verdicts from the keywords and whichever third-party agent parsers are installed."""
-    return classify(distinct_agents(Warehouse(spark, data_dir).hits()), installed_parsers())
+    return classify(distinct_agents(opened(spark, data).hits()), installed_parsers())

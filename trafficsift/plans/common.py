@@ -13,27 +13,32 @@ from trafficsift.operators.sessions import session_rollup
 from trafficsift.sources.scratch import materialize, scratch_path
 from trafficsift.sources.warehouse import Warehouse
 
+# A folder of tables in the default layout, or a warehouse of any other.
+Tables = str | Warehouse
+
 # The day on which queries run unless told otherwise. It is fixed so that results are repeatable.
 RUN_DATE = date(2024, 1, 31)
 
-# The site whose sessions are studied and on which the classifier is trained.
-MAIN_SITE = "shop"
-
 # The midnights at which incremental tables take a new load.
 LOAD_DAYS = (date(2024, 1, 28), date(2024, 1, 29), date(2024, 1, 30))
 
 
+def opened(spark: SparkSession, data: Tables) -> Warehouse:
+    """The warehouse that a query reads."""
+    return data if isinstance(data, Warehouse) else Warehouse(spark, data)
+
+
 def output_folder(spark: SparkSession, output: str | None) -> str:
     """The given folder, or a fresh one that lasts as long as the application."""
     return output or scratch_path(spark, "output")
 
 
-def featured_sessions(warehouse: Warehouse, dataset: str = MAIN_SITE) -> DataFrame:
-    """All sessions of a site, with their features."""
-    return session_features(session_rollup(warehouse.hits(dataset)))
+def featured_sessions(warehouse: Warehouse, dataset: str | None = None) -> DataFrame:
+    """All sessions of a site, by default the main one, with their features."""
+    return session_features(session_rollup(warehouse.hits(dataset or warehouse.main_site)))
 
 
-def labelled_sessions(warehouse: Warehouse, dataset: str = MAIN_SITE) -> DataFrame:
+def labelled_sessions(warehouse: Warehouse, dataset: str | None = None) -> DataFrame:
     """All sessions of a site, with their features and whether their agent is registered."""
     return label_sessions(featured_sessions(warehouse, dataset), warehouse.registered_keys())
 

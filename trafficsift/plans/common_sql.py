@@ -8,8 +8,17 @@ from __future__ import annotations
 
 import re
 
-from trafficsift.operators.builtin_rules import ALLOWLIST, KEYWORDS
-from trafficsift.operators.rules import RulePack
+# The keyword and allowlist patterns, stated apart from the library's so that a slip in one shows.
+_KEYWORDS = r"""
+    bot\b \bbots\b crawl spider scrap slurp fetcher archiver curl/ \bwget\b python-requests
+    python-urllib aiohttp httpx go-http-client okhttp axios node-fetch got\s*\( \bbun/ \bdeno/
+    java/\d apache-httpclient libwww-perl guzzlehttp restsharp scrapy selenium phantomjs
+    headlesschrome puppeteer playwright lighthouse pagespeed gtmetrix pingdom uptime statuscake
+    postmanruntime insomnia powershell winhttp zgrab masscan facebookexternalhit whatsapp
+    telegrambot discordbot slackbot preview validator monitoring healthcheck onetrust cookiebot
+    usercentrics trustarc osano didomi termly
+"""
+_ALLOWLIST = r"cubot abbott botim robot\s*vacuum"
 
 
 def key(agent: str) -> str:
@@ -17,16 +26,16 @@ def key(agent: str) -> str:
     return f"lower(trim({agent}, ' '))"
 
 
-def _any_rule(pack: RulePack) -> str:
+def _any_rule(pack: str) -> str:
     """A pack as one pattern. DuckDB's shorthands know only ASCII, so they are spelled out."""
-    pattern = "|".join(rule.regex_pattern for rule in pack.rules)
+    pattern = "|".join(pack.split())
     pattern = re.sub(r"(?<=\|)\\b", lambda _: r"(^|[^\pL\pN_])", pattern)
     pattern = pattern.replace(r"\b", r"($|[^\pL\pN_])")
     return pattern.replace(r"\s", r"[\s\pZ]").replace(r"\d", r"\p{Nd}")
 
 
-HAS_KEYWORD = f"regexp_matches(user_agent, '{_any_rule(KEYWORDS)}', 'i')"
-IS_ALLOWLISTED = f"regexp_matches(user_agent, '{_any_rule(ALLOWLIST)}', 'i')"
+HAS_KEYWORD = f"regexp_matches(user_agent, '{_any_rule(_KEYWORDS)}', 'i')"
+IS_ALLOWLISTED = f"regexp_matches(user_agent, '{_any_rule(_ALLOWLIST)}', 'i')"
 IS_REGISTERED = f"coalesce({key('user_agent')} IN (SELECT ua_key FROM known), false)"
 IS_RECENT = "ts >= TIMESTAMPTZ '2024-01-11 00:00:00+00'"
 IS_ON_TIME = "ts BETWEEN received_at - INTERVAL 1 HOUR AND received_at"

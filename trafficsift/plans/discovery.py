@@ -12,44 +12,42 @@ from trafficsift.jobs.schedule import DiscoverySchedule
 from trafficsift.operators import verdict_reports
 from trafficsift.operators.agents import lookback, new_agents
 from trafficsift.operators.classify import classify
-from trafficsift.plans.common import RUN_DATE, output_folder
+from trafficsift.plans.common import RUN_DATE, Tables, opened, output_folder
 from trafficsift.sources.csv_files import AUDIT
-from trafficsift.sources.registry import Registry
 from trafficsift.sources.scratch import materialize
-from trafficsift.sources.warehouse import Warehouse
 
 
-def new_user_agents(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def new_user_agents(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The recent agents of all sites that the registry does not know, one spelling each."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     return new_agents(lookback(warehouse.hits(), run_date), warehouse.registered_keys())
 
 
 def discover_bots(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Publish the recent, unregistered bots as a delta with an audit, and return the delta."""
     output = output_folder(spark, output)
-    warehouse, audit_path = Warehouse(spark, data_dir), f"{output}/audit"
+    warehouse, audit_path = opened(spark, data), f"{output}/audit"
     return run_discovery(warehouse, f"{output}/deltas", run_date, audit_path=audit_path).delta
 
 
 def discovery_audit(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The audit file of a dry run: every new agent with its votes, and nothing published."""
     output = output_folder(spark, output)
-    warehouse, audit_path = Warehouse(spark, data_dir), f"{output}/audit"
+    warehouse, audit_path = opened(spark, data), f"{output}/audit"
     run_discovery(warehouse, f"{output}/deltas", run_date, audit_path=audit_path, dry_run=True)
-    return AUDIT.read(spark, audit_path)
+    return AUDIT.read_latest(spark, audit_path)
 
 
 def discover_with_fallback(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The delta of a stricter run whose settings name a lost site and an outdated registry."""
     report = run_discovery(
-        Warehouse(spark, data_dir),
+        opened(spark, data),
         f"{output_folder(spark, output)}/deltas",
         run_date,
         days=30,
@@ -61,62 +59,62 @@ def discover_with_fallback(
 
 
 def scheduled_discovery(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The bots published by the week of daily runs, with write-back, that ends on the run date."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
-    registry = Registry.seeded(warehouse.registry(), f"{output}/registry")
+    warehouse, output = opened(spark, data), output_folder(spark, output)
+    registry = warehouse.writable_registry(f"{output}/registry")
     schedule = DiscoverySchedule(registry, load_ensemble(warehouse), output)
     schedule.catch_up(warehouse.hits(), [run_date - timedelta(days) for days in range(7)])
     return schedule.published()
 
 
 def discover_and_exclude(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """Discover, register and exclude new bots, and show the hits removed per site and day."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
-    registry = Registry.seeded(warehouse.registry(), f"{output}/registry")
+    warehouse, output = opened(spark, data), output_folder(spark, output)
+    registry = warehouse.writable_registry(f"{output}/registry")
     return close_the_loop(warehouse.hits(), registry, load_ensemble(warehouse), output, run_date)
 
 
-def discovery_summary(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def discovery_summary(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The size of a run, and whether its delta would be empty, normal or suspiciously large."""
-    return verdict_reports.discovery_summary(*_judged(spark, data_dir, run_date))
+    return verdict_reports.discovery_summary(*_judged(spark, data, run_date))
 
 
-def category_counts(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def category_counts(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The new bots per category."""
-    classified, _ = _judged(spark, data_dir, run_date)
+    classified, _ = _judged(spark, data, run_date)
     return verdict_reports.category_counts(classified)
 
 
-def voter_combinations(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def voter_combinations(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """Which sets of detectors found the new bots."""
-    classified, _ = _judged(spark, data_dir, run_date)
+    classified, _ = _judged(spark, data, run_date)
     return verdict_reports.voter_combinations(classified)
 
 
-def disputed_agents(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def disputed_agents(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """The new agents on which detectors agree least, where wrong verdicts gather."""
-    classified, n_detectors = _judged(spark, data_dir, run_date)
+    classified, n_detectors = _judged(spark, data, run_date)
     return verdict_reports.disputed_agents(materialize(classified), n_detectors)
 
 
-def sample_unflagged(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def sample_unflagged(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """A repeatable sample of the new agents that passed, to look for missed bots by eye."""
-    classified, _ = _judged(spark, data_dir, run_date)
+    classified, _ = _judged(spark, data, run_date)
     return verdict_reports.sample_unflagged(materialize(classified))
 
 
-def unflagged_families(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def unflagged_families(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """All new agents without a vote, folded into families from which to write new patterns."""
-    classified, _ = _judged(spark, data_dir, run_date)
+    classified, _ = _judged(spark, data, run_date)
     return verdict_reports.unflagged_families(classified)
 
 
-def _judged(spark: SparkSession, data_dir: str, run_date: date) -> tuple[DataFrame, int]:
+def _judged(spark: SparkSession, data: Tables, run_date: date) -> tuple[DataFrame, int]:
     """The new agents with their verdicts, and the number of detectors that voted."""
-    ensemble = load_ensemble(Warehouse(spark, data_dir))
-    agents = new_user_agents(spark, data_dir, run_date).drop("ua_key")
+    ensemble = load_ensemble(opened(spark, data))
+    agents = new_user_agents(spark, data, run_date).drop("ua_key")
     return classify(agents, ensemble), len(ensemble.detectors)

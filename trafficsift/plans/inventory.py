@@ -11,28 +11,29 @@ from pyspark.sql import functions as F
 
 from trafficsift.functions.flags import coerce_flag
 from trafficsift.operators import agents, profiling
-from trafficsift.plans.common import RUN_DATE
-from trafficsift.sources.warehouse import DATASETS, Warehouse
+from trafficsift.plans.common import RUN_DATE, Tables, opened
+from trafficsift.sources.scratch import materialize
 
 
-def scan_hits(spark: SparkSession, data_dir: str) -> DataFrame:
+def scan_hits(spark: SparkSession, data: Tables) -> DataFrame:
     """The hits of all sites in one flat schema, whatever type each gives its cart flag."""
-    return Warehouse(spark, data_dir).hits().drop("client_ip", "received_at")
+    return opened(spark, data).hits().drop("client_ip", "received_at")
 
 
 def scan_datasets(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     datasets: Sequence[str] = ("shop", " Outlet ", "MARKET", "legacy", "Shop"),
     run_date: date = RUN_DATE,
 ) -> DataFrame:
     """Which of some hand-typed dataset names can be read, and how many usable hits each has."""
-    return profiling.dataset_health(Warehouse(spark, data_dir).scan(datasets), run_date)
+    scan = opened(spark, data).needing("hit_id", "ts", "visitor_id", "user_agent").scan(datasets)
+    return scan.attempt(lambda readable: materialize(profiling.dataset_health(readable, run_date)))
 
 
-def profile_cart_flag(spark: SparkSession, data_dir: str) -> DataFrame:
+def profile_cart_flag(spark: SparkSession, data: Tables) -> DataFrame:
     """Each site's cart flag type and commonest values, and which of them count as a cart add."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
 
     def profile(dataset: str) -> DataFrame:
         path = warehouse.fields.path("cart_add")
@@ -46,18 +47,18 @@ def profile_cart_flag(spark: SparkSession, data_dir: str) -> DataFrame:
             coerce_flag(F.col("value"), values.schema["value"].dataType).alias("cart_add"),
         )
 
-    return reduce(DataFrame.unionByName, map(profile, DATASETS))
+    return reduce(DataFrame.unionByName, map(profile, warehouse.datasets))
 
 
-def distinct_agents(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+def distinct_agents(spark: SparkSession, data: Tables, run_date: date = RUN_DATE) -> DataFrame:
     """Every raw agent of the lookback, with the sites and times at which it came."""
-    return agents.agent_sightings(agents.lookback(Warehouse(spark, data_dir).hits(), run_date))
+    return agents.agent_sightings(agents.lookback(opened(spark, data).hits(), run_date))
 
 
-def canonical_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+def canonical_agents(spark: SparkSession, data: Tables) -> DataFrame:
     """One spelling per agent key over all history, with its number of spellings and hits."""
     return agents.canonical_agents(
-        agents.agent_traffic(Warehouse(spark, data_dir).hits()),
+        agents.agent_traffic(opened(spark, data).hits()),
         F.count("*").alias("n_spellings"),
         F.sum("n_hits").alias("n_hits"),
     )

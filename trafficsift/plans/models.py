@@ -16,56 +16,57 @@ from trafficsift.operators.features import FEATURES, LABEL, correct_labels
 from trafficsift.operators.learning import IS_FLAGGED, PROBABILITY, BotModel
 from trafficsift.operators.signals import EXTENDED_FEATURES
 from trafficsift.plans.common import (
-    MAIN_SITE,
     RUN_DATE,
+    Tables,
     labelled_sessions,
+    opened,
     output_folder,
     saved_main_model,
     training_sessions,
 )
 from trafficsift.sources.scratch import materialize
-from trafficsift.sources.warehouse import DATASETS, REVIEWS_TABLE, Warehouse
+from trafficsift.sources.warehouse import REVIEWS_TABLE
 
 
-def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+def stratified_split(spark: SparkSession, data: Tables) -> DataFrame:
     """A repeatable split of each class into training and test sessions, with class weights."""
-    split = _split(spark, data_dir, columns=())
+    split = _split(spark, data, columns=())
     return split.select("session_id", LABEL, "is_test", "class_weight")
 
 
-def train_pu_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def train_pu_model(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Train and save the classifier, and give every session its bot probability."""
-    split = _split(spark, data_dir)
+    split = _split(spark, data)
     model = learning.train(split)
     model.save(spark, output_folder(spark, output))
     return model.score(split).select("session_id", LABEL, "is_test", PROBABILITY)
 
 
-def feature_importance(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def feature_importance(spark: SparkSession, data: Tables, model: str | None = None) -> DataFrame:
     """The features by their share of the classifier's gain. ``model`` names a saved one to use."""
-    trained = BotModel.load(model) if model else learning.train(_split(spark, data_dir))
+    trained = BotModel.load(model) if model else learning.train(_split(spark, data))
     ranked = [(*item, rank) for rank, item in enumerate(trained.importances().items(), 1)]
     return spark.createDataFrame(ranked, "feature string, importance double, row_rank int")
 
 
-def holdout_quality(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def holdout_quality(spark: SparkSession, data: Tables, model: str | None = None) -> DataFrame:
     """How well the classifier ranks sessions that it has not seen, beside those that it has."""
-    return quality.holdout_quality(_scored(_split(spark, data_dir), model))
+    return quality.holdout_quality(_scored(_split(spark, data), model))
 
 
 def threshold_sweep(
     spark: SparkSession,
-    data_dir: str,
+    data: Tables,
     percents: Sequence[int] = range(10, 100, 10),
     model: str | None = None,
 ) -> DataFrame:
     """For each probability cutoff, the known bots recalled against the candidates to review."""
-    return quality.threshold_sweep(_scored(_split(spark, data_dir), model), percents)
+    return quality.threshold_sweep(_scored(_split(spark, data), model), percents)
 
 
-def disguised_candidates(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def disguised_candidates(spark: SparkSession, data: Tables, model: str | None = None) -> DataFrame:
     """The sessions with an unregistered agent that the classifier takes for bots."""
-    split = _split(spark, data_dir, [*FEATURES, "useragent"])
+    split = _split(spark, data, [*FEATURES, "useragent"])
     scored = _scored(materialize(anomaly.ecod_scores(split)), model)
     return learning.disguised_candidates(scored).select(
         "session_id",
@@ -80,13 +81,13 @@ def disguised_candidates(spark: SparkSession, data_dir: str, model: str | None =
     )
 
 
-def score_other_sites(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+def score_other_sites(spark: SparkSession, data: Tables, model: str | None = None) -> DataFrame:
     """The other sites' sessions, scored by the saved model of the main site."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     sites = [
         labelled_sessions(warehouse, dataset).withColumn("dataset", F.lit(dataset))
-        for dataset in DATASETS
-        if dataset != MAIN_SITE
+        for dataset in warehouse.datasets
+        if dataset != warehouse.main_site
     ]
     saved = BotModel.load(model or saved_main_model(warehouse))
     scored = saved.score(reduce(DataFrame.unionByName, sites))
@@ -94,10 +95,10 @@ def score_other_sites(spark: SparkSession, data_dir: str, model: str | None = No
 
 
 def retrain_with_reviews(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Tables, output: str | None = None
 ) -> DataFrame:
     """Train and save the classifier again, on labels that hand verdicts have corrected."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     corrected = correct_labels(labelled_sessions(warehouse), warehouse.table(REVIEWS_TABLE))
     sessions = materialize(corrected.select("session_id", "label", "label_source", *FEATURES))
     model = learning.train(learning.stratified_split(sessions, "label"), label="label")
@@ -105,27 +106,37 @@ def retrain_with_reviews(
     return model.score(sessions).drop(*FEATURES)
 
 
+def review_accuracy(spark: SparkSession, data: Tables, model: str | None = None) -> DataFrame:
+    """The review's recall and precision against hand verdicts, and what each score adds to it.
+
+    The verdicts take no part in training or in setting thresholds.
+    """
+    split = _split(spark, data, [*FEATURES, "visitor_id"])
+    scored = materialize(_scored(materialize(anomaly.ecod_scores(split)), model).drop(*FEATURES))
+    return quality.review_accuracy(scored, opened(spark, data).table(REVIEWS_TABLE))
+
+
 def behavioral_review(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, output: str | None = None
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, output: str | None = None
 ) -> DataFrame:
     """The main site's recent sessions with both scores; the flagged ones go to a review file."""
-    return run_review(Warehouse(spark, data_dir), output_folder(spark, output), run_date).sessions
+    return run_review(opened(spark, data), output_folder(spark, output), run_date).sessions
 
 
 def behavioral_review_all_sites(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Tables, output: str | None = None
 ) -> DataFrame:
     """The review over all sites and all history, with timing, path and network signals added."""
     output = output_folder(spark, output)
-    table = write_feature_table(Warehouse(spark, data_dir), f"{output}/features")
+    table = write_feature_table(opened(spark, data), f"{output}/features")
     report = review_sessions(table, f"{output}/review", model_features=EXTENDED_FEATURES)
     return report.sessions.select(
         "session_id", "visitor_id", "n_hits", LABEL, SCORE, IS_ANOMALY, PROBABILITY, IS_FLAGGED
     )
 
 
-def _split(spark: SparkSession, data_dir: str, columns: Sequence[str] = FEATURES) -> DataFrame:
-    return training_sessions(Warehouse(spark, data_dir), columns)
+def _split(spark: SparkSession, data: Tables, columns: Sequence[str] = FEATURES) -> DataFrame:
+    return training_sessions(opened(spark, data), columns)
 
 
 def _scored(split: DataFrame, model: str | None) -> DataFrame:

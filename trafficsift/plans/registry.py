@@ -5,63 +5,86 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficsift.functions.times import midnight
 from trafficsift.jobs.discovery import load_ensemble
+from trafficsift.jobs.incremental import split_into_loads
 from trafficsift.jobs.registry_upkeep import backfill_categories, merge_deltas
+from trafficsift.jobs.restatement import CleanTrafficTable
 from trafficsift.operators import registry_reports
 from trafficsift.operators.intake import delta_records, refused_lines
-from trafficsift.plans.common import output_folder
-from trafficsift.sources.registry import Registry, entry_field
-from trafficsift.sources.warehouse import Warehouse
+from trafficsift.plans.common import LOAD_DAYS, Tables, opened, output_folder
+from trafficsift.sources.registry import entry_field, registered_keys
 
 
-def registry_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_keys(spark: SparkSession, data: Tables) -> DataFrame:
     """The distinct keys by which the registry excludes traffic."""
-    return registry_reports.registry_summary(Warehouse(spark, data_dir).registry())
+    warehouse = opened(spark, data)
+    return registry_reports.registry_summary(warehouse.registry(), warehouse.fields.namespace)
 
 
-def append_registry(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def append_registry(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Merge the delta files that other sites uploaded, and return the entries that this added."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
-    registry = Registry.seeded(warehouse.registry(), f"{output}/registry")
+    warehouse, output = opened(spark, data), output_folder(spark, output)
+    registry = warehouse.writable_registry(f"{output}/registry")
     merge_deltas(warehouse.table("delta_csv"), registry, f"{output}/quarantine")
     return registry.additions().drop("bot_flag")
 
 
-def delta_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def delta_quarantine(spark: SparkSession, data: Tables) -> DataFrame:
     """The uploaded delta lines that a merge would refuse and why, to send back to their site."""
-    return refused_lines(delta_records(Warehouse(spark, data_dir).table("delta_csv")))
+    return refused_lines(delta_records(opened(spark, data).table("delta_csv")))
 
 
-def registry_recheck(spark: SparkSession, data_dir: str) -> DataFrame:
+def registry_recheck(spark: SparkSession, data: Tables) -> DataFrame:
     """Whether today's rules still flag each registered key, and how many hits it excludes."""
-    warehouse = Warehouse(spark, data_dir)
-    ensemble = load_ensemble(warehouse)
-    return registry_reports.recheck(warehouse.registry(), warehouse.hits(), ensemble)
+    warehouse = opened(spark, data)
+    ensemble, namespace = load_ensemble(warehouse), warehouse.fields.namespace
+    return registry_reports.recheck(warehouse.registry(), warehouse.hits(), ensemble, namespace)
 
 
 def registry_category_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Tables, output: str | None = None
 ) -> DataFrame:
     """The registry after filling in the categories of old entries, and which ones changed."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     original = warehouse.registry()
-    registry = Registry.seeded(original, f"{output_folder(spark, output)}/registry")
+    registry = warehouse.writable_registry(f"{output_folder(spark, output)}/registry")
     backfill_categories(registry, load_ensemble(warehouse))
-    category = entry_field("category")
+    category = entry_field("category", registry.namespace)
     before = original.select("entry_id", category.alias("old_category")).distinct()
     return (
         registry.entries()
         .join(before, "entry_id")
         .select(
             "entry_id",
-            entry_field("user_agent"),
+            entry_field("user_agent", registry.namespace),
             category,
             (~category.eqNullSafe(F.col("old_category"))).alias("was_filled"),
         )
     )
 
 
-def registration_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def registration_lag(spark: SparkSession, data: Tables) -> DataFrame:
     """How long each bot reached reports before it was registered."""
-    warehouse = Warehouse(spark, data_dir)
-    return registry_reports.registration_lag(warehouse.registry(), warehouse.hits())
+    warehouse = opened(spark, data)
+    entries, namespace = warehouse.registry(), warehouse.fields.namespace
+    return registry_reports.registration_lag(entries, warehouse.hits(), namespace)
+
+
+def restate_clean_traffic(
+    spark: SparkSession, data: Tables, output: str | None = None
+) -> DataFrame:
+    """How the reporting table changes over daily loads, each under the registry of its day.
+
+    The last load knows all entries, but withdraws the keys that today's rules do not confirm.
+    """
+    warehouse = opened(spark, data)
+    entries, namespace = warehouse.registry(), warehouse.fields.namespace
+    written = F.col("registered_at")
+    so_far = (entries.where(written.isNull() | (written < midnight(day))) for day in LOAD_DAYS)
+    known = [registered_keys(rows, namespace) for rows in so_far]
+    known.append(registry_reports.confirmed_keys(entries, load_ensemble(warehouse), namespace))
+    table = CleanTrafficTable(spark, output_folder(spark, output))
+    for (load, hits), keys in zip(split_into_loads(warehouse.hits(), LOAD_DAYS), known):
+        table.apply(load, hits, keys)
+    return table.history()

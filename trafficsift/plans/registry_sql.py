@@ -1,6 +1,14 @@
 """What the queries in :mod:`trafficsift.plans.registry` return, as DuckDB SQL."""
 
-from trafficsift.plans.common_sql import HITS, IS_REGISTERED, KNOWN, csv_records, key, verdicts
+from trafficsift.plans.common_sql import (
+    HITS,
+    IS_REGISTERED,
+    KNOWN,
+    LOAD_NUMBER,
+    csv_records,
+    key,
+    verdicts,
+)
 
 REGISTRY_KEYS = f"""
 WITH {KNOWN}
@@ -62,3 +70,25 @@ SELECT ua_key, registered_at, count(*) AS n_leaked_hits, min(received_at) AS fir
 FROM dated JOIN hits ON {key("user_agent")} = ua_key AND received_at < registered_at
 GROUP BY ua_key, registered_at
 """
+
+RESTATE_CLEAN_TRAFFIC = f"""
+WITH {HITS}, {KNOWN},
+agents AS (SELECT ua_key, min(user_agent) AS user_agent FROM entries WHERE ua_key <> '' GROUP BY 1),
+{verdicts()},
+barred AS (
+    SELECT ua_key, list(load_no) AS loads
+    FROM (SELECT ua_key, load_no FROM entries, (VALUES (1), (2), (3)) AS loads (load_no)
+          WHERE ua_key <> '' AND coalesce(registered_at < DATE '2024-01-27' + load_no, true)
+          UNION SELECT ua_key, 4 FROM verdicts WHERE is_bot)
+    GROUP BY ua_key),
+states AS (
+    SELECT load_no, dataset, received_at::DATE AS received_day, {LOAD_NUMBER} < load_no AS is_old,
+           NOT coalesce(list_contains(loads, load_no), false) AS is_kept,
+           NOT coalesce(list_contains(loads, load_no - 1), false) AS was_kept
+    FROM hits LEFT JOIN barred ON {key("user_agent")} = ua_key
+    JOIN (VALUES (1), (2), (3), (4)) AS numbers (load_no) ON {LOAD_NUMBER} <= load_no)
+SELECT load_no, dataset, received_day, count(*) FILTER (is_kept) AS n_clean_hits,
+       count(*) FILTER (is_old AND was_kept AND NOT is_kept) AS n_removed,
+       count(*) FILTER (is_old AND is_kept AND NOT was_kept) AS n_restored
+FROM states GROUP BY ALL
+"""

@@ -11,62 +11,62 @@ from trafficsift.operators.agents import agent_traffic, mark_registered
 from trafficsift.operators.classify import classify
 from trafficsift.operators.intake import as_rules, pattern_records
 from trafficsift.operators.rules import RulePack, load_packs
-from trafficsift.plans.common import output_folder
-from trafficsift.sources.warehouse import RULES_TABLE, Warehouse
+from trafficsift.plans.common import Tables, opened, output_folder
+from trafficsift.sources.warehouse import RULES_TABLE
 
 # The table with the lines of the next release of a pack, and which pack that is.
 _RELEASE_TABLE = "pattern_csv"
 _RELEASED_PACK = "crawlers"
 
 
-def read_rules(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def read_rules(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Import the next release of the crawlers pack, and say of each line whether it was usable."""
-    lines = Warehouse(spark, data_dir).table(_RELEASE_TABLE)
+    lines = opened(spark, data).table(_RELEASE_TABLE)
     records = import_pattern_file(lines, _RELEASED_PACK, output_folder(spark, output))
-    return records.drop("line_text")
+    return records.drop("line_text", "category")
 
 
-def rule_upgrade_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_upgrade_impact(spark: SparkSession, data: Tables) -> DataFrame:
     """The agents whose votes would change if the usable part of that release were adopted."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     usable = as_rules(pattern_records(warehouse.table(_RELEASE_TABLE)), _RELEASED_PACK)
     release = load_packs(usable).get(_RELEASED_PACK, RulePack(_RELEASED_PACK))
     traffic = agent_traffic(warehouse.hits())
     return rule_reports.upgrade_impact(traffic, load_ensemble(warehouse), release)
 
 
-def rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_usage(spark: SparkSession, data: Tables) -> DataFrame:
     """What each rule matches in real traffic, to find the dead, redundant and too broad."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     return rule_reports.rule_usage(agent_traffic(warehouse.hits()), warehouse.table(RULES_TABLE))
 
 
-def fallback_rule_cover(spark: SparkSession, data_dir: str) -> DataFrame:
+def fallback_rule_cover(spark: SparkSession, data: Tables) -> DataFrame:
     """The ten rules that would best complete the keywords."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     traffic = agent_traffic(warehouse.hits())
     return rule_reports.keyword_gap_cover(traffic, warehouse.table(RULES_TABLE))
 
 
-def allowlist_overrides(spark: SparkSession, data_dir: str) -> DataFrame:
+def allowlist_overrides(spark: SparkSession, data: Tables) -> DataFrame:
     """Whom the allowlist rescues from which votes, and whether the registry still bars them."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     traffic = agent_traffic(warehouse.hits())
     rescued = rule_reports.allowlist_overrides(traffic, load_ensemble(warehouse))
     return mark_registered(rescued, warehouse.registered_keys()).drop("ua_key")
 
 
-def vote_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+def vote_threshold_sweep(spark: SparkSession, data: Tables) -> DataFrame:
     """How many agents and hits each vote threshold would flag."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     ensemble = load_ensemble(warehouse)
     traffic = mark_registered(agent_traffic(warehouse.hits()), warehouse.registered_keys())
     return verdict_reports.vote_threshold_sweep(classify(traffic, ensemble), len(ensemble.names))
 
 
-def detector_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+def detector_ablation(spark: SparkSession, data: Tables) -> DataFrame:
     """The bots and hits that would go unnoticed without each detector."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     ensemble = load_ensemble(warehouse)
     classified = classify(agent_traffic(warehouse.hits()), ensemble)
     return verdict_reports.detector_ablation(classified, ensemble.names)

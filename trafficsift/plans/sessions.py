@@ -13,108 +13,110 @@ from trafficsift.operators import distributions, features, sessions, signals
 from trafficsift.operators.features import FEATURES, LABEL, NUMERIC_FEATURES
 from trafficsift.plans.common import (
     LOAD_DAYS,
-    MAIN_SITE,
+    Tables,
     featured_sessions,
     labelled_sessions,
+    opened,
     output_folder,
 )
 from trafficsift.sources.scratch import materialize
-from trafficsift.sources.warehouse import DATASETS, Warehouse
 
 
-def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessionize(spark: SparkSession, data: Tables) -> DataFrame:
     """Every identified hit with its session and the gap to the visitor's previous hit."""
-    hits = _main_hits(spark, data_dir).select("hit_id", "visitor_id", "ts")
+    hits = _main_hits(spark, data).select("hit_id", "visitor_id", "ts")
     return sessions.sessionize(hits).select(*hits.columns, "gap_seconds", "session_id")
 
 
-def session_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_rollup(spark: SparkSession, data: Tables) -> DataFrame:
     """One summary row per session."""
-    return sessions.session_rollup(_main_hits(spark, data_dir))
+    return sessions.session_rollup(_main_hits(spark, data))
 
 
-def session_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def session_features(spark: SparkSession, data: Tables) -> DataFrame:
     """The eight features that the outlier score and the classifier read."""
-    return featured_sessions(Warehouse(spark, data_dir)).select("session_id", *FEATURES)
+    return featured_sessions(opened(spark, data)).select("session_id", *FEATURES)
 
 
-def label_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def label_sessions(spark: SparkSession, data: Tables) -> DataFrame:
     """Which sessions have a registered agent, and so are the positives to learn from."""
-    return labelled_sessions(Warehouse(spark, data_dir)).select("session_id", "ua_key", LABEL)
+    return labelled_sessions(opened(spark, data)).select("session_id", "ua_key", LABEL)
 
 
-def suspicious_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def suspicious_sessions(spark: SparkSession, data: Tables) -> DataFrame:
     """The sessions whose length is implausible, as a check before features are built on them."""
-    return features.suspicious_sessions(session_rollup(spark, data_dir)).select(
+    return features.suspicious_sessions(session_rollup(spark, data)).select(
         "session_id", "visitor_id", "session_start", "n_hits", "duration_seconds"
     )
 
 
-def describe_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def describe_sessions(spark: SparkSession, data: Tables) -> DataFrame:
     """Exact summary statistics of the numeric session columns."""
     columns = [*NUMERIC_FEATURES, "n_clicks", "n_cart_adds"]
-    numbers = materialize(featured_sessions(Warehouse(spark, data_dir)).select(*columns))
+    numbers = materialize(featured_sessions(opened(spark, data)).select(*columns))
     return distributions.describe(numbers, columns).withColumnRenamed("n_rows", "n_sessions")
 
 
-def sessions_all_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+def sessions_all_sites(spark: SparkSession, data: Tables) -> DataFrame:
     """Sessions that follow a visitor from site to site, with the number of sites in each."""
-    n_datasets = sum(F.max((F.col("dataset") == name).cast("int")) for name in DATASETS)
-    return sessions.session_rollup(Warehouse(spark, data_dir).hits(), n_datasets=n_datasets)
+    warehouse = opened(spark, data)
+    n_datasets = sum(F.max((F.col("dataset") == name).cast("int")) for name in warehouse.datasets)
+    return sessions.session_rollup(warehouse.hits(), n_datasets=n_datasets)
 
 
 def session_gap_sweep(
-    spark: SparkSession, data_dir: str, gaps: Sequence[int] = (300, 900, 1800, 3600, 7200)
+    spark: SparkSession, data: Tables, gaps: Sequence[int] = (300, 900, 1800, 3600, 7200)
 ) -> DataFrame:
     """Session counts under several timeouts, to match the one that reporting uses."""
-    return sessions.session_gap_sweep(_main_hits(spark, data_dir), gaps)
+    return sessions.session_gap_sweep(_main_hits(spark, data), gaps)
 
 
 def incremental_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None
+    spark: SparkSession, data: Tables, output: str | None = None
 ) -> DataFrame:
     """The session table after taking the hits in daily loads, late ones included."""
     table = SessionTable(spark, output_folder(spark, output))
-    for load, hits in split_into_loads(_main_hits(spark, data_dir), LOAD_DAYS):
+    for load, hits in split_into_loads(_main_hits(spark, data), LOAD_DAYS):
         table.apply(load, hits)
     return table.read()
 
 
-def mixed_agent_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def mixed_agent_sessions(spark: SparkSession, data: Tables) -> DataFrame:
     """The sessions that switch agents, in which one label can hide a registered bot."""
-    warehouse = Warehouse(spark, data_dir)
-    return signals.mixed_agent_sessions(warehouse.hits(MAIN_SITE), warehouse.registered_keys())
+    warehouse = opened(spark, data)
+    return signals.mixed_agent_sessions(warehouse.hits(warehouse.main_site), warehouse.registered_keys())
 
 
-def path_entropy(spark: SparkSession, data_dir: str) -> DataFrame:
+def path_entropy(spark: SparkSession, data: Tables) -> DataFrame:
     """How varied each session's pages are, as they stand and with numbered pages folded."""
-    return _measured(spark, data_dir, signals.path_entropies)
+    return _measured(spark, data, signals.path_entropies)
 
 
-def inter_hit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def inter_hit_stats(spark: SparkSession, data: Tables) -> DataFrame:
     """How regular the timing within each session is."""
-    return _measured(spark, data_dir, signals.gap_statistics)
+    return _measured(spark, data, signals.gap_statistics)
 
 
-def peak_hit_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def peak_hit_rate(spark: SparkSession, data: Tables) -> DataFrame:
     """Each session's most hits in any second and in any minute."""
-    return _measured(spark, data_dir, signals.peak_rates)
+    return _measured(spark, data, signals.peak_rates)
 
 
-def sequential_walks(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequential_walks(spark: SparkSession, data: Tables) -> DataFrame:
     """How far each session steps through product numbers in order, as scrapers do."""
-    return _measured(spark, data_dir, signals.product_walks)
+    return _measured(spark, data, signals.product_walks)
 
 
-def extended_features(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def extended_features(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """The training table for all sites: twelve features and the label, stored for the models."""
-    table = write_feature_table(Warehouse(spark, data_dir), output_folder(spark, output))
+    table = write_feature_table(opened(spark, data), output_folder(spark, output))
     return table.select("session_id", *signals.EXTENDED_FEATURES, LABEL)
 
 
-def _main_hits(spark: SparkSession, data_dir: str) -> DataFrame:
-    return Warehouse(spark, data_dir).hits(MAIN_SITE)
+def _main_hits(spark: SparkSession, data: Tables) -> DataFrame:
+    warehouse = opened(spark, data)
+    return warehouse.hits(warehouse.main_site)
 
 
-def _measured(spark: SparkSession, data_dir: str, measure: sessions.Measure) -> DataFrame:
-    return sessions.per_session(_main_hits(spark, data_dir), measure).drop("visitor_id")
+def _measured(spark: SparkSession, data: Tables, measure: sessions.Measure) -> DataFrame:
+    return sessions.per_session(_main_hits(spark, data), measure).drop("visitor_id")

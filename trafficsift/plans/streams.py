@@ -8,62 +8,62 @@ from trafficsift.jobs.discovery import load_ensemble
 from trafficsift.operators.classify import VERDICT_COLUMNS
 from trafficsift.operators.features import LABEL
 from trafficsift.operators.learning import PROBABILITY, BotModel
-from trafficsift.plans.common import MAIN_SITE, output_folder, saved_main_model
-from trafficsift.sources.registry import Registry
-from trafficsift.sources.warehouse import Warehouse
+from trafficsift.plans.common import Tables, opened, output_folder, saved_main_model
 from trafficsift.streaming import agents, bursts, sessions
 from trafficsift.streaming.backfill import backfill
 from trafficsift.streaming.runner import hit_stream
 
 
-def stream_classify(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_classify(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """The arriving hits of all sites with their verdicts, less those of registered bots."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
+    warehouse, output = opened(spark, data), output_folder(spark, output)
     ensemble, known = load_ensemble(warehouse), warehouse.registered_keys()
     agents.start_tagging(hit_stream(warehouse), ensemble, output, known).awaitTermination()
     return agents.tagged_hits(spark, output).select("dataset", "hit_id", *VERDICT_COLUMNS)
 
 
-def stream_discover(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_discover(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """The bots that are added to a copy of the registry as their hits arrive."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
-    registry = Registry.seeded(warehouse.registry(), f"{output}/registry")
+    warehouse, output = opened(spark, data), output_folder(spark, output)
+    registry = warehouse.writable_registry(f"{output}/registry")
     ensemble = load_ensemble(warehouse)
     agents.start_discovery(hit_stream(warehouse), ensemble, registry, output).awaitTermination()
     return registry.additions().drop("registered_at")
 
 
-def stream_bot_rate(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_bot_rate(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """The main site's live table of hits, bots and AI agents per hour."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
-    hits = hit_stream(warehouse, MAIN_SITE)
+    warehouse, output = opened(spark, data), output_folder(spark, output)
+    hits = hit_stream(warehouse, warehouse.main_site)
     agents.start_hourly_rates(hits, load_ensemble(warehouse), output).awaitTermination()
     return agents.hourly_rates(spark, output)
 
 
-def stream_sessions(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_sessions(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """The main site's sessions with their features, each emitted when it closes."""
-    hits, output = Warehouse(spark, data_dir).hits(MAIN_SITE), output_folder(spark, output)
+    warehouse, output = opened(spark, data), output_folder(spark, output)
+    hits = warehouse.hits(warehouse.main_site).drop("client_ip")
     backfill(hits, lambda stream: sessions.start_sessions(stream, output), output)
     return sessions.closed_sessions(spark, output)
 
 
 def stream_score_sessions(
-    spark: SparkSession, data_dir: str, model: str | None = None, output: str | None = None
+    spark: SparkSession, data: Tables, model: str | None = None, output: str | None = None
 ) -> DataFrame:
-    """The outlet's sessions, scored by the main site's saved model as they close."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
+    """The second site's sessions, scored by the main site's saved model as they close."""
+    warehouse, output = opened(spark, data), output_folder(spark, output)
     saved, known = BotModel.load(model or saved_main_model(warehouse)), warehouse.registered_keys()
-    hits = warehouse.hits("outlet")
+    hits = warehouse.hits(warehouse.datasets[:2][-1]).drop("client_ip")
     backfill(hits, lambda stream: sessions.start_scoring(stream, saved, known, output), output)
     return sessions.scored_sessions(spark, output).select(
         "visitor_id", "session_start", "n_hits", LABEL, PROBABILITY, "is_candidate"
     )
 
 
-def stream_burst_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def stream_burst_alerts(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """The minutes in which an unregistered visitor of the main site outpaced any person."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
-    hits, known = warehouse.hits(MAIN_SITE), warehouse.registered_keys()
+    warehouse, output = opened(spark, data), output_folder(spark, output)
+    hits = warehouse.hits(warehouse.main_site).select(*bursts.HIT_COLUMNS)
+    known = warehouse.registered_keys()
     backfill(hits, lambda stream: bursts.start_burst_alerts(stream, known, output), output)
     return bursts.burst_alerts(spark, output)

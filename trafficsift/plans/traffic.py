@@ -9,68 +9,68 @@ from pyspark.sql import DataFrame, SparkSession
 from trafficsift.jobs.discovery import load_ensemble
 from trafficsift.jobs.exclusion import write_clean_traffic
 from trafficsift.operators import network, sketches, traffic
-from trafficsift.plans.common import MAIN_SITE, RUN_DATE, output_folder
-from trafficsift.sources.warehouse import NETWORKS_TABLE, REVIEWS_TABLE, Warehouse
+from trafficsift.plans.common import RUN_DATE, Tables, opened, output_folder
+from trafficsift.sources.warehouse import NETWORKS_TABLE, REVIEWS_TABLE
 
 
-def exclude_bot_traffic(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def exclude_bot_traffic(spark: SparkSession, data: Tables, output: str | None = None) -> DataFrame:
     """Write the hits that reports should use, without registered bots, and read them back."""
-    warehouse, output = Warehouse(spark, data_dir), output_folder(spark, output)
+    warehouse, output = opened(spark, data), output_folder(spark, output)
     clean = write_clean_traffic(warehouse.hits(), warehouse.registered_keys(), output)
     return clean.select("dataset", "hit_id", "ts", "visitor_id", "user_agent")
 
 
-def bot_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def bot_rate(spark: SparkSession, data: Tables) -> DataFrame:
     """The share of each site's daily hits that comes from declared bots."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     known = warehouse.registered_keys()
     return traffic.daily_bot_rate(warehouse.hits(), known, load_ensemble(warehouse))
 
 
-def reporting_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def reporting_impact(spark: SparkSession, data: Tables) -> DataFrame:
     """The main site's daily metrics before and after removing registered, then reviewed, bots."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     return traffic.reporting_impact(
-        warehouse.hits(MAIN_SITE), warehouse.registered_keys(), warehouse.table(REVIEWS_TABLE)
+        warehouse.hits(warehouse.main_site), warehouse.registered_keys(), warehouse.table(REVIEWS_TABLE)
     )
 
 
-def ai_crawler_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def ai_crawler_pages(spark: SparkSession, data: Tables) -> DataFrame:
     """The pages that training crawlers, assistants and AI search crawlers each fetch most."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     return traffic.crawler_pages(warehouse.hits(), load_ensemble(warehouse))
 
 
-def enrich_network(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_network(spark: SparkSession, data: Tables) -> DataFrame:
     """Every hit with the network of its address, and whether that is a datacenter."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     located = network.enrich_network(warehouse.hits(), warehouse.table(NETWORKS_TABLE))
     return located.select("dataset", "hit_id", "client_ip", "asn", "is_datacenter")
 
 
-def network_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+def network_traffic(spark: SparkSession, data: Tables) -> DataFrame:
     """Traffic per network, and how much hosted traffic the registry does not explain."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     ranges = warehouse.table(NETWORKS_TABLE)
     return network.network_traffic(warehouse.hits(), ranges, warehouse.registered_keys())
 
 
-def visitor_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitor_clusters(spark: SparkSession, data: Tables) -> DataFrame:
     """Visitor ids linked by datacenter addresses, so a bot that changes its id is one case."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     return network.visitor_clusters(warehouse.hits(), warehouse.table(NETWORKS_TABLE))
 
 
 def approx_lookback_reach(
-    spark: SparkSession, data_dir: str, run_date: date = RUN_DATE, n_runs: int = 30
+    spark: SparkSession, data: Tables, run_date: date = RUN_DATE, n_runs: int = 30
 ) -> DataFrame:
     """About how many visitors, agents and unregistered agents each recent run's lookback held."""
-    warehouse, first_run = Warehouse(spark, data_dir), run_date - timedelta(n_runs - 1)
+    warehouse, first_run = opened(spark, data), run_date - timedelta(n_runs - 1)
     known = warehouse.registered_keys()
     return sketches.lookback_reach(warehouse.hits(), known, first_run, run_date)
 
 
-def approx_heavy_agents(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_heavy_agents(spark: SparkSession, data: Tables) -> DataFrame:
     """The agents with about a thousandth of all hits or more, and whether they are registered."""
-    warehouse = Warehouse(spark, data_dir)
+    warehouse = opened(spark, data)
     return sketches.heavy_agents(warehouse.hits(), warehouse.registered_keys())

@@ -125,7 +125,7 @@ def _index(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFram
     members = sets.select("*", F.posexplode("prefix").alias("position", "bucket"))
     n_rest = (F.size("shared") - F.col("position")).cast("long").alias("n_rest")
     members = members.select("bucket", "node", "first_id", "n_shingles", "typicality", n_rest)
-    return sets, shared_buckets(members, F.col("typicality"))
+    return sets, shared_buckets(members, F.floor(F.col("typicality") * 1000))
 
 
 def _shingle_sets(block: pa.Table, n_words: int) -> tuple[np.ndarray, np.ndarray]:

@@ -22,10 +22,14 @@ _TILE_MEMBERS = 256
 def shared_buckets(members: DataFrame, preference: Column) -> DataFrame:
     """Store the rows ``bucket, node`` whose bucket has others, with ``pivot`` and ``n_members``.
 
-    The pivot is the member with the highest ``preference``, ideally the most typical one.
+    The pivot is the member with the highest ``preference``, ideally the most typical one. That is
+    a whole number, of which up to a million counts. A hash breaks ties, so a task that is run again
+    picks the same pivot.
     """
+    merit = F.shiftleft(F.least(preference, F.lit(1 << 20)).cast("long"), 42)
+    merit += F.shiftrightunsigned(F.xxhash64("node"), 22)
     buckets = members.groupBy("bucket").agg(
-        F.max_by("node", preference).alias("pivot"), F.count("*").alias("n_members")
+        F.max_by("node", merit).alias("pivot"), F.count("*").alias("n_members")
     )
     shared = buckets.where(F.col("n_members") > 1)
     return materialize(lookup(members, shared, "bucket", how="inner"))

@@ -87,3 +87,8 @@ def test_odd_rows_are_all_taken_but_for_those_without_words(spark):
     sizes = [(i, len(words_of(text))) for i, text in ODD_DOCS]
     expected = ordered((i, size, [None, None] if size else []) for i, size in sizes)
     assert results(mixture.documents, "doc_id", "size", "copies") == expected
+
+
+def test_too_many_patterns_are_refused(spark):
+    with pytest.raises(ValueError, match="coarser"):
+        mix_sources(documents(spark, ODD_DOCS), {}, F.array("doc_id"), max_patterns=3)

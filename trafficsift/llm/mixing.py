@@ -58,13 +58,15 @@ def mix_sources(
     share: float = 1.0,
     max_repeats: int = 3,
     seed: int = 0,
+    max_patterns: int = 100_000,
 ) -> Mixture:
     """Take whole documents until each source has its weight's part of ``share`` of all tokens.
 
     ``sources`` is the array of a document's sources, by default just ``source``, and ``size`` its
     tokens, by default its words. ``weights`` may be a function of the sorted sources. A share is
     met to within half a document at either end, and no document is taken more than ``max_repeats``
-    times. Only a row per pattern is collected.
+    times. The flow is solved on a row per pattern, which is also all that is broadcast; more
+    than ``max_patterns`` are an error.
 
     Null is a source like any other and sorts last. Documents without tokens, sources or a weight
     are never taken. Repeated rows all count, and are taken or left together.
@@ -78,7 +80,9 @@ def mix_sources(
 
     with workspace(spark):
         ledger = materialize(docs.select(pattern, draw, size).toDF("key", "draw", "size"))
-        totals = dict(ledger.groupBy("key").sum("size").collect())
+        totals = dict(ledger.groupBy("key").sum("size").head(max_patterns + 1))
+        if len(totals) > max_patterns:
+            raise ValueError(f"Documents have over {max_patterns} sets of sources; use coarser ones")
         patterns = {key: tuple(json.loads(key)) for key in sorted(totals)}
         supply = {patterns[key]: totals[key] for key in patterns}
         sizes = _source_sizes(supply)

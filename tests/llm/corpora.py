@@ -64,7 +64,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def prose(draw: random.Random, n_words: int) -> list[str]:
-    return ["".join(draw.choices("abcdefghijklmnopé", k=draw.randint(2, 9))) for _ in range(n_words)]
+    letters = "abcdefghijklmnopé"
+    return ["".join(draw.choices(letters, k=draw.randint(2, 9))) for _ in range(n_words)]
 
 
 def edited(draw: random.Random, words: Sequence[str], n_edits: int) -> list[str]:

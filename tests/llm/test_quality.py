@@ -49,7 +49,13 @@ def test_updates_follow_the_regularised_leader(spark):
 
 def test_shards_learn_from_a_bounded_sample_and_whole_texts_count(spark):
     draw = random.Random(6)
-    good, junk = (lambda n: " ".join(prose(draw, n))), (lambda n: "!! ".join(prose(draw, n)).upper())
+
+    def good(n_words):
+        return " ".join(prose(draw, n_words))
+
+    def junk(n_words):
+        return "!! ".join(prose(draw, n_words)).upper()
+
     docs = [(i, (good if i % 3 else junk)(50)) for i in range(400)]
     labels = frame(spark, [(i, int(i % 3 > 0)) for i in range(400)], LABELS)
     training = Training(max_examples=300, shard_bytes=30_000)

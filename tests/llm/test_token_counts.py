@@ -18,7 +18,7 @@ def ranks():
 
 @pytest.fixture(scope="module")
 def encoding(ranks):
-    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
 def brute_force(encoding, text, sections, rule):

@@ -61,7 +61,8 @@ class Lattice:
         self._from = starts + self._words
         self._to = self._from + lengths[order]
         self._weights = log_probabilities[self._pieces]
-        self._first, self._last = (ends + np.arange(len(words)) for ends in (bounds[:-1], bounds[1:]))
+        self._first = bounds[:-1] + np.arange(len(words))
+        self._last = self._first + np.diff(bounds)
         self._n_states, self._n_pieces = len(data) + len(words), len(log_probabilities)
 
     def log_marginals(self) -> np.ndarray:

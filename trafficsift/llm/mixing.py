@@ -82,7 +82,7 @@ def mix_sources(
         ledger = materialize(docs.select(pattern, draw, size).toDF("key", "draw", "size"))
         totals = dict(ledger.groupBy("key").sum("size").head(max_patterns + 1))
         if len(totals) > max_patterns:
-            raise ValueError(f"Documents have over {max_patterns} sets of sources; use coarser ones")
+            raise ValueError(f"There are over {max_patterns} sets of sources; use coarser ones")
         patterns = {key: tuple(json.loads(key)) for key in sorted(totals)}
         supply = {patterns[key]: totals[key] for key in patterns}
         sizes = _source_sizes(supply)

@@ -175,7 +175,8 @@ def _summed_updates(
     updates = shards.applyInArrow(learn, "feature long, z double, n double")
     # Decimals add up to the same in any order.
     sums = [F.sum(F.col(name).cast("decimal(18, 10)")).cast("double") for name in "zn"]
-    features, *moved = (c.to_numpy() for c in updates.groupBy("feature").agg(*sums).toArrow().columns)
+    totals = updates.groupBy("feature").agg(*sums).toArrow()
+    features, *moved = (column.to_numpy() for column in totals.columns)
     summed = np.zeros_like(state)
     summed[:, features] = moved
     return summed

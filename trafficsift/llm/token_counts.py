@@ -35,7 +35,7 @@ SENTENCE_END = r"[.!?\n](?:(?<=\n)\s*|\s+)"
 RULES = ("most", "first", "last")
 
 _TEXT_BYTES = 256 << 10
-_SECTIONS = "array<struct<name: string, start: long, end: long>>"
+_SECTION = "struct<name: string, start: long, end: long>"
 _COUNTS = (
     "n_tokens long, n_crossing long, n_outside long, "
     "sections array<struct<name: string, start: long, end: long, n_tokens: long>>"
@@ -76,7 +76,7 @@ def count_tokens(
                 yield _attribute(encoder, texts, _split(texts, ending) if ending else own, rule)
 
     name = unused_name(docs, "counts")
-    given = F.coalesce((F.lit(None) if ending else sections).cast(_SECTIONS), F.array())
+    given = F.coalesce((F.lit(None) if ending else sections).cast(f"array<{_SECTION}>"), F.array())
     counted = docs.withColumn(name, count(F.make_valid_utf8(document_text()), given))
     fields = counted.schema[name].dataType.names
     return counted.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
@@ -88,9 +88,9 @@ def join_fields(fields: Sequence[str], separator: str = "\n") -> tuple[Column, C
     sections, start = [], F.lit(0)
     for field, value in zip(fields, values):
         end = start + F.length(value)
-        sections.append(F.struct(F.lit(field).alias("name"), start.alias("start"), end.alias("end")))
+        sections.append(F.struct(F.lit(field), start, end))
         start = end + len(separator)
-    return F.concat_ws(separator, *values), F.array(*sections)
+    return F.concat_ws(separator, *values), F.array(*(s.cast(_SECTION) for s in sections))
 
 
 class _SpanEncoder:

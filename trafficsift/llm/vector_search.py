@@ -88,7 +88,8 @@ def search(
 
 def _quantised(vectors: DataFrame, scale: float) -> DataFrame:
     def level(x: Column) -> Column:
-        return F.floor(F.greatest(F.least(x * scale, F.lit(_LARGEST_LEVEL)), F.lit(-_LARGEST_LEVEL)))
+        largest = F.lit(_LARGEST_LEVEL)
+        return F.floor(F.greatest(F.least(x * scale, largest), -largest))
 
     vector = F.col("embedding").cast("array<double>")
     is_finite = F.forall(vector, lambda x: F.abs(x) < math.inf)

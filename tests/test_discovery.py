@@ -69,7 +69,8 @@ def test_every_category_is_reported_and_stored(spark, tmp_path):
     agents = agents_frame(spark, [f"tool{n}" for n in range(150)])
     report = discover(agents, keys_frame(spark), Ensemble((catalog,)), str(tmp_path))
     stored = spark.read.parquet(f"{report.delta_path}/{CATEGORIES}")
-    assert rows(report.categories) == rows(stored) == [(f"kind {n:03}", 1, n + 1) for n in range(150)]
+    expected = [(f"kind {n:03}", 1, n + 1) for n in range(150)]
+    assert rows(report.categories) == rows(stored) == expected
 
 
 def test_a_dataset_that_fails_while_it_is_read_is_skipped_whole(spark, tmp_path):

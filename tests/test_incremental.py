@@ -74,7 +74,8 @@ def test_a_load_writes_only_its_own_agents(spark, tmp_path):
     table.compact()
     table.apply(2, hits_frame(spark, [hit(user_agent="bot 7")]))
     assert spark.read.parquet(f"{tmp_path}/loads/version=2/agents").count() == 1
-    assert rows(table.read(), "n_hits", "is_bot", "first_load") == [(1, True, 1)] * 49 + [(2, True, 1)]
+    stored = rows(table.read(), "n_hits", "is_bot", "first_load")
+    assert stored == [(1, True, 1)] * 49 + [(2, True, 1)]
 
 
 def test_late_hits_on_every_day_involve_only_their_visitors(spark, tmp_path, monkeypatch):
@@ -101,6 +102,7 @@ def test_clean_traffic_follows_the_registry_and_rewrites_only_changed_days(spark
         table.apply(load, hits_frame(spark, hits), known)
         loaded += hits
         assert rows(table.read()) == rows(exclude_registered(hits_frame(spark, loaded), known))
-    assert [len(list(tmp_path.glob(f"loads/version={n}/hits/rec*"))) for n in (1, 2, 3)] == [4, 2, 1]
+    written = [list(tmp_path.glob(f"loads/version={n}/hits/received_day=*")) for n in (1, 2, 3)]
+    assert list(map(len, written)) == [4, 2, 1]
     totals = table.history().groupBy("load_no").sum("n_clean_hits", "n_removed", "n_restored")
     assert rows(totals) == [(1, 6, 0, 0), (2, 3, 4, 0), (3, 5, 0, 2)]

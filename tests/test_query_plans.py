@@ -66,7 +66,9 @@ def test_extended_features_scan_the_hits_once(spark, small_tables, heavy_hits, m
 
 
 def test_every_heavy_visitor_takes_the_safe_route(spark):
-    hits = spark.range(30_000).selectExpr("string(id % 15000) visitor_id", "timestamp_seconds(0) ts")
+    hits = spark.range(30_000).selectExpr(
+        "string(id % 15000) AS visitor_id", "timestamp_seconds(0) AS ts"
+    )
 
     def route(numbered, ordering):
         return numbered.withColumn("is_safe", F.lit(ordering is LARGE_GROUPS))

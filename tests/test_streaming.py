@@ -163,7 +163,8 @@ def test_a_site_that_is_ahead_cannot_close_the_windows_of_another(spark, site, t
         for query in queries:
             query.awaitTermination()
         closed = rows(sessions.closed_sessions(spark, site.output), "visitor_id", "n_hits")
-        assert closed == rows(bursts.burst_alerts(spark, f"{tmp_path}/bursts"), "visitor_id", "n_hits")
+        alerts = bursts.burst_alerts(spark, f"{tmp_path}/bursts")
+        assert closed == rows(alerts, "visitor_id", "n_hits")
         return closed
 
     site.receive(hit("ahead", 9 * DAY), dataset="outlet")

@@ -72,7 +72,8 @@ class CleanTrafficTable:
             moves = materialize(self._moves(arrivals, known))
 
             changed = {str(day) for (day,) in moves.select("received_day").distinct().collect()}
-            earlier = self._hits(path for day, path in self._day_folders().items() if day in changed)
+            folders = self._day_folders()
+            earlier = self._hits(folders[name] for name in sorted(changed & folders.keys()))
             restated = mark_registered(earlier.unionByName(hits), known).drop("ua_key")
             writer = restated.select("*", day).write.partitionBy("received_day", "is_registered")
             writer.parquet(f"{version.path}/hits")

@@ -84,7 +84,7 @@ def incremental_sessions(
 def mixed_agent_sessions(spark: SparkSession, data: Tables) -> DataFrame:
     """The sessions that switch agents, in which one label can hide a registered bot."""
     warehouse = opened(spark, data)
-    return signals.mixed_agent_sessions(warehouse.hits(warehouse.main_site), warehouse.registered_keys())
+    return signals.mixed_agent_sessions(_main_hits(spark, data), warehouse.registered_keys())
 
 
 def path_entropy(spark: SparkSession, data: Tables) -> DataFrame:

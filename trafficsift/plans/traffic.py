@@ -30,9 +30,8 @@ def bot_rate(spark: SparkSession, data: Tables) -> DataFrame:
 def reporting_impact(spark: SparkSession, data: Tables) -> DataFrame:
     """The main site's daily metrics before and after removing registered, then reviewed, bots."""
     warehouse = opened(spark, data)
-    return traffic.reporting_impact(
-        warehouse.hits(warehouse.main_site), warehouse.registered_keys(), warehouse.table(REVIEWS_TABLE)
-    )
+    hits, known = warehouse.hits(warehouse.main_site), warehouse.registered_keys()
+    return traffic.reporting_impact(hits, known, warehouse.table(REVIEWS_TABLE))
 
 
 def ai_crawler_pages(spark: SparkSession, data: Tables) -> DataFrame:

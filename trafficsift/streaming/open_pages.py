@@ -56,7 +56,8 @@ class OpenPages:
 
         moves = self.ledger().union(entries(self._visits.read([batch], _VISITS), 1))
         moves = moves if taken is None else moves.union(entries(taken, -1))
-        totals = moves.groupBy("batch").agg(F.min("first_slot"), F.max("last_slot"), F.sum("n_open"))
+        extent = F.min("first_slot"), F.max("last_slot")
+        totals = moves.groupBy("batch").agg(*extent, F.sum("n_open"))
         ledger = self._ledger.write(totals.toDF(*moves.columns).where("n_open > 0"), batch)
         self._ledger.drop_superseded()
         self._visits.release({*self._visits.versions()} - {row.batch for row in ledger.collect()})

@@ -174,7 +174,8 @@ def _stored_runs(docs: DataFrame, length: int, hot_texts: int, block_bytes: int)
         def deal(block: pa.Table, frequency: Frequency) -> pa.Table:
             return _deal_runs(block, frequency, windows, hot_texts, n_sorts)
 
-        return keep(blocks.with_frequencies(anchors_of, deal, _PACKED))
+        # Runs overlap, which makes this the largest table by far.
+        return keep(blocks.with_frequencies(anchors_of, deal, _PACKED), compression="zstd")
 
 
 def _deal_runs(

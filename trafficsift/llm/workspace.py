@@ -19,13 +19,13 @@ _SETTINGS = {
 
 
 @contextmanager
-def workspace(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def workspace(spark: SparkSession) -> Iterator[Callable[..., DataFrame]]:
     """Remove the tables stored in this block at its end, but for those given to what it yields."""
     folder = scratch_path(spark, "kept")
 
-    def keep(rows: DataFrame) -> DataFrame:
+    def keep(rows: DataFrame, compression: str | None = None) -> DataFrame:
         path = f"{folder}/{uuid.uuid4().hex}"
-        rows.write.parquet(path)
+        rows.write.parquet(path, compression=compression)
         return spark.read.schema(rows.schema).parquet(path)
 
     with configured(spark, _SETTINGS), scratch_scope(spark):

@@ -14,7 +14,7 @@ from trafficsift.sources.hits import HitFields
 from trafficsift.sources.registry import Registry
 from trafficsift.sources.warehouse import CatalogWarehouse, Warehouse
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
 
 __all__ = [
     "ALLOWLIST",

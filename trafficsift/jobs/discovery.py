@@ -100,30 +100,31 @@ def discover(
 ) -> DiscoveryReport:
     """Classify the agents in ``hits`` that are not ``known``, audit them and publish the bots.
 
-    Delta and audit each become the next version in their folder, with :data:`CATEGORIES` inside.
-    An empty delta is never published, since an empty file can break whoever ingests it. A
-    surprisingly large one is, with a warning.
+    Delta and audit each become the next version in their folder, and :data:`CATEGORIES` goes with
+    the delta or else with the audit. An empty delta is never published, since an empty file can
+    break whoever ingests it. A surprisingly large one is, with a warning.
     """
     spark = hits.sparkSession
     classified = materialize(classify(new_agents(hits, known), ensemble).drop("ua_key"))
     categories = category_counts(classified)
-
-    def publish(file_layout: CsvLayout, rows: DataFrame, folder: str) -> str:
-        with VersionedFolder(spark, folder).commit() as version:
-            file_layout.write(rows, version.path)
-            categories.write.parquet(f"{version.path}/{CATEGORIES}")
-        log.info("Published %s, with the bots per category in %s", version.path, CATEGORIES)
-        return version.path
-
-    audit_path = publish(AUDIT, classified, audit_path) if audit_path else None
     summary = discovery_summary(classified, len(ensemble.detectors), expected_rows).first()
     n_bots, n_new_agents = summary.n_bots, summary.n_new_agents
     log.info("%d of %d new agents are bots (%.1f%%)", n_bots, n_new_agents, summary.bot_percent)
     if summary.status == "above_limit":
         log.warning("Found %d bots; at most %d were expected", n_bots, expected_rows)
 
-    delta = bot_delta(classified)
-    delta_path = publish(layout, delta, output) if n_bots and not dry_run else None
+    delta, publishes = bot_delta(classified), n_bots > 0 and not dry_run
+
+    def publish(file_layout: CsvLayout, rows: DataFrame, folder: str, with_counts: bool) -> str:
+        with VersionedFolder(spark, folder).commit() as version:
+            file_layout.write(rows, version.path)
+            if with_counts:
+                categories.write.parquet(f"{version.path}/{CATEGORIES}")
+        log.info("Published %s%s", version.path, f" with {CATEGORIES}" if with_counts else "")
+        return version.path
+
+    audit_path = publish(AUDIT, classified, audit_path, not publishes) if audit_path else None
+    delta_path = publish(layout, delta, output, True) if publishes else None
     return DiscoveryReport(
         delta=layout.read(spark, delta_path) if delta_path else delta,
         classified=classified,

@@ -45,8 +45,8 @@ def backfill(
     if the output was closed, or if the table has changed within the time already covered.
     """
     spark = hits.sparkSession
-    rounds, inbox = VersionedFolder(spark, f"{output}/waiting"), f"{output}/inbox"
-    n_hits = _queue_new_hits(hits, rounds, hits_per_period, close)
+    queues, inbox = VersionedFolder(spark, f"{output}/waiting"), f"{output}/inbox"
+    n_hits = _queue_new_hits(hits, queues, hits_per_period, close)
     n_partitions = _state_partitions(spark, min(n_hits // _MIN_PERIODS, hits_per_period))
     n_before = hits_set_aside(spark, output)
 
@@ -62,8 +62,8 @@ def backfill(
 
     if files.exists(spark, inbox):
         catch_up()
-    for number in rounds.versions():
-        queue = f"{rounds.path_of(number)}/hits"
+    for number in queues.versions():
+        queue = f"{queues.path_of(number)}/hits"
         names = (name.partition("=") for name in files.list_names(spark, queue))
         for period in sorted(int(value) for key, _, value in names if key == "period"):
             files.move(spark, f"{queue}/period={period}", f"{inbox}/{number}-{period}")
@@ -73,10 +73,10 @@ def backfill(
 
 
 def _queue_new_hits(
-    hits: DataFrame, rounds: VersionedFolder, hits_per_period: int, close: bool
+    hits: DataFrame, queues: VersionedFolder, hits_per_period: int, close: bool
 ) -> int:
-    """Copy the hits that no round covers yet into a new one, and return the number of all."""
-    extent = rounds.read(rounds.versions()[-1:], _EXTENT, "extent").first()
+    """Copy the hits that no queue covers yet into a new one, and return the number of all."""
+    extent = queues.read(queues.versions()[-1:], _EXTENT, "extent").first()
     covered_until, n_covered, was_closed = extent or (None, 0, False)
     is_new = F.lit(True) if covered_until is None else _received() > covered_until
     last, n_hits, n_new = hits.agg(F.max(_received()), F.count("*"), F.count_if(is_new)).first()
@@ -91,9 +91,9 @@ def _queue_new_hits(
             end = heartbeat(hits, F.timestamp_micros(F.lit((last or 0) + _SILENCE_MICROS)))
             queued = queued.unionByName(end.withColumn("period", F.lit(n_periods - 1)))
         extent = hits.sparkSession.createDataFrame([(last, n_hits, close)], _EXTENT)
-        with rounds.commit() as new_round:
-            queued.write.parquet(f"{new_round.path}/hits", partitionBy="period")
-            extent.write.parquet(f"{new_round.path}/extent")
+        with queues.commit() as queue:
+            queued.write.parquet(f"{queue.path}/hits", partitionBy="period")
+            extent.write.parquet(f"{queue.path}/extent")
     return n_hits
 
 

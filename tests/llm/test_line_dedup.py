@@ -21,7 +21,7 @@ from trafficsift.session import configured
 
 
 def form(line):
-    return " ".join(re.findall(r"[^\W_]+", line.lower()))
+    return re.findall(r"\w+", line.lower())
 
 
 def distance(a, b):
@@ -40,7 +40,7 @@ def applied(spark, function, lines):
 
 def test_the_result_equals_that_from_all_pairs_of_lines(spark):
     draw = random.Random(3)
-    pool = [prose(draw, draw.choice([1, 3, 8, 14])) for _ in range(25)]
+    pool = [prose(draw, draw.choice([1, 5, 10, 14, 30])) for _ in range(25)]
     for _ in range(120):
         pool.append(edited(draw, draw.choice(pool), draw.randint(1, 3)))
     pool += [draw.sample(words, len(words)) for words in pool[:10]]

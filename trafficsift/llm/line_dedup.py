@@ -3,7 +3,8 @@
 A line's fingerprint is a SimHash (Charikar, 2002) of its distinct longer words, in four blocks of
 21 bits. The projection is sparse: each word votes on the bits of one block only. Replacing a word
 can therefore change at most two blocks, and by the pigeonhole principle the other two stay equal.
-Lines are joined on every pair of blocks, and their edit similarity decides.
+Lines are joined on every pair of blocks, and the edit similarity of their words decides, as in Lee
+et al., "Deduplicating Training Data Makes Language Models Better" (2022).
 """
 
 from __future__ import annotations
@@ -22,9 +23,9 @@ from trafficsift.sources.scratch import materialize
 
 MIN_VOTERS = 3
 
-_ALPHANUMERIC = r"\p{L}\p{N}\p{M}"
+_WORD = r"(?U)\w+"
 # Shorter words are mostly function words, which would pull all fingerprints together.
-_VOTING_WORD = f"[{_ALPHANUMERIC}]{{4,}}"
+_VOTING_WORD = r"(?U)\w{4,}"
 
 # A long holds seven counters of nine bits. A word's hash votes with the three lowest bits of each,
 # and two of its other bits name its block.
@@ -34,19 +35,19 @@ _LANE_VOTERS = 510
 _SHIFTS = range(3)
 _BLOCK_TAGS = [block << 7 for block in range(4)]
 
-_FEW_EDITS = 24
+_FEW_EDITS = 64
 
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Cut all but the first line of each group of alike lines from ``text``.
 
-    Two lines are linked if they share a key of :func:`block_keys` and their normalised forms have
-    an edit similarity, one minus distance over the greater length, of ``min_similarity`` or more.
-    Of each connected group, the first occurrence by id and position stays. Adds
-    ``n_lines`` and ``n_lines_removed``.
+    Two lines are linked if they share a key of :func:`block_keys` and their normalised words have
+    an edit similarity of ``min_similarity`` or more: one minus the words to insert, delete or
+    replace, over those of the longer line. Of each connected group, the first occurrence by id and
+    position stays. Adds ``n_lines`` and ``n_lines_removed``.
 
-    Lines without a letter or digit always stay, a null text stays null, and a text that loses
-    every line becomes empty. Lines of any length are compared whole. Repeated rows are one
+    Lines without a word always stay, a null text stays null, and a text that loses all of its
+    lines becomes empty. Lines of any length are compared whole. Repeated rows are one
     document, so they keep the same lines; documents with equal ids are ordered by text hash.
     """
     with workspace(docs.sparkSession) as keep:
@@ -64,8 +65,8 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
 
 
 def normalised(line: Column) -> Column:
-    """The line's letters and digits in lower case, with one space between words."""
-    return F.trim(F.regexp_replace(F.lower(line), f"[^{_ALPHANUMERIC}]+", " "))
+    """The line's words: its runs of letters, digits and underscores, in lower case."""
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
 def simhash(line: Column) -> Column:
@@ -83,8 +84,8 @@ def simhash(line: Column) -> Column:
 def block_keys(line: Column) -> Column:
     """A key for each pair of blocks on which at least :data:`MIN_VOTERS` words voted.
 
-    Fewer words say too little about a line. One that has no such pair is keyed by its normalised
-    form, so lines of equal form always share a key.
+    Fewer words say too little about a line. One that has no such pair is keyed by all its words,
+    so lines of equal words always share a key.
     """
 
     def pair_keys(blocks: Column) -> Column:
@@ -132,7 +133,7 @@ def _occurrences(docs: DataFrame) -> DataFrame:
     """Each line's ``place``, its ``node``, which exact copies share, and its ``buckets``."""
     keyed = docs.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(_lines()).alias("line_no", "line"))
-    return lines.where(F.col("line").rlike(f"[{_ALPHANUMERIC}]")).select(
+    return lines.where(F.col("line").rlike(_WORD)).select(
         F.struct("key", "line_no").alias("place"),
         F.xxhash64("line").alias("node"),
         block_keys(F.col("line")).alias("buckets"),
@@ -145,8 +146,17 @@ def _normal_forms(docs: DataFrame, lines: DataFrame) -> DataFrame:
     found = docs.select(document_key().alias("key"), "text").join(wanted, "key")
     picked = let(_lines(), lambda lines: F.transform("line_numbers", lambda n: lines[n]))
     found = found.select(F.explode(picked).alias("line"))
-    forms = found.select(F.xxhash64("line").alias("node"), normalised(F.col("line")).alias("form"))
-    return forms.distinct()
+    form = _as_characters(normalised(F.col("line")))
+    return found.select(F.xxhash64("line").alias("node"), form.alias("form")).distinct()
+
+
+def _as_characters(words: Column) -> Column:
+    """Hash each word to one of a million characters, since Spark's edit distance counts those."""
+
+    def code_point(word: Column) -> Column:
+        return F.lpad(F.hex(F.shiftrightunsigned(F.hash(word), 12) + 0x10000), 8, "0")
+
+    return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
 
 
 def _similar(pairs: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
@@ -158,7 +168,7 @@ def _similar(pairs: DataFrame, forms: DataFrame, min_similarity: float) -> DataF
     def within(n_edits: Column) -> Column:
         return F.call_function("levenshtein", left, right, n_edits.cast("int")) >= 0
 
-    # The work grows with the edits allowed, and most links need few.
+    # The work grows with the edits allowed, and long near copies mostly need few.
     return pairs.where(within(F.least(allowed, F.lit(_FEW_EDITS))) | within(allowed))
 
 

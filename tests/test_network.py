@@ -1,6 +1,8 @@
 import random
 from unittest.mock import Mock
 
+import pytest
+
 from tests.builders import RANGES_SCHEMA, frame, hit, hits_frame, rows
 from trafficsift.operators import components
 from trafficsift.operators.network import enrich_network, visitor_clusters
@@ -23,7 +25,9 @@ def test_blocks_include_both_ends_and_may_be_wide(spark):
     assert found == [(ip, *block) for ip, block in expected.items()]
 
 
-def test_a_long_chain_and_a_hub_are_joined_in_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("one_task_edges", [0, components.ONE_TASK_EDGES])
+def test_a_long_chain_and_a_hub_are_joined_in_few_passes(spark, monkeypatch, one_task_edges):
+    monkeypatch.setattr(components, "ONE_TASK_EDGES", one_task_edges)
     chain = random.Random(6).sample(range(1000), 1000)
     links = [*zip(chain, chain[1:]), *((5000, leaf) for leaf in range(2000, 2500)), (9000, 9000)]
     small_star = Mock(wraps=components._small_star)

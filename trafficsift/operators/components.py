@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficsift.operators.joins import lookup
-from trafficsift.sources.scratch import materialize
+from trafficsift.sources.scratch import scratch_path
+from trafficsift.sources.versions import VersionedFolder
+
+# Up to this many edges, a few megabytes, one task does a step faster than it could be shuffled.
+ONE_TASK_EDGES = 200_000
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -14,15 +18,23 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Roots have no row of their own. This alternates the large-star and small-star steps of
     Kiveris et al., "Connected Components in MapReduce and Beyond" (2014), so a chain of n nodes
-    takes about log n passes, and no pass adds edges.
+    takes about log n passes, and no pass adds edges. Only the latest step's edges stay on disk.
     """
     first, second = links.columns
     edges = links.where(F.col(first) != F.col(second)).select(
         F.greatest(first, second).alias("high"), F.least(first, second).alias("low")
     )
-    edges = materialize(edges.distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    steps = VersionedFolder(links.sparkSession, scratch_path(links.sparkSession, "edges"))
+    edges = steps.write(edges.distinct())
+    is_small = edges.count() <= ONE_TASK_EDGES
+
+    def laid_out(stored: DataFrame) -> DataFrame:
+        return stored.coalesce(1) if is_small else stored
+
+    while not _only_stars(laid_out(edges)):
+        for step in (_large_star, _small_star):
+            edges = steps.write(step(laid_out(edges)))
+            steps.drop_superseded()
     return edges.select(F.col("high").alias("node"), F.col("low").alias("root"))
 
 

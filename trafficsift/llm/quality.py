@@ -90,13 +90,13 @@ def train_quality_model(
     draw = F.xxhash64(F.lit(training.seed), "doc_id")
     labels = labels.where(F.col("quality").cast("double").isin(0, 1)).groupBy("doc_id")
     labels = labels.agg(F.avg(F.col("quality").cast("double")).alias("label"))
-    sample = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
-    sample = sample.orderBy(draw, "doc_id").limit(training.max_examples)
-    examples = docs.select("doc_id", document_text().alias("text"))
-    examples = examples.join(F.broadcast(sample), "doc_id").distinct()
+    labels = labels.join(docs.select("doc_id"), "doc_id", "left_semi")
 
     state = np.zeros((2, (1 << training.hash_bits) + 1))
     with workspace(docs.sparkSession):
+        sample = _lowest_draws(materialize(labels), draw, training.max_examples)
+        examples = docs.select("doc_id", document_text().alias("text"))
+        examples = examples.join(F.broadcast(sample), "doc_id").distinct()
         examples = materialize(examples.withColumn("n_bytes", F.octet_length("text") + 1))
         n_examples, n_bytes = examples.agg(F.count("*"), F.sum("n_bytes")).first()
         n_shards = math.ceil((n_bytes or 1) / training.shard_bytes)
@@ -128,6 +128,12 @@ def featurise(texts: pa.Array, training: Training) -> tuple[np.ndarray, np.ndarr
     return features, values, np.searchsorted(owners, np.arange(len(texts) + 1))
 
 
+def _lowest_draws(rows: DataFrame, draw: Column, n: int) -> DataFrame:
+    """Draws are uniform, so a threshold first leaves about twice as many rows as are wanted."""
+    share = (2 * n + 100) / max(rows.count(), 1)
+    return rows.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(n)
+
+
 def _shapes(words: pa.Array) -> np.ndarray:
     """A hash of the kinds of a word's first, middle and last byte; a symbol is its own kind."""
     kinds = np.arange(256, dtype=np.uint64)

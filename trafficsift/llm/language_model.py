@@ -85,15 +85,14 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, n_common: int = 200_
     """Per row, its ``doc_id`` and ``score``, the log10 probability of its text, and a baseline.
 
     The baseline's tokens are the words and one end: ``n_tokens``, of which ``n_known`` occur in
-    training, with ``base_score`` their add-one unigram log10 probability. The counts of the
+    training, with ``base_score`` their add-one unigram log10 probability. The counts of up to
     ``n_common`` most frequent words are broadcast, which also keeps them out of the join that
     finds all others.
 
     A null or empty text is just the end. Every row is scored alone, and other columns are dropped.
     """
     spark = docs.sparkSession
-    common = model.word_counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
-    common = spark.sparkContext.broadcast(common.orderBy(F.desc("n")).limit(n_common).toArrow())
+    common = spark.sparkContext.broadcast(_commonest(model.word_counts, n_common).toArrow())
     trie, log_probabilities = PieceTrie(model.pieces), model.log_probabilities
 
     @F.arrow_udf(_READING)
@@ -119,6 +118,17 @@ def score_likelihood(docs: DataFrame, model: LanguageModel, n_common: int = 200_
         return keep(scored.toDF("doc_id", "n_tokens", "n_known", "base_score", "score"))
 
 
+def _commonest(counts: DataFrame, most: int) -> DataFrame:
+    """At most so many short words, cut by a histogram of counts: a top-k would meet in one task."""
+    short = counts.where(F.octet_length("word") <= _COMMON_WORD_BYTES)
+    level = F.floor(8 * F.log2("n"))
+    for lowest, n_words in sorted(short.groupBy(level).count().collect(), reverse=True):
+        most -= n_words
+        if most < 0:
+            return short.where(level > lowest)
+    return short
+
+
 def _words(texts: pa.Array) -> Iterator[Words]:
     return (split_words(pc.ascii_lower(part)) for part in portions(texts, _TEXT_BYTES))
 

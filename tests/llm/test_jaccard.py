@@ -18,6 +18,7 @@ from tests.llm.corpora import (
     results,
     words_of,
 )
+from trafficsift.llm import blocks
 from trafficsift.llm.jaccard import Similarity, near_duplicate_groups, similar_pairs
 from trafficsift.llm.linking import linked_groups, shared_buckets
 from trafficsift.session import configured
@@ -64,14 +65,17 @@ def test_groups_equal_those_from_all_pairs(spark, n_words, threshold, settings):
     assert found == ordered((*d, len(sets[d]), firsts[d][0], firsts[d] == d) for d in docs)
 
 
-def test_no_link_between_different_texts_is_lost(spark):
+@pytest.mark.parametrize("max_direct", [1, blocks.MAX_DIRECT_BLOCKS])
+def test_no_link_between_different_texts_is_lost(spark, monkeypatch, max_direct):
+    monkeypatch.setattr(blocks, "MAX_DIRECT_BLOCKS", max_direct)
     on_threshold = [(900, "a b c d e f g h"), (901, "a b c d e f g h i"), (902, "a b c d e f g")]
     docs = families(7) + on_threshold
     sets = sorted({text: (i, shingles(text, 5)) for i, text in reversed(docs)}.values())
     pairs = [(a, b, jaccard(left, right)) for (a, left), (b, right) in combinations(sets, 2)]
     expected = [(a, b, float(value)) for a, b, value in pairs if value >= Fraction(4, 5)]
     assert (900, 901, 0.8) in expected
-    assert rows(similar_pairs(documents(spark, docs), Similarity(n_orders=6))) == expected
+    similarity = Similarity(n_orders=6, block_bytes=5000)
+    assert rows(similar_pairs(documents(spark, docs), similarity)) == expected
 
 
 def test_a_family_in_one_bucket_is_not_compared_pair_by_pair(spark):

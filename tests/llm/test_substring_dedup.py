@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.llm.corpora import ODD_DOCS, documents, edited, order_of, ordered, prose, results
+from trafficsift.llm import blocks
 from trafficsift.llm.substring_dedup import equal_windows, remove_repeated_passages
 
 
@@ -43,6 +44,21 @@ def test_the_cuts_equal_those_from_listing_all_windows(spark, length, hot_texts)
     assert found == ordered(brute_force(docs, length))
 
 
+@pytest.mark.parametrize("hot_texts", [5, 4096])
+def test_heats_and_relays_give_the_same_cuts(spark, monkeypatch, hot_texts):
+    draw = random.Random(8)
+    common, rare = prose(draw, 25), [prose(draw, 15) for _ in range(100)]
+
+    def text():
+        return " ".join(edited(draw, common, draw.randint(0, 1)) + draw.choice(rare))
+
+    docs = [(draw.choice([None, -9, *range(50)]), text()) for _ in range(300)] + ODD_DOCS
+    monkeypatch.setattr(blocks, "MAX_DIRECT_BLOCKS", 1)
+    cut = remove_repeated_passages(documents(spark, docs), 50, hot_texts, block_bytes=3000)
+    found = results(cut, "doc_id", "n_bytes", "removed_spans", "kept")
+    assert found == ordered(brute_force(docs, 50))
+
+
 @given(st.lists(st.sampled_from([0, 0, 0, 1, 255]), min_size=20, max_size=200), st.integers(1, 20))
 def test_the_radix_sort_orders_and_groups_the_repeated_windows(values, length):
     data = bytes(values)

@@ -3,6 +3,11 @@
 A text has about as many shingles or anchors as it has words, too many for a row each. A block
 therefore adds up its own hashes first and packs them into one row per *target*, the hash range
 that counts them. However many texts share a hash, it is shuffled once per block.
+
+There are as many ranges as blocks. With millions of them, a row would hold a single hash, and a
+common hash would reach its range millions of times. Many blocks therefore form *teams*, whose
+*relays* add up once more on the way. No task then exchanges rows with more than about the square
+root of all blocks: some 5,000 at 100 TB.
 """
 
 from __future__ import annotations
@@ -21,12 +26,25 @@ from trafficsift.llm.columns import document_order, document_text, text_digest
 from trafficsift.sources.scratch import materialize
 
 BLOCK_BYTES = 4 << 20
+# Beyond this many blocks, a row sent straight to its range would hold only a few dozen hashes.
+MAX_DIRECT_BLOCKS = 1 << 14
 
 Frequency = Callable[[np.ndarray], np.ndarray]
 
 _COUNTS = "target long, sender long, keys binary, counts binary"
 
 
+@dataclass(frozen=True)
+class Teams:
+    """Every ``size`` consecutive blocks share as many relays, each for one ``lane`` of hashes."""
+
+    size: int
+
+    def relays(self, block: int, lanes: np.ndarray) -> np.ndarray:
+        """The numbers of a block's relays for these lanes, which lie below ``size``."""
+        return block - block % self.size + lanes
+
+
 @dataclass(frozen=True)
 class TextBlocks:
     """One row per distinct ``text``, with its ``block``, ``digest`` and least id, ``first_id``."""
@@ -45,6 +63,13 @@ class TextBlocks:
         block = F.pmod(F.xxhash64("text"), F.lit(n_blocks)).alias("block")
         return cls(texts.select(block, text_digest().alias("digest"), "first_id", "text"), n_blocks)
 
+    @property
+    def teams(self) -> Teams | None:
+        """How the blocks share relays, if they are so many that they need them."""
+        if self.n_blocks <= MAX_DIRECT_BLOCKS:
+            return None
+        return Teams(math.isqrt(self.n_blocks - 1) + 1)
+
     def with_frequencies(
         self,
         hashes_of: Callable[[pa.Table], np.ndarray],
@@ -58,43 +83,100 @@ class TextBlocks:
         and all blocks are told the same.
         """
         n_ranges = self.n_blocks
+        route = _Relayed(self.teams) if self.teams else _Direct()
 
         def slots_of(hashes: np.ndarray) -> np.ndarray:
             return (((hashes >> 32) * n_ranges) >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
         def ask(block: pa.Table) -> pa.Table:
             slots, counts = np.unique(slots_of(hashes_of(block)), return_counts=True)
-            keys, counts = slots.astype(np.uint32), counts.astype(np.uint32)
-            return pack(slots >> 32, block["block"][0].as_py(), keys=keys, counts=counts)
+            return route.ask(block["block"][0].as_py(), slots, counts)
 
         def resume(block: pa.Table, answers: pa.Table) -> pa.Table:
-            answers = answers.sort_by("sender")
-            slots = senders(answers, "keys", np.uint32) << 32 | unpack(answers, "keys", np.uint32)
-            slots = np.append(slots, np.iinfo(np.int64).max)
-            counts = np.append(unpack(answers, "counts", np.uint32), 1)
-
-            def frequency(hashes: np.ndarray) -> np.ndarray:
-                wanted = slots_of(hashes)
-                at = np.searchsorted(slots, wanted)
-                return np.where(slots[at] == wanted, counts[at], 1)
-
-            return finish(block, frequency)
+            total_of = _totals_in(answers, route)
+            return finish(block, lambda hashes: total_of(slots_of(hashes)))
 
-        questions = self.rows.groupBy("block").applyInArrow(ask, _COUNTS)
-        answers = questions.groupBy("target").applyInArrow(_repeated_hashes, _COUNTS)
+        answers = route.answer(self.rows.groupBy("block").applyInArrow(ask, _COUNTS))
         blocks = self.rows.groupBy("block").cogroup(answers.groupBy("target"))
         return blocks.applyInArrow(resume, schema)
 
 
-def _repeated_hashes(questions: pa.Table) -> pa.Table:
-    """Add up one range's counts, and tell each block those of its hashes that are not unique."""
-    keys = unpack(questions, "keys", np.uint32)
-    _, inverse = np.unique(keys, return_inverse=True)
-    totals = np.bincount(inverse, unpack(questions, "counts", np.uint32))[inverse]
+class _Direct:
+    """Counting in one hop. A *slot* is a range above a 32-bit key, and only the key travels."""
+
+    def ask(self, sender: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        return pack(slots >> 32, sender, keys=slots.astype(np.uint32), counts=_narrow(counts))
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        def add_up(asked: pa.Table) -> pa.Table:
+            keys = unpack(asked, "keys", np.uint32)
+            _, totals, inverse = _summed(asked, keys)
+            return _reply(asked, keys, totals[inverse])
+
+        return questions.groupBy("target").applyInArrow(add_up, _COUNTS)
+
+    def slots(self, answers: pa.Table) -> np.ndarray:
+        return senders(answers, "keys", np.uint32) << 32 | unpack(answers, "keys", np.uint32)
+
+
+@dataclass(frozen=True)
+class _Relayed:
+    """Counting in two hops: a relay asks the ranges of its lane on behalf of its whole team."""
+
+    teams: Teams
+
+    def ask(self, sender: int, slots: np.ndarray, counts: np.ndarray) -> pa.Table:
+        relays = self.teams.relays(sender, (slots >> 32) // self.teams.size)
+        return pack(relays, sender, keys=slots, counts=_narrow(counts))
+
+    def answer(self, questions: DataFrame) -> DataFrame:
+        onward = _Direct()
+
+        def pass_on(asked: pa.Table) -> pa.Table:
+            slots, totals, _ = _summed(asked, self.slots(asked))
+            return onward.ask(asked["target"][0].as_py(), slots, totals)
+
+        def hand_back(asked: pa.Table, answers: pa.Table) -> pa.Table:
+            slots = self.slots(asked)
+            return _reply(asked, slots, _totals_in(answers, onward)(slots))
+
+        relays = materialize(questions).groupBy("target")
+        answers = onward.answer(relays.applyInArrow(pass_on, _COUNTS))
+        return relays.cogroup(answers.groupBy("target")).applyInArrow(hand_back, _COUNTS)
+
+    def slots(self, rows: pa.Table) -> np.ndarray:
+        return unpack(rows, "keys", np.int64)
+
+
+def _narrow(counts: np.ndarray) -> np.ndarray:
+    return np.minimum(counts, 2**32 - 1).astype(np.uint32)
+
+
+def _summed(asked: pa.Table, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys, their total counts, and which of them each given key is."""
+    distinct, inverse = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(inverse, unpack(asked, "counts", np.uint32)), inverse
+
+
+def _reply(asked: pa.Table, keys: np.ndarray, totals: np.ndarray) -> pa.Table:
+    """Tell each sender the totals of those of its keys that are not unique."""
     repeated = totals > 1
-    counts = np.minimum(totals[repeated], 2**32 - 1).astype(np.uint32)
-    blocks = senders(questions, "keys", np.uint32)[repeated]
-    return pack(blocks, questions["target"][0].as_py(), keys=keys[repeated], counts=counts)
+    askers = senders(asked, "keys", keys.dtype)[repeated]
+    own = asked["target"][0].as_py()
+    return pack(askers, own, keys=keys[repeated], counts=_narrow(totals[repeated]))
+
+
+def _totals_in(answers: pa.Table, route: _Direct | _Relayed) -> Frequency:
+    """Look slots up in the replies to one sender. A slot that they do not name is unique."""
+    answers = answers.sort_by("sender")
+    slots = np.append(route.slots(answers), np.iinfo(np.int64).max)
+    counts = np.append(unpack(answers, "counts", np.uint32), 1)
+
+    def total_of(wanted: np.ndarray) -> np.ndarray:
+        at = np.searchsorted(slots, wanted)
+        return np.where(slots[at] == wanted, counts[at], 1)
+
+    return total_of
 
 
 def pack(targets: np.ndarray, sender: int, **fields: np.ndarray) -> pa.Table:

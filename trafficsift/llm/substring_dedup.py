@@ -7,6 +7,9 @@ windows; hashes only decide where a suffix is sorted.
 Each window's *anchor* is the least hash among its shorter substrings. Equal windows have equal
 anchors, so suffixes are dealt out by anchor, and those whose anchor no other text holds need no
 sorting. Neighbouring suffixes mostly share their anchor, and travel together as one *run*.
+
+The windows of very common anchors are dealt out one by one instead. Where blocks form teams, these
+are first sorted in *heats* within a team, and only those that lose to no smaller id go on.
 """
 
 from __future__ import annotations
@@ -29,7 +32,7 @@ from trafficsift.llm.arrays import (
     ranges,
     scramble,
 )
-from trafficsift.llm.blocks import BLOCK_BYTES, Frequency, TextBlocks, pack, senders, unpack
+from trafficsift.llm.blocks import BLOCK_BYTES, Frequency, Teams, TextBlocks, pack, senders, unpack
 from trafficsift.llm.columns import annotate, document_order, document_text, let, text_digest
 from trafficsift.llm.workspace import workspace
 
@@ -61,10 +64,10 @@ def remove_repeated_passages(
     """
     if length < 1:
         raise ValueError("length must be positive")
+    windows = _Windows(length)
     with workspace(docs.sparkSession) as keep:
-        runs = _stored_runs(docs, length, hot_texts, block_bytes)
-        to_sort = runs.where(F.col("target") >= 0).groupBy("target")
-        verdicts = to_sort.applyInArrow(lambda rows: _judge(rows, _Windows(length)), _PACKED)
+        runs, sorts = _stored_runs(docs, windows, hot_texts, block_bytes)
+        verdicts = _verdicts(runs, windows, sorts)
         notes = runs.where(F.col("target") < 0).toDF("kind", "block", "records")
         blocks = notes.groupBy("block").cogroup(verdicts.groupBy("target"))
         texts = keep(blocks.applyInArrow(lambda own, told: _lost_spans(own, told, length), _SPANS))
@@ -145,6 +148,23 @@ class _Windows:
         return starts[inside], sizes[inside], scramble(anchors[starts[inside]])
 
 
+@dataclass(frozen=True)
+class _Sorts:
+    """The targets of runs: ``n_finals`` sorts open to all blocks, and after them the heats."""
+
+    n_finals: int
+    teams: Teams | None
+
+    def finals(self, routes: np.ndarray) -> np.ndarray:
+        return (routes % self.n_finals).view(np.int64)
+
+    def first_targets(self, block: int, routes: np.ndarray, is_hot: np.ndarray) -> np.ndarray:
+        if not self.teams:
+            return self.finals(routes)
+        heats = self.teams.relays(block, (routes % self.teams.size).view(np.int64))
+        return np.where(is_hot, self.n_finals + heats, self.finals(routes))
+
+
 def _combine(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     left = left * GOLDEN
     return (left ^ (left >> 32)) + right
@@ -159,9 +179,9 @@ def _fold(values: np.ndarray, width: int, combine) -> np.ndarray:
     return values
 
 
-def _stored_runs(docs: DataFrame, length: int, hot_texts: int, block_bytes: int) -> DataFrame:
-    windows = _Windows(length)
-
+def _stored_runs(
+    docs: DataFrame, windows: _Windows, hot_texts: int, block_bytes: int
+) -> tuple[DataFrame, _Sorts]:
     def anchors_of(block: pa.Table) -> np.ndarray:
         data, bounds = flat_bytes(block["text"])
         starts, _, anchors = windows.anchored(data, bounds)
@@ -169,17 +189,17 @@ def _stored_runs(docs: DataFrame, length: int, hot_texts: int, block_bytes: int)
 
     with workspace(docs.sparkSession) as keep:
         blocks = TextBlocks.of(docs, block_bytes)
-        n_sorts = blocks.n_blocks * _SORTS_PER_BLOCK
+        sorts = _Sorts(blocks.n_blocks * _SORTS_PER_BLOCK, blocks.teams)
 
         def deal(block: pa.Table, frequency: Frequency) -> pa.Table:
-            return _deal_runs(block, frequency, windows, hot_texts, n_sorts)
+            return _deal_runs(block, frequency, windows, hot_texts, sorts)
 
         # Runs overlap, which makes this the largest table by far.
-        return keep(blocks.with_frequencies(anchors_of, deal, _PACKED), compression="zstd")
+        return keep(blocks.with_frequencies(anchors_of, deal, _PACKED), compression="zstd"), sorts
 
 
 def _deal_runs(
-    block: pa.Table, frequency: Frequency, windows: _Windows, hot_texts: int, n_sorts: int
+    block: pa.Table, frequency: Frequency, windows: _Windows, hot_texts: int, sorts: _Sorts
 ) -> pa.Table:
     """Send each distinct run of a block to its sort, once, and note the places where it stands."""
     data, bounds = flat_bytes(block["text"])
@@ -209,7 +229,7 @@ def _deal_runs(
     number = block["block"][0].as_py()
     listed = np.rec.fromarrays([flat_bytes(block["digest"])[0].view("V32"), ids], dtype=_TEXT)
     parcels = [
-        pack((routes % n_sorts).view(np.int64), number, records=records),
+        pack(sorts.first_targets(number, routes, is_hot[runs]), number, records=records),
         pack(np.full(len(places), _PLACES), number, records=places),
         pack(np.full(len(listed), _TEXTS), number, records=listed),
     ]
@@ -246,16 +266,45 @@ def _distinct(records: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.nd
     return order[np.unique(numbers[order], return_index=True)[1]], numbers
 
 
-def _judge(rows: pa.Table, windows: _Windows) -> pa.Table:
-    """Sort the suffixes of these runs, and tell each block the windows that it has lost."""
-    records = unpack(rows, "records", windows.record)
+def _verdicts(runs: DataFrame, windows: _Windows, sorts: _Sorts) -> DataFrame:
+    """What all sorts have to tell the blocks. A window is lost in its heat or its final."""
+    entrants = runs.where(F.col("target") >= 0)
+    if sorts.teams:
+        heats = runs.where(F.col("target") >= sorts.n_finals).groupBy("target")
+        winners = heats.applyInArrow(lambda rows: _winners(rows, windows, sorts), _PACKED)
+        entrants = entrants.unionByName(winners)
+    return entrants.groupBy("target").applyInArrow(lambda rows: _judge(rows, windows), _PACKED)
+
+
+def _lost_windows(records: np.ndarray, length: int) -> np.ndarray:
+    """Sort the suffixes of these runs, and set a bit for each window that a smaller id holds."""
     starts = ranges(np.arange(len(records)) * records.itemsize, records["n_windows"])
-    order, opens = equal_windows(records.view(np.uint8), starts, windows.length)
+    order, opens = equal_windows(records.view(np.uint8), starts, length)
     runs, offsets = np.divmod(starts[order], records.itemsize)
     ids = records["first_id"][runs]
     later = ids > np.minimum.reduceat(ids, np.flatnonzero(opens))[np.cumsum(opens) - 1]
     lost = np.zeros(len(records), np.int64)
     np.add.at(lost, runs[later], 1 << offsets[later])
+    return lost
+
+
+def _winners(heat: pa.Table, windows: _Windows, sorts: _Sorts) -> pa.Table:
+    """Send the single windows that a heat leaves to their finals, still in their blocks' names."""
+    records = unpack(heat, "records", windows.record)
+    won = _lost_windows(records, windows.length) == 0
+    return pa.table(
+        {
+            "target": sorts.finals(hash_strings(_as_strings(records["bytes"][won]))),
+            "sender": senders(heat, "records", windows.record)[won],
+            "records": _as_strings(records[won]).cast(pa.binary()),
+        }
+    )
+
+
+def _judge(rows: pa.Table, windows: _Windows) -> pa.Table:
+    """Tell each block the windows that it has lost in this sort."""
+    records = unpack(rows, "records", windows.record)
+    lost = _lost_windows(records, windows.length)
     verdicts = np.rec.fromarrays([records["run"], lost << records["offset"]], dtype=_VERDICT)
     blocks = senders(rows, "records", windows.record)
     return pack(blocks[lost > 0], rows["target"][0].as_py(), records=verdicts[lost > 0])

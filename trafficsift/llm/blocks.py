@@ -47,7 +47,7 @@ class Teams:
 
 @dataclass(frozen=True)
 class TextBlocks:
-    """One row per distinct ``text``, with its ``block``, ``digest`` and least id, ``first_id``."""
+    """A row per distinct ``text``: its ``block``, ``digest``, ``n_copies`` and ``first_id``."""
 
     rows: DataFrame
     n_blocks: int
@@ -56,12 +56,15 @@ class TextBlocks:
     def of(cls, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> TextBlocks:
         """Collapse exact copies, store the texts, and deal them into blocks by their hash."""
         texts = docs.select(document_text().alias("text"), document_order().alias("id"))
-        texts = texts.groupBy("text").agg(F.min("id").alias("first_id"))
+        texts = texts.groupBy("text").agg(
+            F.min("id").alias("first_id"), F.count("*").alias("n_copies")
+        )
         texts = materialize(texts.withColumn("n_bytes", F.octet_length("text")))
         n_bytes = texts.agg(F.sum("n_bytes")).first()[0] or 1
         n_blocks = math.ceil(n_bytes / block_bytes)
         block = F.pmod(F.xxhash64("text"), F.lit(n_blocks)).alias("block")
-        return cls(texts.select(block, text_digest().alias("digest"), "first_id", "text"), n_blocks)
+        digest = text_digest().alias("digest")
+        return cls(texts.select(block, digest, "first_id", "n_copies", "text"), n_blocks)
 
     @property
     def teams(self) -> Teams | None:

@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 WORD = r"[^\x20\x09-\x0D]+"
 LAST_ID = 2**63 - 1
 
+COPIES_PER_SALT = 20_000
+MAX_SALTED_TEXTS = 200_000
+
 
 def document_text() -> Column:
     """The text, empty where it is null."""
@@ -74,6 +77,33 @@ def annotate(
     return joined.withColumns(dict(results(F.col(name)))).drop(on, name)
 
 
+def annotate_texts(
+    docs: DataFrame, facts: DataFrame, results: Callable[[Column], Mapping[str, Column]]
+) -> DataFrame:
+    """:func:`annotate` by :func:`text_digest`, from stored ``facts`` that count their ``n_copies``.
+
+    Adaptive execution splits hot keys by compressed size, and copies compress to next to nothing.
+    Those of a frequent text are therefore salted by id, and its facts repeated for each salt. The
+    copies per salt grow with the corpus, so that at most :data:`MAX_SALTED_TEXTS` texts can be that
+    frequent; only their digests are broadcast.
+    """
+    n_docs, most = facts.agg(F.sum("n_copies"), F.max("n_copies")).first()
+    per_salt = max(COPIES_PER_SALT, (n_docs or 0) / MAX_SALTED_TEXTS)
+    if (most or 0) <= per_salt:
+        return annotate(docs, text_digest(), facts, results)
+
+    def salted(digest: Column, salt: Column) -> Column:
+        return F.struct(digest.alias("digest"), F.zeroifnull(salt).alias("salt"))
+
+    n_salts, name = F.ceil(F.col("n_copies") / per_salt), unused_name(docs, "salt")
+    frequent = F.broadcast(facts.where(n_salts > 1).select("key", n_salts.alias("n_salts")))
+    draw = F.xxhash64(document_order())
+    docs = annotate(docs, text_digest(), frequent, lambda own: {name: F.pmod(draw, own["n_salts"])})
+    facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
+    facts = facts.withColumn("key", salted(F.col("key"), F.col("salt")))
+    return annotate(docs, salted(text_digest(), F.col(name)), facts, results).drop(name)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     """The name, lengthened until the table has no such column."""
     taken = {column.lower() for column in rows.columns}

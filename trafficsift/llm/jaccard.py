@@ -29,14 +29,14 @@ from trafficsift.llm.arrays import (
     split_words,
 )
 from trafficsift.llm.blocks import BLOCK_BYTES, Frequency, TextBlocks
-from trafficsift.llm.columns import LAST_ID, annotate, document_order, text_digest
+from trafficsift.llm.columns import LAST_ID, annotate_texts, document_order
 from trafficsift.llm.linking import linked_groups, pairs_in_buckets, shared_buckets
 from trafficsift.llm.workspace import workspace
 from trafficsift.operators.joins import lookup
 from trafficsift.sources.scratch import materialize
 
 _SETS = (
-    "node long, digest binary, first_id long, n_shingles long, typicality double, "
+    "node long, digest binary, first_id long, n_copies long, n_shingles long, typicality double, "
     "shared array<long>, prefix array<long>, other_prefixes array<array<long>>"
 )
 
@@ -77,23 +77,27 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         groups = linked_groups(
             members, lambda pairs: _verified(pairs, sets, similarity), _may_link(similarity)
         )
-        texts = sets.select("node", "n_shingles", F.struct("first_id", "digest").alias("own"))
+        texts = sets.withColumn("own", F.struct("first_id", "digest"))
         firsts = texts.join(groups, "node").groupBy("root").agg(F.min("own").alias("first"))
+        first = F.nvl("first", "own")
         texts = texts.join(lookup(groups, firsts, "root"), "node", "left").select(
-            F.col("own.digest").alias("key"), "n_shingles", F.nvl("first", "own").alias("first")
+            F.col("digest").alias("key"),
+            "n_copies",
+            "n_shingles",
+            first["first_id"].alias("least_id"),
+            (first["digest"] == F.col("digest")).alias("leads"),
         )
         texts = keep(texts)
 
     def results(text: Column) -> dict[str, Column]:
-        alone, first = text["n_shingles"] == 0, text["first"]
-        least = F.when(alone, document_order()).otherwise(first["first_id"])
+        least = F.when(text["n_shingles"] == 0, document_order()).otherwise(text["least_id"])
         return {
             "n_shingles": text["n_shingles"],
             "component_id": F.when(least < LAST_ID, least).otherwise(F.col("doc_id")),
-            "is_first": (least == document_order()) & (first["digest"] == text["key"]),
+            "is_first": (least == document_order()) & text["leads"],
         }
 
-    return annotate(docs, text_digest(), texts, results)
+    return annotate_texts(docs, texts, results)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -167,6 +171,7 @@ def _describe_sets(block: pa.Table, frequency: Frequency, similarity: Similarity
             "node": block["block"].to_numpy() << 32 | np.arange(len(block)),
             "digest": block["digest"],
             "first_id": block["first_id"],
+            "n_copies": block["n_copies"],
             "n_shingles": sizes,
             "typicality": typicality,
             "shared": pa.array(shared, longs),

@@ -33,7 +33,7 @@ from trafficsift.llm.arrays import (
     scramble,
 )
 from trafficsift.llm.blocks import BLOCK_BYTES, Frequency, Teams, TextBlocks, pack, senders, unpack
-from trafficsift.llm.columns import annotate, document_order, document_text, let, text_digest
+from trafficsift.llm.columns import annotate_texts, document_order, document_text, let
 from trafficsift.llm.workspace import workspace
 
 _DIGIT_BYTES = 8
@@ -41,10 +41,10 @@ _HASH_STEP = 1 << 15
 _SORTS_PER_BLOCK = 2
 
 _PACKED = "target long, sender long, records binary"
-_SPANS = "key binary, first_id long, spans array<struct<start: long, end: long>>"
+_SPANS = "key binary, first_id long, n_copies long, spans array<struct<start: long, end: long>>"
 # Targets of the rows that a block keeps for itself.
 _TEXTS, _PLACES = -1, -2
-_TEXT = np.dtype([("digest", "V32"), ("first_id", "i8")])
+_TEXT = np.dtype([("digest", "V32"), ("first_id", "i8"), ("n_copies", "i8")])
 _PLACE = np.dtype([("run", "i4"), ("text", "i4"), ("start", "i4"), ("lost", "u4")])
 _VERDICT = np.dtype([("run", "i4"), ("lost", "u4")])
 
@@ -79,7 +79,7 @@ def remove_repeated_passages(
         spans = F.when(is_copy, whole).otherwise(text["spans"])
         return {"n_bytes": n_bytes, "removed_spans": spans, "kept": let(spans, _outside)}
 
-    return annotate(docs, text_digest(), texts, results)
+    return annotate_texts(docs, texts, results)
 
 
 def equal_windows(
@@ -227,7 +227,8 @@ def _deal_runs(
     records["first_id"] = ids[texts[firsts]][runs]
 
     number = block["block"][0].as_py()
-    listed = np.rec.fromarrays([flat_bytes(block["digest"])[0].view("V32"), ids], dtype=_TEXT)
+    digests = flat_bytes(block["digest"])[0].view("V32")
+    listed = np.rec.fromarrays([digests, ids, block["n_copies"].to_numpy()], dtype=_TEXT)
     parcels = [
         pack(sorts.first_targets(number, routes, is_hot[runs]), number, records=records),
         pack(np.full(len(places), _PLACES), number, records=places),
@@ -329,6 +330,7 @@ def _lost_spans(own: pa.Table, verdicts: pa.Table, length: int) -> pa.Table:
         {
             "key": pa.array(listed["digest"].tolist(), pa.binary()),
             "first_id": listed["first_id"].copy(),
+            "n_copies": listed["n_copies"].copy(),
             "spans": list_array(spans, np.searchsorted(texts[opens], np.arange(len(listed) + 1))),
         }
     )

@@ -78,7 +78,8 @@ def test_no_link_between_different_texts_is_lost(spark, monkeypatch, max_direct)
     assert rows(similar_pairs(documents(spark, docs), similarity)) == expected
 
 
-def test_a_family_in_one_bucket_is_not_compared_pair_by_pair(spark):
+@pytest.mark.parametrize("first_pivot", [2999, 0])
+def test_a_family_in_one_bucket_is_not_compared_pair_by_pair(spark, first_pivot):
     n_compared = []
 
     def verify(pairs):
@@ -86,6 +87,7 @@ def test_a_family_in_one_bucket_is_not_compared_pair_by_pair(spark):
         return pairs.where((F.col("a") < 2) == (F.col("b") < 2))
 
     members = spark.range(3000).select(F.lit(0).alias("bucket"), F.col("id").alias("node"))
-    groups = linked_groups(shared_buckets(members, F.col("node")), verify)
+    preference = (F.col("node") == first_pivot).cast("int")
+    groups = linked_groups(shared_buckets(members, preference), verify)
     assert rows(groups) == [(node, 0 if node < 2 else 2) for node in range(3000)]
-    assert sum(n_compared) < 3 * 3000
+    assert sum(n_compared) < (3 if first_pivot > 1 else 4) * 3000

@@ -16,6 +16,7 @@ from tests.llm.corpora import (
     prose,
     results,
 )
+from trafficsift.llm import line_dedup, linking
 from trafficsift.llm.line_dedup import block_keys, dedup_lines, simhash
 from trafficsift.session import configured
 
@@ -38,7 +39,9 @@ def applied(spark, function, lines):
     return dict(table.select("line", function(F.col("line"))).collect())
 
 
-def test_the_result_equals_that_from_all_pairs_of_lines(spark):
+@pytest.mark.parametrize("max_outsiders", [0, linking.MAX_OUTSIDERS])
+def test_the_result_equals_that_from_all_pairs_of_lines(spark, monkeypatch, max_outsiders):
+    monkeypatch.setattr(linking, "MAX_OUTSIDERS", max_outsiders)
     draw = random.Random(3)
     pool = [prose(draw, draw.choice([1, 5, 10, 14, 30])) for _ in range(25)]
     for _ in range(120):
@@ -84,6 +87,28 @@ def test_variants_go_and_other_lines_stay(spark):
     assert found == [docs[0], (2, f"Own words\n\n{shuffled}"), (3, "")]
 
 
+def test_unlike_lines_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    def log_line(*codes):
+        return "request served from cache by node " + " ".join(f"{code:03x}" for code in codes)
+
+    # Codes are too short to vote, so all of these lines have the same fingerprint.
+    unlike = [log_line(*range(4 * i, 4 * i + 4)) for i in range(1000)]
+    replaced, longer = log_line(4001, 4002, 6, 7), log_line(8, 9, 4003, 10, 11, 4004)
+    shorter, reordered = log_line(12, 15), log_line(19, 18, 17, 16)
+    docs = list(enumerate([*unlike, reordered, replaced, longer, shorter]))
+    n_compared, similar = [], line_dedup._similar
+
+    def counted(pairs, *settings):
+        n_compared.append(pairs.count())
+        return similar(pairs, *settings)
+
+    monkeypatch.setattr(line_dedup, "_similar", counted)
+    found = results(dedup_lines(documents(spark, docs)), "doc_id", "text")
+    assert found == ordered((i, text if i <= 1000 else "") for i, text in docs)
+    with_first_pivot, with_second_pivot, among_the_rest = n_compared
+    assert max(with_first_pivot, with_second_pivot) < len(docs) and among_the_rest < 10
+
+
 def test_replacing_one_word_nearly_always_leaves_a_key(spark):
     draw = random.Random(5)
     lines = [prose(draw, 20) for _ in range(300)]

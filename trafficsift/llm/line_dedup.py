@@ -5,6 +5,9 @@ A line's fingerprint is a SimHash (Charikar, 2002) of its distinct longer words,
 can therefore change at most two blocks, and by the pigeonhole principle the other two stay equal.
 Lines are joined on every pair of blocks, and the edit similarity of their words decides, as in Lee
 et al., "Deduplicating Training Data Makes Language Models Better" (2022).
+
+Lines from one template, such as those of a log, can fill a bucket without being alike. Such a
+bucket is subdivided by its lines' rarest words, which loses no link.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ from __future__ import annotations
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficsift.llm.columns import annotate, document_key, document_text, indexes, let
@@ -59,7 +62,11 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         members = lines.select(F.explode("buckets").alias("bucket"), "node", "n_places")
         members = shared_buckets(members, F.col("n_places"))
         forms = materialize(_normal_forms(docs, lines.join(members, "node", "left_semi")))
-        groups = linked_groups(members, lambda pairs: _similar(pairs, forms, min_similarity))
+        groups = linked_groups(
+            members,
+            verify=lambda pairs: _similar(pairs, forms, min_similarity),
+            subdivide=lambda crowded: _by_rare_words(crowded, forms, min_similarity),
+        )
         cuts = keep(_later_occurrences(occurrences, lines, groups))
     return annotate(docs, document_key(), cuts, lambda cut: _without_lines(cut["line_numbers"]))
 
@@ -159,11 +166,33 @@ def _as_characters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
 
 
+def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
+    return F.floor(n_words * (1 - min_similarity) + 1e-6)
+
+
+def _by_rare_words(members: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
+    """File each member under the words that are rarest in its bucket, one more than it may lose.
+
+    Take the rarest word that two linked lines share. In either line, all rarer ones must be edited
+    away, and a line can spare no more than its own allowance, so both are filed under that word.
+    """
+    words = lookup(members, forms, "node", how="inner").select(
+        *members.columns,
+        _allowed_edits(F.length("form"), min_similarity).alias("n_spare"),
+        F.explode(F.array_distinct(F.split("form", ""))).alias("word"),
+    )
+    counted = lookup(words, words.groupBy("bucket", "word").count(), "bucket", "word", how="inner")
+    rank = F.row_number().over(Window.partitionBy("bucket", "node").orderBy("count", "word"))
+    rarest = counted.withColumn("rank", rank).where(F.col("rank") <= F.col("n_spare") + 1)
+    filed = rarest.where(F.col("count") > 1).withColumn("bucket", F.xxhash64("bucket", "word"))
+    return filed.select(members.columns)
+
+
 def _similar(pairs: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
     for end in "ab":
         pairs = lookup(pairs, forms.toDF(end, f"form_{end}"), end, how="inner")
     left, right = F.col("form_a"), F.col("form_b")
-    allowed = F.floor(F.greatest(F.length(left), F.length(right)) * (1 - min_similarity) + 1e-6)
+    allowed = _allowed_edits(F.greatest(F.length(left), F.length(right)), min_similarity)
 
     def within(n_edits: Column) -> Column:
         return F.call_function("levenshtein", left, right, n_edits.cast("int")) >= 0

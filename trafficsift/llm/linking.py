@@ -2,11 +2,14 @@
 
 Every member is first compared with its bucket's *pivot* alone, which ties a family of near copies
 together in linear work. A link inside a group changes nothing, so what remains to be compared are
-the pairs that share a bucket but are still in different groups.
+the pairs that share a bucket but are still in different groups. A bucket that would leave many
+such pairs for each member is *crowded*. It gets new pivots for as long as they help, in case the
+first was a stranger to its family, and can then be subdivided.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -16,8 +19,13 @@ from trafficsift.operators.components import connected_components
 from trafficsift.operators.joins import lookup
 from trafficsift.sources.scratch import materialize
 
+# A bucket is crowded if more members than this are outside its largest group.
+MAX_OUTSIDERS = 64
+
 _TILE_MEMBERS = 256
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 def shared_buckets(members: DataFrame, preference: Column) -> DataFrame:
     """Store the rows ``bucket, node`` whose bucket has others, with ``pivot`` and ``n_members``.
@@ -36,18 +44,31 @@ def shared_buckets(members: DataFrame, preference: Column) -> DataFrame:
 
 
 def linked_groups(
-    members: DataFrame, verify: Callable[[DataFrame], DataFrame], may_link: Column | None = None
+    members: DataFrame, verify: Step, may_link: Column | None = None, subdivide: Step | None = None
 ) -> DataFrame:
     """``node, root`` for each linked node of :func:`shared_buckets`; a root is its group's least.
 
     ``verify`` keeps those rows of a table whose nodes ``a`` and ``b`` are linked. ``may_link`` is
     a cheap test on the member rows ``a`` and ``b`` that a link passes in at least one bucket.
+    ``subdivide`` puts the member rows of crowded buckets into finer ones, of which any two linked
+    members must share one.
     """
-    spokes = members.select(F.col("node").alias("a"), F.col("pivot").alias("b"))
-    spokes = spokes.where(F.col("a") != F.col("b")).distinct()
-    parts = connected_components(verify(spokes).select("a", "b")).toDF("node", "part")
-
-    open_pairs = materialize(_pairs_across_parts(members, parts, may_link))
+    parts = connected_components(_links_to_pivots(members, verify)).toDF("node", "part")
+    others = members.where((F.col("node") != F.col("pivot")) & (F.col("n_members") > 2))
+    placed = _divided_buckets(_with_parts(others, parts))
+
+    n_before = math.inf
+    while 0 < (n_pairs := _crowded_pairs(placed)) <= n_before / 2:
+        outsiders = placed.where(_is_crowded() & (F.col("part") != F.col("largest")))
+        draw = F.shiftrightunsigned(F.xxhash64(F.lit(float(n_pairs)), "node"), 44)
+        links = _links_to_pivots(shared_buckets(outsiders.select("bucket", "node"), draw), verify)
+        parts = connected_components(parts.union(links)).toDF("node", "part")
+        placed, n_before = _divided_buckets(_with_parts(placed, parts)), n_pairs
+    if n_pairs and subdivide:
+        finer = _divided_buckets(materialize(subdivide(placed.where(_is_crowded()))))
+        placed = placed.where(~_is_crowded()).unionByName(finer)
+
+    open_pairs = materialize(_pairs_across_parts(placed, may_link))
     merged = connected_components(verify(open_pairs).select("part_a", "part_b"))
     moved = lookup(parts, merged.toDF("part", "root"), "part")
     groups = moved.select("node", F.coalesce("root", "part").alias("root")).unionByName(merged)
@@ -64,16 +85,40 @@ def pairs_in_buckets(probes: DataFrame, members: DataFrame, condition: Column) -
     return probes.alias("a").join(members.alias("b"), same_tile & condition)
 
 
-def _pairs_across_parts(members: DataFrame, parts: DataFrame, may_link: Column | None) -> DataFrame:
-    """Only members outside a bucket's largest part probe it, so that part costs no pairs."""
-    placed = lookup(members.where(F.col("node") != F.col("pivot")), parts, "node")
-    placed = placed.where(F.col("n_members") > 2).withColumn("part", F.coalesce("part", "node"))
+def _links_to_pivots(members: DataFrame, verify: Step) -> DataFrame:
+    spokes = members.select(F.col("node").alias("a"), F.col("pivot").alias("b"))
+    return verify(spokes.where(F.col("a") != F.col("b")).distinct()).select("a", "b")
+
+
+def _with_parts(members: DataFrame, parts: DataFrame) -> DataFrame:
+    """Give each member its ``part``: the group that the links found so far put it in."""
+    return lookup(members.drop("part"), parts, "node").withColumn("part", F.nvl("part", "node"))
+
+
+def _is_crowded() -> Column:
+    return F.col("n_outsiders") > MAX_OUTSIDERS
+
+
+def _crowded_pairs(placed: DataFrame) -> int:
+    """How many pairs the crowded buckets would leave, to within a factor of two."""
+    total = F.sum(F.col("n_outsiders").cast("decimal(20, 0)"))
+    return int(placed.where(_is_crowded()).agg(total).first()[0] or 0)
+
+
+def _divided_buckets(placed: DataFrame) -> DataFrame:
+    """Store the members of the buckets that hold several parts, and name the ``largest``."""
     sizes = placed.groupBy("bucket", "part").count()
-    divided = sizes.groupBy("bucket").agg(
-        F.max_by("part", F.struct("count", "part")).alias("largest"), F.count("*").alias("n_parts")
+    buckets = sizes.groupBy("bucket").agg(
+        F.max_by("part", F.struct("count", "part")).alias("largest"),
+        F.sum("count").alias("n_members"),
+        (F.sum("count") - F.max("count")).alias("n_outsiders"),
     )
-    placed = materialize(lookup(placed, divided.where(F.col("n_parts") > 1), "bucket", how="inner"))
+    divided = buckets.where(F.col("n_outsiders") > 0)
+    return materialize(lookup(placed.drop(*buckets.columns[1:]), divided, "bucket", how="inner"))
 
+
+def _pairs_across_parts(placed: DataFrame, may_link: Column | None) -> DataFrame:
+    """Only members outside a bucket's largest part probe it, so that part costs no pairs."""
     wanted = (F.col("b.part") == F.col("b.largest")) | (F.col("a.part") < F.col("b.part"))
     probes = placed.where(F.col("part") != F.col("largest"))
     pairs = pairs_in_buckets(probes, placed, wanted if may_link is None else wanted & may_link)

@@ -10,6 +10,7 @@ from trafficsift.functions.times import midnight
 from trafficsift.jobs.discovery import discover
 from trafficsift.operators.agents import DISCOVERY_DAYS, exclude_registered, lookback, new_agents
 from trafficsift.operators.classify import Ensemble, classify
+from trafficsift.operators.joins import bulk_lookup
 from trafficsift.operators.traffic import removed_traffic
 from trafficsift.sources.registry import Registry
 from trafficsift.sources.versions import VersionedFolder
@@ -17,7 +18,8 @@ from trafficsift.sources.versions import VersionedFolder
 
 def write_clean_traffic(hits: DataFrame, known: DataFrame, output: str) -> DataFrame:
     """Publish the hits of unregistered agents as the newest version of the reporting table."""
-    return VersionedFolder(hits.sparkSession, output).write(exclude_registered(hits, known))
+    clean = exclude_registered(hits, known, bulk_lookup)
+    return VersionedFolder(hits.sparkSession, output).write(clean)
 
 
 def close_the_loop(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from trafficsift.functions.agents import agent_key
 from trafficsift.functions.times import midnight
-from trafficsift.operators.joins import lookup
+from trafficsift.operators.joins import Join, lookup
 
 DISCOVERY_DAYS = 20
 
@@ -78,10 +78,13 @@ def mark_registered(
     return lookup(keyed, known.withColumn(name, F.lit(True)), "ua_key").fillna({name: False})
 
 
-def exclude_registered(hits: DataFrame, known: DataFrame) -> DataFrame:
-    """The hits that reports should use: all but those of registered agents."""
+def exclude_registered(hits: DataFrame, known: DataFrame, join: Join = lookup) -> DataFrame:
+    """The hits that reports should use: all but those of registered agents.
+
+    For a large stored table, pass :func:`~trafficsift.operators.joins.bulk_lookup` as ``join``.
+    """
     keyed = hits.withColumn("ua_key", agent_key())
-    return lookup(keyed, known, "ua_key", how="left_anti").select(*hits.columns)
+    return join(keyed, known, "ua_key", how="left_anti").select(*hits.columns)
 
 
 def bot_delta(classified: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficsift.operators.builtin_rules import ALLOWLIST, KEYWORDS, STARTER_CATALOG
-from trafficsift.operators.joins import lookup
+from trafficsift.operators.joins import bulk_lookup
 from trafficsift.operators.rules import (
     RulePack,
     computed_once,
@@ -130,12 +130,12 @@ def classify_repeated(
 ) -> DataFrame:
     """Like :func:`classify`, for tables such as hits: each distinct agent is judged only once.
 
-    The rows are read twice, the first time for their agent alone. Browsers, the bulk of all
+    The rows are read more than once, at first for their agent alone. Browsers, the bulk of all
     agents, have nothing to report and stay out of the join.
     """
     verdicts = classify(rows.select(column).distinct(), ensemble, column)
     notable = materialize(verdicts.where(F.col("is_bot") | (F.col("detected_by") != "")))
-    return lookup(rows.drop(*VERDICT_COLUMNS), notable, column).fillna(NO_VERDICT)
+    return bulk_lookup(rows.drop(*VERDICT_COLUMNS), notable, column).fillna(NO_VERDICT)
 
 
 def _category(ensemble: Ensemble, bot_agent: Column) -> Column:

@@ -1,14 +1,19 @@
-"""The join that attaches facts about a key to many rows, however uneven the keys."""
+"""Joins that attach facts about a key to many rows, however uneven the keys."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trafficsift.functions.names import quoted
+from trafficsift.sources.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+Join = Callable[..., DataFrame]
+
 _KEY_HASH = "_key_hash"
 
 
@@ -27,6 +32,33 @@ def lookup(rows: DataFrame, table: DataFrame, *keys: str, how: str = "left") ->
     return joined.selectExpr(*(quoted(name) for name in in_order if name != _KEY_HASH))
 
 
+def bulk_lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """:func:`lookup` by a text key for stored rows that are too many to shuffle, such as all hits.
+
+    The table holds keys and at most a few short facts. It is broadcast if its keys fit. Otherwise
+    the frequent keys are: those whose share of the rows is no less than their share of
+    :data:`MAX_BROADCAST_BYTES`, so that together they always fit. Only the rows of rare keys are
+    shuffled, and those are not skewed. The price is a pass over the keys and a second scan.
+    """
+    if key_bytes(table.select(key)) <= MAX_BROADCAST_BYTES:
+        return lookup(rows, F.broadcast(table), key, how=how)
+
+    counts = materialize(rows.groupBy(F.col(key).alias("_frequent")).count())
+    n_rows = counts.agg(F.sum("count")).first()[0] or 1
+    earns_room = F.col("count") / n_rows >= _bytes_held("_frequent") / MAX_BROADCAST_BYTES
+    frequent = F.broadcast(counts.where(earns_room).select("_frequent"))
+    is_frequent = F.col(key).eqNullSafe(F.col("_frequent"))
+
+    bulk, facts = (side.join(frequent, is_frequent, "left_semi") for side in (rows, table))
+    rare = rows.join(frequent, is_frequent, "left_anti")
+    settled = lookup(bulk, F.broadcast(facts), key, how=how)
+    return settled.unionByName(lookup(rare, table, key, how=how))
+
+
 def key_bytes(keys: DataFrame) -> int:
     """About how much memory a table of one text column takes, to check it before a broadcast."""
-    return keys.agg(F.sum(F.octet_length(keys.columns[0]) + 32)).first()[0] or 0
+    return keys.dropna().agg(F.sum(_bytes_held(keys.columns[0]))).first()[0] or 0
+
+
+def _bytes_held(key: str) -> Column:
+    return F.zeroifnull(F.octet_length(key)) + 32

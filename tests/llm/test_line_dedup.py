@@ -17,7 +17,7 @@ from tests.llm.corpora import (
     results,
 )
 from trafficsift.llm import line_dedup, linking
-from trafficsift.llm.line_dedup import block_keys, dedup_lines, simhash
+from trafficsift.llm.line_dedup import dedup_lines, run_keys
 from trafficsift.session import configured
 
 
@@ -55,13 +55,13 @@ def test_the_result_equals_that_from_all_pairs_of_lines(spark, monkeypatch, max_
     for doc_id, text in sorted(docs, key=lambda doc: order_of(doc[0])):
         for number, line in enumerate((text or "").split("\n")):
             places.setdefault(line, (order_of(doc_id), number))
-    keys = applied(spark, block_keys, filter(form, places))
 
     def linked(a, b):
         longer = max(len(form(a)), len(form(b)))
-        return {*keys[a]} & {*keys[b]} and 5 * distance(form(a), form(b)) <= longer
+        return 5 * distance(form(a), form(b)) <= longer
 
-    firsts = {line: min(map(places.get, group)) for line, group in groups_of(keys, linked).items()}
+    groups = groups_of(filter(form, places), linked)
+    firsts = {line: min(map(places.get, group)) for line, group in groups.items()}
 
     def expected(doc_id, text):
         lines = text.split("\n") if text else []
@@ -91,7 +91,7 @@ def test_unlike_lines_of_one_template_are_not_compared_pair_by_pair(spark, monke
     def log_line(*codes):
         return "request served from cache by node " + " ".join(f"{code:03x}" for code in codes)
 
-    # Codes are too short to vote, so all of these lines have the same fingerprint.
+    # The codes make too few runs of their own, so all of these lines share a key of the template.
     unlike = [log_line(*range(4 * i, 4 * i + 4)) for i in range(1000)]
     replaced, longer = log_line(4001, 4002, 6, 7), log_line(8, 9, 4003, 10, 11, 4004)
     shorter, reordered = log_line(12, 15), log_line(19, 18, 17, 16)
@@ -109,23 +109,41 @@ def test_unlike_lines_of_one_template_are_not_compared_pair_by_pair(spark, monke
     assert max(with_first_pivot, with_second_pivot) < len(docs) and among_the_rest < 10
 
 
-def test_replacing_one_word_nearly_always_leaves_a_key(spark):
+def test_replacing_one_word_always_leaves_a_key(spark):
     draw = random.Random(5)
     lines = [prose(draw, 20) for _ in range(300)]
     pairs = [(" ".join(words), " ".join([*words[1:], "replacement"])) for words in lines]
-    keys = applied(spark, block_keys, [line for pair in pairs for line in pair])
-    assert sum(bool({*keys[a]} & {*keys[b]}) for a, b in pairs) >= 294
+    keys = applied(spark, lambda x: run_keys(x, 0.8), [line for pair in pairs for line in pair])
+    assert all({*keys[a]} & {*keys[b]} for a, b in pairs)
     unrelated = [key for line, _ in pairs for key in keys[line]]
     assert len(set(unrelated)) == len(unrelated)
 
 
-@pytest.mark.parametrize("n_words", [0, 7, 1900, 2400, 5000])
-def test_each_bit_is_the_majority_of_its_block(spark, n_words):
-    words = [f"word{n}" for n in range(n_words)]
-    hashes = applied(spark, F.xxhash64, words).values()
-    [blocks] = applied(spark, simhash, [" a ".join(words * 2)]).values()
-    for number, block in enumerate(blocks):
-        votes = [value for value in hashes if value >> 7 & 3 == number]
-        bits = [bit for bit in range(63) if bit % 9 < 3]
-        won = [bit for bit in bits if 2 * sum(vote >> bit & 1 for vote in votes) > len(votes)]
-        assert tuple(block) == (sum(1 << bit for bit in won), len(votes))
+def test_lines_go_up_to_the_last_allowed_edit_and_no_further(spark):
+    draw = random.Random(7)
+    docs, expected = [], []
+    for n_words in range(10, 200, 5):
+        words = prose(draw, n_words)
+        near = [f"near{n}" if n % 5 == 2 else word for n, word in enumerate(words)]
+        far = [f"far{n}" if n % 5 == 2 or n == 0 else word for n, word in enumerate(words)]
+        docs.append((n_words, "\n".join(map(" ".join, [words, near, far]))))
+        expected.append((n_words, "\n".join(map(" ".join, [words, far]))))
+    assert results(dedup_lines(documents(spark, docs)), "doc_id", "text") == ordered(expected)
+
+
+@pytest.mark.parametrize("percent", [0, 30, 50, 60, 67, 75, 80, 90, 100])
+def test_alike_lines_share_a_key_at_any_threshold(spark, percent):
+    draw = random.Random(percent)
+    pairs = []
+    for _ in range(1500):
+        words = draw.choices(prose(draw, draw.choice([2, 50])), k=draw.randint(1, 25))
+        other = list(words)
+        for _ in range(draw.randint(0, 1 + len(words) * (100 - percent) // max(percent, 50))):
+            other.insert(draw.randint(0, len(other)), "new")
+        other = edited(draw, other, draw.randint(0, len(words) * (100 - percent) // 100))
+        if 100 * distance(words, other) <= (100 - percent) * max(len(words), len(other)):
+            pairs.append((" ".join(words), " ".join(other).upper()))
+    levels = bytes(draw.choices(range(43), k=64))
+    lines = [line for pair in pairs for line in pair]
+    keys = applied(spark, lambda line: run_keys(line, percent / 100, levels), lines)
+    assert len(pairs) > 300 and all({*keys[a]} & {*keys[b]} for a, b in pairs)

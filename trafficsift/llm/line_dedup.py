@@ -1,10 +1,9 @@
 """Remove lines that repeat across a corpus, exactly or nearly. Runs wholly in the JVM.
 
-A line's fingerprint is a SimHash (Charikar, 2002) of its distinct longer words, in four blocks of
-21 bits. The projection is sparse: each word votes on the bits of one block only. Replacing a word
-can therefore change at most two blocks, and by the pigeonhole principle the other two stay equal.
-Lines are joined on every pair of blocks, and the edit similarity of their words decides, as in Lee
-et al., "Deduplicating Training Data Makes Language Models Better" (2022).
+Two lines are alike by the edit similarity of their words, as in Lee et al., "Deduplicating Training
+Data Makes Language Models Better" (2022). An edit breaks at most three of a line's runs of three
+words. Each line is filed under its rarest runs, one more than its allowed edits can break, so by
+the pigeonhole principle any two alike lines meet in a bucket.
 
 Lines from one template, such as those of a log, can fill a bucket without being alike. Such a
 bucket is subdivided by its lines' rarest words, which loses no link.
@@ -12,9 +11,6 @@ bucket is subdivided by its lines' rarest words, which loses no link.
 
 from __future__ import annotations
 
-from functools import reduce
-from itertools import combinations
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,19 +20,16 @@ from trafficsift.llm.workspace import workspace
 from trafficsift.operators.joins import lookup
 from trafficsift.sources.scratch import materialize
 
-MIN_VOTERS = 3
-
 _WORD = r"(?U)\w+"
-# Shorter words are mostly function words, which would pull all fingerprints together.
-_VOTING_WORD = r"(?U)\w{4,}"
+_RUN_WORDS = 3
+
+# A sample tells which words and buckets are common. That guides the work and changes no result.
+_SAMPLE_LINES = 20_000
+_WORD_SLOTS = 1 << 15
+_MAX_SPREAD_BUCKETS = 100_000
 
-# A long holds seven counters of nine bits. A word's hash votes with the three lowest bits of each,
-# and two of its other bits name its block.
-_LANES = range(0, 63, 9)
-_LANE_ONES = sum(1 << lane for lane in _LANES)
-_LANE_VOTERS = 510
-_SHIFTS = range(3)
-_BLOCK_TAGS = [block << 7 for block in range(4)]
+# A key's top byte says how common its words are, and the rest is their hash.
+_HASH_BITS = 56
 
 _FEW_EDITS = 64
 
@@ -44,27 +37,30 @@ _FEW_EDITS = 64
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Cut all but the first line of each group of alike lines from ``text``.
 
-    Two lines are linked if they share a key of :func:`block_keys` and their normalised words have
-    an edit similarity of ``min_similarity`` or more: one minus the words to insert, delete or
-    replace, over those of the longer line. Of each connected group, the first occurrence by id and
-    position stays. Adds ``n_lines`` and ``n_lines_removed``.
+    Two lines are linked if their normalised words have an edit similarity of ``min_similarity`` or
+    more: one minus the words to insert, delete or replace, over those of the longer line. Of each
+    connected group, the first occurrence by id and position stays. Adds ``n_lines`` and
+    ``n_lines_removed``.
 
     Lines without a word always stay, a null text stays null, and a text that loses all of its
     lines becomes empty. Lines of any length are compared whole. Repeated rows are one
     document, so they keep the same lines; documents with equal ids are ordered by text hash.
     """
     with workspace(docs.sparkSession) as keep:
-        occurrences = materialize(_occurrences(docs))
-        lines = occurrences.groupBy("node", "buckets").agg(
+        occurrences = materialize(_worded_lines(docs).drop("line"))
+        lines = occurrences.groupBy("node").agg(
             F.min("place").alias("first"), F.count("*").alias("n_places")
         )
         lines = materialize(lines)
-        members = lines.select(F.explode("buckets").alias("bucket"), "node", "n_places")
-        members = shared_buckets(members, F.col("n_places"))
+        members = materialize(_candidates(docs, occurrences.count(), min_similarity))
         forms = materialize(_normal_forms(docs, lines.join(members, "node", "left_semi")))
+        outlines = materialize(_outlines(forms).join(lines.select("node", "n_places"), "node"))
         groups = linked_groups(
-            members,
-            verify=lambda pairs: _similar(pairs, forms, min_similarity),
+            shared_buckets(lookup(members, outlines, "node", how="inner"), F.col("n_places")),
+            verify=lambda pairs: _similar(
+                _plausible(pairs, outlines, min_similarity), forms, min_similarity
+            ),
+            may_link=_outlines_agree("a", "b", min_similarity),
             subdivide=lambda crowded: _by_rare_words(crowded, forms, min_similarity),
         )
         cuts = keep(_later_occurrences(occurrences, lines, groups))
@@ -76,74 +72,88 @@ def normalised(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def simhash(line: Column) -> Column:
-    """The four blocks of the normalised line's fingerprint, each as ``bits`` and ``n_voters``."""
-    words = F.regexp_extract_all(F.lower(line), F.lit(_VOTING_WORD), 0)
-    hashes = F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
+def run_keys(line: Column, min_similarity: float, commonness: bytes = b"\0") -> Column:
+    """Keys of the line's rarest runs of words. Lines that are alike always share one.
 
-    def block(votes: Column, tag: int) -> Column:
-        own = F.filter(votes, lambda vote: vote.bitwiseAND(_BLOCK_TAGS[-1]) == tag)
-        return let(own, lambda v: F.struct(_majority(v).alias("bits"), F.size(v).alias("n_voters")))
+    A line has one run per word. Take the rarest run that two alike lines share: in either line all
+    rarer ones must be broken by edits, so it is among those kept. A longer partner allows more
+    edits, but only through insertions, which break one run fewer and so stay within the same bound.
+    Low thresholds take shorter runs, so that the edits cannot break them all.
 
-    return let(hashes, lambda votes: F.array(*(block(votes, tag) for tag in _BLOCK_TAGS)))
+    ``commonness`` holds a level of at most 42 for each slot of word hashes. Any levels find all
+    links, and true ones keep the buckets small.
+    """
+    edits_per_word = 1 - min_similarity + 1e-6
+    width = max(n for n in range(_RUN_WORDS + 1) if n * edits_per_word < 1)
+    edge = F.lit(max(commonness) << _HASH_BITS).cast("long")
 
+    def with_level(word_hash: Column) -> Column:
+        slot = (word_hash % len(commonness) + 1).cast("int")
+        level = F.ascii(F.substring(F.lit(commonness), slot, 1).cast("string"))
+        return F.shiftleft(level.cast("long"), _HASH_BITS) + word_hash
 
-def block_keys(line: Column) -> Column:
-    """A key for each pair of blocks on which at least :data:`MIN_VOTERS` words voted.
+    def rarest(padded: Column) -> Column:
+        def key(start: Column) -> Column:
+            run = [padded[start + n] for n in range(width)] or [edge]
+            level = sum(run[1:], run[0]).bitwiseAND(-1 << _HASH_BITS)
+            return level + F.shiftrightunsigned(F.xxhash64(*run), 64 - _HASH_BITS)
 
-    Fewer words say too little about a line. One that has no such pair is keyed by all its words,
-    so lines of equal words always share a key.
-    """
+        n_words = F.size(padded) - width // 2 - 1
+        n_broken = F.floor(n_words * (width * edits_per_word)).cast("int")
+        keys = F.slice(F.sort_array(F.transform(indexes(n_words), key)), 1, n_broken + 1)
+        # A line too short for even one insertion is alike only to lines of the same words.
+        is_rigid = _allowed_edits(n_words + 1, min_similarity) < 1
+        return F.when(is_rigid, F.array(F.xxhash64(padded))).otherwise(keys)
 
-    def pair_keys(blocks: Column) -> Column:
-        keys = [
-            F.when(
-                blocks[i]["n_voters"] + blocks[j]["n_voters"] >= MIN_VOTERS,
-                F.xxhash64(F.lit(pair), blocks[i]["bits"], blocks[j]["bits"]),
-            )
-            for pair, (i, j) in enumerate(combinations(range(len(_BLOCK_TAGS)), 2))
-        ]
-        return F.array_compact(F.array(*keys))
-
-    by_form = F.array(F.xxhash64(normalised(line)))
-    keys = let(simhash(line), pair_keys)
-    return let(keys, lambda found: F.when(F.size(found) > 0, found).otherwise(by_form))
-
-
-def _majority(votes: Column) -> Column:
-    """The bits that more than half of the votes set; counted seven at a time where they fit."""
-    n_votes = F.size(votes)
-
-    def in_lanes(shift: int) -> Column:
-        # Counters start so high that a majority carries into their top bit.
-        start = (255 - F.shiftright(n_votes, 1)) * F.lit(_LANE_ONES)
-        counters = F.aggregate(
-            votes, start, lambda sums, vote: sums + F.shiftright(vote, shift).bitwiseAND(_LANE_ONES)
-        )
-        return F.shiftleft(F.shiftright(counters, 8).bitwiseAND(_LANE_ONES), shift)
+    words = F.transform(F.transform(normalised(line), _word_hash), with_level)
+    return let(F.concat(F.array_repeat(edge, width // 2), words, F.array(edge)), rarest)
 
-    def add_bit(bits: Column, bit: Column) -> Column:
-        n_set = F.size(F.filter(votes, lambda vote: vote.bitwiseAND(bit) != 0))
-        return F.when(n_set > n_votes - n_set, bits + bit).otherwise(bits)
 
-    every_bit = F.array(*(F.lit(1 << (lane + shift)) for lane in _LANES for shift in _SHIFTS))
-    packed = reduce(lambda left, right: left + right, map(in_lanes, _SHIFTS))
-    one_by_one = F.aggregate(every_bit, F.lit(0).cast("long"), add_bit)
-    return F.when(n_votes <= _LANE_VOTERS, packed).otherwise(one_by_one)
+def _commonness(lines: DataFrame) -> bytes:
+    """Per slot of word hashes, the number of bits in the count of its words."""
+    words = lines.select(F.explode(normalised(F.col("line"))).alias("word"))
+    counts = dict(words.groupBy(_word_hash(F.col("word")) % _WORD_SLOTS).count().collect())
+    return bytes(counts.get(slot, 0).bit_length() for slot in range(_WORD_SLOTS))
+
+
+def _word_hash(word: Column) -> Column:
+    """Two spare bits keep the sum of a run's hashes out of its levels."""
+    return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS + 2)
+
+
+def _candidates(docs: DataFrame, n_lines: int, min_similarity: float) -> DataFrame:
+    """``bucket, node`` for every bucket that may hold different lines, from one shuffle of keys.
+
+    The most frequent buckets pass untested and are spread by place, so none fills a task.
+    """
+    lines = _worded_lines(docs)
+    share = _SAMPLE_LINES / max(n_lines, _SAMPLE_LINES)
+    sample = materialize(lines.select("line").sample(fraction=share, seed=0))
+    bucket = F.explode(run_keys(F.col("line"), min_similarity, _commonness(sample))).alias("bucket")
+    counts = sample.select(bucket).groupBy("bucket").count().where(F.col("count") > 1)
+    frequent = counts.orderBy(F.desc("count"), "bucket").limit(_MAX_SPREAD_BUCKETS)
+    frequent = F.broadcast(frequent.select(F.col("bucket").alias("frequent")))
+
+    members = lines.withColumn("salt", F.xxhash64("place")).select("node", "salt", bucket)
+    members = members.join(frequent, F.col("bucket") == F.col("frequent"), "left")
+    spread = F.nvl2("frequent", F.xxhash64("bucket", "salt"), "bucket")
+    members = members.select(spread.alias("spread"), "frequent", "node")
+    together = Window.partitionBy("spread")
+    is_mixed = F.min("node").over(together) != F.max("node").over(together)
+    kept = members.withColumn("is_kept", is_mixed | F.col("frequent").isNotNull()).where("is_kept")
+    return kept.select(F.nvl("frequent", "spread").alias("bucket"), "node").distinct()
 
 
 def _lines() -> Column:
     return F.split(document_text(), "\n")
 
 
-def _occurrences(docs: DataFrame) -> DataFrame:
-    """Each line's ``place``, its ``node``, which exact copies share, and its ``buckets``."""
+def _worded_lines(docs: DataFrame) -> DataFrame:
+    """Each ``line`` that has a word, its ``place``, and its ``node``, which exact copies share."""
     keyed = docs.select(document_key().alias("key"), "text")
     lines = keyed.select("key", F.posexplode(_lines()).alias("line_no", "line"))
     return lines.where(F.col("line").rlike(_WORD)).select(
-        F.struct("key", "line_no").alias("place"),
-        F.xxhash64("line").alias("node"),
-        block_keys(F.col("line")).alias("buckets"),
+        F.struct("key", "line_no").alias("place"), F.xxhash64("line").alias("node"), "line"
     )
 
 
@@ -171,21 +181,52 @@ def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
 
 
 def _by_rare_words(members: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:
-    """File each member under the words that are rarest in its bucket, one more than it may lose.
+    """File each member under its rarest words, one more than it may lose.
 
     Take the rarest word that two linked lines share. In either line, all rarer ones must be edited
     away, and a line can spare no more than its own allowance, so both are filed under that word.
+    A line can be in many buckets, so its words are ranked once, among all lines given.
     """
-    words = lookup(members, forms, "node", how="inner").select(
-        *members.columns,
+    words = forms.join(members, "node", "left_semi").select(
+        "node",
         _allowed_edits(F.length("form"), min_similarity).alias("n_spare"),
         F.explode(F.array_distinct(F.split("form", ""))).alias("word"),
     )
-    counted = lookup(words, words.groupBy("bucket", "word").count(), "bucket", "word", how="inner")
-    rank = F.row_number().over(Window.partitionBy("bucket", "node").orderBy("count", "word"))
+    counted = lookup(words, words.groupBy("word").count(), "word", how="inner")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "word"))
     rarest = counted.withColumn("rank", rank).where(F.col("rank") <= F.col("n_spare") + 1)
-    filed = rarest.where(F.col("count") > 1).withColumn("bucket", F.xxhash64("bucket", "word"))
-    return filed.select(members.columns)
+    shared = rarest.where(F.col("count") > 1)
+    shared = materialize(shared.groupBy("node").agg(F.collect_list("word").alias("words")))
+    filed = lookup(members, shared, "node", how="inner").withColumn("word", F.explode("words"))
+    return filed.withColumn("bucket", F.xxhash64("bucket", "word")).select(members.columns)
+
+
+def _outlines(forms: DataFrame) -> DataFrame:
+    """Each node's ``n_words``, and ``word_bits``, in which each of its words sets one of 64."""
+
+    def with_word(bits: Column, word: Column) -> Column:
+        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(word)))
+
+    bits = F.aggregate(F.split("form", ""), F.lit(0).cast("long"), with_word)
+    return forms.select("node", F.length("form").alias("n_words"), bits.alias("word_bits"))
+
+
+def _outlines_agree(a: str, b: str, min_similarity: float) -> Column:
+    """True of every link: an edit changes the length by at most one, and at most two word bits."""
+    n_a, n_b = F.col(f"{a}.n_words"), F.col(f"{b}.n_words")
+    allowed = _allowed_edits(F.greatest(n_a, n_b), min_similarity)
+    n_flipped = F.bit_count(F.col(f"{a}.word_bits").bitwiseXOR(F.col(f"{b}.word_bits")))
+    return (F.abs(n_a - n_b) <= allowed) & (n_flipped <= 2 * allowed)
+
+
+def _plausible(pairs: DataFrame, outlines: DataFrame, min_similarity: float) -> DataFrame:
+    """Drop the pairs that their outlines rule out, before whole lines are shuffled for them."""
+    found = pairs
+    for end in "ab":
+        own = outlines.select(F.col("node").alias(end), F.struct("*").alias(f"outline_{end}"))
+        found = lookup(found, own, end, how="inner")
+    found = found.where(_outlines_agree("outline_a", "outline_b", min_similarity))
+    return found.select(pairs.columns)
 
 
 def _similar(pairs: DataFrame, forms: DataFrame, min_similarity: float) -> DataFrame:

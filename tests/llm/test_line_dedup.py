@@ -147,3 +147,17 @@ def test_alike_lines_share_a_key_at_any_threshold(spark, percent):
     lines = [line for pair in pairs for line in pair]
     keys = applied(spark, lambda line: run_keys(line, percent / 100, levels), lines)
     assert len(pairs) > 300 and all({*keys[a]} & {*keys[b]} for a, b in pairs)
+
+
+def test_short_lines_go_after_any_one_edit(spark):
+    draw = random.Random(11)
+    pairs = []
+    for n_words in range(5, 11):
+        for n_letters in (3, 6):
+            for at in range(n_words):
+                for instead in ([], ["changed"]):
+                    words = [f"{draw.getrandbits(12):0{n_letters}x}" for _ in range(n_words)]
+                    other = [*words[:at], *instead, *words[at + 1 :]]
+                    pairs.append(draw.sample([" ".join(words), " ".join(other)], 2))
+    found = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    assert results(found, "doc_id", "text") == ordered(enumerate(first for first, _ in pairs))

@@ -161,3 +161,26 @@ def test_short_lines_go_after_any_one_edit(spark):
                     pairs.append(draw.sample([" ".join(words), " ".join(other)], 2))
     found = dedup_lines(documents(spark, enumerate(map("\n".join, pairs))))
     assert results(found, "doc_id", "text") == ordered(enumerate(first for first, _ in pairs))
+
+
+def candidate_buckets(spark, lines):
+    """The sets of lines that are left to be compared."""
+    nodes = {node: line for line, node in applied(spark, F.xxhash64, lines).items()}
+    members = line_dedup._candidates(documents(spark, enumerate(lines)), len(lines), 0.8)
+    buckets = members.groupBy("bucket").agg(F.collect_list("node")).collect()
+    return sorted(sorted(map(nodes.get, found)) for _, found in buckets)
+
+
+def test_a_stock_phrase_does_not_make_long_lines_candidates(spark):
+    # Each of the lines' own words is more common than those of the phrase.
+    draw, words = random.Random(13), [f"own{n}" for n in range(80)]
+    phrase = " ".join(f"stock{n}" for n in range(8))
+    lines = [" ".join([*draw.choices(words, k=200), phrase]) for _ in range(40)]
+    assert max(map(len, candidate_buckets(spark, lines)), default=0) < 10
+
+
+def test_a_family_in_many_crowded_buckets_is_subdivided_once(spark):
+    forms = frame(spark, [(1, "abcde"), (2, "abcde"), (3, "abcde")], "node long, form string")
+    members = [(bucket, node, max(node, 2), 2) for bucket in range(30) for node in (1, 2, 3)]
+    members = frame(spark, members, "bucket long, node long, part long, largest long")
+    assert line_dedup._by_rare_words(members, forms, 0.8).count() == 3 * 2

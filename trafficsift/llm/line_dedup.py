@@ -5,12 +5,19 @@ Data Makes Language Models Better" (2022). An edit breaks at most three of a lin
 words. Each line is filed under its rarest runs, one more than its allowed edits can break, so by
 the pigeonhole principle any two alike lines meet in a bucket.
 
+The keys outweigh the text, so they are shuffled a slice at a time. Each comes with an outline of
+its line, and a line stays in a bucket only if its outline agrees with another there.
+
 Lines from one template, such as those of a log, can fill a bucket without being alike. Such a
 bucket is subdivided by its lines' rarest words, which loses no link.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,15 +25,24 @@ from trafficsift.llm.columns import annotate, document_key, document_text, index
 from trafficsift.llm.linking import linked_groups, shared_buckets
 from trafficsift.llm.workspace import workspace
 from trafficsift.operators.joins import lookup
-from trafficsift.sources.scratch import materialize
+from trafficsift.sources.scratch import materialize, scratch_path, scratch_scope
 
 _WORD = r"(?U)\w+"
 _RUN_WORDS = 3
 
 # A sample tells which words and buckets are common. That guides the work and changes no result.
-_SAMPLE_LINES = 20_000
+_SAMPLE_SHARE = 0.01
+_MIN_SAMPLE_LINES = 20_000
+_MAX_SAMPLE_LINES = 1_000_000
 _WORD_SLOTS = 1 << 15
-_MAX_SPREAD_BUCKETS = 100_000
+_MAX_FREQUENT_BUCKETS = 100_000
+
+_LINES_PER_SLICE = 100_000
+_MAX_SLICES = 16
+
+# In a larger bucket, pivots and rare words find the links sooner than trying all outlines does.
+_MAX_SCREENED_ROWS = 2048
+_WORD_BITS = tuple(f"word_bits_{n}" for n in range(4))
 
 # A key's top byte says how common its words are, and the rest is their hash.
 _HASH_BITS = 56
@@ -52,9 +68,11 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
             F.min("place").alias("first"), F.count("*").alias("n_places")
         )
         lines = materialize(lines)
-        members = materialize(_candidates(docs, occurrences.count(), min_similarity))
+        members = _candidates(docs, occurrences.count(), min_similarity)
         forms = materialize(_normal_forms(docs, lines.join(members, "node", "left_semi")))
-        outlines = materialize(_outlines(forms).join(lines.select("node", "n_places"), "node"))
+        codes = forms.select("node", F.transform(F.split("form", ""), F.ascii).alias("words"))
+        outlines = codes.select("node", *_outline(F.col("words")))
+        outlines = materialize(outlines.join(lines.select("node", "n_places"), "node"))
         groups = linked_groups(
             shared_buckets(lookup(members, outlines, "node", how="inner"), F.col("n_places")),
             verify=lambda pairs: _similar(
@@ -72,7 +90,9 @@ def normalised(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def run_keys(line: Column, min_similarity: float, commonness: bytes = b"\0") -> Column:
+def run_keys(
+    line: Column, min_similarity: float, commonness: bytes = b"\0", stock: Sequence[int] = (0,)
+) -> Column:
     """Keys of the line's rarest runs of words. Lines that are alike always share one.
 
     A line has one run per word. Take the rarest run that two alike lines share: in either line all
@@ -81,16 +101,26 @@ def run_keys(line: Column, min_similarity: float, commonness: bytes = b"\0") ->
     Low thresholds take shorter runs, so that the edits cannot break them all.
 
     ``commonness`` holds a level of at most 42 for each slot of word hashes. Any levels find all
-    links, and true ones keep the buckets small.
+    links, and true ones keep the buckets small. The same goes for ``stock``, a bitmap of the runs
+    that count as common whatever their words, such as those of stock phrases.
     """
+    return _rarest_runs(_word_hashes(line), min_similarity, commonness, stock)
+
+
+def _rarest_runs(
+    hashes: Column, min_similarity: float, commonness: bytes, stock: Sequence[int]
+) -> Column:
     edits_per_word = 1 - min_similarity + 1e-6
     width = max(n for n in range(_RUN_WORDS + 1) if n * edits_per_word < 1)
     edge = F.lit(max(commonness) << _HASH_BITS).cast("long")
 
     def with_level(word_hash: Column) -> Column:
-        slot = (word_hash % len(commonness) + 1).cast("int")
-        level = F.ascii(F.substring(F.lit(commonness), slot, 1).cast("string"))
-        return F.shiftleft(level.cast("long"), _HASH_BITS) + word_hash
+        return F.shiftleft(_entry(commonness, word_hash), _HASH_BITS) + word_hash
+
+    def stock_last(key: Column) -> Column:
+        bits = _entry(stock, F.shiftright(key, 6))
+        is_stock = F.getbit(bits, key.bitwiseAND(63).cast("int")) == 1
+        return F.when(is_stock, key).otherwise(key.bitwiseOR(-1 << 63))
 
     def rarest(padded: Column) -> Column:
         def key(start: Column) -> Column:
@@ -100,15 +130,22 @@ def run_keys(line: Column, min_similarity: float, commonness: bytes = b"\0") ->
 
         n_words = F.size(padded) - width // 2 - 1
         n_broken = F.floor(n_words * (width * edits_per_word)).cast("int")
-        keys = F.slice(F.sort_array(F.transform(indexes(n_words), key)), 1, n_broken + 1)
+        keys = F.transform(F.transform(indexes(n_words), key), stock_last)
+        keys = F.slice(F.sort_array(keys), 1, n_broken + 1)
         # A line too short for even one insertion is alike only to lines of the same words.
         is_rigid = _allowed_edits(n_words + 1, min_similarity) < 1
         return F.when(is_rigid, F.array(F.xxhash64(padded))).otherwise(keys)
 
-    words = F.transform(F.transform(normalised(line), _word_hash), with_level)
+    words = F.transform(hashes, with_level)
     return let(F.concat(F.array_repeat(edge, width // 2), words, F.array(edge)), rarest)
 
 
+def _entry(table: Sequence[int], position: Column) -> Column:
+    """Positions wrap around. The table goes to Spark as one text, not number by number."""
+    entries = F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
+    return entries[(position % len(table)).cast("int")]
+
+
 def _commonness(lines: DataFrame) -> bytes:
     """Per slot of word hashes, the number of bits in the count of its words."""
     words = lines.select(F.explode(normalised(F.col("line"))).alias("word"))
@@ -121,27 +158,74 @@ def _word_hash(word: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS + 2)
 
 
+def _word_hashes(line: Column) -> Column:
+    return F.transform(normalised(line), _word_hash)
+
+
+def _frequent_buckets(sample: DataFrame, keys: Column) -> DataFrame:
+    counts = sample.select(F.explode(F.array_distinct(keys)).alias("bucket")).groupBy("bucket")
+    repeated = counts.count().where(F.col("count") > 1)
+    return repeated.orderBy(F.desc("count"), "bucket").limit(_MAX_FREQUENT_BUCKETS).select("bucket")
+
+
+def _bitmap(buckets: DataFrame) -> list[int]:
+    """Signed 64-bit numbers with some 32 bits for each key, of which the key sets one."""
+    keys = [key % (1 << 63) for (key,) in buckets.collect()]
+    bitmap = [0] * (len(keys) // 2 + 1)
+    for key in keys:
+        bitmap[(key >> 6) % len(bitmap)] |= 1 << (key & 63)
+    return [bits - (bits >> 63 << 64) for bits in bitmap]
+
+
 def _candidates(docs: DataFrame, n_lines: int, min_similarity: float) -> DataFrame:
-    """``bucket, node`` for every bucket that may hold different lines, from one shuffle of keys.
+    """Stored rows ``bucket, node``, such that any two alike lines share a bucket.
 
-    The most frequent buckets pass untested and are spread by place, so none fills a task.
+    The most frequent buckets pass untested and are never gathered, so none fills a task.
     """
-    lines = _worded_lines(docs)
-    share = _SAMPLE_LINES / max(n_lines, _SAMPLE_LINES)
-    sample = materialize(lines.select("line").sample(fraction=share, seed=0))
-    bucket = F.explode(run_keys(F.col("line"), min_similarity, _commonness(sample))).alias("bucket")
-    counts = sample.select(bucket).groupBy("bucket").count().where(F.col("count") > 1)
-    frequent = counts.orderBy(F.desc("count"), "bucket").limit(_MAX_SPREAD_BUCKETS)
-    frequent = F.broadcast(frequent.select(F.col("bucket").alias("frequent")))
-
-    members = lines.withColumn("salt", F.xxhash64("place")).select("node", "salt", bucket)
-    members = members.join(frequent, F.col("bucket") == F.col("frequent"), "left")
-    spread = F.nvl2("frequent", F.xxhash64("bucket", "salt"), "bucket")
-    members = members.select(spread.alias("spread"), "frequent", "node")
-    together = Window.partitionBy("spread")
+    spark, lines, line = docs.sparkSession, _worded_lines(docs), F.col("line")
+    n_sampled = min(max(n_lines * _SAMPLE_SHARE, _MIN_SAMPLE_LINES), _MAX_SAMPLE_LINES)
+    n_slices = min(math.ceil(n_lines / _LINES_PER_SLICE), _MAX_SLICES)
+    path = scratch_path(spark)
+    with scratch_scope(spark):
+        share = n_sampled / max(n_lines, n_sampled)
+        sample = materialize(lines.select("line").sample(fraction=share, seed=0))
+        order = (min_similarity, _commonness(sample))
+        order += (_bitmap(_frequent_buckets(sample, run_keys(line, *order))),)
+        frequent = F.broadcast(materialize(_frequent_buckets(sample, run_keys(line, *order))))
+
+        hashed, words = lines.select("node", _word_hashes(line).alias("words")), F.col("words")
+        keyed = hashed.select("node", *_outline(words), _rarest_runs(words, *order).alias("keys"))
+        members = materialize(keyed).withColumn("bucket", F.explode("keys")).drop("keys")
+        kept = [members.join(frequent, "bucket", "left_semi").select("bucket", "node")]
+        for number in range(n_slices):
+            in_slice = members.where(F.pmod("bucket", F.lit(n_slices)) == number)
+            rare = in_slice.join(frequent, "bucket", "left_anti")
+            kept.append(materialize(_screened(rare, min_similarity)))
+        found = reduce(DataFrame.unionByName, kept).distinct()
+        found.write.parquet(path)
+    return spark.read.schema(found.schema).parquet(path)
+
+
+def _screened(members: DataFrame, min_similarity: float) -> DataFrame:
+    """``bucket, node`` of the members whose outline agrees with another in their bucket.
+
+    What is left of a bucket is named by its members, so the many buckets that near copies share
+    become one. The members of a bucket that is too large for this pass one by one, untested.
+    """
+    together = Window.partitionBy("bucket")
     is_mixed = F.min("node").over(together) != F.max("node").over(together)
-    kept = members.withColumn("is_kept", is_mixed | F.col("frequent").isNotNull()).where("is_kept")
-    return kept.select(F.nvl("frequent", "spread").alias("bucket"), "node").distinct()
+    untested = F.when(F.count("*").over(together) > _MAX_SCREENED_ROWS, F.col("node"))
+    mixed = members.withColumns({"is_mixed": is_mixed, "untested": untested}).where("is_mixed")
+    outlines = F.collect_set(F.struct("node", "n_words", *_WORD_BITS)).alias("outlines")
+    pairs = mixed.groupBy("bucket", "untested").agg(outlines)
+    pairs = pairs.withColumn("a", F.explode("outlines")).withColumn("b", F.explode("outlines"))
+    agree = (F.col("a.node") != F.col("b.node")) & _outlines_agree("a", "b", min_similarity)
+    kept = pairs.where(F.col("untested").isNotNull() | agree)
+    kept = kept.select("bucket", "untested", "a.node").distinct()
+    kept = kept.groupBy("bucket", "untested").agg(F.collect_list("node").alias("nodes"))
+    name = F.nvl2("untested", "bucket", F.xxhash64(F.sort_array("nodes")))
+    named = kept.select(name.alias("bucket"), "nodes")
+    return named.select("bucket", F.explode("nodes").alias("node")).distinct()
 
 
 def _lines() -> Column:
@@ -185,7 +269,8 @@ def _by_rare_words(members: DataFrame, forms: DataFrame, min_similarity: float)
 
     Take the rarest word that two linked lines share. In either line, all rarer ones must be edited
     away, and a line can spare no more than its own allowance, so both are filed under that word.
-    A line can be in many buckets, so its words are ranked once, among all lines given.
+    A line can be in many buckets, so its words are ranked once, among all lines given. Most finer
+    buckets hold a single part, and are dropped before their rows get the members' other columns.
     """
     words = forms.join(members, "node", "left_semi").select(
         "node",
@@ -197,26 +282,44 @@ def _by_rare_words(members: DataFrame, forms: DataFrame, min_similarity: float)
     rarest = counted.withColumn("rank", rank).where(F.col("rank") <= F.col("n_spare") + 1)
     shared = rarest.where(F.col("count") > 1)
     shared = materialize(shared.groupBy("node").agg(F.collect_list("word").alias("words")))
-    filed = lookup(members, shared, "node", how="inner").withColumn("word", F.explode("words"))
-    return filed.withColumn("bucket", F.xxhash64("bucket", "word")).select(members.columns)
+    # A family is the largest part of many buckets. Uniting those files it once and loses no pair.
+    united = members.select(F.col("largest").alias("bucket"), "node", "part").distinct()
+    filed = lookup(united, shared, "node", how="inner").withColumn("word", F.explode("words"))
+    filed = filed.withColumn("bucket", F.xxhash64("bucket", "word"))
+    buckets = filed.groupBy("bucket").agg((F.min("part") != F.max("part")).alias("is_divided"))
+    divided = materialize(buckets.where("is_divided").select("bucket"))
+    kept = lookup(filed.select("bucket", "node"), divided, "bucket", how="left_semi")
+    details = members.drop("bucket").dropDuplicates(["node"])
+    return lookup(kept, details, "node", how="inner").select(members.columns)
+
 
+def _outline(words: Column) -> list[Column]:
+    """``n_words`` and :data:`_WORD_BITS`, in which each of the hashed words sets one of 256."""
 
-def _outlines(forms: DataFrame) -> DataFrame:
-    """Each node's ``n_words``, and ``word_bits``, in which each of its words sets one of 64."""
+    def word_bits(number: int) -> Column:
+        def with_word(bits: Column, word: Column) -> Column:
+            bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63))
+            is_here = word.bitwiseAND(64 * (len(_WORD_BITS) - 1)) == 64 * number
+            return F.when(is_here, bits.bitwiseOR(bit)).otherwise(bits)
 
-    def with_word(bits: Column, word: Column) -> Column:
-        return bits.bitwiseOR(F.call_function("shiftleft", F.lit(1).cast("long"), F.ascii(word)))
+        return F.aggregate(words, F.lit(0).cast("long"), with_word)
 
-    bits = F.aggregate(F.split("form", ""), F.lit(0).cast("long"), with_word)
-    return forms.select("node", F.length("form").alias("n_words"), bits.alias("word_bits"))
+    bits = (word_bits(number).alias(name) for number, name in enumerate(_WORD_BITS))
+    return [F.size(words).alias("n_words"), *bits]
 
 
 def _outlines_agree(a: str, b: str, min_similarity: float) -> Column:
-    """True of every link: an edit changes the length by at most one, and at most two word bits."""
+    """True of every link: enough words go unedited, and none whose bit the other line lacks."""
     n_a, n_b = F.col(f"{a}.n_words"), F.col(f"{b}.n_words")
-    allowed = _allowed_edits(F.greatest(n_a, n_b), min_similarity)
-    n_flipped = F.bit_count(F.col(f"{a}.word_bits").bitwiseXOR(F.col(f"{b}.word_bits")))
-    return (F.abs(n_a - n_b) <= allowed) & (n_flipped <= 2 * allowed)
+    n_unedited = F.greatest(n_a, n_b) - _allowed_edits(F.greatest(n_a, n_b), min_similarity)
+
+    def n_lost(own: str, other: str) -> Column:
+        return sum(
+            F.bit_count(F.col(f"{own}.{bits}").bitwiseAND(F.bitwise_not(f"{other}.{bits}")))
+            for bits in _WORD_BITS
+        )
+
+    return (n_a - n_lost(a, b) >= n_unedited) & (n_b - n_lost(b, a) >= n_unedited)
 
 
 def _plausible(pairs: DataFrame, outlines: DataFrame, min_similarity: float) -> DataFrame:

@@ -184,3 +184,22 @@ def test_a_family_in_many_crowded_buckets_is_subdivided_once(spark):
     members = [(bucket, node, max(node, 2), 2) for bucket in range(30) for node in (1, 2, 3)]
     members = frame(spark, members, "bucket long, node long, part long, largest long")
     assert line_dedup._by_rare_words(members, forms, 0.8).count() == 3 * 2
+
+
+def test_slices_keep_one_bucket_of_near_copies_and_none_of_shared_passages(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_LINES_PER_SLICE", 25)
+    monkeypatch.setattr(line_dedup, "_MAX_FREQUENT_BUCKETS", 0)
+    draw = random.Random(17)
+    originals = [[f"w{draw.getrandbits(40)}" for _ in range(40)] for _ in range(15)]
+
+    def changed(words, places):
+        return " ".join(f"{word}x" if n in places else word for n, word in enumerate(words))
+
+    near = [sorted([changed(words, ()), changed(words, range(2, 40, 5))]) for words in originals]
+    far = [changed(words, range(20)) for words in originals]
+    lines = [*(line for pair in near for line in pair), *far]
+    assert candidate_buckets(spark, lines) == sorted(near)
+
+    monkeypatch.setattr(line_dedup, "_MAX_SCREENED_ROWS", 1)
+    untested = candidate_buckets(spark, lines)
+    assert all(any({*pair} <= {*bucket} for bucket in untested) for pair in near)

@@ -33,6 +33,13 @@ def test_discovery_reads_two_fields_and_filters_in_the_scan(spark, small_tables)
     assert plan.count("GreaterThanOrEqual(ts,") == 3
 
 
+def test_new_agents_are_made_distinct_before_any_sort_or_join(spark, small_tables):
+    plan = plan_of(discovery.new_user_agents(spark, small_tables))
+    on_agents, _, on_hits = plan.rpartition("HashAggregate(keys=[user_agent")
+    assert on_agents.count("Join") == 1
+    assert "Sort" not in on_hits and "Join" not in on_hits
+
+
 def test_classification_scans_once_in_the_jvm_without_a_shuffle(spark, small_tables):
     bots = classify(Warehouse(spark, small_tables).hits("shop")).where("is_bot AND category <> ''")
     plan = plan_of(bots)

@@ -67,15 +67,22 @@ def canonical_agents(agents: DataFrame, *aggregates: Column) -> DataFrame:
 
 def new_agents(hits: DataFrame, known: DataFrame) -> DataFrame:
     """One spelling of each agent in the hits whose key is not among the ``known`` keys."""
-    return canonical_agents(distinct_agents(hits)).join(known, "ua_key", "left_anti")
+    # Without a step between the two aggregations, Spark drops the first and sorts all hits by key.
+    agents = canonical_agents(distinct_agents(hits).repartition(agent_key()))
+    # It would also move an anti join down to the hits, but leaves an outer join in place.
+    return mark_registered(agents, known).where(~F.col("is_registered")).select(agents.columns)
 
 
 def mark_registered(
-    rows: DataFrame, known: DataFrame, column: str = "user_agent", name: str = "is_registered"
+    rows: DataFrame,
+    known: DataFrame,
+    column: str = "user_agent",
+    name: str = "is_registered",
+    join: Join = lookup,
 ) -> DataFrame:
     """Add ``ua_key``, and a boolean column that says whether it is among the ``known`` keys."""
     keyed = rows.withColumn("ua_key", agent_key(column))
-    return lookup(keyed, known.withColumn(name, F.lit(True)), "ua_key").fillna({name: False})
+    return join(keyed, known.withColumn(name, F.lit(True)), "ua_key").fillna({name: False})
 
 
 def exclude_registered(hits: DataFrame, known: DataFrame, join: Join = lookup) -> DataFrame:

@@ -4,6 +4,7 @@ import pytest
 
 from tests.builders import DAY, at, hit, hits_frame, keys_frame, rows
 from trafficsift import Ensemble, exclude_registered, session_rollup
+from trafficsift.jobs import restatement
 from trafficsift.jobs.incremental import SessionTable, VerdictTable
 from trafficsift.jobs.restatement import CleanTrafficTable
 from trafficsift.operators import spans
@@ -106,3 +107,20 @@ def test_clean_traffic_follows_the_registry_and_rewrites_only_changed_days(spark
     assert list(map(len, written)) == [4, 2, 1]
     totals = table.history().groupBy("load_no").sum("n_clean_hits", "n_removed", "n_restored")
     assert rows(totals) == [(1, 6, 0, 0), (2, 3, 4, 0), (3, 5, 0, 2)]
+
+
+def test_stored_hits_are_not_joined_to_the_whole_registry_again(spark, tmp_path, monkeypatch):
+    n_joined, mark_registered = [], restatement.mark_registered
+
+    def counted(table, *others, **options):
+        if "hit_id" in table.columns:
+            n_joined.append(table.count())
+        return mark_registered(table, *others, **options)
+
+    monkeypatch.setattr(restatement, "mark_registered", counted)
+    first = [hit(user_agent=agent) for agent in ("Old ", "Withdrawn", "LATE", "app", None)]
+    table = CleanTrafficTable(spark, str(tmp_path))
+    table.apply(1, hits_frame(spark, first), keys_frame(spark, "old", "withdrawn"))
+    table.apply(2, hits_frame(spark, [hit(user_agent="late")]), keys_frame(spark, "old", "late"))
+    assert rows(table.read(), "user_agent") == [(None,), ("Withdrawn",), ("app",)]
+    assert n_joined == [5, 1]

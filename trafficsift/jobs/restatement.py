@@ -13,7 +13,8 @@ from trafficsift.functions.times import midnight, utc_date
 from trafficsift.jobs.incremental import LoadLog
 from trafficsift.operators.agents import mark_registered
 from trafficsift.operators.aggregates import hits_where
-from trafficsift.operators.joins import lookup
+from trafficsift.operators.joins import bulk_lookup, lookup
+from trafficsift.session import configured
 from trafficsift.sources import files
 from trafficsift.sources.hits import HIT_SCHEMA
 from trafficsift.sources.scratch import materialize, scratch_scope
@@ -25,6 +26,8 @@ _HISTORY = (
     "load_no int, dataset string, received_day date, "
     "n_clean_hits bigint, n_removed bigint, n_restored bigint"
 )
+# A task sorts its hits by folder, at ten times their stored size. So many fit without spilling.
+_SMALL_TASKS = {"spark.sql.files.maxPartitionBytes": "32m"}
 
 
 class CleanTrafficTable:
@@ -32,7 +35,8 @@ class CleanTrafficTable:
 
     Hits are stored by day of arrival, with the excluded ones beside the clean so that they can be
     restored. An index counts each day's hits per key. A load looks up there the keys that the
-    registry has gained or lost, and rewrites only the days which hold them or get new hits.
+    registry has gained or lost, and rewrites only the days which hold them or get new hits. Only
+    new hits are joined to the whole registry; stored ones keep their side unless their key changed.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -69,25 +73,42 @@ class CleanTrafficTable:
             known = store("known", known)
             arrivals = hits.groupBy("dataset", day, agent_key().alias("ua_key"))
             arrivals = store("arrivals", arrivals.agg(F.count("*").alias("n_hits")))
-            moves = materialize(self._moves(arrivals, known))
+            flips = materialize(self._flips(known))
+            moves = materialize(self._moves(arrivals, known, flips))
 
             changed = {str(day) for (day,) in moves.select("received_day").distinct().collect()}
             folders = self._day_folders()
-            earlier = self._hits(folders[name] for name in sorted(changed & folders.keys()))
-            restated = mark_registered(earlier.unionByName(hits), known).drop("ua_key")
+            stale = [folders[name] for name in sorted(changed & folders.keys())]
+            new = mark_registered(hits, known, join=bulk_lookup).drop("ua_key")
+            restated = self._flipped(stale, flips).unionByName(new)
             writer = restated.select("*", day).write.partitionBy("received_day", "is_registered")
-            writer.parquet(f"{version.path}/hits")
+            with configured(self.spark, _SMALL_TASKS):
+                writer.parquet(f"{version.path}/hits")
 
             before = self._latest("history", _HISTORY).select(*_DAY, "n_clean_hits")
             both = before.unionByName(moves, allowMissingColumns=True).fillna(0)
             totals = (F.sum(name).alias(name) for name in both.columns[len(_DAY) :])
             store("history", both.groupBy(*_DAY).agg(*totals).withColumn("load_no", F.lit(load)))
 
-    def _moves(self, arrivals: DataFrame, known: DataFrame) -> DataFrame:
-        """Per site and day that changes, the hits removed and restored, and the net gain."""
+    def _flips(self, known: DataFrame) -> DataFrame:
+        """Keys registered since the latest load, with a ``change`` of -1, or withdrawn, with 1."""
         both = known.withColumn("change", F.lit(-1))
         both = both.union(self._latest("known", _KNOWN).withColumn("change", F.lit(1)))
-        flips = both.groupBy("ua_key").agg(F.sum("change").alias("change")).where("change <> 0")
+        return both.groupBy("ua_key").agg(F.sum("change").alias("change")).where("change <> 0")
+
+    def _flipped(self, days: list[str], flips: DataFrame) -> DataFrame:
+        """The hits stored in these folders, with ``is_registered`` as it is after the flips."""
+        clean = self._hits(f"{day}/is_registered=false" for day in days)
+        excluded = self._hits(f"{day}/is_registered=true" for day in days)
+        stored = clean.withColumn("was", F.lit(False))
+        stored = stored.unionByName(excluded.withColumn("was", F.lit(True)))
+        stored = stored.withColumn("ua_key", agent_key())
+        is_registered = F.coalesce(F.col("change") < 0, "was")
+        flipped = bulk_lookup(stored, flips, "ua_key").withColumn("is_registered", is_registered)
+        return flipped.drop("was", "ua_key", "change")
+
+    def _moves(self, arrivals: DataFrame, known: DataFrame, flips: DataFrame) -> DataFrame:
+        """Per site and day that changes, the hits removed and restored, and the net gain."""
         moved = lookup(self._loads.read_all(_ARRIVALS, "arrivals"), flips, "ua_key", how="inner")
         rows = moved.unionByName(mark_registered(arrivals, known, "ua_key"), True)
         removed, restored = hits_where(F.col("change") < 0), hits_where(F.col("change") > 0)

@@ -18,6 +18,7 @@ from tests.builders import (
     write_site,
 )
 from trafficsift import Ensemble, Registry, Warehouse, classify, session_features, session_rollup
+from trafficsift.session import configured
 from trafficsift.sources.versions import VersionedFolder
 from trafficsift.streaming import agents, bursts, sessions
 from trafficsift.streaming.backfill import backfill
@@ -105,6 +106,17 @@ def test_tagging_neither_loses_nor_repeats_hits(spark, site, monkeypatch):
     assert tagged == [(None, False), ("curl/8", True), ("curl/8", True)]
 
 
+def test_tagging_does_not_gather_a_frequent_agent_in_one_task(spark, site):
+    for _ in range(4):
+        site.receive(*(hit() for _ in range(50)), hit(user_agent="Wget"))
+    known = keys_frame(spark, "wget")
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        agents.start_tagging(site.stream(), Ensemble(), site.output, known).awaitTermination()
+    files = agents.tagged_hits(spark, site.output).selectExpr("input_file_name() AS file")
+    sizes = [size for _, size in files.groupBy("file").count().collect()]
+    assert sum(sizes) == 200 and max(sizes) < 200
+
+
 def test_discovery_registers_each_key_once(spark, site, monkeypatch):
     crash_after_each_new_batch(monkeypatch, agents)
     entries = frame(spark, [entry(1, "wget")], REGISTRY_SCHEMA)

@@ -54,6 +54,47 @@ def test_training_does_not_depend_on_the_layout_of_its_input(spark):
     assert first == second
 
 
+def weighted_rows(spark, x):
+    return spark.range(3000).selectExpr(
+        "string(id) AS session_id",
+        f"{x} AS x",
+        "nullif(id % 3, 0) AS y",
+        "7 AS constant",
+        f"int(pmod(hash(id), 40) < id % 20 + 5 * (id % 3)) AS {LABEL}",
+        "false AS is_test",
+        f"1D + 2 * {LABEL} AS class_weight",
+    )
+
+
+def test_merged_rows_give_the_model_of_the_single_rows(spark, monkeypatch, tmp_path):
+    n_examples, fit = [], learning.GBTClassifier.fit
+
+    def counted(trees, examples):
+        n_examples.append(examples.count())
+        return fit(trees, examples)
+
+    monkeypatch.setattr(learning.GBTClassifier, "fit", counted)
+    split, features = weighted_rows(spark, "id % 20 - 5"), ["x", "y", "constant"]
+    single = learning.train(split, features, boosting=Boosting(n_trees=3))
+    monkeypatch.setattr(learning, "_MAX_UNMERGED_ROWS", 0)
+    learning.train(split, features, boosting=Boosting(n_trees=3)).save(spark, str(tmp_path))
+    merged = learning.BotModel.load(str(tmp_path))
+    expected, found = (
+        dict(rows(model.score(split), "session_id", PROBABILITY)) for model in (single, merged)
+    )
+    assert n_examples[0] == 3000 and n_examples[1] <= 20 * 3 * 2
+    assert found == pytest.approx(expected)
+    assert merged.features == features
+    assert merged.importances() == pytest.approx(single.importances())
+
+
+def test_bins_of_a_continuous_feature_weigh_about_the_same(spark):
+    split = weighted_rows(spark, "exp(id / 200)")
+    binned = learning._binning(split, ["x"]).transform(split)
+    weights = [weight for _, weight in binned.groupBy("_bin_0").sum("class_weight").collect()]
+    assert len(weights) == 32 and max(weights) < 1.1 * min(weights)
+
+
 def test_areas_count_tied_scores_together(spark):
     points = [("g", 3, 1), ("g", 2, 1), ("g", 2, 0), ("g", 1, 0), ("no positive", 1, 0)]
     table = frame(spark, points, f"name string, score int, {LABEL} int")

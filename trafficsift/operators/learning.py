@@ -11,9 +11,10 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
-from pyspark.ml import PipelineModel
+import numpy as np
+from pyspark.ml import PipelineModel, Transformer
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import Bucketizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,7 @@ from pyspark.sql import functions as F
 from trafficsift.operators.anomaly import IS_ANOMALY
 from trafficsift.operators.features import FEATURES, LABEL, feature_matrix
 from trafficsift.operators.ordering import LARGE_GROUPS
-from trafficsift.sources.scratch import shared_folder
+from trafficsift.sources.scratch import materialize, shared_folder
 from trafficsift.sources.versions import VersionedFolder
 
 PROBABILITY = "xgb_bot_proba"
@@ -36,6 +37,13 @@ _MIN_TASK_ROWS = 50_000
 _MAX_TASK_ROWS = 2_000_000
 _PREFERRED_TASKS = 64
 
+# Trees see only which of so many bins a value is in. That is MLlib's default.
+_BINS = 32
+# Above so many rows, those that the trees cannot tell apart are merged before boosting.
+_MAX_UNMERGED_ROWS = 50_000
+# Bin edges come from a histogram with so many steps between a value and its double.
+_STEPS_PER_OCTAVE = 128
+
 
 class SingleClassError(ValueError):
     """The training rows lack known bots, or lack other sessions."""
@@ -45,9 +53,8 @@ class SingleClassError(ValueError):
 class Boosting:
     """Settings of the gradient-boosted trees.
 
-    Each level of each tree takes a pass over the training rows. ``max_rows`` bounds those to about
-    so many, half of them from each class, drawn by a hash of the id and weighted up again. By
-    default all are used.
+    ``max_rows`` bounds the training rows to about so many, half of them from each class, drawn by
+    a hash of the id and weighted up again. By default all are used.
     """
 
     n_trees: int = 200
@@ -128,7 +135,12 @@ def train(
     label: str = LABEL,
     boosting: Boosting = Boosting(),
 ) -> BotModel:
-    """Fit boosted trees to the weighted training rows of a :func:`stratified_split`."""
+    """Fit boosted trees to the weighted training rows of a :func:`stratified_split`.
+
+    Each level of each tree takes a pass over the examples. In a large table, the rows that agree
+    in their label and all their bins therefore become one example with the sum of their weights.
+    Every row still counts, and each split has the gain that it would have on the single rows.
+    """
     training = split.where(~F.col("is_test")).select("session_id", label, "class_weight", *features)
     class_sizes = dict(training.groupBy(label).count().collect())
     if len(class_sizes) < 2:
@@ -140,22 +152,23 @@ def train(
         training, n_rows = _thinned(training, label, class_sizes, boosting), boosting.max_rows
     # MLlib cuts its long lineage only if the context has a checkpoint folder.
     shared_folder(split.sparkSession)
-    # A layout that depends on the rows alone makes the model repeatable.
-    task_rows = min(max(n_rows / _PREFERRED_TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
-    n_tasks = math.ceil(n_rows / task_rows)
-    laid_out = training.repartition(n_tasks, "session_id").sortWithinPartitions("session_id")
-
-    assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    examples = assembler.transform(feature_matrix(laid_out, features))
-    trees = GBTClassifier(
-        labelCol=label,
-        weightCol="class_weight",
-        maxIter=boosting.n_trees,
-        maxDepth=boosting.depth,
-        stepSize=boosting.learning_rate,
-        seed=boosting.seed,
-    ).fit(examples.select("features", label, "class_weight").checkpoint())
-    return BotModel(PipelineModel([assembler, trees]))
+    rows = feature_matrix(training, features)
+    if n_rows <= _MAX_UNMERGED_ROWS:
+        examples = _laid_out(rows, n_rows, ["session_id"])
+        return BotModel(PipelineModel(_boosted(examples, features, label, boosting, _BINS)))
+
+    binning = _binning(rows, features)
+    bins = binning.getOutputCols()
+    # The cast drops the mark that would make MLlib take the bins for unordered categories.
+    numbers = (F.col(name).cast("int").alias(name) for name in bins)
+    alike = binning.transform(rows).select(label, "class_weight", *numbers)
+    merged = materialize(alike.groupBy(alike.columns).count())
+    n_merged = merged.count()
+    examples = _laid_out(merged, n_merged, alike.columns)
+    examples = examples.withColumn("class_weight", F.col("class_weight") * F.col("count"))
+    # MLlib looks for splits in only this many examples squared, and must not overlook a bin.
+    max_bins = max(math.isqrt(n_merged) + 1, _BINS)
+    return BotModel(PipelineModel([binning, *_boosted(examples, bins, label, boosting, max_bins)]))
 
 
 def is_candidate(cutoff: float = CUTOFF) -> Column:
@@ -181,6 +194,55 @@ def review_queue(flagged: DataFrame) -> DataFrame:
     return flagged.where(IS_FLAGGED).orderBy(F.desc(PROBABILITY), "session_id")
 
 
+def _laid_out(rows: DataFrame, n_rows: int, keys: Sequence[str]) -> DataFrame:
+    """A layout that depends on the rows alone makes the model repeatable."""
+    task_rows = min(max(n_rows / _PREFERRED_TASKS, _MIN_TASK_ROWS), _MAX_TASK_ROWS)
+    return rows.repartition(math.ceil(n_rows / task_rows), *keys).sortWithinPartitions(*keys)
+
+
+def _boosted(
+    examples: DataFrame, inputs: Sequence[str], label: str, boosting: Boosting, max_bins: int
+) -> list[Transformer]:
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    trees = GBTClassifier(
+        labelCol=label,
+        weightCol="class_weight",
+        maxIter=boosting.n_trees,
+        maxDepth=boosting.depth,
+        maxBins=max_bins,
+        stepSize=boosting.learning_rate,
+        seed=boosting.seed,
+    ).fit(assembler.transform(examples).select("features", label, "class_weight").checkpoint())
+    return [assembler, trees]
+
+
+def _binning(rows: DataFrame, features: Sequence[str]) -> Bucketizer:
+    """Cut each feature into bins of about equal weight, from a histogram of all rows."""
+    values = rows.select("class_weight", F.posexplode(F.array(*features)).alias("feature", "value"))
+    step = F.floor(F.log2(F.abs("value")) * _STEPS_PER_OCTAVE)
+    # Whole numbers add up alike in any order.
+    weight = F.sum(F.ceil(F.col("class_weight") * 1024)).alias("weight")
+    steps = values.groupBy("feature", F.signum("value"), step).agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), weight
+    )
+    steps = sorted(steps.collect(), key=lambda step: step.low)
+
+    def edges(feature: int) -> list[float]:
+        own = [step for step in steps if step.feature == feature]
+        ends = range(len(own) - 1)
+        if len(own) > _BINS:
+            below = np.cumsum([step.weight for step in own], dtype=float)
+            ends = {np.abs(below[:-1] - below[-1] * n / _BINS).argmin() for n in range(1, _BINS)}
+        inner = filter(math.isfinite, {(own[n].high + own[n + 1].low) / 2 for n in ends})
+        return [-math.inf, *(sorted(inner) or [0.0]), math.inf]
+
+    return Bucketizer(
+        splitsArray=[edges(feature) for feature in range(len(features))],
+        inputCols=list(features),
+        outputCols=[f"_bin_{feature}" for feature in range(len(features))],
+    )
+
+
 def _thinned(
     training: DataFrame, label: str, class_sizes: dict[int, int], boosting: Boosting
 ) -> DataFrame:

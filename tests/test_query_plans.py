@@ -62,6 +62,10 @@ def test_ordinary_visitors_are_shuffled_once(spark, small_tables, query):
     assert plan_of(query(spark, small_tables)).count("Exchange") == 1
 
 
+def test_peak_rates_keep_one_row_per_hit_of_an_ordinary_visitor(spark, small_tables):
+    assert "Generate" not in plan_of(sessions.peak_hit_rate(spark, small_tables))
+
+
 @pytest.mark.parametrize(("heavy_hits", "most_shuffles"), [("50000", 1), ("30", 9)])
 def test_extended_features_scan_the_hits_once(spark, small_tables, heavy_hits, most_shuffles):
     warehouse = Warehouse(spark, small_tables)

@@ -67,9 +67,14 @@ def peak_rates(
 ) -> DataFrame:
     """The most hits of a session in any half-open interval of each length, given in seconds.
 
-    A hit raises a level by one when it comes and lowers it again one interval later. The peak is
-    the highest level, which takes a running total instead of a count around every hit.
+    In a small session, the hits up to each one are counted in place. In a large one, a hit raises
+    a level by one when it comes and lowers it again one interval later. The peak is the highest
+    level, which takes a running total instead of a window over the whole session.
     """
+    if ordering is SMALL_GROUPS:
+        timed = numbered.select(*SESSION, F.unix_micros("ts").alias("micros"))
+        counted = timed.withColumns({name: _hits_in_last(windows[name]) for name in windows})
+        return counted.groupBy(*SESSION).agg(*(F.max(name).alias(name) for name in windows))
 
     def change(delay: int) -> Column:
         steps = (F.lit((delay == 0) - (delay == windows[name])).alias(name) for name in windows)
@@ -137,16 +142,22 @@ def extended_features(
     return session_features(sessions).fillna({"var_gap": 0.0})
 
 
-def _extended_in_one_pass(numbered: DataFrame) -> DataFrame:
+def _hits_in_last(seconds: int) -> Column:
+    """The session's hits in the interval that ends at the row's ``micros``."""
     in_order = Window.partitionBy(*SESSION).orderBy("micros")
 
     def hits_until(micros: int) -> Column:
         return F.count("*").over(in_order.rangeBetween(Window.unboundedPreceding, micros))
 
+    return hits_until(0) - hits_until(-seconds * MICROS_PER_SECOND)
+
+
+def _extended_in_one_pass(numbered: DataFrame) -> DataFrame:
+    in_order = Window.partitionBy(*SESSION).orderBy("micros")
     timed = numbered.withColumn("micros", F.unix_micros("ts")).withColumns(
         {
             "previous_ts": F.lag("ts").over(in_order),
-            "in_last_second": hits_until(0) - hits_until(-MICROS_PER_SECOND),
+            "in_last_second": _hits_in_last(1),
         }
     )
     carried = {name: (value, F.sum) for name, value in _gap_sums().items()}

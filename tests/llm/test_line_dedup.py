@@ -203,3 +203,18 @@ def test_slices_keep_one_bucket_of_near_copies_and_none_of_shared_passages(spark
     monkeypatch.setattr(line_dedup, "_MAX_SCREENED_ROWS", 1)
     untested = candidate_buckets(spark, lines)
     assert all(any({*pair} <= {*bucket} for bucket in untested) for pair in near)
+
+
+def near_copies(n_lines):
+    draw = random.Random(19)
+    words = [f"w{draw.getrandbits(40)}" for _ in range(100)]
+    return [" ".join([*words[: n % 100], f"own{n}", *words[n % 100 + 1 :]]) for n in range(n_lines)]
+
+
+@pytest.mark.parametrize("max_frequent", [0, line_dedup._MAX_FREQUENT_BUCKETS])
+def test_a_large_family_takes_a_few_rows_per_line(spark, monkeypatch, max_frequent):
+    monkeypatch.setattr(line_dedup, "_MAX_FREQUENT_BUCKETS", max_frequent)
+    lines = near_copies(2500)
+    buckets = candidate_buckets(spark, lines)
+    assert sorted(lines) in buckets
+    assert sum(map(len, buckets)) < 8 * len(lines)

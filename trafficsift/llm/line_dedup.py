@@ -5,8 +5,9 @@ Data Makes Language Models Better" (2022). An edit breaks at most three of a lin
 words. Each line is filed under its rarest runs, one more than its allowed edits can break, so by
 the pigeonhole principle any two alike lines meet in a bucket.
 
-The keys outweigh the text, so they are shuffled a slice at a time. Each comes with an outline of
-its line, and a line stays in a bucket only if its outline agrees with another there.
+The keys outweigh the text, so they are shuffled bare and a slice at a time. A line stays in a small
+bucket only if its outline agrees with another there. Large buckets are united by their least line,
+so a family of near copies takes a few rows per line, however many keys it shares.
 
 Lines from one template, such as those of a log, can fill a bucket without being alike. Such a
 bucket is subdivided by its lines' rarest words, which loses no link.
@@ -25,7 +26,8 @@ from trafficsift.llm.columns import annotate, document_key, document_text, index
 from trafficsift.llm.linking import linked_groups, shared_buckets
 from trafficsift.llm.workspace import workspace
 from trafficsift.operators.joins import lookup
-from trafficsift.sources.scratch import materialize, scratch_path, scratch_scope
+from trafficsift.session import configured
+from trafficsift.sources.scratch import materialize
 
 _WORD = r"(?U)\w+"
 _RUN_WORDS = 3
@@ -38,7 +40,7 @@ _WORD_SLOTS = 1 << 15
 _MAX_FREQUENT_BUCKETS = 100_000
 
 _LINES_PER_SLICE = 100_000
-_MAX_SLICES = 16
+_MAX_SLICES = 8
 
 # In a larger bucket, pivots and rare words find the links sooner than trying all outlines does.
 _MAX_SCREENED_ROWS = 2048
@@ -46,6 +48,12 @@ _WORD_BITS = tuple(f"word_bits_{n}" for n in range(4))
 
 # A key's top byte says how common its words are, and the rest is their hash.
 _HASH_BITS = 56
+# Flipping these bits before each word is added makes a run's hash depend on the order of its words.
+_FLIPPED_BITS = 0x15555555555555
+# Only so many low bits name the bucket. Runs that collide add candidates and lose none.
+_BUCKET_BITS = 40
+# These store a number in the bits that it needs.
+_BIT_PACKING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 _FEW_EDITS = 64
 
@@ -73,8 +81,10 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         codes = forms.select("node", F.transform(F.split("form", ""), F.ascii).alias("words"))
         outlines = codes.select("node", *_outline(F.col("words")))
         outlines = materialize(outlines.join(lines.select("node", "n_places"), "node"))
+        # Among equals a united bucket takes the line that names it, so a family has several pivots.
+        preference = 2 * F.col("n_places") + (F.col("node") == F.col("bucket")).cast("int")
         groups = linked_groups(
-            shared_buckets(lookup(members, outlines, "node", how="inner"), F.col("n_places")),
+            shared_buckets(lookup(members, outlines, "node", how="inner"), preference),
             verify=lambda pairs: _similar(
                 _plausible(pairs, outlines, min_similarity), forms, min_similarity
             ),
@@ -108,48 +118,45 @@ def run_keys(
 
 
 def _rarest_runs(
-    hashes: Column, min_similarity: float, commonness: bytes, stock: Sequence[int]
+    hashes: Column, min_similarity: float, commonness: bytes, stock: Sequence[int] = (0,)
 ) -> Column:
     edits_per_word = 1 - min_similarity + 1e-6
     width = max(n for n in range(_RUN_WORDS + 1) if n * edits_per_word < 1)
     edge = F.lit(max(commonness) << _HASH_BITS).cast("long")
+    levels, n_words = [level << _HASH_BITS for level in commonness], F.size(hashes)
 
-    def with_level(word_hash: Column) -> Column:
-        return F.shiftleft(_entry(commonness, word_hash), _HASH_BITS) + word_hash
+    def extended(runs: Column, words: Column) -> Column:
+        return F.zip_with(runs, words, lambda run, word: run.bitwiseXOR(_FLIPPED_BITS) + word)
+
+    def all_runs(padded: Column) -> Column:
+        shifted = [F.slice(padded, n + 1, n_words) for n in range(width)]
+        return reduce(extended, shifted or [F.array(edge)])
 
     def stock_last(key: Column) -> Column:
         bits = _entry(stock, F.shiftright(key, 6))
         is_stock = F.getbit(bits, key.bitwiseAND(63).cast("int")) == 1
         return F.when(is_stock, key).otherwise(key.bitwiseOR(-1 << 63))
 
-    def rarest(padded: Column) -> Column:
-        def key(start: Column) -> Column:
-            run = [padded[start + n] for n in range(width)] or [edge]
-            level = sum(run[1:], run[0]).bitwiseAND(-1 << _HASH_BITS)
-            return level + F.shiftrightunsigned(F.xxhash64(*run), 64 - _HASH_BITS)
-
-        n_words = F.size(padded) - width // 2 - 1
-        n_broken = F.floor(n_words * (width * edits_per_word)).cast("int")
-        keys = F.transform(F.transform(indexes(n_words), key), stock_last)
-        keys = F.slice(F.sort_array(keys), 1, n_broken + 1)
-        # A line too short for even one insertion is alike only to lines of the same words.
-        is_rigid = _allowed_edits(n_words + 1, min_similarity) < 1
-        return F.when(is_rigid, F.array(F.xxhash64(padded))).otherwise(keys)
-
-    words = F.transform(hashes, with_level)
-    return let(F.concat(F.array_repeat(edge, width // 2), words, F.array(edge)), rarest)
+    words = F.transform(hashes, lambda word_hash: _entry(levels, word_hash) + word_hash)
+    runs = let(F.concat(F.array_repeat(edge, width // 2), words, F.array(edge)), all_runs)
+    n_broken = F.floor(n_words * (width * edits_per_word)).cast("int")
+    keys = F.slice(F.sort_array(F.transform(runs, stock_last)), 1, n_broken + 1)
+    # A line too short for even one insertion is alike only to lines of the same words.
+    is_rigid = _allowed_edits(n_words + 1, min_similarity) < 1
+    keys = F.when(is_rigid, F.array(F.xxhash64(hashes))).otherwise(keys)
+    return F.array_distinct(F.transform(keys, lambda key: key.bitwiseAND((1 << _BUCKET_BITS) - 1)))
 
 
 def _entry(table: Sequence[int], position: Column) -> Column:
-    """Positions wrap around. The table goes to Spark as one text, not number by number."""
+    """The low bits pick the entry. The table goes to Spark as one text, not number by number."""
     entries = F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
-    return entries[(position % len(table)).cast("int")]
+    return entries[position.bitwiseAND(len(table) - 1)]
 
 
-def _commonness(lines: DataFrame) -> bytes:
+def _commonness(sample: DataFrame) -> bytes:
     """Per slot of word hashes, the number of bits in the count of its words."""
-    words = lines.select(F.explode(normalised(F.col("line"))).alias("word"))
-    counts = dict(words.groupBy(_word_hash(F.col("word")) % _WORD_SLOTS).count().collect())
+    words = sample.select(F.explode("words").alias("word"))
+    counts = dict(words.groupBy(F.col("word") % _WORD_SLOTS).count().collect())
     return bytes(counts.get(slot, 0).bit_length() for slot in range(_WORD_SLOTS))
 
 
@@ -163,15 +170,17 @@ def _word_hashes(line: Column) -> Column:
 
 
 def _frequent_buckets(sample: DataFrame, keys: Column) -> DataFrame:
-    counts = sample.select(F.explode(F.array_distinct(keys)).alias("bucket")).groupBy("bucket")
-    repeated = counts.count().where(F.col("count") > 1)
-    return repeated.orderBy(F.desc("count"), "bucket").limit(_MAX_FREQUENT_BUCKETS).select("bucket")
+    """Each ``bucket`` that repeats in the sample, with the ``least`` of its nodes there."""
+    buckets = sample.select("node", F.explode(keys).alias("bucket")).groupBy("bucket")
+    counts = buckets.agg(F.count("*").alias("count"), F.min("node").alias("least"))
+    repeated = counts.where(F.col("count") > 1)
+    return repeated.orderBy(F.desc("count"), "bucket").limit(_MAX_FREQUENT_BUCKETS).drop("count")
 
 
 def _bitmap(buckets: DataFrame) -> list[int]:
-    """Signed 64-bit numbers with some 32 bits for each key, of which the key sets one."""
-    keys = [key % (1 << 63) for (key,) in buckets.collect()]
-    bitmap = [0] * (len(keys) // 2 + 1)
+    """Signed 64-bit numbers with at least 32 bits for each key, of which the key sets one."""
+    keys = [key for (key,) in buckets.select("bucket").collect()]
+    bitmap = [0] * (1 << (len(keys) // 2).bit_length())
     for key in keys:
         bitmap[(key >> 6) % len(bitmap)] |= 1 << (key & 63)
     return [bits - (bits >> 63 << 64) for bits in bitmap]
@@ -180,51 +189,84 @@ def _bitmap(buckets: DataFrame) -> list[int]:
 def _candidates(docs: DataFrame, n_lines: int, min_similarity: float) -> DataFrame:
     """Stored rows ``bucket, node``, such that any two alike lines share a bucket.
 
-    The most frequent buckets pass untested and are never gathered, so none fills a task.
+    Outlines are wide, so each pass hands them to no more members than there are lines.
+    """
+    with workspace(docs.sparkSession) as keep:
+        frequent, rare, outlines = _mixed_buckets(docs, n_lines, min_similarity)
+        n_members = F.count("*").over(Window.partitionBy("least", "greatest"))
+        rare = materialize(rare.withColumn("is_large", n_members > _MAX_SCREENED_ROWS))
+        large = frequent.union(rare.where("is_large").select(frequent.columns))
+        small = rare.where(~F.col("is_large"))
+        members = small.select(F.xxhash64("least", "greatest").alias("bucket"), "node")
+        kept = [large.withColumnRenamed("least", "bucket")]
+        n_passes = math.ceil(members.count() / max(n_lines, 1))
+        for number in range(n_passes):
+            in_pass = members.where(F.pmod("bucket", F.lit(n_passes)) == number)
+            outlined = in_pass.join(outlines.dropDuplicates(["node"]), "node")
+            kept.append(materialize(_screened(outlined, min_similarity)))
+        return keep(reduce(DataFrame.unionByName, kept).distinct())
+
+
+def _mixed_buckets(
+    docs: DataFrame, n_lines: int, min_similarity: float
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``least, node`` of the frequent buckets, the others :func:`_united`, and all outlines.
+
+    The most frequent buckets are never gathered, so none fills a task.
     """
-    spark, lines, line = docs.sparkSession, _worded_lines(docs), F.col("line")
+    spark, words = docs.sparkSession, F.col("words")
     n_sampled = min(max(n_lines * _SAMPLE_SHARE, _MIN_SAMPLE_LINES), _MAX_SAMPLE_LINES)
-    n_slices = min(math.ceil(n_lines / _LINES_PER_SLICE), _MAX_SLICES)
-    path = scratch_path(spark)
-    with scratch_scope(spark):
-        share = n_sampled / max(n_lines, n_sampled)
-        sample = materialize(lines.select("line").sample(fraction=share, seed=0))
-        order = (min_similarity, _commonness(sample))
-        order += (_bitmap(_frequent_buckets(sample, run_keys(line, *order))),)
-        frequent = F.broadcast(materialize(_frequent_buckets(sample, run_keys(line, *order))))
+    n_slices = min(n_lines // _LINES_PER_SLICE + 1, _MAX_SLICES)
 
-        hashed, words = lines.select("node", _word_hashes(line).alias("words")), F.col("words")
-        keyed = hashed.select("node", *_outline(words), _rarest_runs(words, *order).alias("keys"))
-        members = materialize(keyed).withColumn("bucket", F.explode("keys")).drop("keys")
-        kept = [members.join(frequent, "bucket", "left_semi").select("bucket", "node")]
+    def hashed(lines: DataFrame) -> DataFrame:
+        return lines.select("node", _word_hashes(F.col("line")).alias("words"))
+
+    with workspace(spark) as keep:
+        lines, share = _worded_lines(docs), n_sampled / max(n_lines, n_sampled)
+        sample = materialize(hashed(lines.sample(fraction=share, seed=0)))
+        order = (min_similarity, _commonness(sample))
+        order += (_bitmap(_frequent_buckets(sample, _rarest_runs(words, *order))),)
+        frequent = F.broadcast(materialize(_frequent_buckets(sample, _rarest_runs(words, *order))))
+
+        keys = _rarest_runs(words, *order).alias("keys")
+        with configured(spark, _BIT_PACKING):
+            keyed = materialize(hashed(lines).select("node", *_outline(words), keys))
+        members = keyed.select("node", F.explode("keys").alias("bucket"))
+        slices = []
         for number in range(n_slices):
             in_slice = members.where(F.pmod("bucket", F.lit(n_slices)) == number)
-            rare = in_slice.join(frequent, "bucket", "left_anti")
-            kept.append(materialize(_screened(rare, min_similarity)))
-        found = reduce(DataFrame.unionByName, kept).distinct()
-        found.write.parquet(path)
-    return spark.read.schema(found.schema).parquet(path)
+            slices.append(keep(_united(in_slice.join(frequent, "bucket", "left_anti"))))
+        return (
+            keep(members.join(frequent, "bucket").select("least", "node").distinct()),
+            reduce(DataFrame.unionByName, slices).distinct(),
+            keep(keyed.drop("keys")),
+        )
+
+
+def _united(members: DataFrame) -> DataFrame:
+    """Each ``node`` that shares a bucket, with the ``least`` and ``greatest`` node there.
+
+    These name the bucket from here on. That loses no pair, and it unites the many buckets of one
+    family or passage but hardly any that came about by chance.
+    """
+    together = Window.partitionBy("bucket")
+    least, greatest = F.min("node").over(together), F.max("node").over(together)
+    named = members.select(least.alias("least"), greatest.alias("greatest"), "node")
+    return named.where(F.col("least") != F.col("greatest")).distinct()
 
 
 def _screened(members: DataFrame, min_similarity: float) -> DataFrame:
     """``bucket, node`` of the members whose outline agrees with another in their bucket.
 
     What is left of a bucket is named by its members, so the many buckets that near copies share
-    become one. The members of a bucket that is too large for this pass one by one, untested.
+    become one.
     """
-    together = Window.partitionBy("bucket")
-    is_mixed = F.min("node").over(together) != F.max("node").over(together)
-    untested = F.when(F.count("*").over(together) > _MAX_SCREENED_ROWS, F.col("node"))
-    mixed = members.withColumns({"is_mixed": is_mixed, "untested": untested}).where("is_mixed")
-    outlines = F.collect_set(F.struct("node", "n_words", *_WORD_BITS)).alias("outlines")
-    pairs = mixed.groupBy("bucket", "untested").agg(outlines)
+    outlines = F.collect_list(F.struct("node", "n_words", *_WORD_BITS)).alias("outlines")
+    pairs = members.groupBy("bucket").agg(outlines)
     pairs = pairs.withColumn("a", F.explode("outlines")).withColumn("b", F.explode("outlines"))
     agree = (F.col("a.node") != F.col("b.node")) & _outlines_agree("a", "b", min_similarity)
-    kept = pairs.where(F.col("untested").isNotNull() | agree)
-    kept = kept.select("bucket", "untested", "a.node").distinct()
-    kept = kept.groupBy("bucket", "untested").agg(F.collect_list("node").alias("nodes"))
-    name = F.nvl2("untested", "bucket", F.xxhash64(F.sort_array("nodes")))
-    named = kept.select(name.alias("bucket"), "nodes")
+    kept = pairs.where(agree).groupBy("bucket").agg(F.collect_set("a.node").alias("nodes"))
+    named = kept.select(F.xxhash64(F.sort_array("nodes")).alias("bucket"), "nodes")
     return named.select("bucket", F.explode("nodes").alias("node")).distinct()
 
 

@@ -218,3 +218,34 @@ def test_a_large_family_takes_a_few_rows_per_line(spark, monkeypatch, max_freque
     buckets = candidate_buckets(spark, lines)
     assert sorted(lines) in buckets
     assert sum(map(len, buckets)) < 8 * len(lines)
+
+
+def quoting(passage, n_lines):
+    """Unlike lines that have half of their words in common."""
+    quoted = " ".join(f"{passage}{n}" for n in range(30))
+    return [quoted + "".join(f" {passage}{i}_{n}" for n in range(30)) for i in range(n_lines)]
+
+
+def test_families_and_shared_passages_are_not_screened_pair_by_pair(spark, monkeypatch):
+    # As in a large corpus, whose sample misses groups of this size.
+    monkeypatch.setattr(line_dedup, "_MAX_FREQUENT_BUCKETS", 0)
+    family, unlike = near_copies(40), quoting("passage", 400)
+    docs = list(enumerate([*unlike, *family, f"{unlike[7]} and more"]))
+    n_tried, outline_pairs = [], line_dedup._outline_pairs
+
+    def counted(members, *settings):
+        pairs = outline_pairs(members, *settings)
+        n_tried.append((pairs.count(), members.count()))
+        return pairs
+
+    monkeypatch.setattr(line_dedup, "_outline_pairs", counted)
+    found = results(dedup_lines(documents(spark, docs)), "doc_id", "text")
+    assert found == ordered((i, text if i <= len(unlike) else "") for i, text in docs)
+    assert n_tried and all(n_pairs <= n_members for n_pairs, n_members in n_tried)
+
+
+def test_near_copies_stay_candidates_in_a_bucket_led_by_a_stranger(spark):
+    rows = [(0, node, 10, 1023 << shift, 0, 0, 0) for node, shift in enumerate([0, 10, 20, 10])]
+    bits = ", ".join(f"{name} long" for name in line_dedup._WORD_BITS)
+    members = frame(spark, rows, f"bucket long, node long, n_words int, {bits}")
+    assert sorted(row.node for row in line_dedup._screened(members, 0.8).collect()) == [1, 3]

@@ -9,8 +9,8 @@ The keys outweigh the text, so they are shuffled bare and a slice at a time. A l
 bucket only if its outline agrees with another there. Large buckets are united by their least line,
 so a family of near copies takes a few rows per line, however many keys it shares.
 
-Lines from one template, such as those of a log, can fill a bucket without being alike. Such a
-bucket is subdivided by its lines' rarest words, which loses no link.
+Lines that quote one passage or follow one template, such as those of a log, can fill a bucket
+without being alike. Such a bucket is subdivided by its lines' rarest words, which loses no link.
 """
 
 from __future__ import annotations
@@ -42,8 +42,8 @@ _MAX_FREQUENT_BUCKETS = 100_000
 _LINES_PER_SLICE = 100_000
 _MAX_SLICES = 8
 
-# In a larger bucket, pivots and rare words find the links sooner than trying all outlines does.
-_MAX_SCREENED_ROWS = 2048
+# Screening is for lines that meet by chance. Larger buckets are left to pivots and rare words.
+_MAX_SCREENED_ROWS = 16
 _WORD_BITS = tuple(f"word_bits_{n}" for n in range(4))
 
 # A key's top byte says how common its words are, and the rest is their hash.
@@ -89,7 +89,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
                 _plausible(pairs, outlines, min_similarity), forms, min_similarity
             ),
             may_link=_outlines_agree("a", "b", min_similarity),
-            subdivide=lambda crowded: _by_rare_words(crowded, forms, min_similarity),
+            subdivide=lambda divided: _by_rare_words(divided, forms, min_similarity),
         )
         cuts = keep(_later_occurrences(occurrences, lines, groups))
     return annotate(docs, document_key(), cuts, lambda cut: _without_lines(cut["line_numbers"]))
@@ -261,15 +261,28 @@ def _screened(members: DataFrame, min_similarity: float) -> DataFrame:
     What is left of a bucket is named by its members, so the many buckets that near copies share
     become one.
     """
-    outlines = F.collect_list(F.struct("node", "n_words", *_WORD_BITS)).alias("outlines")
-    pairs = members.groupBy("bucket").agg(outlines)
-    pairs = pairs.withColumn("a", F.explode("outlines")).withColumn("b", F.explode("outlines"))
-    agree = (F.col("a.node") != F.col("b.node")) & _outlines_agree("a", "b", min_similarity)
-    kept = pairs.where(agree).groupBy("bucket").agg(F.collect_set("a.node").alias("nodes"))
+    pairs = _outline_pairs(members, min_similarity).where(_outlines_agree("a", "b", min_similarity))
+    ends = pairs.select("bucket", F.explode(F.array("a.node", "b.node")).alias("node"))
+    kept = ends.groupBy("bucket").agg(F.collect_set("node").alias("nodes"))
     named = kept.select(F.xxhash64(F.sort_array("nodes")).alias("bucket"), "nodes")
     return named.select("bucket", F.explode("nodes").alias("node")).distinct()
 
 
+def _outline_pairs(members: DataFrame, min_similarity: float) -> DataFrame:
+    """Enough pairs ``a, b`` to tell of each member whether any other in its bucket agrees with it.
+
+    Each is tried with the bucket's first. Only one that this does not settle meets the others.
+    """
+    outlines = F.sort_array(F.collect_list(F.struct("node", "n_words", *_WORD_BITS)))
+    buckets = members.groupBy("bucket").agg(
+        outlines[0].alias("first"), F.slice(outlines, 2, F.size(outlines)).alias("others")
+    )
+    tried = buckets.withColumn("a", F.explode("others"))
+    partners = F.when(_outlines_agree("a", "first", min_similarity), F.array("first"))
+    pairs = tried.select("bucket", "a", F.explode(partners.otherwise(F.col("others"))).alias("b"))
+    return pairs.where(F.col("a.node") != F.col("b.node"))
+
+
 def _lines() -> Column:
     return F.split(document_text(), "\n")
 

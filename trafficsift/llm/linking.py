@@ -4,7 +4,7 @@ Every member is first compared with its bucket's *pivot* alone, which ties a fam
 together in linear work. A link inside a group changes nothing, so what remains to be compared are
 the pairs that share a bucket but are still in different groups. A bucket that would leave many
 such pairs for each member is *crowded*. It gets new pivots for as long as they help, in case the
-first was a stranger to its family, and can then be subdivided.
+first was a stranger to its family. Any bucket that still holds several groups can be subdivided.
 """
 
 from __future__ import annotations
@@ -50,7 +50,7 @@ def linked_groups(
 
     ``verify`` keeps those rows of a table whose nodes ``a`` and ``b`` are linked. ``may_link`` is
     a cheap test on the member rows ``a`` and ``b`` that a link passes in at least one bucket.
-    ``subdivide`` puts the member rows of crowded buckets into finer ones, of which any two linked
+    ``subdivide`` puts the member rows of divided buckets into finer ones, of which any two linked
     members must share one.
     """
     parts = connected_components(_links_to_pivots(members, verify)).toDF("node", "part")
@@ -64,9 +64,8 @@ def linked_groups(
         links = _links_to_pivots(shared_buckets(outsiders.select("bucket", "node"), draw), verify)
         parts = connected_components(parts.union(links)).toDF("node", "part")
         placed, n_before = _divided_buckets(_with_parts(placed, parts)), n_pairs
-    if n_pairs and subdivide:
-        finer = _divided_buckets(materialize(subdivide(placed.where(_is_crowded()))))
-        placed = placed.where(~_is_crowded()).unionByName(finer)
+    if subdivide and not placed.isEmpty():
+        placed = _divided_buckets(materialize(subdivide(placed)))
 
     open_pairs = materialize(_pairs_across_parts(placed, may_link))
     merged = connected_components(verify(open_pairs).select("part_a", "part_b"))

@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficsift.llm.columns import annotate, document_key, document_text, indexes, let
-from trafficsift.llm.linking import linked_groups, shared_buckets
+from trafficsift.llm.linking import MAX_OUTSIDERS, linked_groups, shared_buckets
 from trafficsift.llm.workspace import workspace
 from trafficsift.operators.joins import lookup
 from trafficsift.session import configured
@@ -42,8 +42,8 @@ _MAX_FREQUENT_BUCKETS = 100_000
 _LINES_PER_SLICE = 100_000
 _MAX_SLICES = 8
 
-# Screening is for lines that meet by chance. Larger buckets are left to pivots and rare words.
-_MAX_SCREENED_ROWS = 16
+# A larger bucket may be crowded. Pivots and rare words find its links without trying all pairs.
+_MAX_SCREENED_ROWS = MAX_OUTSIDERS
 _WORD_BITS = tuple(f"word_bits_{n}" for n in range(4))
 
 # A key's top byte says how common its words are, and the rest is their hash.
@@ -89,7 +89,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
                 _plausible(pairs, outlines, min_similarity), forms, min_similarity
             ),
             may_link=_outlines_agree("a", "b", min_similarity),
-            subdivide=lambda divided: _by_rare_words(divided, forms, min_similarity),
+            subdivide=lambda crowded: _by_rare_words(crowded, forms, min_similarity),
         )
         cuts = keep(_later_occurrences(occurrences, lines, groups))
     return annotate(docs, document_key(), cuts, lambda cut: _without_lines(cut["line_numbers"]))

@@ -249,3 +249,22 @@ def test_near_copies_stay_candidates_in_a_bucket_led_by_a_stranger(spark):
     bits = ", ".join(f"{name} long" for name in line_dedup._WORD_BITS)
     members = frame(spark, rows, f"bucket long, node long, n_words int, {bits}")
     assert sorted(row.node for row in line_dedup._screened(members, 0.8).collect()) == [1, 3]
+
+
+@pytest.fixture
+def stored_plans(monkeypatch):
+    """The physical plan of each table that gets stored."""
+    plans, materialize = [], line_dedup.materialize
+
+    def recorded(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return materialize(rows)
+
+    monkeypatch.setattr(line_dedup, "materialize", recorded)
+    return plans
+
+
+def test_word_statistics_stay_out_of_the_plans(spark, stored_plans):
+    lines = near_copies(2)
+    assert candidate_buckets(spark, lines) == [sorted(lines)]
+    assert max(map(len, stored_plans)) < line_dedup._WORD_SLOTS

@@ -16,10 +16,11 @@ without being alike. Such a bucket is subdivided by its lines' rarest words, whi
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trafficsift.llm.columns import annotate, document_key, document_text, indexes, let
@@ -57,6 +58,13 @@ _BIT_PACKING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "fa
 
 _FEW_EDITS = 64
 
+# Spark guards against subqueries that depend on an array's elements. Those of the tables do not.
+_SUBQUERY_TABLES = {
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true"
+}
+
+Table = Callable[[Column], Column]
+
 
 def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     """Cut all but the first line of each group of alike lines from ``text``.
@@ -118,12 +126,17 @@ def run_keys(
 
 
 def _rarest_runs(
-    hashes: Column, min_similarity: float, commonness: bytes, stock: Sequence[int] = (0,)
+    hashes: Column,
+    min_similarity: float,
+    commonness: bytes,
+    stock: Sequence[int] = (0,),
+    spark: SparkSession | None = None,
 ) -> Column:
     edits_per_word = 1 - min_similarity + 1e-6
     width = max(n for n in range(_RUN_WORDS + 1) if n * edits_per_word < 1)
-    edge = F.lit(max(commonness) << _HASH_BITS).cast("long")
-    levels, n_words = [level << _HASH_BITS for level in commonness], F.size(hashes)
+    edge, n_words = F.lit(max(commonness) << _HASH_BITS).cast("long"), F.size(hashes)
+    level_of = _table([level << _HASH_BITS for level in commonness], spark)
+    stock_bits = _table(stock, spark)
 
     def extended(runs: Column, words: Column) -> Column:
         return F.zip_with(runs, words, lambda run, word: run.bitwiseXOR(_FLIPPED_BITS) + word)
@@ -133,11 +146,11 @@ def _rarest_runs(
         return reduce(extended, shifted or [F.array(edge)])
 
     def stock_last(key: Column) -> Column:
-        bits = _entry(stock, F.shiftright(key, 6))
+        bits = stock_bits(F.shiftright(key, 6))
         is_stock = F.getbit(bits, key.bitwiseAND(63).cast("int")) == 1
         return F.when(is_stock, key).otherwise(key.bitwiseOR(-1 << 63))
 
-    words = F.transform(hashes, lambda word_hash: _entry(levels, word_hash) + word_hash)
+    words = F.transform(hashes, lambda word_hash: level_of(word_hash) + word_hash)
     runs = let(F.concat(F.array_repeat(edge, width // 2), words, F.array(edge)), all_runs)
     n_broken = F.floor(n_words * (width * edits_per_word)).cast("int")
     keys = F.slice(F.sort_array(F.transform(runs, stock_last)), 1, n_broken + 1)
@@ -147,10 +160,18 @@ def _rarest_runs(
     return F.array_distinct(F.transform(keys, lambda key: key.bitwiseAND((1 << _BUCKET_BITS) - 1)))
 
 
-def _entry(table: Sequence[int], position: Column) -> Column:
-    """The low bits pick the entry. The table goes to Spark as one text, not number by number."""
-    entries = F.split(F.lit(",".join(map(str, table))), ",").cast("array<long>")
-    return entries[position.bitwiseAND(len(table) - 1)]
+def _table(numbers: Sequence[int], spark: SparkSession | None) -> Table:
+    """Look up a number by the low bits of a position.
+
+    Given a session under :data:`_SUBQUERY_TABLES`, the numbers reach the tasks as data. Otherwise
+    they are a literal, which Spark spells out and keeps in every description of the plan.
+    """
+    if spark:
+        row = pa.table({"entries": pa.array([numbers], pa.list_(pa.int64()))})
+        entries = spark.createDataFrame(row).scalar()
+    else:
+        entries = F.split(F.lit(",".join(map(str, numbers))), ",").cast("array<long>")
+    return lambda position: entries[position.bitwiseAND(len(numbers) - 1)]
 
 
 def _commonness(sample: DataFrame) -> bytes:
@@ -221,16 +242,16 @@ def _mixed_buckets(
     def hashed(lines: DataFrame) -> DataFrame:
         return lines.select("node", _word_hashes(F.col("line")).alias("words"))
 
-    with workspace(spark) as keep:
+    with workspace(spark) as keep, configured(spark, _SUBQUERY_TABLES):
         lines, share = _worded_lines(docs), n_sampled / max(n_lines, n_sampled)
         sample = materialize(hashed(lines.sample(fraction=share, seed=0)))
         order = (min_similarity, _commonness(sample))
-        order += (_bitmap(_frequent_buckets(sample, _rarest_runs(words, *order))),)
-        frequent = F.broadcast(materialize(_frequent_buckets(sample, _rarest_runs(words, *order))))
+        order += (_bitmap(_frequent_buckets(sample, _rarest_runs(words, *order, spark=spark))),)
+        keys = _rarest_runs(words, *order, spark=spark)
+        frequent = F.broadcast(materialize(_frequent_buckets(sample, keys)))
 
-        keys = _rarest_runs(words, *order).alias("keys")
         with configured(spark, _BIT_PACKING):
-            keyed = materialize(hashed(lines).select("node", *_outline(words), keys))
+            keyed = materialize(hashed(lines).select("node", *_outline(words), keys.alias("keys")))
         members = keyed.select("node", F.explode("keys").alias("bucket"))
         slices = []
         for number in range(n_slices):

@@ -268,3 +268,25 @@ def test_word_statistics_stay_out_of_the_plans(spark, stored_plans):
     lines = near_copies(2)
     assert candidate_buckets(spark, lines) == [sorted(lines)]
     assert max(map(len, stored_plans)) < line_dedup._WORD_SLOTS
+
+
+def test_rare_words_are_ranked_without_sorting_all_words(spark, stored_plans):
+    forms = [(1, "abcdx"), (2, "abcdxx"), (3, "abcyz"), (4, "abcvw")]
+    members = [(0, node, node, 4) for node, _ in forms]
+    forms = frame(spark, forms, "node long, form string")
+    members = frame(spark, members, "bucket long, node long, part long, largest long")
+    with configured(spark, AS_IF_HUGE):
+        finer = line_dedup._by_rare_words(members, forms, 0.8).groupBy("bucket")
+        buckets = finer.agg(F.sort_array(F.collect_list("node"))).collect()
+    assert [nodes for _, nodes in buckets] == [[1, 2], [1, 2]]
+    on_words = [plan for plan in stored_plans if "split(form" in plan]
+    assert on_words and not any(re.search("Window|SortMergeJoin", plan) for plan in on_words)
+
+
+def test_copies_of_a_line_have_one_outline(spark):
+    line = " ".join(f"word{n}" for n in range(50))
+    [hashes] = applied(spark, line_dedup._word_hashes, [line]).values()
+    *_, outlines = line_dedup._mixed_buckets(documents(spark, enumerate([line] * 3)), 3, 0.8)
+    [outline] = outlines.collect()
+    bits = sum(outline[name] % 2**64 << 64 * n for n, name in enumerate(line_dedup._WORD_BITS))
+    assert (outline.n_words, bits) == (50, sum({1 << word % 256 for word in hashes}))

@@ -57,6 +57,8 @@ _BUCKET_BITS = 40
 _BIT_PACKING = {"parquet.writer.version": "v2", "parquet.enable.dictionary": "false"}
 
 _FEW_EDITS = 64
+# Any code point fits into so many bits.
+_CODE_BITS = 21
 
 # Spark guards against subqueries that depend on an array's elements. Those of the tables do not.
 _SUBQUERY_TABLES = {
@@ -86,8 +88,7 @@ def dedup_lines(docs: DataFrame, min_similarity: float = 0.8) -> DataFrame:
         lines = materialize(lines)
         members = _candidates(docs, occurrences.count(), min_similarity)
         forms = materialize(_normal_forms(docs, lines.join(members, "node", "left_semi")))
-        codes = forms.select("node", F.transform(F.split("form", ""), F.ascii).alias("words"))
-        outlines = codes.select("node", *_outline(F.col("words")))
+        outlines = _outlines(_coded_words(forms))
         outlines = materialize(outlines.join(lines.select("node", "n_places"), "node"))
         # Among equals a united bucket takes the line that names it, so a family has several pivots.
         preference = 2 * F.col("n_places") + (F.col("node") == F.col("bucket")).cast("int")
@@ -223,8 +224,7 @@ def _candidates(docs: DataFrame, n_lines: int, min_similarity: float) -> DataFra
         n_passes = math.ceil(members.count() / max(n_lines, 1))
         for number in range(n_passes):
             in_pass = members.where(F.pmod("bucket", F.lit(n_passes)) == number)
-            outlined = in_pass.join(outlines.dropDuplicates(["node"]), "node")
-            kept.append(materialize(_screened(outlined, min_similarity)))
+            kept.append(materialize(_screened(in_pass.join(outlines, "node"), min_similarity)))
         return keep(reduce(DataFrame.unionByName, kept).distinct())
 
 
@@ -250,8 +250,12 @@ def _mixed_buckets(
         keys = _rarest_runs(words, *order, spark=spark)
         frequent = F.broadcast(materialize(_frequent_buckets(sample, keys)))
 
+        marks = F.transform(words, _outline_bit).alias("marks")
         with configured(spark, _BIT_PACKING):
-            keyed = materialize(hashed(lines).select("node", *_outline(words), keys.alias("keys")))
+            keyed = materialize(hashed(lines).select("node", marks, keys.alias("keys")))
+        marked = keyed.select(
+            "node", F.size("marks").alias("n_words"), F.explode("marks").alias("word")
+        )
         members = keyed.select("node", F.explode("keys").alias("bucket"))
         slices = []
         for number in range(n_slices):
@@ -260,7 +264,7 @@ def _mixed_buckets(
         return (
             keep(members.join(frequent, "bucket").select("least", "node").distinct()),
             reduce(DataFrame.unionByName, slices).distinct(),
-            keep(keyed.drop("keys")),
+            keep(_outlines(marked)),
         )
 
 
@@ -336,6 +340,13 @@ def _as_characters(words: Column) -> Column:
     return F.decode(F.unhex(F.array_join(F.transform(words, code_point), "")), "UTF-32")
 
 
+def _coded_words(forms: DataFrame) -> DataFrame:
+    """``node, n_words, word`` for each word of a line, as the code point of its character."""
+    characters = F.explode(F.split("form", "")).alias("word")
+    sized = forms.withColumn("n_words", F.length("form"))
+    return sized.select("node", "n_words", characters).withColumn("word", F.ascii("word"))
+
+
 def _allowed_edits(n_words: Column, min_similarity: float) -> Column:
     return F.floor(n_words * (1 - min_similarity) + 1e-6)
 
@@ -348,16 +359,8 @@ def _by_rare_words(members: DataFrame, forms: DataFrame, min_similarity: float)
     A line can be in many buckets, so its words are ranked once, among all lines given. Most finer
     buckets hold a single part, and are dropped before their rows get the members' other columns.
     """
-    words = forms.join(members, "node", "left_semi").select(
-        "node",
-        _allowed_edits(F.length("form"), min_similarity).alias("n_spare"),
-        F.explode(F.array_distinct(F.split("form", ""))).alias("word"),
-    )
-    counted = lookup(words, words.groupBy("word").count(), "word", how="inner")
-    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "word"))
-    rarest = counted.withColumn("rank", rank).where(F.col("rank") <= F.col("n_spare") + 1)
-    shared = rarest.where(F.col("count") > 1)
-    shared = materialize(shared.groupBy("node").agg(F.collect_list("word").alias("words")))
+    crowded = materialize(forms.join(members, "node", "left_semi"))
+    shared = materialize(_rarest_shared_words(crowded, min_similarity))
     # A family is the largest part of many buckets. Uniting those files it once and loses no pair.
     united = members.select(F.col("largest").alias("bucket"), "node", "part").distinct()
     filed = lookup(united, shared, "node", how="inner").withColumn("word", F.explode("words"))
@@ -369,19 +372,34 @@ def _by_rare_words(members: DataFrame, forms: DataFrame, min_similarity: float)
     return lookup(kept, details, "node", how="inner").select(members.columns)
 
 
-def _outline(words: Column) -> list[Column]:
-    """``n_words`` and :data:`_WORD_BITS`, in which each of the hashed words sets one of 256."""
+def _rarest_shared_words(forms: DataFrame, min_similarity: float) -> DataFrame:
+    """Per ``node``, those ``words`` among its rarest that another line has too.
 
-    def word_bits(number: int) -> Column:
-        def with_word(bits: Column, word: Column) -> Column:
-            bit = F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63))
-            is_here = word.bitwiseAND(64 * (len(_WORD_BITS) - 1)) == 64 * number
-            return F.when(is_here, bits.bitwiseOR(bit)).otherwise(bits)
-
-        return F.aggregate(words, F.lit(0).cast("long"), with_word)
-
-    bits = (word_bits(number).alias(name) for number, name in enumerate(_WORD_BITS))
-    return [F.size(words).alias("n_words"), *bits]
+    There are only a million codes, so their counts are broadcast and no single word is shuffled.
+    """
+    sized = forms.withColumn("n_spare", _allowed_edits(F.length("form"), min_similarity))
+    characters = F.explode(F.array_distinct(F.split("form", ""))).alias("word")
+    words = sized.select("node", "n_spare", characters).withColumn("word", F.ascii("word"))
+    counted = words.join(F.broadcast(words.groupBy("word").count()), "word")
+    ranks = F.sort_array(F.collect_list(F.shiftleft("count", _CODE_BITS) + F.col("word")))
+    rarest = F.slice(ranks, 1, F.col("n_spare").cast("int") + 1)
+    shared = F.filter(rarest, lambda rank: F.shiftright(rank, _CODE_BITS) > 1)
+    return counted.groupBy("node", "n_spare").agg(shared.alias("words"))
+
+
+def _outline_bit(word: Column) -> Column:
+    return word.bitwiseAND(64 * len(_WORD_BITS) - 1)
+
+
+def _outlines(words: DataFrame) -> DataFrame:
+    """Per ``node``, ``n_words`` and :data:`_WORD_BITS`, in which each ``word`` sets one of 256."""
+    position = _outline_bit(F.col("word")).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), position.bitwiseAND(63))
+    bits = (
+        F.bit_or(F.when(F.shiftright(position, 6) == number, bit).otherwise(0)).alias(name)
+        for number, name in enumerate(_WORD_BITS)
+    )
+    return words.groupBy("node").agg(F.max("n_words").alias("n_words"), *bits)
 
 
 def _outlines_agree(a: str, b: str, min_similarity: float) -> Column:

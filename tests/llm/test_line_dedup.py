@@ -290,3 +290,32 @@ def test_copies_of_a_line_have_one_outline(spark):
     [outline] = outlines.collect()
     bits = sum(outline[name] % 2**64 << 64 * n for n, name in enumerate(line_dedup._WORD_BITS))
     assert (outline.n_words, bits) == (50, sum({1 << word % 256 for word in hashes}))
+
+
+@pytest.mark.parametrize("n_copies", [1, 3])
+def test_a_phrase_that_the_sample_misses_makes_no_candidates(spark, monkeypatch, n_copies):
+    monkeypatch.setattr(line_dedup, "_MAX_FREQUENT_BUCKETS", 0)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_SLICE", 250)
+    # Each of the lines' own words is more common than those of the phrase.
+    draw, words = random.Random(23), [f"own{n}" for n in range(150)]
+    phrase = " ".join(f"stock{n}" for n in range(6))
+    lines = [" ".join([*draw.choices(words, k=400), phrase]) for _ in range(100)]
+    assert max(map(len, candidate_buckets(spark, lines * n_copies)), default=0) < 10
+
+
+@pytest.mark.parametrize("max_frequent", [0, 20, line_dedup._MAX_FREQUENT_BUCKETS])
+def test_lines_keep_the_full_bucket_that_their_link_depends_on(spark, monkeypatch, max_frequent):
+    monkeypatch.setattr(line_dedup, "_MAX_FREQUENT_BUCKETS", max_frequent)
+    monkeypatch.setattr(line_dedup, "_LINES_PER_SLICE", 500)
+    draw, pairs = random.Random(29), []
+    for i in range(400):
+        # The edits break all of a line's own runs, so only those of the common words are left.
+        n_edits, passage = draw.randint(1, 8), draw.randrange(4)
+        words = [f"common{passage}_{n}" for n in range(5 * n_edits + draw.randrange(5))]
+        places = draw.sample(range(1, len(words), 3), n_edits)
+        line = [f"own{i}_{n}" if n in places else word for n, word in enumerate(words)]
+        instead = draw.choice(["", f"other{i}"])
+        other = [instead if n in places else word for n, word in enumerate(words)]
+        pairs.append({" ".join(line), " ".join(other)})
+    buckets = candidate_buckets(spark, [line for pair in pairs for line in sorted(pair)])
+    assert all(any(pair.issubset(bucket) for bucket in buckets) for pair in pairs)

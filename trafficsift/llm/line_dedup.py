@@ -5,6 +5,10 @@ Data Makes Language Models Better" (2022). An edit breaks at most three of a lin
 words. Each line is filed under its rarest runs, one more than its allowed edits can break, so by
 the pigeonhole principle any two alike lines meet in a bucket.
 
+Rarity is estimated from a sample, which misses most of the phrases that a large corpus repeats. A
+line therefore gets a few spare keys, and gives up as many of its fullest buckets once all are
+counted. Quoting a short phrase thus does not make it a candidate.
+
 The keys outweigh the text, so they are shuffled bare and a slice at a time. A line stays in a small
 bucket only if its outline agrees with another there. Large buckets are united by their least line,
 so a family of near copies takes a few rows per line, however many keys it shares.
@@ -17,7 +21,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -32,6 +36,8 @@ from trafficsift.sources.scratch import materialize
 
 _WORD = r"(?U)\w+"
 _RUN_WORDS = 3
+# Enough to do without the runs of a phrase of ten words, or of two phrases of six.
+_SPARE_KEYS = 8
 
 # A sample tells which words and buckets are common. That guides the work and changes no result.
 _SAMPLE_SHARE = 0.01
@@ -132,9 +138,9 @@ def _rarest_runs(
     commonness: bytes,
     stock: Sequence[int] = (0,),
     spark: SparkSession | None = None,
+    n_spare: int = 0,
 ) -> Column:
-    edits_per_word = 1 - min_similarity + 1e-6
-    width = max(n for n in range(_RUN_WORDS + 1) if n * edits_per_word < 1)
+    width = _run_width(min_similarity)
     edge, n_words = F.lit(max(commonness) << _HASH_BITS).cast("long"), F.size(hashes)
     level_of = _table([level << _HASH_BITS for level in commonness], spark)
     stock_bits = _table(stock, spark)
@@ -153,14 +159,28 @@ def _rarest_runs(
 
     words = F.transform(hashes, lambda word_hash: level_of(word_hash) + word_hash)
     runs = let(F.concat(F.array_repeat(edge, width // 2), words, F.array(edge)), all_runs)
-    n_broken = F.floor(n_words * (width * edits_per_word)).cast("int")
-    keys = F.slice(F.sort_array(F.transform(runs, stock_last)), 1, n_broken + 1)
+    n_keys = _keys_needed(n_words, min_similarity) + n_spare
+    keys = F.slice(F.sort_array(F.transform(runs, stock_last)), 1, n_keys)
     # A line too short for even one insertion is alike only to lines of the same words.
     is_rigid = _allowed_edits(n_words + 1, min_similarity) < 1
     keys = F.when(is_rigid, F.array(F.xxhash64(hashes))).otherwise(keys)
     return F.array_distinct(F.transform(keys, lambda key: key.bitwiseAND((1 << _BUCKET_BITS) - 1)))
 
 
+def _edits_per_word(min_similarity: float) -> float:
+    return 1 - min_similarity + 1e-6
+
+
+def _run_width(min_similarity: float) -> int:
+    return max(n for n in range(_RUN_WORDS + 1) if n * _edits_per_word(min_similarity) < 1)
+
+
+def _keys_needed(n_words: Column, min_similarity: float) -> Column:
+    """One more than the runs that a line's allowed edits can break."""
+    broken_share = _run_width(min_similarity) * _edits_per_word(min_similarity)
+    return F.floor(n_words * broken_share).cast("int") + 1
+
+
 def _table(numbers: Sequence[int], spark: SparkSession | None) -> Table:
     """Look up a number by the low bits of a position.
 
@@ -192,11 +212,17 @@ def _word_hashes(line: Column) -> Column:
 
 
 def _frequent_buckets(sample: DataFrame, keys: Column) -> DataFrame:
-    """Each ``bucket`` that repeats in the sample, with the ``least`` of its nodes there."""
+    """Each ``bucket`` that repeats in the sample, with its ``fullness`` and ``least`` node."""
     buckets = sample.select("node", F.explode(keys).alias("bucket")).groupBy("bucket")
     counts = buckets.agg(F.count("*").alias("count"), F.min("node").alias("least"))
     repeated = counts.where(F.col("count") > 1)
-    return repeated.orderBy(F.desc("count"), "bucket").limit(_MAX_FREQUENT_BUCKETS).drop("count")
+    fullest = repeated.orderBy(F.desc("count"), "bucket").limit(_MAX_FREQUENT_BUCKETS)
+    return fullest.select("bucket", _fullness(F.col("count")), "least")
+
+
+def _fullness(n_rows: Column) -> Column:
+    """A bucket's size, so coarse that the buckets of one family agree in it."""
+    return F.log2(n_rows).cast("int").alias("fullness")
 
 
 def _bitmap(buckets: DataFrame) -> list[int]:
@@ -216,9 +242,10 @@ def _candidates(docs: DataFrame, n_lines: int, min_similarity: float) -> DataFra
     with workspace(docs.sparkSession) as keep:
         frequent, rare, outlines = _mixed_buckets(docs, n_lines, min_similarity)
         n_members = F.count("*").over(Window.partitionBy("least", "greatest"))
-        rare = materialize(rare.withColumn("is_large", n_members > _MAX_SCREENED_ROWS))
-        large = frequent.union(rare.where("is_large").select(frequent.columns))
-        small = rare.where(~F.col("is_large"))
+        rare = materialize(rare.withColumn("n_members", n_members).where(F.col("n_members") > 1))
+        is_large = F.col("n_members") > _MAX_SCREENED_ROWS
+        large = frequent.union(rare.where(is_large).select(frequent.columns))
+        small = rare.where(~is_large)
         members = small.select(F.xxhash64("least", "greatest").alias("bucket"), "node")
         kept = [large.withColumnRenamed("least", "bucket")]
         n_passes = math.ceil(members.count() / max(n_lines, 1))
@@ -231,13 +258,15 @@ def _candidates(docs: DataFrame, n_lines: int, min_similarity: float) -> DataFra
 def _mixed_buckets(
     docs: DataFrame, n_lines: int, min_similarity: float
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """``least, node`` of the frequent buckets, the others :func:`_united`, and all outlines.
+    """``least, node`` of the frequent buckets, ``least, greatest, node`` of the rest, and outlines.
 
-    The most frequent buckets are never gathered, so none fills a task.
+    The most frequent buckets are never gathered, so none fills a task. One that all but a few lines
+    have given up goes with the rest.
     """
     spark, words = docs.sparkSession, F.col("words")
     n_sampled = min(max(n_lines * _SAMPLE_SHARE, _MIN_SAMPLE_LINES), _MAX_SAMPLE_LINES)
     n_slices = min(n_lines // _LINES_PER_SLICE + 1, _MAX_SLICES)
+    keys_by = partial(_rarest_runs, words, spark=spark, n_spare=_SPARE_KEYS)
 
     def hashed(lines: DataFrame) -> DataFrame:
         return lines.select("node", _word_hashes(F.col("line")).alias("words"))
@@ -246,24 +275,33 @@ def _mixed_buckets(
         lines, share = _worded_lines(docs), n_sampled / max(n_lines, n_sampled)
         sample = materialize(hashed(lines.sample(fraction=share, seed=0)))
         order = (min_similarity, _commonness(sample))
-        order += (_bitmap(_frequent_buckets(sample, _rarest_runs(words, *order, spark=spark))),)
-        keys = _rarest_runs(words, *order, spark=spark)
+        order += (_bitmap(_frequent_buckets(sample, keys_by(*order))),)
+        keys = keys_by(*order)
         frequent = F.broadcast(materialize(_frequent_buckets(sample, keys)))
 
         marks = F.transform(words, _outline_bit).alias("marks")
+        keyed = hashed(lines).select("node", marks, keys.alias("keys"))
+        n_spare = F.size("keys") - _keys_needed(F.size("marks"), min_similarity)
         with configured(spark, _BIT_PACKING):
-            keyed = materialize(hashed(lines).select("node", marks, keys.alias("keys")))
+            keyed = materialize(keyed.withColumn("n_spare", n_spare))
         marked = keyed.select(
             "node", F.size("marks").alias("n_words"), F.explode("marks").alias("word")
         )
         members = keyed.select("node", F.explode("keys").alias("bucket"))
-        slices = []
+        shared = members.join(frequent, "bucket").groupBy("node", "fullness", "least").count()
         for number in range(n_slices):
             in_slice = members.where(F.pmod("bucket", F.lit(n_slices)) == number)
-            slices.append(keep(_united(in_slice.join(frequent, "bucket", "left_anti"))))
+            united = materialize(_united(in_slice.join(frequent, "bucket", "left_anti")))
+            shared = shared.unionByName(united, allowMissingColumns=True)
+        needed = keep(_without_fullest(shared, keyed.select("node", "n_spare")))
+
+        sampled = needed.where(F.col("greatest").isNull())
+        sizes = sampled.groupBy("least").count()
+        large = F.broadcast(keep(sizes.where(F.col("count") > _MAX_SCREENED_ROWS)))
+        gathered = needed.where(F.col("greatest").isNotNull())
         return (
-            keep(members.join(frequent, "bucket").select("least", "node").distinct()),
-            reduce(DataFrame.unionByName, slices).distinct(),
+            sampled.join(large, "least", "left_semi").select("least", "node"),
+            sampled.join(large, "least", "left_anti").unionByName(gathered),
             keep(_outlines(marked)),
         )
 
@@ -272,12 +310,30 @@ def _united(members: DataFrame) -> DataFrame:
     """Each ``node`` that shares a bucket, with the ``least`` and ``greatest`` node there.
 
     These name the bucket from here on. That loses no pair, and it unites the many buckets of one
-    family or passage but hardly any that came about by chance.
+    family or passage but hardly any that came about by chance. A row stands for ``count`` keys
+    whose buckets are of one ``fullness``.
     """
     together = Window.partitionBy("bucket")
     least, greatest = F.min("node").over(together), F.max("node").over(together)
-    named = members.select(least.alias("least"), greatest.alias("greatest"), "node")
-    return named.where(F.col("least") != F.col("greatest")).distinct()
+    fullness = _fullness(F.count("*").over(together))
+    named = members.select("node", fullness, least.alias("least"), greatest.alias("greatest"))
+    return named.where(F.col("least") != F.col("greatest")).groupBy(named.columns).count()
+
+
+def _without_fullest(shared: DataFrame, spares: DataFrame) -> DataFrame:
+    """``least, greatest, node`` of what remains when each line spends its spare keys.
+
+    Two alike lines share more keys than either can spare. All lines give up their buckets in one
+    order, fullest first, so both keep the last of those that they share. Buckets without a
+    ``greatest`` were frequent even in the sample. The copies of a line multiply its ``count`` and
+    the sum of its ``n_spare`` alike.
+    """
+    order = (F.col("greatest").isNotNull(), F.desc("fullness"), "least", "greatest")
+    n_spent = F.sum("count").over(Window.partitionBy("node").orderBy(*order))
+    allowances = spares.groupBy("node").agg(F.sum("n_spare").alias("n_spare"))
+    spent = shared.withColumn("n_spent", n_spent).join(allowances, "node")
+    kept = spent.where(F.col("n_spent") > F.col("n_spare"))
+    return kept.select("least", "greatest", "node").distinct()
 
 
 def _screened(members: DataFrame, min_similarity: float) -> DataFrame:
